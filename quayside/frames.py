@@ -13,9 +13,9 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Exactly the given columns, in their order and with their types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()))
+def conform(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The given columns in their order and with their types, and no others but those to ``keep``."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()), *keep)
 
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:

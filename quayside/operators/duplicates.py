@@ -33,9 +33,9 @@ def _per_batch(records: DataFrame, columns: Sequence[str]) -> GroupedData:
     return records.groupBy(F.xxhash64("batch_date", *columns).alias("_hash"), "batch_date", *columns)
 
 
-def first_copies(valid: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Of the records of a batch that are equal in all business values, the first."""
-    firsts = _per_batch(valid, spec.columns).agg(F.min(_place(valid)).alias("_first"))
+def first_copies(valid: DataFrame, spec: FeedSpec, carry: Sequence[str] = ()) -> DataFrame:
+    """Of the records of a batch that are equal in all business values, the first, with its ``carry`` columns."""
+    firsts = _per_batch(valid, spec.columns).agg(F.min(F.struct(*delivery_order(valid), *carry)).alias("_first"))
     return firsts.select("batch_date", "_first.*", *spec.columns)
 
 

@@ -19,7 +19,13 @@ def lookup(
     one task. Null-safe keys hash differently, so the table gets a shuffle of its own.
     """
     theirs = {column: f"_lookup_{column}" for column in on}
-    condition = F.expr(" AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items()))
+    equalities = [f"`{ours}` <=> `{other}`" for ours, other in theirs.items()]
+    # Spark sorts by the first eight bytes of a key and compares the rest slowly. Codes tend to share
+    # those bytes, so a hash of the text columns goes first.
+    if texts := [column for column in on if (column, "string") in set(rows.dtypes) & set(table.dtypes)]:
+        ours, others = "`, `".join(texts), "`, `".join(theirs[column] for column in texts)
+        equalities.insert(0, f"xxhash64(`{ours}`) = xxhash64(`{others}`)")
+    condition = F.expr(" AND ".join(equalities))
     if where is not None:
         condition &= where
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

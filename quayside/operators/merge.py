@@ -7,16 +7,25 @@ rows if there is none. A fact is new on the first date of its key, unless that k
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.logic import differs
-from quayside.operators.duplicates import delivery_order, first_copies, mark_duplicates, pick_winners
+from quayside.operators.duplicates import delivery_order, first_copies, pick_winners
 from quayside.operators.joins import lookup
 from quayside.operators.lineage import table_rows
-from quayside.operators.parents import reject_orphans
-from quayside.outcomes import CHANGED, KEY_CONFLICT, NEW, SUPERSEDED, UNCHANGED
-from quayside.spec import KEEP_ALL, REJECT_ALL, FeedSpec
+from quayside.operators.parents import mark_orphans, reject_orphans
+from quayside.operators.quality import text_column, validate, with_types
+from quayside.outcomes import CHANGED, DUPLICATE, KEY_CONFLICT, NEW, ORPHAN, SUPERSEDED, UNCHANGED
+from quayside.scratch import materialize
+from quayside.spec import REJECT_ALL, FeedSpec
+
+
+def check(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+    """All that can be told without looking at other records: typed values, ``defect`` and ``failed_parent``."""
+    return mark_orphans(validate(records, spec), spec, known)
 
 
 def _usable(checked: DataFrame) -> DataFrame:
@@ -24,7 +33,7 @@ def _usable(checked: DataFrame) -> DataFrame:
 
 
 def survivors(checked: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The records with no defect at all, out of those that ``validate`` and ``mark_orphans`` have seen."""
+    """The checked records that turn out to have no defect at all."""
     return pick_winners(first_copies(_usable(checked), spec), spec)
 
 
@@ -35,25 +44,62 @@ def surviving_keys(checked: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def judge(checked: DataFrame, spec: FeedSpec, stored: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Complete every record's ``defect``, and add ``outcome``: that defect, or its effect on ``stored``.
+    """Complete every checked record's ``defect``, and add ``outcome``: that defect, or its effect on ``stored``.
 
-    ``checked`` has been through ``validate`` and ``mark_orphans``. It is read several times, so
-    materialize it. With ``latest_only``, a dimension key's earlier batches are passed over.
+    Aggregates narrow the records down to first copies, and those to winners. A record learns how far
+    it got from a join on its own file and line, which no hot key can skew. ``checked`` is read twice,
+    so materialize it. With ``latest_only``, a dimension key's earlier batches are passed over.
     """
-    records = reject_orphans(mark_duplicates(checked, spec))
-    if spec.conflict_policy == KEEP_ALL:
-        judged = classify_facts(records, surviving_keys(checked, spec), spec, stored)
+    clean = first_copies(checked.where("defect IS NULL"), spec, carry=["failed_parent"])
+    winners = pick_winners(clean.where("failed_parent IS NULL"), spec)
+    if spec.is_dimension:
+        classified = classify_versions(winners, spec, stored, latest_only)
     else:
-        winners = survivors(checked, spec)
-        if spec.is_dimension:
-            verdicts = classify_versions(winners, spec, stored, latest_only)
-        else:
-            verdicts = classify_facts(winners, surviving_keys(checked, spec), spec, stored)
-        identity = [*reversed(delivery_order(checked)), "batch_date"]
-        judged = records.join(verdicts.select(*identity, "outcome"), identity, "left").withColumn(
-            "defect", F.coalesce("defect", F.when(F.col("outcome").isNull(), KEY_CONFLICT))
-        )
-    return judged.withColumn("outcome", F.coalesce("defect", "outcome"))
+        classified = classify_facts(winners, spec, stored)
+
+    identity = [*reversed(delivery_order(checked)), "batch_date"]
+    defect = f"""CASE WHEN defect IS NOT NULL THEN defect
+                      WHEN _is_first IS NULL THEN '{DUPLICATE}'
+                      WHEN failed_parent IS NOT NULL THEN '{ORPHAN}'
+                      WHEN outcome IS NULL THEN '{KEY_CONFLICT}' END"""
+    return (
+        checked.join(clean.selectExpr(*identity, "true AS _is_first"), identity, "left")
+        .join(classified.select(*identity, "outcome"), identity, "left")
+        .withColumn("defect", F.expr(defect))
+        .withColumn("outcome", F.coalesce("defect", "outcome"))
+        .drop("_is_first")
+    )
+
+
+def judge_facts(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """The materialized result of ``check`` and ``judge`` for a fact, at a fraction of their cost.
+
+    Nearly every fact has a key that occurs nowhere else, and is then neither a copy nor known. One
+    aggregate over hashes of the keys finds the others, and only those go through ``judge``. It
+    compares the keys themselves, so a collision of hashes costs time but changes no outcome.
+    """
+    hashed = {"_key_hash": F.xxhash64(*spec.key)}
+    stored_keys = stored.select(*spec.key).withColumns(hashed)
+    contested_hashes = materialize(
+        with_types(records, spec)
+        .withColumns(hashed)
+        .selectExpr("_key_hash", "true AS _contested")
+        .unionByName(stored_keys.selectExpr("_key_hash", "false AS _contested"))
+        .groupBy("_key_hash")
+        .agg(F.expr("bool_or(_contested) AND count(*) > 1 AS _contested"))
+        .where("_contested")
+    )
+    marked = check(records, spec, known).withColumns(hashed).join(contested_hashes, "_key_hash", "left")
+    # The fields as they were written are needed only for a record that may still be rejected.
+    at_risk = "_contested OR defect IS NOT NULL OR failed_parent IS NOT NULL"
+    texts = [text_column(field) for field in spec.fields if not field.is_text]
+    slim = marked.withColumns({text: F.expr(f"IF({at_risk}, `{text}`, NULL)") for text in texts})
+    checked = materialize(slim.drop("_key_hash").fillna({"_contested": False}), split_by="_contested")
+
+    rivals = stored_keys.join(contested_hashes, "_key_hash", "left_semi")
+    settled = materialize(judge(checked.where("_contested"), spec, rivals))
+    alone = reject_orphans(checked.where("NOT _contested")).withColumn("outcome", F.coalesce("defect", F.lit(NEW)))
+    return alone.unionByName(settled).drop("_contested")
 
 
 def classify_versions(winners: DataFrame, spec: FeedSpec, stored: DataFrame, latest_only: bool = False) -> DataFrame:
@@ -82,20 +128,14 @@ def classify_versions(winners: DataFrame, spec: FeedSpec, stored: DataFrame, lat
     return winners.join(active, list(spec.key), "left").withColumn("outcome", outcome).drop("_least", "_greatest")
 
 
-def classify_facts(records: DataFrame, accepted_keys: DataFrame, spec: FeedSpec, stored: DataFrame) -> DataFrame:
-    """Add ``outcome``: unchanged if the key is stored or was accepted on an earlier date, else new.
-
-    Only keys that come a second time are joined back to the records, and those are few.
-    """
-    sightings = accepted_keys.unionByName(stored.selectExpr(*spec.key, "DATE '0001-01-01' AS batch_date"))
-    resent = (
-        sightings.groupBy(*spec.key)
-        .agg(F.min("batch_date").alias("_first_seen"), F.max("batch_date").alias("_last_seen"))
-        .where("_first_seen < _last_seen")
-        .drop("_last_seen")
+def classify_facts(accepted: DataFrame, spec: FeedSpec, stored: DataFrame) -> DataFrame:
+    """Add ``outcome`` to fact records: unchanged if the key is stored or came on an earlier date, else new."""
+    sightings = accepted.select(*spec.key, "batch_date").unionByName(
+        stored.selectExpr(*spec.key, "DATE '0001-01-01' AS batch_date")
     )
+    first_seen = sightings.groupBy(*spec.key).agg(F.min("batch_date").alias("_first_seen"))
     outcome = F.when(F.col("_first_seen") < F.col("batch_date"), UNCHANGED).otherwise(NEW)
-    return lookup(records, resent, spec.key).withColumn("outcome", outcome).drop("_first_seen")
+    return lookup(accepted, first_seen, spec.key).withColumn("outcome", outcome).drop("_first_seen")
 
 
 def rows_to_append(judged: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.functions.planning import evaluated_once
 from quayside.operators.joins import lookup
 from quayside.scratch import materialize
 
@@ -114,10 +115,11 @@ def in_order(
     if size <= slice_rows:
         whole = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: running.within(whole) for name, running in columns.items()})
+    if derived_from is not None:
+        return in_order(materialize(rows), group, order, columns)
 
     # Slice lengths are geometric, so with this mean only one in three thousand exceeds the setting.
-    cuts = min(8 * size // slice_rows, MAX_CUTS // 2)
-    sliced = _slice(rows if derived_from is None else materialize(rows), group, order, cuts, size)
+    sliced = _slice(rows, group, order, min(8 * size // slice_rows, MAX_CUTS // 2), size)
     carried = _carry_between_slices(sliced, group, order, columns)
     inside = Window.partitionBy(*group, "_slice").orderBy(*order)
     pieced = {
@@ -150,7 +152,7 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: in
     for bit in reversed(range(most.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.try_element_at("_cuts", further) <= sort_key
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        sliced = sliced.withColumn("_slice", evaluated_once(F.when(reached, further).otherwise(F.col("_slice"))))
     return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 

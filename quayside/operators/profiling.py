@@ -90,11 +90,9 @@ def profile_columns(source: LineSource) -> DataFrame:
 
 def incomplete_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """The records that miss a value, with their ``row_index`` in the file from 0 and what they miss."""
-    found = mark_missing(records, spec).select("record_id", "batch_date", "file_name", "missing_columns", "rejected")
-    return (
-        number_records(found)
-        .where("missing_columns != ''")
-        .selectExpr("record_id", "file_name", "num_ligne - 1 AS row_index", "missing_columns", "rejected")
+    incomplete = mark_missing(records, spec).where("missing_columns != ''")
+    return number_records(incomplete, among=records).selectExpr(
+        "record_id", "file_name", "num_ligne - 1 AS row_index", "missing_columns", "rejected"
     )
 
 

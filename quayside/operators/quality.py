@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.fields import missing_as_null, parse
-from quayside.functions.logic import all_labels, any_of, first_label
+from quayside.functions.logic import all_labels, any_of
+from quayside.functions.planning import evaluated_once
 from quayside.outcomes import BAD_TYPE, NULL_VALUE, TOO_LONG
 from quayside.spec import FeedSpec, Field
 
@@ -21,30 +22,27 @@ def with_nulls(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return records.withColumns(texts | floats)
 
 
-def validate(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Type the business columns and set ``defect``, which is null for a valid record.
+def with_types(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Give the business columns their declared types, with null for what is missing or cannot be read.
 
-    A defect that the source has already found stands. The text of every converted field stays
-    available under ``text_column(field)``, for the reject log.
+    The text of every converted field stays available under ``text_column(field)``, for the reject log.
     """
     types = dict(records.dtypes)
-    converted = {}
+    converted = {text_column(f): F.expr(f"string(`{f.name}`)") for f in spec.fields if not f.is_text}
     for field in spec.fields:
-        value = F.col(field.name)
-        if not field.is_text:
-            converted[text_column(field)] = value.cast("string")
         if types[field.name] != field.type:
+            value = F.col(field.name)
             converted[field.name] = parse(value, field) if types[field.name] == "string" else value.try_cast(field.type)
+    return with_nulls(records, spec).withColumns(converted)
+
 
+def validate(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Type the records and set ``defect``, which is null for a valid one. A defect found by the source stands."""
     faults = [_faults(field, f"`{text_column(field)}`", f"`{field.name}`") for field in spec.fields]
-    defect = first_label(
-        {
-            reason: F.expr(" OR ".join(fault[reason] for fault in faults if reason in fault) or "false")
-            for reason in (NULL_VALUE, BAD_TYPE, TOO_LONG)
-        }
-    )
-    typed = with_nulls(records, spec).withColumns(converted)
-    return typed.withColumn("defect", F.coalesce("defect", defect) if "defect" in types else defect)
+    cases = ["WHEN defect IS NOT NULL THEN defect"] if "defect" in records.columns else []
+    for reason in (NULL_VALUE, BAD_TYPE, TOO_LONG):
+        cases += [f"WHEN {fault[reason]} THEN '{reason}'" for fault in faults if reason in fault]
+    return with_types(records, spec).withColumn("defect", evaluated_once(F.expr(f"CASE {' '.join(cases)} END")))
 
 
 def text_column(field: Field) -> str:

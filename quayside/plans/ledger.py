@@ -11,15 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
-from quayside.sources.store import Part, Store
+from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 
 # A dimension's expired rows never change again. Kept in parts of their own, no load reads or rewrites them.
-_EXPIRED = "expired"
+_EXPIRED = "active_0"
 
 
 def store_tables(feeds: Sequence[FeedSpec]) -> dict[str, dict[str, str]]:
@@ -31,6 +31,11 @@ def arrivals_table(spec: FeedSpec) -> str:
     return f"arrivals_{spec.name.lower()}"
 
 
+def arrivals(store: Store, spec: FeedSpec) -> DataFrame | None:
+    """The key and ``batch_date`` of every arrival, if there has been any."""
+    return store.read(arrivals_table(spec)) if store.parts(arrivals_table(spec)) else None
+
+
 def loaded_dates(store: Store, spec: FeedSpec) -> set[date]:
     return {date.fromisoformat(day) for day in store.marks.get(f"loaded/{spec.name}", [])}
 
@@ -43,9 +48,9 @@ def label_of(spec: FeedSpec, day: date) -> str:
     return f"{spec.name}_{day.isoformat()}"
 
 
-def batch_label(spec: FeedSpec, day: str) -> Column:
-    """``label_of`` a row's batch, given the column that holds its date or load time."""
-    return F.concat(F.lit(f"{spec.name}_"), F.col(day).cast("date").cast("string"))
+def write_by_batch(store: Store, table: str, spec: FeedSpec, rows: DataFrame, day: str) -> list[Part]:
+    """Write one part per batch of the feed. ``day`` names the column that holds a row's date or load time."""
+    return store.write(table, rows, by=F.col(day).cast("date"), prefix=f"{spec.name}_")
 
 
 def batch_parts(store: Store, table: str, spec: FeedSpec, dates: Iterable[date]) -> list[Part]:
@@ -59,8 +64,18 @@ def written_for(store: Store, spec: FeedSpec, dates: Iterable[date]) -> list[Par
     return [part for table in tables for part in batch_parts(store, table, spec, dates)]
 
 
-def activity_label() -> Column:
-    return F.when(F.col("bl_ligne_active") == 0, _EXPIRED).otherwise("active")
+def write_table(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part]:
+    """Write rows of the feed's table in the parts that loads expect: by activity, or by loaded batch."""
+    if spec.is_dimension:
+        return store.write(spec.table, rows, by=F.col("bl_ligne_active"), prefix="active_")
+    loaded = F.col("dt_insertion").isin([F.lit(day).cast("timestamp_ntz") for day in loaded_dates(store, spec)])
+    dated = rows.withColumn("batch_date", F.when(loaded, F.col("dt_insertion")))
+    return write_by_batch(store, spec.table, spec, dated, "batch_date")
+
+
+def rewrite_table(store: Store, spec: FeedSpec, rows: DataFrame) -> Change:
+    """Write ``rows``, and return the change that makes them the feed's whole table."""
+    return Change(add=write_table(store, spec, rows), remove=store.parts(spec.table))
 
 
 def live_parts(store: Store, spec: FeedSpec) -> list[Part]:

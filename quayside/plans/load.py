@@ -9,18 +9,26 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.history import roll_back
-from quayside.operators.merge import append_versions, expire_versions, judge, rows_to_append, surviving_keys
-from quayside.operators.parents import known_keys, mark_orphans
-from quayside.operators.quality import validate
+from quayside.operators.merge import (
+    append_versions,
+    check,
+    expire_versions,
+    judge,
+    judge_facts,
+    rows_to_append,
+    surviving_keys,
+)
+from quayside.operators.parents import known_keys
 from quayside.operators.rejects import REJECT_TABLE, reject_rows
 from quayside.outcomes import NEW
 from quayside.plans import ledger
@@ -28,22 +36,33 @@ from quayside.plans.deliveries import dated_folder, report_files
 from quayside.scratch import materialize
 from quayside.session import concurrently, submit
 from quayside.sources.files import delivery_dates, find_files, read_files
-from quayside.sources.records import batch_dates, number_records
+from quayside.sources.records import batch_sizes, number_records, select_batches
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 
 log = logging.getLogger(__name__)
 
+# The checked records of the dimensions in a run, by feed name, as they become ready.
+Checks = Mapping[str, Future[DataFrame]]
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """The numbered records of one feed for some dates, and the folder to log their rejects under."""
+    """The records of one feed for some dates, and the folder to log their rejects under."""
 
     spec: FeedSpec
     dates: Sequence[date]
     records: DataFrame
     folder: Column
 
+    def write_rejects(self, store: Store, judged: DataFrame) -> list[Part]:
+        """Write the log rows, one part per batch. Records that came without line numbers get them only now."""
+        rejected = judged.where("defect IS NOT NULL")
+        if "num_ligne" not in judged.columns:
+            rejected = number_records(rejected, among=self.records)
+        rows = reject_rows(rejected, self.spec, self.folder)
+        return ledger.write_by_batch(store, REJECT_TABLE, self.spec, rows, "dt_rejet")
+
 
 @dataclass(frozen=True)
 class FeedLoad:
@@ -104,18 +123,16 @@ def load_records(
 ) -> LoadRun:
     """Load feeds that arrive as tables of records, as ``load_files`` does files.
 
-    ``origin`` is logged as the folder of the rejects. Records without ``num_ligne`` are numbered by
-    ``record_id``. With ``latest_only``, each dimension key gets only its last delivered state.
+    ``origin`` is logged as the folder of the rejects. With ``latest_only``, each dimension key gets
+    only its last delivered state.
     """
     started = time.monotonic()
 
     def deliver(spec: FeedSpec) -> Delivery | None:
-        records = tables[spec]
-        if not (dates := _pending(store, spec, batch_dates(records), replace)):
-            return None
-        records = records.where(F.col("batch_date").isin(dates))
-        numbered = records if "num_ligne" in records.columns else number_records(records).drop("record_id")
-        return Delivery(spec, dates, numbered, F.lit(origin))
+        sizes = batch_sizes(tables[spec])
+        dates = _pending(store, spec, list(sizes), replace)
+        records = select_batches(tables[spec], {day: sizes[day] for day in dates})
+        return Delivery(spec, dates, records, F.lit(origin)) if dates else None
 
     deliveries = filter(None, concurrently(store.spark, deliver, tables))
     return LoadRun(load_deliveries(store, deliveries, latest_only), None, time.monotonic() - started)
@@ -129,18 +146,22 @@ def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool)
 
 
 def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: bool = False) -> list[FeedLoad]:
-    """Load deliveries, parents first, replacing whatever their dates loaded before.
+    """Load deliveries, given parents first, in place of whatever their dates loaded before.
 
-    A child needs only its parents' checked records, not their finished tables. So the checks run in
-    order while the merges overlap, and the commits are again in order.
+    A child needs only its parents' checked records and not their finished tables, so the feeds are
+    merged side by side. They are committed in order.
     """
-    checked: dict[str, DataFrame] = {}
+    checks: dict[str, Future[DataFrame]] = {}
+    merges: list[Future[FeedLoad]] = []
+    # The merges look at this snapshot, so that the commits of their neighbours cannot confuse them.
+    before = Store(store.spark, store.root)
     with ThreadPoolExecutor() as pool:
-        merges = []
         for delivery in deliveries:
-            started = time.monotonic()
-            records = checked[delivery.spec.name] = check_records(store, delivery.spec, delivery.records, checked)
-            merges.append(submit(pool, store.spark, _merge, store, delivery, records, latest_only, started))
+            spec, started = delivery.spec, time.monotonic()
+            if spec.is_dimension:
+                checks[spec.name] = submit(pool, store.spark, _check, before, spec, delivery.records, dict(checks))
+            judging = partial(_judge, before, delivery, dict(checks), latest_only)
+            merges.append(submit(pool, store.spark, _merge, store, delivery, judging, started))
         for merge in merges:
             load = merge.result()
             store.commit(load.change)
@@ -148,34 +169,52 @@ def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: b
     return [merge.result() for merge in merges]
 
 
-def check_records(store: Store, spec: FeedSpec, records: DataFrame, checked: Mapping[str, DataFrame]) -> DataFrame:
-    """Validate records and look up their parents, in the store and among the feeds ``checked`` so far."""
+def check_feeds(store: Store, records: Mapping[FeedSpec, DataFrame]) -> dict[FeedSpec, DataFrame]:
+    """The first half of a load: each feed's records, given parents first, checked and materialized."""
+    checks: dict[str, Future[DataFrame]] = {}
+    with ThreadPoolExecutor() as pool:
+        for spec, rows in records.items():
+            checks[spec.name] = submit(pool, store.spark, _check, store, spec, rows, dict(checks))
+    return {spec: checks[spec.name].result() for spec in records}
+
+
+def _known_parents(store: Store, spec: FeedSpec, checks: Checks) -> dict[str, DataFrame]:
+    """The keys of the feed's parents, from the store and from the parents' own deliveries in this run."""
     known = {}
     for parent in spec.parents:
-        arrivals = ledger.arrivals_table(parent)
-        known[parent.name] = known_keys(
-            store.read(parent.table, ledger.live_parts(store, parent)),
-            parent,
-            *([surviving_keys(checked[parent.name], parent)] if parent.name in checked else []),
-            arrivals=store.read(arrivals) if store.parts(arrivals) else None,
-        )
-    return materialize(mark_orphans(validate(records, spec), spec, known))
-
-
-def _merge(store: Store, delivery: Delivery, checked: DataFrame, latest_only: bool, started: float) -> FeedLoad:
-    """Judge the checked records and write all that follows from them, without committing it."""
+        delivered = [surviving_keys(checks[parent.name].result(), parent)] if parent.name in checks else []
+        table, arrivals = store.read(parent.table, ledger.live_parts(store, parent)), ledger.arrivals(store, parent)
+        known[parent.name] = known_keys(table, parent, *delivered, arrivals=arrivals)
+    return known
+
+
+def _check(store: Store, spec: FeedSpec, records: DataFrame, checks: Checks) -> DataFrame:
+    return materialize(check(records, spec, _known_parents(store, spec, checks)))
+
+
+def _judge(store: Store, delivery: Delivery, checks: Checks, latest_only: bool, stored: DataFrame) -> DataFrame:
+    spec = delivery.spec
+    if spec.is_dimension:
+        return materialize(judge(checks[spec.name].result(), spec, stored, latest_only))
+    return judge_facts(delivery.records, spec, _known_parents(store, spec, checks), stored)
+
+
+def _merge(store: Store, delivery: Delivery, judging: Callable[[DataFrame], DataFrame], started: float) -> FeedLoad:
+    """Judge the records against the stored rows and write all that follows, without committing it."""
     spec = delivery.spec
     stored, removed = _table_before(store, spec, delivery.dates)
-    judged = materialize(judge(checked, spec, stored, latest_only))
+    judged = judging(stored)
     appended = rows_to_append(judged, spec)
-    writes = [(REJECT_TABLE, reject_rows(judged, spec, delivery.folder), ledger.batch_label(spec, "dt_rejet"))]
+    writes = [partial(delivery.write_rejects, store, judged)]
     if spec.is_dimension:
         arrivals = judged.where(F.col("outcome") == NEW).select(*spec.key, "batch_date")
-        writes.append((ledger.arrivals_table(spec), arrivals, ledger.batch_label(spec, "batch_date")))
-        writes.append((spec.table, append_versions(stored, spec, appended), ledger.activity_label()))
+        writes += [
+            partial(ledger.write_by_batch, store, ledger.arrivals_table(spec), spec, arrivals, "batch_date"),
+            partial(ledger.write_table, store, spec, append_versions(stored, spec, appended)),
+        ]
     else:
-        writes.append((spec.table, appended, ledger.batch_label(spec, "dt_insertion")))
-    added = [part for parts in concurrently(store.spark, lambda write: store.write(*write), writes) for part in parts]
+        writes.append(partial(ledger.write_by_batch, store, spec.table, spec, appended, "dt_insertion"))
+    added = [part for parts in concurrently(store.spark, lambda write: write(), writes) for part in parts]
     marks = ledger.loaded_mark(spec, ledger.loaded_dates(store, spec) | set(delivery.dates))
     return FeedLoad(spec, delivery.dates, judged, Change(added, removed, marks), time.monotonic() - started)
 

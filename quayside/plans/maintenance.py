@@ -57,22 +57,21 @@ def repair_flags(store: Store, spec: FeedSpec) -> DataFrame:
         )
     )
     log.info("%s: %d rows activated, %d expired", spec.name, changes.get["activated"], changes.get["expired"])
-    marks = {f"repaired/{spec.name}": changes.get}
-    store.commit(Change(add=store.write(spec.table, repaired), remove=store.parts(spec.table), marks=marks))
+    store.commit(ledger.rewrite_table(store, spec, repaired), Change(marks={f"repaired/{spec.name}": changes.get}))
     return repaired
 
 
 def compact_table(store: Store, spec: FeedSpec) -> DataFrame:
     """Fold a dimension's versions that change nothing, and return the rows with their ``merged_rows``."""
     compacted = materialize(compact(store.read(spec.table), spec))
-    store.replace(spec.table, compacted)
+    store.commit(ledger.rewrite_table(store, spec, compacted))
     return compacted
 
 
 def deduplicate_table(store: Store, spec: FeedSpec) -> DataFrame:
     """Keep one of each fact that was loaded several times, and return the rows with their ``copies``."""
     distinct = materialize(drop_stored_copies(store.read(spec.table), spec))
-    store.replace(spec.table, distinct)
+    store.commit(ledger.rewrite_table(store, spec, distinct))
     return distinct
 
 

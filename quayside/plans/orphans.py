@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quayside.operators.compare import absent_from
 from quayside.operators.duplicates import clean_records
 from quayside.operators.lineage import table_rows
-from quayside.operators.merge import surviving_keys
+from quayside.operators.merge import check, surviving_keys
 from quayside.operators.parents import known_keys, mark_orphans, release_dates
-from quayside.operators.quality import valid_records, validate
+from quayside.operators.quality import valid_records
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES, logged_records, with_reason
 from quayside.outcomes import ORPHAN
 from quayside.scratch import materialize
@@ -77,14 +77,14 @@ def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpe
     """
     known = {}
     for parent in spec.parents:
-        checked = mark_orphans(validate(deliveries[parent], parent), parent, _stored_parents(store, parent))
+        checked = check(deliveries[parent], parent, _stored_parents(store, parent))
         known[parent.name] = known_keys(store.read(parent.table), parent, surviving_keys(checked, parent))
     held = materialize(release_dates(clean_records(deliveries[spec], spec), spec, known))
 
     released, holding = released_table(spec), holding_table(spec)
     store.commit(
         Change(remove=store.parts(released, holding)),
-        Change(add=store.write(released, held.where("release_date IS NOT NULL"), label=F.col("release_date"))),
+        Change(add=store.write(released, held.where("release_date IS NOT NULL"), by=F.col("release_date"))),
         Change(add=store.write(holding, held.where("release_date IS NULL"))),
     )
     return store.read(released).unionByName(store.read(holding))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import empty_frame, local_frame, union_all
+from quayside.operators.duplicates import delivery_order
 from quayside.operators.rejects import REJECT_TABLE
 from quayside.outcomes import CHANGED, DEFECTS, NEW, SUPERSEDED, UNCHANGED
 from quayside.plans import ledger
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 REPORT_TABLE = "load_report"
 
 _BATCH = ["feed", "batch_date"]
-_OUTCOME_TYPES = {**FILE_TYPES, "num_ligne": "bigint", "outcome": "string"}
 
 # The report's counting columns and the outcomes behind them. Together they cover every record.
 _COUNTS = {
@@ -34,9 +34,11 @@ _COUNTS = {
 
 
 def record_outcomes(store: Store, run: LoadRun) -> DataFrame:
-    """One row per record that the run read, with what became of it."""
-    outcomes = (load.records.withColumn("feed", F.lit(load.spec.name)).select(*_OUTCOME_TYPES) for load in run.feeds)
-    return union_all([empty_frame(store.spark, _OUTCOME_TYPES), *outcomes])
+    """One row per record that the run read: its file, its line number or record id, and its ``outcome``."""
+    number = delivery_order(run.feeds[0].records)[-1] if run.feeds else "num_ligne"
+    types = {**FILE_TYPES, number: "bigint", "outcome": "string"}
+    outcomes = (load.records.withColumn("feed", F.lit(load.spec.name)).select(*types) for load in run.feeds)
+    return union_all([empty_frame(store.spark, types), *outcomes])
 
 
 def write_report(store: Store, run: LoadRun) -> DataFrame:

@@ -32,11 +32,12 @@ class Totals:
 
         ``lines`` has the table's columns. Negative lines take earlier ones back.
         """
-        month = F.trunc(F.col(next(iter(self.group))).cast("date"), "month").cast("string")
+        month = F.trunc(F.col(next(iter(self.group))).cast("date"), "month")
         changes = materialize(self._summed(lines))
-        touched = store.parts(self.table, labels=[row[0] for row in changes.select(month).distinct().collect()])
+        months = changes.select(month.alias("month")).distinct().selectExpr("string(month)").collect()
+        touched = store.parts(self.table, labels=[row[0] for row in months])
         merged = self._summed(changes.unionByName(self.read(store, touched))).where("line_count != 0")
-        return Change(add=store.write(self.table, merged, label=month), remove=touched)
+        return Change(add=store.write(self.table, merged, by=month), remove=touched)
 
     def _summed(self, lines: DataFrame) -> DataFrame:
         return lines.groupBy(*self.group).agg(*(F.sum(name).alias(name) for name in ("line_count", *self.measures)))

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import AMOUNT, revenue
 from quayside.operators import compare
-from quayside.operators.merge import judge, survivors
-from quayside.operators.parents import mark_orphans
-from quayside.operators.quality import validate
+from quayside.operators.merge import check, judge_facts, survivors
 from quayside.outcomes import RECORD_DEFECTS
 from quayside.queries.dataset import Dataset, for_each_feed
 from quayside.retail import CLIENT, PRODUCT, SALE
-from quayside.scratch import materialize
 
 
 def new_rows_vs_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,7 @@ def changed_rows_by_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of each client batch on its own: what it would insert, version or leave, and why."""
     data = Dataset(spark, data_dir)
-    checked = mark_orphans(validate(data.records(CLIENT), CLIENT), CLIENT, data.parents(CLIENT))
+    checked = check(data.records(CLIENT), CLIENT, data.parents(CLIENT))
     plan = compare.plan_merge(survivors(checked, CLIENT), CLIENT, data.stored(CLIENT))
     return plan.select("record_id", "batch_date", "id_client", "action", "changed_columns", "rows_to_expire")
 
@@ -50,10 +47,9 @@ def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered sale, unit and amount of each batch, accounted for as new, already known or rejected."""
     data = Dataset(spark, data_dir)
-    checked = materialize(mark_orphans(validate(data.records(SALE), SALE), SALE, data.parents(SALE)))
     has_values = ~F.col("outcome").isin(*RECORD_DEFECTS)
     return (
-        judge(checked, SALE, data.stored(SALE))
+        judge_facts(data.records(SALE), SALE, data.parents(SALE), data.stored(SALE))
         .groupBy("batch_date", "outcome")
         .agg(
             F.count("*").alias("records"),

@@ -24,10 +24,10 @@ class _Outage(Exception):
 class _StoreThatFailsOnClients(Store):
     """Lets a load write the client rejects, but not the client table."""
 
-    def write(self, table: str, rows: DataFrame, label: Column | None = None) -> list[Part]:
+    def write(self, table: str, rows: DataFrame, by: Column | None = None, prefix: str = "") -> list[Part]:
         if table == CLIENT.table:
             raise _Outage
-        return super().write(table, rows, label)
+        return super().write(table, rows, by, prefix)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.operators.duplicates import mark_duplicates
 from quayside.operators.orphans import rank_missing_parents, suggest_codes, trace_root_causes
 from quayside.operators.parents import reject_orphans, split_orphans
 from quayside.operators.rejects import orphan_message, sample_log, summarize_log
-from quayside.plans.load import check_records
+from quayside.plans.load import check_feeds
 from quayside.plans.orphans import hold_early_records, replay_orphans
 from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import FEEDS, SALE
@@ -49,11 +49,9 @@ def suggest_orphan_code_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops' orphan sales, counted by the rejected or undelivered record that they go back to."""
     data = Dataset(spark, data_dir)
-    store, source = data.working_store(), ArchiveSource(data.archive(), FEEDS)
-    checked: dict[str, DataFrame] = {}
-    for spec in FEEDS:
-        checked[spec.name] = check_records(store, spec, source.records(spec), checked)
-    judged = {spec: reject_orphans(mark_duplicates(checked[spec.name], spec)) for spec in FEEDS}
+    source = ArchiveSource(data.archive(), FEEDS)
+    checked = check_feeds(data.working_store(), {spec: source.records(spec) for spec in FEEDS})
+    judged = {spec: reject_orphans(mark_duplicates(records, spec)) for spec, records in checked.items()}
     return trace_root_causes(SALE, judged).withColumnRenamed("orphans", "orphan_sales")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.filesystem import FileSystem
 from quayside.functions.delimited import join_fields
 from quayside.scratch import materialize
-from quayside.sources.files import DeliveredFile, read_files
+from quayside.sources.files import DeliveredFile, name_pattern, place_in_task, read_files
 from quayside.spec import FeedSpec, Field
 
 
@@ -27,19 +27,18 @@ def export_files(rows: DataFrame, spec: FeedSpec, root: str, batch_date: date, s
     day = f"{batch_date:%Y%m%d}"
     staging = f"{root}/_exporting-{uuid4().hex}"
     header = spec.delimiter.join(spec.columns).upper()
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    lines = exported.select(F.concat_ws("\n", F.when(opens_file, header), "line_text"))
+    lines = exported.select(F.concat_ws("\n", F.when(place_in_task() == 0, header), "line_text"))
     lines.write.option("maxRecordsPerFile", 0).text(f"{staging}/{day}", compression="none")
 
     written = [name for name, is_empty in sorted(files.matches(f"{staging}/{day}", "part-*").items()) if not is_empty]
-    drafts = [DeliveredFile(spec.name, batch_date, f"{staging}/{day}", name, False) for name in written]
+    drafts = [DeliveredFile(spec.name, batch_date, f"{staging}/{day}", name) for name in written]
     expected, found = exported.count(), read_files(spark, [spec], drafts).records(spec).where("defect IS NULL").count()
     if found != expected:
         raise RuntimeError(f"{spec.name}: {expected} rows were exported, but {found} read back as well-formed records")
 
     files.make_folder(f"{root}/{day}")
     for number, draft in enumerate(drafts):
-        name = spec.file_pattern.format(date=day, feed=spec.name).replace("*", f"{sender}{number:05d}")
+        name = name_pattern(spec, batch_date).replace("*", f"{sender}{number:05d}")
         files.publish(f"{draft.folder}/{draft.name}", f"{root}/{day}/{name}")
     files.remove_folder(staging)
     return exported

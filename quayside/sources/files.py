@@ -38,7 +38,7 @@ class DeliveredFile:
     batch_date: date
     folder: str
     name: str
-    has_no_bytes: bool
+    has_no_bytes: bool = False
 
 
 def delivery_dates(spark: SparkSession, root: str, first: date | None = None, last: date | None = None) -> list[date]:
@@ -48,13 +48,17 @@ def delivery_dates(spark: SparkSession, root: str, first: date | None = None, la
     return [day for day in dates if (first or date.min) <= day <= (last or date.max)]
 
 
+def name_pattern(spec: FeedSpec, day: date) -> str:
+    return spec.file_pattern.format(date=f"{day:%Y%m%d}", feed=spec.name)
+
+
 def find_files(spark: SparkSession, root: str, spec: FeedSpec, dates: Iterable[date]) -> list[DeliveredFile]:
     """The files of the given dates whose names fit the feed's pattern."""
     files = FileSystem(spark, root)
     found = []
     for day in dates:
         folder = f"{root.rstrip('/')}/{day:%Y%m%d}"
-        matches = files.matches(folder, spec.file_pattern.format(date=f"{day:%Y%m%d}", feed=spec.name))
+        matches = files.matches(folder, name_pattern(spec, day))
         found += [DeliveredFile(spec.name, day, folder, name, empty) for name, empty in matches.items()]
     # Names like these mark uploads in progress, and Spark does not read them.
     return [file for file in found if not file.name.startswith((".", "_"))]
@@ -73,35 +77,30 @@ def read_files(spark: SparkSession, feeds: Sequence[FeedSpec], files: Sequence[D
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
 
-    def scan(spec: FeedSpec) -> DataFrame:
-        paths = [glob_escape(f"{file.folder}/{file.name}") for file in files if file.feed == spec.name]
-        if not paths:
-            return empty_frame(spark, _SCAN_TYPES)
-        text = spark.read.text(paths, lineSep="\n")
-        return with_places(with_splits(text).withColumn("feed", F.lit(spec.name)))
-
+    scans = {spec: _scan(spark, spec, [file for file in files if file.feed == spec.name]) for spec in feeds}
     unread = [(file.feed, file.batch_date, file.name) for file in files if file.has_no_bytes]
-    return FileSource({spec: scan(spec) for spec in feeds}, local_frame(spark, unread, FILE_TYPES) if unread else None)
+    return FileSource(scans, local_frame(spark, unread, FILE_TYPES) if unread else None)
 
 
-def with_splits(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, batch or streaming, each with the split that it was read from."""
-    return text.selectExpr(
+def _scan(spark: SparkSession, spec: FeedSpec, files: Sequence[DeliveredFile]) -> DataFrame:
+    """The files' lines, each with its split and its ``place`` among the lines that its task has read.
+
+    The counter moves only when it is evaluated, so blank lines get no place and use none up.
+    """
+    if not files:
+        return empty_frame(spark, _SCAN_TYPES)
+    lines = spark.read.text([glob_escape(f"{file.folder}/{file.name}") for file in files], lineSep="\n").selectExpr(
+        f"'{spec.name}' AS feed",
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+    return lines.withColumn("place", F.when(~is_blank(F.col("line_text")), place_in_task()))
 
 
-def with_places(lines: DataFrame) -> DataFrame:
-    """Add ``place``, which counts the lines that a task has read. Blank lines get none and use none up."""
-    counter = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return lines.withColumn("place", F.when(~is_blank(F.col("line_text")), counter))
-
-
-def file_name(path: Column) -> Column:
-    # Spark gives paths percent-encoded, but url_decode would also take a plus sign for a space.
-    return F.url_decode(F.replace(F.regexp_extract(path, FILE_PATH, 2), F.lit("+"), F.lit("%2B")))
+def place_in_task() -> Column:
+    """Counts a task's rows from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 class FileSource(LineSource):
@@ -141,7 +140,8 @@ def _count_splits(scanned: DataFrame) -> DataFrame:
     return splits.withColumns(
         {
             "batch_date": F.to_date(F.regexp_extract("path", FILE_PATH, 1), "yyyyMMdd"),
-            "file_name": file_name(F.col("path")),
+            # Spark gives paths percent-encoded, but url_decode would also take a plus sign for a space.
+            "file_name": F.url_decode(F.replace(F.regexp_extract("path", FILE_PATH, 2), F.lit("+"), F.lit("%2B"))),
             "piece": F.regexp_extract("path", FILE_PATH, 3).try_cast("bigint"),
         }
     )

@@ -6,29 +6,60 @@ within the file (``num_ligne`` or ``record_id``), and the feed's business column
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.ordering import in_order, position
+from quayside.operators.duplicates import delivery_order
+from quayside.operators.joins import lookup
+from quayside.operators.ordering import in_order, position, running_total
 from quayside.outcomes import NULL_VALUE
 from quayside.spec import FeedSpec
 
+_FILE = ["batch_date", "file_name"]
+_BIT = "int(record_id & 63)"
+
+_ROWS_PER_ROW_GROUP = 1_000_000
+_ROWS_PER_TASK = 30_000
+
 
 def record_types(spec: FeedSpec) -> dict[str, str]:
     return {"record_id": "bigint", "batch_date": "date", "file_name": "string", **dict.fromkeys(spec.columns, "string")}
 
 
-def number_records(records: DataFrame, order: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Add ``num_ligne``, the record's position in its file from 1. No task holds a whole large file."""
-    return in_order(records, ["batch_date", "file_name"], order, {"num_ligne": position()})
+def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add ``num_ligne``: the record's position by ``record_id`` in its file, from 1.
+
+    To number only a few records, such as the rejects, pass all of their files' records as ``among``.
+    Nothing is sorted. The ids are folded into bitmaps of 64, and a position is a count of bits.
+    """
+    among = records if among is None else among
+    block = F.shiftright("record_id", 6)
+    bitmaps = among.groupBy(*_FILE, block.alias("_block")).agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS _ids"))
+    counted = in_order(bitmaps, _FILE, ["_block"], {"_so_far": running_total(F.bit_count("_ids"))}, derived_from=among)
+    return lookup(records.withColumn("_block", block), counted, ["_block", *_FILE]).selectExpr(
+        *records.columns, f"_so_far - bit_count(shiftrightunsigned(_ids, {_BIT})) + 1 AS num_ligne"
+    )
 
 
-def batch_dates(records: DataFrame) -> list[date]:
-    """The dates delivered, in order. The calendar bounds their number."""
-    return sorted(row.batch_date for row in records.select("batch_date").distinct().collect())
+def batch_sizes(records: DataFrame) -> dict[date, int]:
+    """The number of records of each date, in date order. The calendar bounds its length."""
+    return dict(sorted(records.groupBy("batch_date").count().collect()))
+
+
+def select_batches(records: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """The records of the given dates, ready to be worked on by many tasks.
+
+    A small table tends to be one row group, which a single task would parse alone. It is cheap to
+    shuffle. A large one already has enough splits and is left as it is.
+    """
+    selected, rows = records.where(F.col("batch_date").isin(list(sizes))), sum(sizes.values())
+    if not 2 * _ROWS_PER_TASK <= rows <= _ROWS_PER_ROW_GROUP:
+        return selected
+    stretch = F.floor(F.col(delivery_order(records)[-1]) / (_ROWS_PER_TASK // 4))
+    return selected.repartition(rows // _ROWS_PER_TASK, "batch_date", stretch)
 
 
 def daily_records(table: DataFrame, spec: FeedSpec, time: str, order: Sequence[str] = ()) -> DataFrame:
@@ -49,5 +80,5 @@ def daily_records(table: DataFrame, spec: FeedSpec, time: str, order: Sequence[s
         F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_stored_at"),
         *sort_columns,
     )
-    numbered = number_records(records, [*sort_columns, "_stored_at"])
+    numbered = in_order(records, _FILE, [*sort_columns, "_stored_at"], {"num_ligne": position()})
     return numbered.select("batch_date", "file_name", "num_ligne", *spec.columns, "defect", "line_text")

@@ -98,17 +98,21 @@ class Store:
         with self._lock:
             self._types.setdefault(table, dict(types))
 
-    def write(self, table: str, rows: DataFrame, label: Column | None = None) -> list[Part]:
-        """Write rows as one part, or as one part per value of ``label``. They stay unseen until committed."""
+    def write(self, table: str, rows: DataFrame, by: Column | None = None, prefix: str = "") -> list[Part]:
+        """Write rows as parts, which stay unseen until they are committed.
+
+        There is one part, or one per value of ``by``, labelled with ``prefix`` and that value.
+        """
         self.declare(table, dict(rows.dtypes))
         path = f"{_OWN}{table}/{uuid4().hex}"
         folder = self._locate(path)
-        if label is None:
+        if by is None:
             conform(rows, self._types[table]).write.parquet(folder)
             return [Part(table, path)]
-        labelled = conform(rows.withColumn(_LABEL, label), {**self._types[table], _LABEL: "string"})
+        labelled = conform(rows.withColumn(_LABEL, by), self._types[table], keep=[_LABEL])
         labelled.write.partitionBy(_LABEL).parquet(folder)
-        return [Part(table, f"{path}/{name}", unquote(name.partition("=")[2])) for name in self._files.names(folder)]
+        values = {name: unquote(name.partition("=")[2]) for name in self._files.names(folder)}
+        return [Part(table, f"{path}/{name}", prefix + value) for name, value in values.items()]
 
     def commit(self, *changes: Change) -> None:
         """Make the changes visible, all at once."""

@@ -84,6 +84,8 @@ class FeedSpec:
         links = [column for parent in self.parents for column in parent.key]
         if unknown := {*self.key, *self.tracked_columns, *links} - set(self.columns):
             raise ValueError(f"{self.name}: undeclared columns {sorted(unknown)}")
+        if not all(parent.is_dimension for parent in self.parents):
+            raise ValueError(f"{self.name}: only a dimension can be a parent")
         if any(field.name in self.key and not field.required for field in self.fields):
             raise ValueError(f"{self.name}: key columns must be required")
         if self.conflict_policy not in (KEEP_FIRST, KEEP_LAST, REJECT_ALL, KEEP_ALL):

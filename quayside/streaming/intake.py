@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from quayside.outcomes import RECORD_DEFECTS
 from quayside.plans.deliveries import dated_folder
 from quayside.scratch import materialize
 from quayside.session import concurrently
-from quayside.sources.files import FileSource, with_places, with_splits
+from quayside.sources.files import FILE_PATH, DeliveredFile, name_pattern, read_files
 from quayside.sources.lines import FILE, FILE_TYPES, is_refused
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
@@ -26,6 +29,9 @@ SEEN_FILES = "intake_files"
 QUARANTINED_RECORDS = "intake_quarantine"
 QUARANTINED_FILES = "intake_refused_files"
 
+# The fixed schema of Spark's binary file source. It opens no file unless the content is selected.
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def valid_table(spec: FeedSpec) -> str:
     return f"intake_{spec.name.lower()}"
@@ -36,17 +42,13 @@ def start_intake(
 ) -> list[StreamingQuery]:
     """Validate each file that lands in the dated folders under ``root``, once and in any order.
 
-    Valid records go to a typed table per feed. Bad records and refused files are quarantined.
+    Valid records go to a typed table per feed. Bad records and refused files are quarantined. Only
+    the names of new files are streamed. They are then read like any others, in parallel splits.
     """
 
-    def lines_of(spec: FeedSpec) -> DataFrame:
-        day = "[0-9]" * 8
-        pattern = f"{glob_escape(root)}/{day}/{spec.file_pattern.format(date=day, feed=spec.name)}"
-        text = store.spark.readStream.option("maxFileAge", MAX_FILE_AGE).text(pattern, lineSep="\n")
-        return with_splits(text).withColumn("feed", F.lit(spec.name))
-
-    def take_in(lines: DataFrame) -> Change:
-        source = FileSource({spec: lines.where(F.col("feed") == spec.name) for spec in feeds})
+    def take_in(paths: DataFrame) -> Change:
+        landed = {file for row in paths.collect() for file in _as_deliveries(row.path, root, feeds)}
+        source = read_files(store.spark, feeds, list(landed))
         checked = concurrently(store.spark, lambda spec: materialize(validate(source.records(spec), spec)), feeds)
         tables = {
             valid_table(spec): rows.where("defect IS NULL").select(*FILE[1:], "num_ligne", *spec.columns)
@@ -61,7 +63,22 @@ def start_intake(
 
     store.declare(SEEN_FILES, {**FILE_TYPES, "status": "string", "records": "bigint"})
     store.declare(QUARANTINED_RECORDS, REJECT_TYPES)
-    return [start(union_all(map(lines_of, feeds)), store, "intake", take_in, interval, prepare=with_places)]
+    watcher = store.spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", MAX_FILE_AGE)
+    paths = watcher.load(f"{glob_escape(root)}/{'[0-9]' * 8}/[!._]*").select("path")
+    return [start(paths, store, "intake", take_in, interval)]
+
+
+def _as_deliveries(path: str, root: str, feeds: Sequence[FeedSpec]) -> list[DeliveredFile]:
+    """The file at ``path``, or the one that it is a piece of, for each feed whose pattern it fits."""
+    if not (found := re.search(FILE_PATH, path)):
+        return []
+    folder, name, _ = found.groups()
+    day = date.fromisoformat(folder)
+    return [
+        DeliveredFile(spec.name, day, f"{root.rstrip('/')}/{folder}", name)
+        for spec in feeds
+        if fnmatchcase(name, name_pattern(spec, day))
+    ]
 
 
 def intake_report(store: Store) -> DataFrame:

@@ -27,18 +27,13 @@ def read_records(spark: SparkSession, inbox: str, spec: FeedSpec) -> DataFrame:
 
 
 def start(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    handle: Callable[[DataFrame], Change],
-    interval: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], Change], interval: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, and commit the change that it returns exactly once.
 
     The batch's number is committed along with the change, so a batch that Spark repeats after a
     failure is recognized. With an ``interval`` such as "1 minute" the query runs until it is stopped.
-    Without one it takes what has arrived and ends. ``prepare`` sees the rows in the order they are read.
+    Without one it takes what has arrived and ends.
     """
     mark = f"stream/{name}"
 
@@ -46,7 +41,7 @@ def start(
         with scratch_scope(store.spark):
             # Even a repeated batch must be computed, or its state would not be saved. Reading it back
             # in the store's session regains adaptive execution, which a stateful query turns off.
-            rows = materialize(prepare(batch), reader=store.spark)
+            rows = materialize(batch, reader=store.spark)
             if number > store.marks.get(mark, -1) and not rows.isEmpty():
                 store.commit(handle(rows), Change(marks={mark: number}))
 
