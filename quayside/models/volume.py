@@ -14,6 +14,10 @@ from quayside.scratch import materialize
 # With fewer weeks than this, a slope is mostly noise.
 MIN_WEEKS_FOR_TREND = 8
 
+_TURNS = 4
+# The trend is about 1 in the middle of the series. Near 0, dividing by it would blow up the noise.
+_LEAST_TREND = 0.1
+
 
 def daily_volumes(table: DataFrame) -> DataFrame:
     """``actual_rows`` for every ``load_date`` from the table's first to its last, zero where nothing came."""
@@ -40,23 +44,31 @@ def fit_volume_model(volumes: dict[date, int]) -> VolumeModel:
     """Fit to the volumes of consecutive days, which Spark has already reduced to one number each.
 
     Every estimate is a median. A missed night, the catch-up after it or a fortnight of sales then
-    leaves the forecast alone, and stands out against it.
+    leaves the forecast alone, and stands out against it. The weekday factors and the trend are
+    fitted in turns, each to what the other leaves unexplained.
     """
     origin = max(volumes)
     days = np.array([(day - origin).days for day in sorted(volumes)])
     rows = np.array([volumes[day] for day in sorted(volumes)], dtype=float)
     weekdays = (days + origin.weekday()) % 7
 
-    typical = np.array([np.median(rows[weekdays == d] if d in weekdays else rows) for d in range(7)])
-    busy = typical[weekdays] > 0
-    if not busy.any():
-        return VolumeModel(origin, 0.0, 0.0, (0.0,) * 7)
-    days, relative = days[busy], rows[busy] / typical[weekdays[busy]]
-
-    growth, half = 0.0, len(days) // 2
-    if len(rows) >= 7 * MIN_WEEKS_FOR_TREND:
-        growth = np.median((relative[-half:] - relative[:half]) / (days[-half:] - days[:half]))
-    return VolumeModel(origin, float(np.median(relative - growth * days)), float(growth), tuple(typical.tolist()))
+    level, growth = 1.0, 0.0
+    for _ in range(_TURNS):
+        detrended = rows / np.maximum(level + growth * days, _LEAST_TREND)
+        factors = np.array([np.median(detrended[weekdays == d] if d in weekdays else detrended) for d in range(7)])
+        busy = factors[weekdays] > 0
+        if not busy.any():
+            break
+        relative = rows[busy] / factors[weekdays[busy]]
+        growth = _median_slope(days[busy], relative) if len(rows) >= 7 * MIN_WEEKS_FOR_TREND else 0.0
+        level = float(np.median(relative - growth * days[busy]))
+    return VolumeModel(origin, level, growth, tuple(factors.tolist()))
+
+
+def _median_slope(days: np.ndarray, values: np.ndarray) -> float:
+    """The median slope between points that lie half the series apart."""
+    half = len(days) // 2
+    return float(np.median((values[-half:] - values[:half]) / (days[-half:] - days[:half])))
 
 
 def backtest(table: DataFrame, held_out_days: int) -> DataFrame:

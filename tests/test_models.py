@@ -42,7 +42,8 @@ def test_price_lines_agree_with_exact_fractions(spark):
         assert training_rows == len(points)
         # A double holds about fifteen digits of the group's largest price.
         resolution = 1e-15 * max((float(price) for _, price in points), default=0)
-        assert expected == pytest.approx(exact_price(points, cost) if points else None, rel=1e-8, abs=resolution)
+        exact = exact_price(points, cost) if points else None
+        assert expected == (None if exact is None else pytest.approx(exact, rel=1e-8, abs=resolution))
 
 
 def loads(spark, volumes):

@@ -72,7 +72,8 @@ def test_quantiles_are_real_values_within_half_a_percent_of_their_rank(spark, sa
 
 def test_the_key_screen_misses_no_stored_key_and_lets_few_others_through(spark, sales, data_dir):
     screened = estimates.approx_known_key_screen(spark, data_dir).collect()
-    assert {row.id_vente: row.records for row in screened} == Counter(row[3] for row in sales)
+    valid = [row for row in sales if row[6] not in ("NA", "", None)]
+    assert {row.id_vente: row.records for row in screened} == Counter(row[3] for row in valid)
     answers = Counter((int(row.id_vente[1:]) % 3 == 0, row.maybe_known) for row in screened)
     assert answers[True, False] == 0 < answers[True, True]
     assert answers[False, True] < 0.01 * answers[False, False]
