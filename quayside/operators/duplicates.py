@@ -1,21 +1,16 @@
-"""Records of one batch that repeat each other, or that disagree about one key.
-
-Groups are reduced by aggregates, which combine within each task before the shuffle. A record sent a
-billion times therefore reaches its reducer as one row per task.
-"""
+"""Records of one batch that repeat each other, or that disagree about one key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
 from quayside.operators.ordering import earliest, in_order, position
-from quayside.operators.quality import valid_records
-from quayside.outcomes import DUPLICATE
-from quayside.scratch import materialize
+from quayside.operators.quality import valid_records, validate, with_types
+from quayside.operators.skew import KeyGroups, by_key, group_limit, hot_keys
+from quayside.outcomes import DUPLICATE, KEY_CONFLICT
 from quayside.spec import KEEP_ALL, KEEP_FIRST, KEEP_LAST, REJECT_ALL, FeedSpec
 
 
@@ -24,79 +19,89 @@ def delivery_order(records: DataFrame) -> list[str]:
     return ["file_name", "num_ligne" if "num_ligne" in records.columns else "record_id"]
 
 
-def _place(records: DataFrame) -> Column:
-    return F.struct(*delivery_order(records))
+def _place(records: DataFrame) -> str:
+    return f"struct({', '.join(delivery_order(records))})"
 
 
-def _per_batch(records: DataFrame, columns: Sequence[str]) -> GroupedData:
-    # These aggregates sort their input. Codes share long prefixes, so a leading hash makes that much faster.
-    return records.groupBy(F.xxhash64("batch_date", *columns).alias("_hash"), "batch_date", *columns)
+def _among_sound(aggregate: str, value: str) -> Column:
+    return F.expr(f"{aggregate}(IF(defect IS NULL, {value}, NULL))")
 
 
-def first_copies(valid: DataFrame, spec: FeedSpec, carry: Sequence[str] = ()) -> DataFrame:
-    """Of the records of a batch that are equal in all business values, the first, with its ``carry`` columns."""
-    firsts = _per_batch(valid, spec.columns).agg(F.min(F.struct(*delivery_order(valid), *carry)).alias("_first"))
-    return firsts.select("batch_date", "_first.*", *spec.columns)
+def _reject(records: DataFrame, condition: str, reason: str, used: Sequence[str]) -> DataFrame:
+    return records.withColumn("defect", F.expr(f"coalesce(defect, IF({condition}, '{reason}', NULL))")).drop(*used)
 
 
-def clean_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The typed records that are valid and repeat no earlier record of their batch."""
-    return first_copies(valid_records(records, spec), spec)
+def hot_record_keys(records: DataFrame, spec: FeedSpec, size: int | None = None) -> Column | None:
+    """``hot_keys`` for the typed keys of delivered records. If their ``size`` is small, they are not read."""
+    if size is not None and size <= group_limit(records.sparkSession):
+        return None
+    return hot_keys(with_types(records, spec), spec.key, ["batch_date", *delivery_order(records)])
 
 
-def mark_duplicates(validated: DataFrame, spec: FeedSpec) -> DataFrame:
+def reject_copies(validated: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
     """Set the ``defect`` of every valid record that repeats an earlier one of its batch."""
     place = _place(validated)
-    repeated = (
-        _per_batch(validated.where("defect IS NULL"), spec.columns)
-        .agg(F.min(place).alias("_first"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-        .drop("_hash", "_copies")
+    compared = groups.within(validated, ["batch_date", *spec.attributes], _first=_among_sound("min", place))
+    return _reject(compared, f"{place} > _first", DUPLICATE, ["_first"])
+
+
+def _with_rivals(records: DataFrame, groups: KeyGroups) -> tuple[DataFrame, dict[str, str]]:
+    """Relate the records of each key and batch, and give the condition on which each policy keeps one."""
+    place = _place(records)
+    compared = groups.within(
+        records,
+        ["batch_date"],
+        _first=_among_sound("min", place),
+        _last=_among_sound("max", place),
+        variants=_among_sound("count", "1"),
     )
-    marked = lookup(validated, repeated, [*spec.columns, "batch_date"])
-    return marked.withColumn("defect", F.coalesce("defect", F.when(place > F.col("_first"), DUPLICATE))).drop("_first")
+    return compared, {KEEP_FIRST: f"{place} = _first", KEEP_LAST: f"{place} = _last", REJECT_ALL: "variants = 1"}
 
 
-def split_copies(records: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """The valid records that are kept and their surplus copies, with ``copy_number`` and ``first_record_id``."""
-    hashed = valid_records(records, spec).withColumn("_hash", F.xxhash64("batch_date", *spec.columns))
-    tied = in_order(
-        hashed,
-        ["_hash", "batch_date", *spec.columns],
-        delivery_order(records),
-        {"first_record_id": earliest(F.col("record_id")), "copy_number": position()},
-        derived_from=records,
-    )
-    numbered = materialize(tied.drop("_hash"))
-    return numbered.where("copy_number = 1"), numbered.where("copy_number > 1")
+def reject_conflicts(records: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
+    """Among a batch's records of one key that have no ``defect``, set it where the feed's policy drops them."""
+    if spec.conflict_policy == KEEP_ALL:
+        return records
+    compared, keeps = _with_rivals(records, groups)
+    return _reject(compared, f"NOT ({keeps[spec.conflict_policy]})", KEY_CONFLICT, ["_first", "_last", "variants"])
 
 
-def pick_winners(clean: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The clean records that the feed's conflict policy keeps."""
-    if spec.conflict_policy == KEEP_ALL:
-        return clean
-    pick = F.min if spec.conflict_policy == KEEP_FIRST else F.max
-    keys = _per_batch(clean, spec.key).agg(
-        pick(F.struct(*delivery_order(clean), *spec.attributes)).alias("_winner"), F.count("*").alias("_variants")
-    )
-    if spec.conflict_policy == REJECT_ALL:
-        keys = keys.where("_variants = 1")
-    return keys.select("batch_date", *spec.key, "_winner.*")
-
-
-def compare_policies(clean: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Add the number of ``variants`` of each record's key in its batch, and whether each policy keeps it."""
-    place = _place(clean)
-    contested = (
-        _per_batch(clean, spec.key)
-        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"), F.count("*").alias("_variants"))
-        .where("_variants > 1")
-    )
-    alone = F.col("_variants").isNull()
-    return lookup(clean, contested, [*spec.key, "batch_date"]).select(
-        *clean.columns,
-        F.coalesce("_variants", F.lit(1)).alias("variants"),
-        (alone | (place == F.col("_first"))).alias(f"kept_by_{KEEP_FIRST}"),
-        (alone | (place == F.col("_last"))).alias(f"kept_by_{KEEP_LAST}"),
-        alone.alias(f"kept_by_{REJECT_ALL}"),
+def compare_policies(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The clean records, with the ``variants`` of their key in their batch and whether each policy keeps them."""
+
+    def compare(validated: DataFrame, groups: KeyGroups) -> DataFrame:
+        compared, keeps = _with_rivals(reject_copies(validated, spec, groups).where("defect IS NULL"), groups)
+        return compared.selectExpr("*", *(f"{kept} AS kept_by_{policy}" for policy, kept in keeps.items()))
+
+    valid = validate(records, spec).where("defect IS NULL").select(*records.columns, "defect")
+    return by_key(valid, spec.key, hot_record_keys(records, spec), compare).drop("defect", "_first", "_last")
+
+
+def screen(records: DataFrame, spec: FeedSpec, size: int | None = None) -> DataFrame:
+    """All records, typed, with a ``defect`` if they are invalid or repeat an earlier record of their batch."""
+    hot = hot_record_keys(records, spec, size)
+    return by_key(validate(records, spec), spec.key, hot, lambda rows, groups: reject_copies(rows, spec, groups))
+
+
+def clean_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The records that pass ``screen``, for callers that do not need the others.
+
+    This takes just an aggregate, so a record sent a billion times is shuffled once per task.
+    """
+    copy = ["batch_date", *spec.columns]
+    # The aggregate sorts its input. Codes share long prefixes, so a leading hash makes that much faster.
+    copies = valid_records(records, spec).groupBy(F.xxhash64(*copy), *copy)
+    return copies.agg(F.expr(f"min({_place(records)}) AS _first")).select("batch_date", "_first.*", *spec.columns)
+
+
+def number_copies(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The valid records with their ``copy_number`` among their batch's equal ones, and the ``first_record_id``."""
+    copy = ["batch_date", *spec.columns]
+    numbered = in_order(
+        valid_records(records, spec).withColumn("_hash", F.xxhash64(*copy)),
+        ["_hash", *copy],
+        delivery_order(records),
+        {"first_record_id": earliest(F.col("record_id")), "copy_number": position()},
+        sized_by=with_types(records, spec).select("batch_date", *spec.key),
     )
+    return numbered.drop("_hash")

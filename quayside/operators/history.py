@@ -42,7 +42,7 @@ def validity_periods(table: DataFrame, spec: FeedSpec) -> DataFrame:
         spec.key,
         ["dt_insertion"],
         {"version_number": position(), "valid_to": following(F.col("dt_insertion"))},
-        derived_from=table,
+        sized_by=table,
     )
     return periods.selectExpr(
         *spec.columns,
@@ -61,7 +61,7 @@ def change_log(table: DataFrame, spec: FeedSpec) -> DataFrame:
         for c in spec.attributes
     )
     return (
-        in_order(versions(table, spec), spec.key, ["dt_insertion"], before, derived_from=table)
+        in_order(versions(table, spec), spec.key, ["dt_insertion"], before, sized_by=table)
         .where("_before IS NOT NULL")
         .selectExpr(*spec.key, "dt_insertion AS changed_at", f"inline(array({changes}))", "lb_nom_fichier")
         .where(differs(F.col("old_value"), F.col("new_value")))
@@ -103,10 +103,10 @@ def compact(table: DataFrame, spec: FeedSpec) -> DataFrame:
     values = F.struct(*spec.columns)
     order = spec.version_order
     distinct = table.groupBy(*spec.table_columns).agg(F.count("*").alias("_copies"))
-    compared = in_order(distinct, spec.key, order, {"_before": previous(values)}, derived_from=table)
+    compared = in_order(distinct, spec.key, order, {"_before": previous(values)}, sized_by=table)
     starts = compared.withColumn("_starts_run", differs(values, F.col("_before")).cast("int")).drop("_before")
     runs = (
-        in_order(starts, spec.key, order, {"_run": running_total(F.col("_starts_run"))}, derived_from=table)
+        in_order(starts, spec.key, order, {"_run": running_total(F.col("_starts_run"))}, sized_by=table)
         .groupBy(*spec.key, "_run")
         .agg(
             F.min(F.struct(*order)).withField("bl_ligne_active", F.max("bl_ligne_active")).alias("_first"),

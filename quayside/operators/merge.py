@@ -3,6 +3,8 @@
 Any number of batches is judged in one pass, with the result of loading them one after another. A
 dimension record need only be compared with its key's winner of the batch before, or with the stored
 rows if there is none. A fact is new on the first date of its key, unless that key is stored.
+
+Copies, conflicts and earlier versions all share their key, so one shuffle serves every comparison.
 """
 
 from __future__ import annotations
@@ -12,135 +14,97 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.logic import differs
-from quayside.operators.duplicates import delivery_order, first_copies, pick_winners
+from quayside.operators.duplicates import delivery_order, hot_record_keys, reject_conflicts, reject_copies
 from quayside.operators.joins import lookup
 from quayside.operators.lineage import table_rows
 from quayside.operators.parents import mark_orphans, reject_orphans
-from quayside.operators.quality import text_column, validate, with_types
-from quayside.outcomes import CHANGED, DUPLICATE, KEY_CONFLICT, NEW, ORPHAN, SUPERSEDED, UNCHANGED
-from quayside.scratch import materialize
-from quayside.spec import REJECT_ALL, FeedSpec
-
-
-def check(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
-    """All that can be told without looking at other records: typed values, ``defect`` and ``failed_parent``."""
-    return mark_orphans(validate(records, spec), spec, known)
-
-
-def _usable(checked: DataFrame) -> DataFrame:
-    return checked.where("defect IS NULL AND failed_parent IS NULL")
+from quayside.operators.quality import forget_sound_texts, validate
+from quayside.operators.skew import KeyGroups, by_key
+from quayside.outcomes import CHANGED, NEW, SUPERSEDED, UNCHANGED
+from quayside.spec import FeedSpec
 
 
-def survivors(checked: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The checked records that turn out to have no defect at all."""
-    return pick_winners(first_copies(_usable(checked), spec), spec)
+def find_defects(
+    records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], size: int | None = None
+) -> DataFrame:
+    """Type the records, and set ``defect`` and ``failed_parent`` as a load would.
 
-
-def surviving_keys(checked: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The keys and batch dates of the survivors, possibly repeated. Most policies need no shuffle for it."""
-    records = survivors(checked, spec) if spec.conflict_policy == REJECT_ALL else _usable(checked)
-    return records.select(*spec.key, "batch_date")
-
-
-def judge(checked: DataFrame, spec: FeedSpec, stored: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Complete every checked record's ``defect``, and add ``outcome``: that defect, or its effect on ``stored``.
-
-    Aggregates narrow the records down to first copies, and those to winners. A record learns how far
-    it got from a join on its own file and line, which no hot key can skew. ``checked`` is read twice,
-    so materialize it. With ``latest_only``, a dimension key's earlier batches are passed over.
+    ``known`` holds the known keys of each parent. Give the number of records as ``size`` if it is at hand.
     """
-    clean = first_copies(checked.where("defect IS NULL"), spec, carry=["failed_parent"])
-    winners = pick_winners(clean.where("failed_parent IS NULL"), spec)
-    if spec.is_dimension:
-        classified = classify_versions(winners, spec, stored, latest_only)
-    else:
-        classified = classify_facts(winners, spec, stored)
-
-    identity = [*reversed(delivery_order(checked)), "batch_date"]
-    defect = f"""CASE WHEN defect IS NOT NULL THEN defect
-                      WHEN _is_first IS NULL THEN '{DUPLICATE}'
-                      WHEN failed_parent IS NOT NULL THEN '{ORPHAN}'
-                      WHEN outcome IS NULL THEN '{KEY_CONFLICT}' END"""
-    return (
-        checked.join(clean.selectExpr(*identity, "true AS _is_first"), identity, "left")
-        .join(classified.select(*identity, "outcome"), identity, "left")
-        .withColumn("defect", F.expr(defect))
-        .withColumn("outcome", F.coalesce("defect", "outcome"))
-        .drop("_is_first")
-    )
+    checked, hot = mark_orphans(validate(records, spec), spec, known), hot_record_keys(records, spec, size)
+    return by_key(checked, spec.key, hot, lambda rows, groups: _reject_in_turn(rows, spec, groups))
 
 
-def judge_facts(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
-    """The materialized result of ``check`` and ``judge`` for a fact, at a fraction of their cost.
+def judge(
+    records: DataFrame,
+    spec: FeedSpec,
+    known: Mapping[str, DataFrame],
+    stored: DataFrame,
+    size: int | None = None,
+    latest_only: bool = False,
+) -> DataFrame:
+    """``find_defects``, plus each record's ``outcome``: its defect, or else its effect on the rows ``stored``.
 
-    Nearly every fact has a key that occurs nowhere else, and is then neither a copy nor known. One
-    aggregate over hashes of the keys finds the others, and only those go through ``judge``. It
-    compares the keys themselves, so a collision of hashes costs time but changes no outcome.
+    With ``latest_only``, a dimension key's earlier batches are passed over.
     """
-    hashed = {"_key_hash": F.xxhash64(*spec.key)}
-    stored_keys = stored.select(*spec.key).withColumns(hashed)
-    contested_hashes = materialize(
-        with_types(records, spec)
-        .withColumns(hashed)
-        .selectExpr("_key_hash", "true AS _contested")
-        .unionByName(stored_keys.selectExpr("_key_hash", "false AS _contested"))
-        .groupBy("_key_hash")
-        .agg(F.expr("bool_or(_contested) AND count(*) > 1 AS _contested"))
-        .where("_contested")
-    )
-    marked = check(records, spec, known).withColumns(hashed).join(contested_hashes, "_key_hash", "left")
-    # The fields as they were written are needed only for a record that may still be rejected.
-    at_risk = "_contested OR defect IS NOT NULL OR failed_parent IS NOT NULL"
-    texts = [text_column(field) for field in spec.fields if not field.is_text]
-    slim = marked.withColumns({text: F.expr(f"IF({at_risk}, `{text}`, NULL)") for text in texts})
-    checked = materialize(slim.drop("_key_hash").fillna({"_contested": False}), split_by="_contested")
-
-    rivals = stored_keys.join(contested_hashes, "_key_hash", "left_semi")
-    settled = materialize(judge(checked.where("_contested"), spec, rivals))
-    alone = reject_orphans(checked.where("NOT _contested")).withColumn("outcome", F.coalesce("defect", F.lit(NEW)))
-    return alone.unionByName(settled).drop("_contested")
-
-
-def classify_versions(winners: DataFrame, spec: FeedSpec, stored: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Add ``outcome`` to dimension records, of which there is at most one per key and batch.
 
-    That bounds the window. A record equals all active rows of its key if it equals the least and
-    the greatest of them, so the stored side shrinks to one row per key.
-    """
-    values = F.struct(*(spec.tracked_columns or spec.key))
-    active = (
-        stored.where("bl_ligne_active = 1")
-        .groupBy(*spec.key)
-        .agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+    def decide(checked: DataFrame, groups: KeyGroups) -> DataFrame:
+        sifted = _reject_in_turn(checked, spec, groups)
+        if spec.is_dimension:
+            return _classify_versions(sifted, spec, stored, groups, latest_only)
+        return _classify_facts(sifted, stored, groups)
+
+    hot = hot_record_keys(records, spec, size)
+    return by_key(mark_orphans(validate(records, spec), spec, known), spec.key, hot, decide)
+
+
+def _reject_in_turn(checked: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
+    linked = reject_orphans(reject_copies(checked, spec, groups))
+    return forget_sound_texts(reject_conflicts(linked, spec, groups), spec)
+
+
+def _classify_versions(
+    records: DataFrame, spec: FeedSpec, stored: DataFrame, groups: KeyGroups, latest_only: bool
+) -> DataFrame:
+    values = f"struct({', '.join(f'`{column}`' for column in spec.tracked_columns or spec.key)})"
+    # A record equals all active rows of its key if it equals the least and the greatest of them.
+    extremes = {"_least": F.expr(f"min({values})"), "_greatest": F.expr(f"max({values})")}
+    against_stored = f"""CASE WHEN _least IS NULL THEN '{NEW}'
+                              WHEN {values} <=> _least AND {values} <=> _greatest THEN '{UNCHANGED}'
+                              ELSE '{CHANGED}' END"""
+    compared = groups.beside(records, stored.where("bl_ligne_active = 1"), **extremes).selectExpr(
+        "* EXCEPT (_least, _greatest)",
+        f"{against_stored} AS outcome",
+        f"IF(defect IS NULL, NULL, xxhash64({', '.join(delivery_order(records))})) AS _aside",
     )
-    by_date = Window.partitionBy(*spec.key).orderBy("batch_date")
+
+    # With its rejects set aside, even a hot key has at most one record per batch in this window.
+    by_date = Window.partitionBy(*groups.columns, "_aside").orderBy("batch_date")
     if latest_only:
-        outcome = F.when(F.lead("batch_date").over(by_date).isNotNull(), SUPERSEDED)
+        neighbour, against_neighbour = F.lead(F.lit(True)), f"'{SUPERSEDED}'"
     else:
-        before = F.lag(values).over(by_date)
-        outcome = F.when(before.isNotNull(), F.when(differs(values, before), CHANGED).otherwise(UNCHANGED))
-    outcome = (
-        outcome.when(F.col("_least").isNull(), NEW)
-        .when(differs(values, F.col("_least")) | differs(values, F.col("_greatest")), CHANGED)
-        .otherwise(UNCHANGED)
-    )
-    return winners.join(active, list(spec.key), "left").withColumn("outcome", outcome).drop("_least", "_greatest")
+        neighbour, against_neighbour = F.lag(F.expr(values)), f"IF({values} <=> _other, '{UNCHANGED}', '{CHANGED}')"
+    outcome = F.expr(f"coalesce(defect, IF(_other IS NULL, outcome, {against_neighbour}))")
+    chained = compared.withColumn("_other", neighbour.over(by_date))
+    return chained.withColumn("outcome", outcome).drop("_aside", "_other")
 
 
-def classify_facts(accepted: DataFrame, spec: FeedSpec, stored: DataFrame) -> DataFrame:
-    """Add ``outcome`` to fact records: unchanged if the key is stored or came on an earlier date, else new."""
-    sightings = accepted.select(*spec.key, "batch_date").unionByName(
-        stored.selectExpr(*spec.key, "DATE '0001-01-01' AS batch_date")
+def _classify_facts(records: DataFrame, stored: DataFrame, groups: KeyGroups) -> DataFrame:
+    dated = groups.within(records, _first_seen=F.expr("min(IF(defect IS NULL, batch_date, NULL))"))
+    return groups.beside(dated, stored, _is_stored=F.lit(True)).selectExpr(
+        "* EXCEPT (_first_seen, _is_stored)",
+        f"coalesce(defect, IF(_is_stored OR _first_seen < batch_date, '{UNCHANGED}', '{NEW}')) AS outcome",
     )
-    first_seen = sightings.groupBy(*spec.key).agg(F.min("batch_date").alias("_first_seen"))
-    outcome = F.when(F.col("_first_seen") < F.col("batch_date"), UNCHANGED).otherwise(NEW)
-    return lookup(accepted, first_seen, spec.key).withColumn("outcome", outcome).drop("_first_seen")
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that turned out to have no defect at all."""
+    return records.where("defect IS NULL")
 
 
 def rows_to_append(judged: DataFrame, spec: FeedSpec) -> DataFrame:
     """The new and changed records, as table rows."""
-    return table_rows(judged.where(F.col("outcome").isin(NEW, CHANGED)), spec)
+    return table_rows(judged.where(f"outcome IN ('{NEW}', '{CHANGED}')"), spec)
 
 
 def expire_versions(stored: DataFrame, spec: FeedSpec, keys: DataFrame) -> DataFrame:

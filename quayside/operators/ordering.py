@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.planning import evaluated_once
 from quayside.operators.joins import lookup
+from quayside.operators.skew import group_limit, hashed_below, hot_keys
 from quayside.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.quayside.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-
 # Bounds the two broadcast tables. Larger inputs get longer slices, not more of them.
 MAX_CUTS = 131_071
 
@@ -101,25 +99,24 @@ def in_order(
     group: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, Running],
-    derived_from: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns``, each computed along ``order`` within its ``group``.
 
-    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. The input
-    is counted first, and a small one takes a plain window. If ``rows`` are costly to compute, name
-    a stored table with at least as many rows as ``derived_from``: that one is counted instead, and
-    ``rows`` are computed only once.
+    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. The groups
+    are sized first, and a plain window does the work if none is large. If ``rows`` are costly to
+    compute, name a cheaper frame as ``sized_by``, and they are computed only once. It must have some
+    of the group's columns, and at least as many rows for each of their values.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    size = (rows if derived_from is None else derived_from).count()
-    if size <= slice_rows:
+    measured = rows if sized_by is None else sized_by
+    large = hot_keys(measured, [column for column in group if column in measured.columns])
+    if large is None:
         whole = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: running.within(whole) for name, running in columns.items()})
-    if derived_from is not None:
+    if sized_by is not None:
         return in_order(materialize(rows), group, order, columns)
 
-    # Slice lengths are geometric, so with this mean only one in three thousand exceeds the setting.
-    sliced = _slice(rows, group, order, min(8 * size // slice_rows, MAX_CUTS // 2), size)
+    sliced = _slice(rows, group, order, large)
     carried = _carry_between_slices(sliced, group, order, columns)
     inside = Window.partitionBy(*group, "_slice").orderBy(*order)
     pieced = {
@@ -129,17 +126,18 @@ def in_order(
     return joined.withColumns(pieced).select(*rows.columns, *columns)
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: int, size: int) -> DataFrame:
+def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], large: Column) -> DataFrame:
     """Add ``_slice``: how many of its group's cuts lie at or before the row, or null if there are none.
 
-    About ``cuts`` rows become cuts. They are picked by hash, so a task that runs again picks the
-    same ones, and a group gets them in proportion to its size.
+    The cuts are rows of the ``large`` groups, picked by hash, so a group gets them in proportion to its size.
     """
-    sort_key = F.struct(*order)
+    size = max(rows.where(large).count(), 1)
+    # Slice lengths are geometric, so with this mean only one in three thousand exceeds the limit.
+    cuts = min(8 * size // group_limit(rows.sparkSession), MAX_CUTS // 2)
     most = min(2 * cuts + 64, MAX_CUTS)
-    threshold = min(2**64 * cuts // size, 2**64 - 1) - 2**63
+    sort_key = F.struct(*order)
     cuts_by_group = (
-        rows.where(F.xxhash64(*group, *order) <= threshold)
+        rows.where(large & hashed_below([*group, *order], cuts / size))
         .select(*group, sort_key.alias("_cut"))
         .distinct()
         .orderBy(*group, "_cut")

@@ -67,12 +67,21 @@ def suggest_codes(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFr
     )
 
 
+def trail_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Of records with their defects, the rows and columns that ``trace_root_causes`` needs."""
+    links = [column for parent in spec.parents for column in parent.key]
+    defect = F.col("defect")
+    needed = defect.isNull() | ~defect.isin(MALFORMED, DUPLICATE) if spec.is_dimension else defect == ORPHAN
+    columns = dict.fromkeys(["batch_date", *delivery_order(records), *spec.key, *links, "defect", "failed_parent"])
+    return records.where(needed).select(*columns)
+
+
 def trace_root_causes(spec: FeedSpec, judged: Mapping[FeedSpec, DataFrame]) -> DataFrame:
     """Count the feed's ``orphans`` by the ``root_feed``, ``root_key`` and ``cause`` where their trouble began.
 
-    ``judged`` holds the records of the feed and of all its ancestors, with ``defect`` and
-    ``failed_parent``. An orphan points to its failing parent's last record so far. If that is an
-    orphan too, the trail goes on from there. Orphans travel as counts per code and date.
+    ``judged`` holds the ``trail_records`` of the feed and of all its ancestors. An orphan points to
+    its failing parent's last record so far. If that is an orphan too, the trail goes on from there.
+    Orphans travel as counts per code and date.
     """
     last_records = materialize(union_all(_last_records(judged[feed], feed) for feed in judged if feed != spec))
     trails = (
@@ -98,7 +107,7 @@ def _last_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
         "batch_date", *delivery_order(records), "defect", "failed_parent", failed_value(spec).alias("failed_value")
     )
     return (
-        records.where(names_parent(spec) & ~F.col("defect").isin(MALFORMED, DUPLICATE).eqNullSafe(True))
+        records.where(names_parent(spec))
         .groupBy(key_text(spec).alias("root_key"), "batch_date")
         .agg(F.max(record).alias("record"))
         .groupBy(F.lit(spec.name).alias("root_feed"), "root_key")

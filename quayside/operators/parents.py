@@ -15,7 +15,6 @@ from quayside.frames import union_all
 from quayside.functions.logic import all_of, any_of, first_label
 from quayside.operators.joins import lookup
 from quayside.outcomes import ORPHAN
-from quayside.scratch import materialize
 from quayside.spec import FeedSpec
 
 
@@ -72,13 +71,6 @@ def key_text(spec: FeedSpec) -> Column:
     return F.concat_ws("|", *spec.key)
 
 
-def split_orphans(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The records whose parents are all known, and the others with ``failed_parent`` and ``failed_value``."""
-    marked = materialize(mark_orphans(records, spec, known))
-    orphans = marked.where("failed_parent IS NOT NULL").withColumn("failed_value", failed_value(spec))
-    return marked.where("failed_parent IS NULL").drop("failed_parent"), orphans
-
-
 def release_dates(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
     """The records that come before a parent, with the ``release_date`` on which all are known and ``wait_days``.
 

@@ -50,6 +50,12 @@ def text_column(field: Field) -> str:
     return field.name if field.is_text else f"_text_{field.name}"
 
 
+def forget_sound_texts(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Empty the ``text_column`` of converted fields where a record has no defect. Only the reject log needs it."""
+    texts = [text_column(field) for field in spec.fields if not field.is_text]
+    return records.withColumns({text: F.expr(f"IF(defect IS NULL, NULL, `{text}`)") for text in texts})
+
+
 def _faults(field: Field, text: str, value: str) -> dict[str, str]:
     """The ways in which a field can fail, as SQL conditions on its text and its typed value."""
     faults = {}

@@ -1,0 +1,124 @@
+"""Telling rows about the other rows of their key, when one key may hold a third of the table.
+
+Windows do this in a single shuffle, but send each key to one task. So the keys are sized first, from
+a sample. Ordinary keys take the windows. Hot keys take aggregates, which combine within each task
+before the shuffle, and joins that leave their rows spread out. The sample only picks the route:
+every row is processed, and both routes give the same result.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import lookup
+from quayside.scratch import materialize
+
+GROUP_ROWS_SETTING = "spark.quayside.groupRows"
+DEFAULT_GROUP_ROWS = 100_000
+
+# Hot keys are named in the query. If there are more than this, all keys are treated as hot.
+MAX_HOT_KEYS = 10_000
+
+# A key at the limit is expected this often in the sample, and half as often makes it hot. A key of
+# twice the limit is then missed with a chance of under one in 10**15.
+_SIGHTINGS = 40
+
+_HASH = "_key_hash"
+
+
+def group_limit(spark: SparkSession) -> int:
+    """About the most rows of one group that a single task is given."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def hashed_below(columns: Sequence[str], share: float) -> Column:
+    """Holds for about that share of the columns' values, and for the same ones in a task that runs again."""
+    return F.xxhash64(*columns) <= min(int(2**64 * share), 2**64 - 1) - 2**63
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], identity: Sequence[str] = ()) -> Column | None:
+    """A condition on ``key`` that picks the keys with too many rows for one task, or None if there is none.
+
+    If columns of ``identity`` tell the rows apart, the sample is drawn by them. Spark can then take
+    it right at the scan, and works out the keys of the sampled rows only.
+    """
+    limit = group_limit(rows.sparkSession)
+    share = min(_SIGHTINGS / limit, 1.0)
+    sample = rows.where(hashed_below(identity, share) if identity else F.rand(0) < share)
+    hashed = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
+    counts = sample.groupBy(F.expr(hashed)).count()
+    hot = counts.where(f"count > {limit * share / 2}").take(MAX_HOT_KEYS + 1)
+    if len(hot) > MAX_HOT_KEYS:
+        return F.lit(True)
+    return F.expr(f"{hashed} IN ({', '.join(f'{row[0]}L' for row in hot)})") if hot else None
+
+
+class KeyGroups(ABC):
+    """The groups that rows form by their key. Rows are in one group if they agree in ``columns``."""
+
+    def __init__(self, key: Sequence[str]):
+        self.key = list(key)
+        # Spark sorts fast by the first eight bytes of a key. Codes tend to share those, so a hash goes first.
+        self.columns = [_HASH, *key]
+
+    @abstractmethod
+    def within(self, rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        """Add aggregates over the rows that share each row's key and its columns ``by``."""
+
+    @abstractmethod
+    def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over the rows that ``table`` has for each row's key, or nulls if it has none."""
+
+
+class _OrdinaryKeys(KeyGroups):
+    """For rows that are partitioned by ``columns``. Nothing here shuffles them again."""
+
+    def within(self, rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        group = Window.partitionBy(*self.columns, *by)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+    def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
+        return rows.join(_aggregated(_hashed(table, self.key), self.columns, aggregates), self.columns, "left")
+
+
+class _HotKeys(KeyGroups):
+    """For written rows of the keys that ``hot`` picks.
+
+    The aggregates are written too. Spark then knows their size, and broadcasts those that are small.
+    """
+
+    def __init__(self, key: Sequence[str], hot: Column):
+        super().__init__(key)
+        self._hot = hot
+
+    def within(self, rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        group = [*self.key, *by]
+        totals = _aggregated(_hashed(rows, group), [_HASH, *group], aggregates).drop(_HASH)
+        return lookup(rows, materialize(totals.dropna("all", subset=list(aggregates))), group)
+
+    def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
+        return lookup(rows, materialize(_aggregated(table.where(self._hot), self.key, aggregates)), self.key)
+
+
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_HASH, F.xxhash64(*columns))
+
+
+def _aggregated(rows: DataFrame, group: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+
+
+def by_key(
+    rows: DataFrame, key: Sequence[str], hot: Column | None, rule: Callable[[DataFrame, KeyGroups], DataFrame]
+) -> DataFrame:
+    """Apply ``rule``, which relates only rows of the same key, to the ordinary and to the ``hot`` keys."""
+    hashed, groups = _hashed(rows, key), _OrdinaryKeys(key)
+    ordinary = hashed if hot is None else hashed.where(~hot)
+    result = rule(ordinary.repartition(*groups.columns), groups)
+    if hot is not None:
+        result = result.unionByName(rule(materialize(hashed.where(hot)), _HotKeys(key, hot)))
+    return result.drop(_HASH)

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.duplicates import mark_duplicates
+from quayside.operators.duplicates import screen
 from quayside.operators.lineage import table_rows
-from quayside.operators.quality import validate
+from quayside.operators.quality import forget_sound_texts
 from quayside.operators.rejects import reject_rows
 from quayside.plans.deliveries import dated_folder, warn_of_bad_files
 from quayside.scratch import materialize
@@ -31,7 +31,8 @@ def clean_files(
     """
     source = read_folder(staging.spark, root, [spec], first, last)
     warn_of_bad_files(source.files)
-    records = materialize(mark_duplicates(materialize(validate(source.records(spec), spec)), spec))
+    screened = screen(source.records(spec), spec, source.record_counts()[spec.name])
+    records = materialize(forget_sound_texts(screened, spec))
     table = staging_table(spec)
     staging.replace_all(
         {

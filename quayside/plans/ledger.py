@@ -2,6 +2,7 @@
 
 * The dates loaded for each feed are a mark, committed together with their rows.
 * Facts and rejects are written as one part per batch, so that a batch can be withdrawn whole.
+* A fact's records that were not appended, whether rejected or known already, are kept as *unloaded*.
 * A dimension's *arrivals* say which batch made each key active. Children that are loaded later,
   after a restart or a correction, are then still judged as of their own date.
 """
@@ -14,7 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.lineage import stamp
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
+from quayside.outcomes import NEW
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 
@@ -31,6 +34,15 @@ def arrivals_table(spec: FeedSpec) -> str:
     return f"arrivals_{spec.name.lower()}"
 
 
+def unloaded_table(spec: FeedSpec) -> str:
+    return f"unloaded_{spec.name.lower()}"
+
+
+def side_table(spec: FeedSpec) -> str:
+    """The table that loads of the feed keep beside its own."""
+    return arrivals_table(spec) if spec.is_dimension else unloaded_table(spec)
+
+
 def arrivals(store: Store, spec: FeedSpec) -> DataFrame | None:
     """The key and ``batch_date`` of every arrival, if there has been any."""
     return store.read(arrivals_table(spec)) if store.parts(arrivals_table(spec)) else None
@@ -53,14 +65,25 @@ def write_by_batch(store: Store, table: str, spec: FeedSpec, rows: DataFrame, da
     return store.write(table, rows, by=F.col(day).cast("date"), prefix=f"{spec.name}_")
 
 
+def write_facts(store: Store, spec: FeedSpec, judged: DataFrame) -> tuple[list[Part], DataFrame]:
+    """Write a fact's judged records by batch, and return the parts and the records as written.
+
+    The new records go straight into parts of the table, so the bulk of a load is written only once.
+    """
+    tables = {spec.table: F.col("outcome") == NEW, unloaded_table(spec): F.lit(True)}
+    store.declare(unloaded_table(spec), {**spec.table_types, "outcome": "string"})
+    parts = store.route(stamp(judged, spec), tables, by=F.col("batch_date"), prefix=f"{spec.name}_")
+    return parts, store.read_parts(parts, dict(judged.dtypes))
+
+
 def batch_parts(store: Store, table: str, spec: FeedSpec, dates: Iterable[date]) -> list[Part]:
     return store.parts(table, labels=[label_of(spec, day) for day in dates])
 
 
 def written_for(store: Store, spec: FeedSpec, dates: Iterable[date]) -> list[Part]:
-    """The facts, rejects and arrivals of some batches."""
+    """All parts that hold rows of the given batches and no others."""
     dates = list(dates)
-    tables = (spec.table, REJECT_TABLE, arrivals_table(spec))
+    tables = (spec.table, REJECT_TABLE, side_table(spec))
     return [part for table in tables for part in batch_parts(store, table, spec, dates)]
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -19,22 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.history import roll_back
-from quayside.operators.merge import (
-    append_versions,
-    check,
-    expire_versions,
-    judge,
-    judge_facts,
-    rows_to_append,
-    surviving_keys,
-)
+from quayside.operators.merge import accepted, append_versions, expire_versions, judge, rows_to_append
 from quayside.operators.parents import known_keys
 from quayside.operators.rejects import REJECT_TABLE, reject_rows
 from quayside.outcomes import NEW
 from quayside.plans import ledger
 from quayside.plans.deliveries import dated_folder, report_files
 from quayside.scratch import materialize
-from quayside.session import concurrently, submit
+from quayside.session import Actions, concurrently
 from quayside.sources.files import delivery_dates, find_files, read_files
 from quayside.sources.records import batch_sizes, number_records, select_batches
 from quayside.sources.store import Change, Part, Store
@@ -42,17 +34,15 @@ from quayside.spec import FeedSpec
 
 log = logging.getLogger(__name__)
 
-# The checked records of the dimensions in a run, by feed name, as they become ready.
-Checks = Mapping[str, Future[DataFrame]]
-
 
 @dataclass(frozen=True)
 class Delivery:
-    """The records of one feed for some dates, and the folder to log their rejects under."""
+    """The records of one feed for some dates, their number, and the folder to log their rejects under."""
 
     spec: FeedSpec
     dates: Sequence[date]
     records: DataFrame
+    size: int
     folder: Column
 
     def write_rejects(self, store: Store, judged: DataFrame) -> list[Part]:
@@ -71,7 +61,6 @@ class FeedLoad:
     spec: FeedSpec
     dates: Sequence[date]
     records: DataFrame
-    change: Change
     seconds: float
 
 
@@ -102,13 +91,14 @@ def load_files(
     due = {spec: _pending(store, spec, dates, replace) for spec in feeds}
     found = {spec: find_files(store.spark, root, spec, days) for spec, days in due.items()}
     source = read_files(store.spark, feeds, [file for files in found.values() for file in files])
+    sizes, folder = source.record_counts(), dated_folder(root)
     deliveries = (
-        Delivery(spec, sorted({file.batch_date for file in files}), source.records(spec), dated_folder(root))
+        Delivery(spec, sorted({file.batch_date for file in files}), source.records(spec), sizes[spec.name], folder)
         for spec, files in found.items()
         if files
     )
-    with ThreadPoolExecutor() as pool:
-        reported = submit(pool, store.spark, report_files, store, source.files, due)
+    with Actions(store.spark) as actions:
+        reported = actions.start(report_files, store, source.files, due)
         loads = load_deliveries(store, deliveries)
         reported.result()
     return LoadRun(loads, source.files, time.monotonic() - started)
@@ -130,14 +120,18 @@ def load_records(
 
     def deliver(spec: FeedSpec) -> Delivery | None:
         sizes = batch_sizes(tables[spec])
-        dates = _pending(store, spec, list(sizes), replace)
-        records = select_batches(tables[spec], {day: sizes[day] for day in dates})
-        return Delivery(spec, dates, records, F.lit(origin)) if dates else None
+        due = {day: sizes[day] for day in _pending(store, spec, list(sizes), replace)}
+        return table_delivery(spec, tables[spec], due, origin) if due else None
 
     deliveries = filter(None, concurrently(store.spark, deliver, tables))
     return LoadRun(load_deliveries(store, deliveries, latest_only), None, time.monotonic() - started)
 
 
+def table_delivery(spec: FeedSpec, records: DataFrame, sizes: Mapping[date, int], origin: str) -> Delivery:
+    """The batches of a table of records that ``sizes`` lists."""
+    return Delivery(spec, list(sizes), select_batches(records, sizes), sum(sizes.values()), F.lit(origin))
+
+
 def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool) -> list[date]:
     done = set() if replace else ledger.loaded_dates(store, spec) & set(dates)
     if done:
@@ -148,75 +142,75 @@ def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool)
 def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: bool = False) -> list[FeedLoad]:
     """Load deliveries, given parents first, in place of whatever their dates loaded before.
 
-    A child needs only its parents' checked records and not their finished tables, so the feeds are
-    merged side by side. They are committed in order.
+    A child needs only its parents' judged records and not their finished tables, so the feeds are
+    worked on side by side. They are committed in order.
     """
-    checks: dict[str, Future[DataFrame]] = {}
-    merges: list[Future[FeedLoad]] = []
     # The merges look at this snapshot, so that the commits of their neighbours cannot confuse them.
     before = Store(store.spark, store.root)
-    with ThreadPoolExecutor() as pool:
+    merges: dict[str, Future[_Merge]] = {}
+    writes: list[Future[tuple[FeedLoad, Change]]] = []
+    loads = []
+    with Actions(store.spark) as actions:
         for delivery in deliveries:
-            spec, started = delivery.spec, time.monotonic()
-            if spec.is_dimension:
-                checks[spec.name] = submit(pool, store.spark, _check, before, spec, delivery.records, dict(checks))
-            judging = partial(_judge, before, delivery, dict(checks), latest_only)
-            merges.append(submit(pool, store.spark, _merge, store, delivery, judging, started))
-        for merge in merges:
-            load = merge.result()
-            store.commit(load.change)
+            parents = {parent.name: merges[parent.name] for parent in delivery.spec.parents if parent.name in merges}
+            merges[delivery.spec.name] = actions.start(_judge_delivery, store, before, delivery, parents, latest_only)
+            writes.append(actions.start(_write_merge, store, merges[delivery.spec.name]))
+        for write in writes:
+            load, change = write.result()
+            store.commit(change)
             log.info("%s: loaded %d batches in %.1f s", load.spec.name, len(load.dates), load.seconds)
-    return [merge.result() for merge in merges]
-
+            loads.append(load)
+    return loads
 
-def check_feeds(store: Store, records: Mapping[FeedSpec, DataFrame]) -> dict[FeedSpec, DataFrame]:
-    """The first half of a load: each feed's records, given parents first, checked and materialized."""
-    checks: dict[str, Future[DataFrame]] = {}
-    with ThreadPoolExecutor() as pool:
-        for spec, rows in records.items():
-            checks[spec.name] = submit(pool, store.spark, _check, store, spec, rows, dict(checks))
-    return {spec: checks[spec.name].result() for spec in records}
 
-
-def _known_parents(store: Store, spec: FeedSpec, checks: Checks) -> dict[str, DataFrame]:
-    """The keys of the feed's parents, from the store and from the parents' own deliveries in this run."""
+def known_parents(store: Store, spec: FeedSpec, judged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The known keys of the feed's parents: those in the store, and those of the parents' ``judged`` records."""
     known = {}
     for parent in spec.parents:
-        delivered = [surviving_keys(checks[parent.name].result(), parent)] if parent.name in checks else []
+        delivered = [accepted(judged[parent.name])] if parent.name in judged else []
         table, arrivals = store.read(parent.table, ledger.live_parts(store, parent)), ledger.arrivals(store, parent)
         known[parent.name] = known_keys(table, parent, *delivered, arrivals=arrivals)
     return known
 
 
-def _check(store: Store, spec: FeedSpec, records: DataFrame, checks: Checks) -> DataFrame:
-    return materialize(check(records, spec, _known_parents(store, spec, checks)))
+@dataclass(frozen=True)
+class _Merge:
+    """A delivery's records, ``judged`` against the rows ``stored``, and the change to the store so far."""
 
+    delivery: Delivery
+    judged: DataFrame
+    stored: DataFrame
+    change: Change
+    started: float
 
-def _judge(store: Store, delivery: Delivery, checks: Checks, latest_only: bool, stored: DataFrame) -> DataFrame:
-    spec = delivery.spec
-    if spec.is_dimension:
-        return materialize(judge(checks[spec.name].result(), spec, stored, latest_only))
-    return judge_facts(delivery.records, spec, _known_parents(store, spec, checks), stored)
+
+def _judge_delivery(
+    store: Store, before: Store, delivery: Delivery, parents: Mapping[str, Future[_Merge]], latest_only: bool
+) -> _Merge:
+    judged_parents = {name: merge.result().judged for name, merge in parents.items()}
+    spec, started = delivery.spec, time.monotonic()
+    stored, removed = _table_before(before, spec, delivery.dates)
+    known = known_parents(before, spec, judged_parents)
+    judged = judge(delivery.records, spec, known, stored, delivery.size, latest_only)
+    added, written = ([], materialize(judged)) if spec.is_dimension else ledger.write_facts(store, spec, judged)
+    return _Merge(delivery, written, stored, Change(added, removed), started)
 
 
-def _merge(store: Store, delivery: Delivery, judging: Callable[[DataFrame], DataFrame], started: float) -> FeedLoad:
-    """Judge the records against the stored rows and write all that follows, without committing it."""
-    spec = delivery.spec
-    stored, removed = _table_before(store, spec, delivery.dates)
-    judged = judging(stored)
-    appended = rows_to_append(judged, spec)
+def _write_merge(store: Store, judging: Future[_Merge]) -> tuple[FeedLoad, Change]:
+    """Write all else that follows from the judged records, without committing it."""
+    merge = judging.result()
+    delivery, spec, judged = merge.delivery, merge.delivery.spec, merge.judged
     writes = [partial(delivery.write_rejects, store, judged)]
     if spec.is_dimension:
         arrivals = judged.where(F.col("outcome") == NEW).select(*spec.key, "batch_date")
         writes += [
             partial(ledger.write_by_batch, store, ledger.arrivals_table(spec), spec, arrivals, "batch_date"),
-            partial(ledger.write_table, store, spec, append_versions(stored, spec, appended)),
+            partial(ledger.write_table, store, spec, append_versions(merge.stored, spec, rows_to_append(judged, spec))),
         ]
-    else:
-        writes.append(partial(ledger.write_by_batch, store, spec.table, spec, appended, "dt_insertion"))
     added = [part for parts in concurrently(store.spark, lambda write: write(), writes) for part in parts]
     marks = ledger.loaded_mark(spec, ledger.loaded_dates(store, spec) | set(delivery.dates))
-    return FeedLoad(spec, delivery.dates, judged, Change(added, removed, marks), time.monotonic() - started)
+    load = FeedLoad(spec, delivery.dates, judged, time.monotonic() - merge.started)
+    return load, Change([*merge.change.add, *added], merge.change.remove, marks)
 
 
 def _table_before(store: Store, spec: FeedSpec, dates: Sequence[date]) -> tuple[DataFrame, list[Part]]:

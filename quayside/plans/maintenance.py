@@ -42,7 +42,7 @@ def purge_tables(store: Store, feeds: Sequence[FeedSpec]) -> DataFrame:
 
 def _forget_loads(store: Store, feeds: Sequence[FeedSpec]) -> None:
     """Drop the feeds' rows together with the note that they were loaded, so that they can be loaded again."""
-    tables = [*ledger.store_tables(feeds), *map(ledger.arrivals_table, feeds)]
+    tables = [*ledger.store_tables(feeds), *map(ledger.side_table, feeds)]
     store.commit(Change(remove=store.parts(*tables)), *(Change(marks=ledger.loaded_mark(spec, [])) for spec in feeds))
 
 

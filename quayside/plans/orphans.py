@@ -1,9 +1,10 @@
-"""Second chances for records that came before their parents."""
+"""Records that came without their parents: why, and how they get a second chance."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from quayside.operators.compare import absent_from
 from quayside.operators.duplicates import clean_records
 from quayside.operators.lineage import table_rows
-from quayside.operators.merge import check, surviving_keys
+from quayside.operators.merge import find_defects
+from quayside.operators.orphans import trace_root_causes, trail_records
 from quayside.operators.parents import known_keys, mark_orphans, release_dates
 from quayside.operators.quality import valid_records
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES, logged_records, with_reason
 from quayside.outcomes import ORPHAN
+from quayside.plans.load import known_parents
 from quayside.scratch import materialize
+from quayside.session import Actions
+from quayside.sources.lines import LineSource
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
 
@@ -40,6 +45,25 @@ def _stored_parents(store: Store, spec: FeedSpec) -> dict[str, DataFrame]:
     return {parent.name: known_keys(store.read(parent.table), parent) for parent in spec.parents}
 
 
+def find_root_causes(store: Store, spec: FeedSpec, source: LineSource) -> DataFrame:
+    """Count the orphans that loading ``source`` would leave in a feed, by the record that they go back to.
+
+    The source's feeds, parents first, must include all ancestors of the feed. Nothing is loaded.
+    """
+    sizes = source.record_counts()
+    judged: dict[str, Future[DataFrame]] = {}
+
+    def judge_feed(feed: FeedSpec) -> DataFrame:
+        records = source.records(feed)
+        known = known_parents(store, feed, {parent.name: judged[parent.name].result() for parent in feed.parents})
+        return materialize(trail_records(find_defects(records, feed, known, sizes[feed.name]), feed))
+
+    with Actions(store.spark) as actions:
+        for feed in source.feeds:
+            judged[feed.name] = actions.start(judge_feed, feed)
+    return trace_root_causes(spec, {feed: judged[feed.name].result() for feed in source.feeds})
+
+
 def replay_orphans(store: Store, spec: FeedSpec, load_time: datetime) -> DataFrame:
     """Append the logged orphans of a fact whose parents are active by now, and return the appended rows.
 
@@ -75,16 +99,14 @@ def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpe
     ``deliveries`` has the records of the feed and of its parents. Records whose parents do come are
     written by release date. The others stay in a holding table.
     """
-    known = {}
-    for parent in spec.parents:
-        checked = check(deliveries[parent], parent, _stored_parents(store, parent))
-        known[parent.name] = known_keys(store.read(parent.table), parent, surviving_keys(checked, parent))
-    held = materialize(release_dates(clean_records(deliveries[spec], spec), spec, known))
-
-    released, holding = released_table(spec), holding_table(spec)
-    store.commit(
-        Change(remove=store.parts(released, holding)),
-        Change(add=store.write(released, held.where("release_date IS NOT NULL"), by=F.col("release_date"))),
-        Change(add=store.write(holding, held.where("release_date IS NULL"))),
-    )
+    parents = {
+        parent.name: find_defects(deliveries[parent], parent, known_parents(store, parent, {}))
+        for parent in spec.parents
+    }
+    known = known_parents(store, spec, parents)
+    held = release_dates(clean_records(deliveries[spec], spec), spec, known)
+
+    released, holding, release = released_table(spec), holding_table(spec), F.col("release_date")
+    parts = store.route(held, {released: release.isNotNull(), holding: release.isNull()}, by=release)
+    store.commit(Change(add=parts, remove=store.parts(released, holding)))
     return store.read(released).unionByName(store.read(holding))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import AMOUNT, revenue
 from quayside.operators import compare
-from quayside.operators.merge import check, judge_facts, survivors
+from quayside.operators.merge import accepted, find_defects, judge
 from quayside.outcomes import RECORD_DEFECTS
 from quayside.queries.dataset import Dataset, for_each_feed
 from quayside.retail import CLIENT, PRODUCT, SALE
@@ -39,8 +39,8 @@ def changed_rows_by_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of each client batch on its own: what it would insert, version or leave, and why."""
     data = Dataset(spark, data_dir)
-    checked = check(data.records(CLIENT), CLIENT, data.parents(CLIENT))
-    plan = compare.plan_merge(survivors(checked, CLIENT), CLIENT, data.stored(CLIENT))
+    winners = accepted(find_defects(data.records(CLIENT), CLIENT, data.parents(CLIENT)))
+    plan = compare.plan_merge(winners, CLIENT, data.stored(CLIENT))
     return plan.select("record_id", "batch_date", "id_client", "action", "changed_columns", "rows_to_expire")
 
 
@@ -49,7 +49,7 @@ def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     has_values = ~F.col("outcome").isin(*RECORD_DEFECTS)
     return (
-        judge_facts(data.records(SALE), SALE, data.parents(SALE), data.stored(SALE))
+        judge(data.records(SALE), SALE, data.parents(SALE), data.stored(SALE))
         .groupBy("batch_date", "outcome")
         .agg(
             F.count("*").alias("records"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import revenue
 from quayside.operators import profiling
-from quayside.operators.duplicates import compare_policies, split_copies
+from quayside.operators.duplicates import compare_policies, number_copies
 from quayside.operators.quality import field_violations, with_nulls
 from quayside.plans.deliveries import warn_of_bad_files
 from quayside.queries.dataset import WEB_FEEDS, Dataset, for_each_feed
@@ -15,6 +15,7 @@ from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.sources.archive import ArchiveSource
 from quayside.sources.files import read_folder
 from quayside.sources.records import number_records
+from quayside.sources.store import Change
 
 PREVIEW_RECORDS = 5
 
@@ -68,16 +69,16 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first occurrences and the surplus copies of each sales batch apart, and tie each to its first."""
     data = Dataset(spark, data_dir)
-    outputs = data.new_store()
-    kept, surplus = split_copies(data.records(SALE), SALE)
-    outputs.replace_all({"kept": kept, "surplus": surplus})
+    outputs, is_first = data.new_store(), F.col("copy_number") == 1
+    numbered = number_copies(data.records(SALE), SALE)
+    outputs.commit(Change(add=outputs.route(numbered, {"kept": is_first, "surplus": ~is_first})))
     both = outputs.read("kept").unionByName(outputs.read("surplus"))
     return both.select("record_id", "batch_date", "first_record_id", "copy_number")
 
 
 def resolve_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clean client record, its rivals within the batch and the conflict policies that would keep it."""
-    compared = compare_policies(Dataset(spark, data_dir).clean(CLIENT), CLIENT)
+    compared = compare_policies(Dataset(spark, data_dir).records(CLIENT), CLIENT)
     policies = ("kept_by_first", "kept_by_last", "kept_by_reject_all")
     return compared.select("record_id", "batch_date", "id_client", "variants", *policies)
 

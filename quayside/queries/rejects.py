@@ -5,17 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.money import revenue
-from quayside.operators.duplicates import mark_duplicates
-from quayside.operators.orphans import rank_missing_parents, suggest_codes, trace_root_causes
-from quayside.operators.parents import reject_orphans, split_orphans
+from quayside.operators.orphans import rank_missing_parents, suggest_codes
+from quayside.operators.parents import failed_value, mark_orphans
 from quayside.operators.rejects import orphan_message, sample_log, summarize_log
-from quayside.plans.load import check_feeds
-from quayside.plans.orphans import hold_early_records, replay_orphans
+from quayside.plans.orphans import find_root_causes, hold_early_records, replay_orphans
 from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import FEEDS, SALE
 from quayside.sources.archive import ArchiveSource
+from quayside.sources.store import Change
 
 TOP_CODES = 20
 SAMPLE_SIZE = 25
@@ -24,10 +24,11 @@ SAMPLE_SIZE = 25
 def check_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean sales with and without active parents apart, and return each one's first failure, if any."""
     data = Dataset(spark, data_dir)
-    outputs = data.new_store()
-    accepted, orphans = split_orphans(data.clean(SALE), SALE, data.parents(SALE))
-    outputs.replace_all({"accepted": accepted, "orphans": orphans.withColumn("message", orphan_message(SALE))})
-    both = outputs.read("orphans").unionByName(outputs.read("accepted"), allowMissingColumns=True)
+    outputs, passes = data.new_store(), F.col("failed_parent").isNull()
+    marked = mark_orphans(data.clean(SALE), SALE, data.parents(SALE))
+    explained = marked.withColumns({"failed_value": failed_value(SALE), "message": orphan_message(SALE)})
+    outputs.commit(Change(add=outputs.route(explained, {"accepted": passes, "orphans": ~passes})))
+    both = outputs.read("accepted").unionByName(outputs.read("orphans"))
     return both.select("record_id", "failed_parent", "failed_value", "message")
 
 
@@ -49,10 +50,8 @@ def suggest_orphan_code_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops' orphan sales, counted by the rejected or undelivered record that they go back to."""
     data = Dataset(spark, data_dir)
-    source = ArchiveSource(data.archive(), FEEDS)
-    checked = check_feeds(data.working_store(), {spec: source.records(spec) for spec in FEEDS})
-    judged = {spec: reject_orphans(mark_duplicates(records, spec)) for spec, records in checked.items()}
-    return trace_root_causes(SALE, judged).withColumnRenamed("orphans", "orphan_sales")
+    causes = find_root_causes(data.working_store(), SALE, ArchiveSource(data.archive(), FEEDS))
+    return causes.withColumnRenamed("orphans", "orphan_sales")
 
 
 def replay_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,15 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, split_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 
-    A filter on the column ``split_by`` will read only its own files. ``reader`` is the session that
-    the result belongs to, if that is not the session of ``rows``.
+    ``reader`` is the session that the result belongs to, if that is not the session of ``rows``.
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=split_by)
+    rows.write.parquet(folder)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return spark.read.schema(rows.schema).parquet(glob_escape(folder))

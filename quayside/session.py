@@ -31,13 +31,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[..., Result], *args: Any) -> Future[Result]:
-    """Start ``action`` on the pool, within the caller's job group and scratch scope."""
-    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
+class Actions(ThreadPoolExecutor):
+    """Submits Spark actions side by side, so that small jobs do not leave the cluster idle."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def start(self, action: Callable[..., Result], *args: Any) -> Future[Result]:
+        """Start ``action`` within the caller's job group and scratch scope. It may wait for earlier actions."""
+        return self.submit(copy_context().run, inheritable_thread_target(self._spark)(action), *args)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to all items at once, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = [submit(pool, spark, action, item) for item in items]
+    """Apply ``action`` to all items at once."""
+    with Actions(spark) as actions:
+        futures = [actions.start(action, item) for item in items]
         return [future.result() for future in futures]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import split_line
+from quayside.functions.planning import evaluated_once
 from quayside.outcomes import MALFORMED
 from quayside.spec import FeedSpec
 
@@ -45,11 +46,16 @@ class LineSource(ABC):
     def lines(self, feeds: Sequence[FeedSpec]) -> DataFrame:
         """One row per record: ``FILE``, its number in the file, ``line_text`` and the header's ``positions``."""
 
+    def record_counts(self) -> dict[str, int]:
+        """The number of records of each feed."""
+        counted = dict(self.files.groupBy("feed").sum("records").collect())
+        return {spec.name: counted.get(spec.name, 0) for spec in self.feeds}
+
     def fields(self, feeds: Sequence[FeedSpec]) -> DataFrame:
         """The lines with their ``fields`` in file order, null if the quoting or the field count is wrong."""
         split = per_feed(feeds, lambda spec: spec.delimiter, lambda mark: split_line(F.col("line_text"), mark))
         fitting = F.when(F.size("fields") == F.size("positions"), F.col("fields"))
-        return self.lines(feeds).withColumn("fields", split).withColumn("fields", fitting)
+        return self.lines(feeds).withColumn("fields", split).withColumn("fields", evaluated_once(fitting))
 
     def records(self, spec: FeedSpec) -> DataFrame:
         """One feed's records as text columns. A malformed one has only its ``defect`` and ``line_text``."""

@@ -38,7 +38,7 @@ def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFr
     among = records if among is None else among
     block = F.shiftright("record_id", 6)
     bitmaps = among.groupBy(*_FILE, block.alias("_block")).agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS _ids"))
-    counted = in_order(bitmaps, _FILE, ["_block"], {"_so_far": running_total(F.bit_count("_ids"))}, derived_from=among)
+    counted = in_order(bitmaps, _FILE, ["_block"], {"_so_far": running_total(F.bit_count("_ids"))}, sized_by=among)
     return lookup(records.withColumn("_block", block), counted, ["_block", *_FILE]).selectExpr(
         *records.columns, f"_so_far - bit_count(shiftrightunsigned(_ids, {_BIT})) + 1 AS num_ligne"
     )

@@ -17,9 +17,11 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem, glob_escape
 from quayside.frames import conform, ddl, empty_frame
+from quayside.functions.logic import first_label
 from quayside.session import concurrently
 
 # Starts the paths of a store's own parts, which are relative so that the store can be moved.
@@ -77,10 +79,13 @@ class Store:
         """The table, or only the given parts of it."""
         if table not in self._types:
             raise LookupError(f"the store at {self.root} has no table {table}")
-        paths = [glob_escape(self._locate(part.path)) for part in (self.parts(table) if parts is None else parts)]
-        if not paths:
-            return empty_frame(self.spark, self._types[table])
-        return self.spark.read.schema(ddl(self._types[table])).parquet(*paths)
+        return self.read_parts(self.parts(table) if parts is None else parts, self._types[table])
+
+    def read_parts(self, parts: Iterable[Part], types: Mapping[str, str]) -> DataFrame:
+        """The given columns of parts of any tables."""
+        if paths := [glob_escape(self._locate(part.path)) for part in parts]:
+            return self.spark.read.schema(ddl(types)).parquet(*paths)
+        return empty_frame(self.spark, types)
 
     def create(self, tables: Mapping[str, Mapping[str, str]], existing: Mapping[str, str] | None = None) -> None:
         """Create empty tables from their column types, replacing any of the same name.
@@ -104,15 +109,32 @@ class Store:
         There is one part, or one per value of ``by``, labelled with ``prefix`` and that value.
         """
         self.declare(table, dict(rows.dtypes))
-        path = f"{_OWN}{table}/{uuid4().hex}"
-        folder = self._locate(path)
+        path = self._new_path(table)
         if by is None:
-            conform(rows, self._types[table]).write.parquet(folder)
+            conform(rows, self._types[table]).write.parquet(self._locate(path))
             return [Part(table, path)]
         labelled = conform(rows.withColumn(_LABEL, by), self._types[table], keep=[_LABEL])
-        labelled.write.partitionBy(_LABEL).parquet(folder)
-        values = {name: unquote(name.partition("=")[2]) for name in self._files.names(folder)}
-        return [Part(table, f"{path}/{name}", prefix + value) for name, value in values.items()]
+        return [Part(table, folder, prefix + label) for label, folder in self._write_by_label(labelled, path).items()]
+
+    def route(
+        self, rows: DataFrame, tables: Mapping[str, Column], by: Column | None = None, prefix: str = ""
+    ) -> list[Part]:
+        """Like ``write``, but one pass sends each row to the first of ``tables`` whose condition it meets.
+
+        A new table gets all columns of ``rows``. One that exists must find its own among them.
+        """
+        for table in tables:
+            self.declare(table, dict(rows.dtypes))
+            if lacking := self._types[table].items() - set(rows.dtypes):
+                raise ValueError(f"the rows for {table} lack the columns {sorted(lacking)}")
+        label = F.concat_ws(".", first_label(tables), F.lit(by).cast("string"))
+        parts = []
+        for name, folder in self._write_by_label(rows.withColumn(_LABEL, label), self._new_path(min(tables))).items():
+            table, _, value = name.partition(".")
+            if table not in tables:
+                raise ValueError(f"some rows belong to none of the tables {sorted(tables)}")
+            parts.append(Part(table, folder, prefix + value))
+        return parts
 
     def commit(self, *changes: Change) -> None:
         """Make the changes visible, all at once."""
@@ -146,6 +168,14 @@ class Store:
         """Replace several tables in one commit."""
         self.commit(Change(add=self.write_all(tables), remove=self.parts(*tables)))
 
+    def _write_by_label(self, rows: DataFrame, path: str) -> dict[str, str]:
+        """Write one folder per label under ``path``, and return the folders by label."""
+        rows.write.partitionBy(_LABEL).parquet(self._locate(path))
+        return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self._files.names(self._locate(path))}
+
+    def _new_path(self, table: str) -> str:
+        return f"{_OWN}{table}/{uuid4().hex}"
+
     def _locate(self, path: str) -> str:
         return f"{self.root}/{path.removeprefix(_OWN)}" if path.startswith(_OWN) else path
 

@@ -70,17 +70,14 @@ def _match(store: Store, rows: DataFrame, max_wait_days: int) -> Change:
     in_time = F.col("client_date") <= deadline
     expired = F.coalesce("client_date", F.lit(clock).cast("date")) > deadline
     firsts = store.read(_FIRST_RECORDS, store.parts(_FIRST_RECORDS) + arrived)
-    judged = materialize(
-        lookup(open_sales, firsts, CLIENT.key).withColumns(
-            {
-                "client_record_id": F.when(in_time, F.col("client_record_id")),
-                "wait_days": F.when(in_time, F.greatest(F.datediff("client_date", "batch_date"), F.lit(0))),
-                "table": F.when(in_time, MATCHED_SALES).when(expired, ORPHAN_SALES).otherwise(WAITING_SALES),
-            }
-        )
+    judged = lookup(open_sales, firsts, CLIENT.key).withColumns(
+        {
+            "client_record_id": F.when(in_time, F.col("client_record_id")),
+            "wait_days": F.when(in_time, F.greatest(F.datediff("client_date", "batch_date"), F.lit(0))),
+        }
     )
-    tables = {table: judged.where(F.col("table") == table) for table in (MATCHED_SALES, ORPHAN_SALES, WAITING_SALES)}
-    return Change(arrived + store.write_all(tables), store.parts(WAITING_SALES), {_CLIENT_CLOCK: clock})
+    routed = store.route(judged, {MATCHED_SALES: in_time, ORPHAN_SALES: expired, WAITING_SALES: F.lit(True)})
+    return Change(arrived + routed, store.parts(WAITING_SALES), {_CLIENT_CLOCK: clock})
 
 
 def awaited_sales(store: Store) -> DataFrame:

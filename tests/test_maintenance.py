@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import history
-from quayside.operators.ordering import SLICE_ROWS_SETTING
 from quayside.operators.rejects import REJECT_TABLE
+from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.plans import ledger, maintenance
 from quayside.plans.load import load_records
 from quayside.plans.orphans import hold_early_records, holding_table, released_table, replay_orphans, unreadable_table
@@ -35,7 +35,7 @@ def test_repair_leaves_one_active_row_per_key_and_says_what_it_changed(spark, st
 
 
 def test_compaction_folds_runs_even_across_slices(spark, configure):
-    configure({SLICE_ROWS_SETTING: 40})
+    configure({GROUP_ROWS_SETTING: 40})
     rows = [("hot", "AB"[n // 50 % 2], n, int(n == 70)) for n in range(150)] + [("hot", "A", 0, 0)]
     compacted = history.compact(table(spark, CATEGORY, rows), CATEGORY)
     assert rows_of(compacted, "dt_insertion", "lb_categorie", "bl_ligne_active", "merged_rows") == [

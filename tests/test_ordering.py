@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators import ordering
-from quayside.operators.ordering import SLICE_ROWS_SETTING, as_of_join, in_order, last_per_group
+from quayside.operators.ordering import as_of_join, in_order, last_per_group
+from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.sources.records import number_records
 from tests.helpers import day, frame, rows_of
 
@@ -21,7 +22,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("slice_rows", [1, 200, 10_000])
 def test_slices_give_the_result_of_one_window(skewed, configure, slice_rows):
-    configure({SLICE_ROWS_SETTING: slice_rows})
+    configure({GROUP_ROWS_SETTING: slice_rows})
     whole, minor = Window.partitionBy("g").orderBy("major", "minor"), F.col("minor")
     pairs = {
         "position": (ordering.position(), F.row_number()),
@@ -36,7 +37,7 @@ def test_slices_give_the_result_of_one_window(skewed, configure, slice_rows):
 
 
 def test_no_task_gets_most_of_a_large_group(spark, configure):
-    configure({SLICE_ROWS_SETTING: 2_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({GROUP_ROWS_SETTING: 2_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = in_order(spark.range(60_000).selectExpr("id < 0 AS g", "id"), ["g"], ["id"], {"n": ordering.position()})
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") == F.col("id") + 1)).collect()
     assert sum(rows for _, rows in tasks) == 60_000
@@ -50,7 +51,7 @@ def test_the_last_row_of_a_group_ranks_nulls_first(spark):
 
 @pytest.mark.parametrize("slice_rows", [100, 10_000])
 def test_as_of_join_equals_a_search_through_all_versions(spark, configure, slice_rows):
-    configure({SLICE_ROWS_SETTING: slice_rows})
+    configure({GROUP_ROWS_SETTING: slice_rows})
     draw = random.Random(2)
     versions = {(draw.choice("aaab"), draw.randrange(10, 90)): draw.choice([None, "x", "y"]) for _ in range(25)}
     events = [(draw.choice("aaaabc"), draw.randrange(100)) for _ in range(800)]
@@ -71,7 +72,7 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, configure, slice
 
 @pytest.mark.parametrize("slice_rows", [50, 10_000])
 def test_records_are_numbered_whatever_the_gaps_in_their_ids(spark, configure, slice_rows):
-    configure({SLICE_ROWS_SETTING: slice_rows})
+    configure({GROUP_ROWS_SETTING: slice_rows})
     draw = random.Random(3)
     ids = {*range(-130, 130), -(2**63), 2**63 - 1, *(draw.randrange(2**50) for _ in range(300))}
     rows = sorted((day(draw.choice([1, 2])), draw.choice("ab"), record_id) for record_id in ids)
