@@ -13,8 +13,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.frames import local_frame
 from quayside.operators import audit, history, profiling
-from quayside.plans import maintenance
+from quayside.operators.rejects import REJECT_TABLE, summarize_log
+from quayside.plans import maintenance, warehouse
 from quayside.plans.clean import clean_files
 from quayside.plans.load import load_files, load_records
 from quayside.plans.orphans import replay_orphans
@@ -47,6 +49,8 @@ _OPTIONS = {
     "--columns": dict(nargs="+", metavar="COLUMN", help="only these columns (default: all)"),
     "--active": dict(action="store_true", help="only active rows"),
     "--cutoff": dict(type=datetime.fromisoformat, required=True, help="undo the loads at or after this time"),
+    "--existing": dict(metavar="FOLDER", help="take over the <table>.parquet in this folder, without copying them"),
+    "--warehouse": dict(required=True, help="the warehouse's folder"),
     "--target": dict(required=True, help="the folder to deliver to"),
     "--every": dict(metavar="INTERVAL", help="keep running and look this often, such as '1 minute'"),
 }
@@ -148,10 +152,12 @@ def _stream(request: Request) -> DataFrame:
     return batch_inventory(request.store, [request.feed])
 
 
-@_command("create", "--store")
+@_command("create", "--store", "--existing")
 def _create(request: Request) -> DataFrame:
-    """Create the tables empty, replacing any that exist."""
+    """Create the tables, replacing any that exist. They start empty unless there is data to take over."""
     maintenance.create_tables(request.store, request.declared)
+    if request.options.existing:
+        maintenance.take_over(request.store, request.declared, request.options.existing)
     return _count(request)
 
 
@@ -174,6 +180,18 @@ def _audit(request: Request) -> DataFrame:
     return audit.repeated_keys(request.store.read(request.feed.table), request.feed)
 
 
+@_command("links", "--store", "--feeds")
+def _links(request: Request) -> DataFrame:
+    """Count the rows whose parent is unknown or expired."""
+    return audit.audit_links(request.feeds, lambda spec: request.store.read(spec.table))
+
+
+@_command("rejects", "--store")
+def _rejects(request: Request) -> DataFrame:
+    """Count the logged rejects per day, feed and reason."""
+    return summarize_log(request.store.read(REJECT_TABLE))
+
+
 @_command("repair", "--store", "--feed")
 def _repair(request: Request) -> DataFrame:
     """Give every key of a dimension exactly one active row."""
@@ -206,6 +224,21 @@ def _purge(request: Request) -> DataFrame:
     return maintenance.purge_tables(request.store, request.declared)
 
 
+@_command("leftovers", "--store")
+def _leftovers(request: Request) -> DataFrame:
+    """List the store's folders that no table uses any more."""
+    return local_frame(request.spark, list(zip(request.store.leftovers())), {"folder": "string"})
+
+
+@_command("publish", "--store", "--warehouse")
+def _publish(request: Request) -> DataFrame:
+    """Rebuild the retail warehouse's star, and bring the store's daily sales summary up to date."""
+    target = Store(request.spark, request.options.warehouse)
+    warehouse.build_star(request.store, target)
+    warehouse.refresh_daily_sales(request.store)
+    return audit.count_rows({table: target.read(table) for table in target.tables})
+
+
 @_command("export", "--store", "--feed", "--target", "--date")
 def _export(request: Request) -> DataFrame:
     """Write a table's current rows as feed files, dated today unless a date is given."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,9 +34,17 @@ class FileSystem:
 
     def matches(self, folder: str, pattern: str) -> dict[str, bool]:
         """For each entry of a folder that matches a glob pattern, whether it is a file of zero bytes."""
-        found = self._hadoop.globStatus(self._path(f"{glob_escape(folder)}/{pattern}")) or []
+        found = self._glob(folder, pattern)
         return {status.getPath().getName(): status.getLen() == 0 and status.isFile() for status in found}
 
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern, if there is any."""
+        found = self._glob(folder, pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def _glob(self, folder: str, pattern: str) -> Sequence[Any]:
+        return self._hadoop.globStatus(self._path(f"{glob_escape(folder)}/{pattern}")) or []
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

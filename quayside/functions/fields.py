@@ -52,6 +52,13 @@ def parse(text: Column, field: Field) -> Column:
     return F.when(written_as(text, _PATTERNS[field.type.partition("(")[0]]), text.try_cast(field.type))
 
 
+def restore_code(text: Column, width: int) -> Column:
+    """Undo a digit code's trip through a floating-point column: ``4120.0`` was ``04120``, and ``nan`` was null."""
+    digits = F.substring(text, 1, F.length(text) - 2)
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
+    return F.when(written_as(text, r"[0-9]++\.0"), padded).when(text != "nan", text)
+
+
 def _wall_clock(text: Column, pattern: str) -> Column:
     # Read as UTC, since the session's time zone may skip the hour that the text names.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.planning import evaluated_once
+from quayside.operators.duplicates import first_copies
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import in_order, position
 from quayside.scratch import materialize
@@ -89,7 +91,7 @@ class SalesNorms:
         surprises = {f"_{trait}": _surprise(number, counts.get(trait, {})) for trait, number in bins.items()}
         worst = F.greatest(*(F.expr(f"named_struct('surprise', _{trait}, 'trait', '{trait}')") for trait in bins))
         scored = lookup(records, self.usual_prices, ["cd_produit"]).withColumns(surprises)
-        total = F.expr(" + ".join(surprises))
+        total = evaluated_once(F.expr(" + ".join(surprises)))
         return scored.select(*records.columns, total.alias("score"), worst["trait"].alias("reason"))
 
 
@@ -102,7 +104,7 @@ def _surprise(number: Column, counts: dict[int, int]) -> Column:
 
 
 def rank_suspects(scored: DataFrame, min_score: float) -> DataFrame:
-    """The sales that reach ``min_score``, with their ``place`` from the most suspect down."""
-    suspects = materialize(scored.where(F.col("score") >= min_score))
+    """The sales that reach ``min_score``, without their copies, with their ``place`` from the most suspect down."""
+    suspects = materialize(first_copies(scored.where(F.col("score") >= min_score)))
     ordered = suspects.withColumns({"_all": F.col("score").isNotNull(), "_descending": -F.col("score")})
     return in_order(ordered, ["_all"], ["_descending", "record_id"], {"place": position()}).drop("_all", "_descending")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +59,16 @@ def broken_links(child: DataFrame, parent: FeedSpec, parent_table: DataFrame) ->
             "count_if(active IS NOT TRUE) AS orphan_codes",
         )
     )
+
+
+def audit_links(feeds: Sequence[FeedSpec], table_of: Callable[[FeedSpec], DataFrame]) -> DataFrame:
+    """``broken_links`` for each ``child_table`` among the feeds and each ``parent_table`` that it names."""
+    links = [(child, parent) for child in feeds for parent in child.parents]
+    if not links:
+        raise ValueError("none of the feeds has a parent")
+    return union_all(
+        broken_links(table_of(child), parent, table_of(parent)).selectExpr(
+            f"'{child.table}' AS child_table", f"'{parent.table}' AS parent_table", "*"
+        )
+        for child, parent in links
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.logic import all_labels, differs
+from quayside.operators.duplicates import first_copies
 from quayside.operators.history import scan
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import last_per_group
 from quayside.operators.parents import key_text
-from quayside.operators.quality import validate
+from quayside.operators.quality import valid_records, validate, with_types
 from quayside.outcomes import CHANGED, NEW, UNCHANGED
+from quayside.scratch import materialize
 from quayside.spec import FeedSpec
 
 # Tell the delivered value of a column from the stored one.
@@ -74,16 +76,30 @@ def plan_merge(winners: DataFrame, spec: FeedSpec, table: DataFrame) -> DataFram
 
 
 def ignored_corrections(records: DataFrame, spec: FeedSpec, table: DataFrame) -> DataFrame:
-    """The records whose key is stored, but with none of its rows holding their values.
+    """The clean records whose key is stored, but with none of its rows holding their values.
 
     An insert-only load drops these without a reject. Each gets the key's last row as the struct
     ``stored``, and the ``changed_columns`` in which it differs from that row.
     """
-    last = last_per_group(table, spec.key, spec.version_order)
-    resent = lookup(records, last.select(*spec.key, F.struct(*spec.attributes).alias("stored")), spec.key, "inner")
+    # Few keys are ever resent, so both sides shrink to those before anything is sorted or compared.
+    delivered = with_types(records, spec).select(*spec.key).distinct()
+    met = materialize(lookup(table, delivered, spec.key, "left_semi"))
+    last = last_per_group(met, spec.key, spec.version_order)
+    stored = last.select(*spec.key, F.struct(*spec.attributes).alias("stored"))
+    resent = first_copies(lookup(valid_records(records, spec), stored, spec.key, "inner"))
+    unlike_all = lookup(resent, met.select(*spec.columns).distinct(), spec.columns, "left_anti")
     changed = all_labels({column: differs(F.col(column), F.col("stored")[column]) for column in spec.attributes})
-    unlike_last = resent.withColumn("changed_columns", changed).where("changed_columns != ''")
-    return lookup(unlike_last, table.select(*spec.columns).distinct(), spec.columns, "left_anti")
+    return unlike_all.withColumn("changed_columns", changed)
+
+
+def retired_versions(judged: DataFrame, spec: FeedSpec, table: DataFrame) -> DataFrame:
+    """The active rows that judged records expire, with ``expired_on`` and the file that they are ``expired_by``."""
+    first_changes = (
+        judged.where(F.col("outcome") == CHANGED)
+        .groupBy(*spec.key)
+        .agg(F.min("batch_date").alias("expired_on"), F.min_by("file_name", "batch_date").alias("expired_by"))
+    )
+    return lookup(table.where("bl_ligne_active = 1"), first_changes, spec.key, "inner")
 
 
 def keys_not_delivered(records: DataFrame, spec: FeedSpec, table: DataFrame) -> DataFrame:

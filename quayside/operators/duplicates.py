@@ -83,15 +83,21 @@ def screen(records: DataFrame, spec: FeedSpec, size: int | None = None) -> DataF
     return by_key(validate(records, spec), spec.key, hot, lambda rows, groups: reject_copies(rows, spec, groups))
 
 
-def clean_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The records that pass ``screen``, for callers that do not need the others.
+def first_copies(valid: DataFrame) -> DataFrame:
+    """Of the records that are equal in all but their place in the batch, the first.
 
-    This takes just an aggregate, so a record sent a billion times is shuffled once per task.
+    This takes just an aggregate, so a record sent a billion times is shuffled once per task. Copies
+    pass or fail any test of their values together, so filter first where few records will remain.
     """
-    copy = ["batch_date", *spec.columns]
+    copy = [column for column in valid.columns if column not in delivery_order(valid)]
     # The aggregate sorts its input. Codes share long prefixes, so a leading hash makes that much faster.
-    copies = valid_records(records, spec).groupBy(F.xxhash64(*copy), *copy)
-    return copies.agg(F.expr(f"min({_place(records)}) AS _first")).select("batch_date", "_first.*", *spec.columns)
+    firsts = valid.groupBy(F.xxhash64(*copy), *copy).agg(F.expr(f"min({_place(valid)}) AS _first"))
+    return firsts.select(*copy, "_first.*").select(*valid.columns)
+
+
+def clean_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The records that pass ``screen``, for callers that do not need the others."""
+    return first_copies(valid_records(records, spec).select("batch_date", *delivery_order(records), *spec.columns))
 
 
 def number_copies(records: DataFrame, spec: FeedSpec) -> DataFrame:

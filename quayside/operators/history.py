@@ -19,6 +19,9 @@ from quayside.operators.ordering import following, in_order, last_per_group, pos
 from quayside.scratch import materialize
 from quayside.spec import FeedSpec
 
+# The columns by which ``validity_periods`` places a version in its key's history.
+PERIOD = ("version_number", "valid_from", "valid_to")
+
 
 def scan(table: DataFrame, columns: Sequence[str], active_only: bool = False) -> DataFrame:
     """The chosen columns of every row, or of the active rows. Both choices reach the file scan."""

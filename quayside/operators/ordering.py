@@ -85,15 +85,6 @@ def following(value: Column) -> Running:
     )
 
 
-def last_filled(value: Column) -> Running:
-    """The last value that is not null, up to and including this row."""
-    return Running(
-        within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
-        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
-        carried=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
-    )
-
-
 def in_order(
     rows: DataFrame,
     group: Sequence[str],
@@ -173,22 +164,3 @@ def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     rest = [column for column in rows.columns if column not in (*group, *order)]
     last = rows.groupBy(*group).agg(F.max(F.struct(*order, *rest)).alias("_last"))
     return last.select(*group, "_last.*").select(*rows.columns)
-
-
-def as_of_join(events: DataFrame, versions: DataFrame, key: Sequence[str], at: str, since: str) -> DataFrame:
-    """Give each event the columns of its key's latest version whose ``since`` is not after ``at``.
-
-    ``versions`` holds one row per key and time. Events without such a version get nulls. Both inputs
-    are merged into one timeline per key, so the work is their sum and never their product. They
-    are read more than once: pass stored or materialized tables.
-    """
-    attached = [column for column in versions.columns if column not in key]
-    timeline = versions.select(
-        *key, F.col(since).alias("_time"), F.struct(*attached).alias("_version")
-    ).unionByName(
-        # Versions have no hash, so they sort ahead of the events of their instant.
-        events.withColumns({"_time": F.col(at), "_event": F.xxhash64(*events.columns)}),
-        allowMissingColumns=True,
-    )
-    merged = in_order(timeline, key, ["_time", "_event"], {"_in_force": last_filled(F.col("_version"))})
-    return merged.where(F.col("_event").isNotNull()).select(*events.columns, "_in_force.*")

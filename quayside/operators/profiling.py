@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.frames import union_all
 from quayside.functions.fields import NUMERIC, WHOLE, missing_as_null, written_as
 from quayside.operators.duplicates import delivery_order
 from quayside.operators.quality import mark_missing, validate
@@ -88,6 +89,31 @@ def profile_columns(source: LineSource) -> DataFrame:
     )
 
 
+def profile_senders(source: LineSource) -> DataFrame:
+    """For each sender and feed: the files, how many were refused, the records and how many are invalid.
+
+    The sender is the part of a file's name before its date.
+    """
+    invalid = (
+        validate(source.records(spec), spec)
+        .where("defect IS NOT NULL")
+        .selectExpr(f"'{spec.name}' AS feed", "file_name", "defect")
+        for spec in source.feeds
+    )
+    sender = F.regexp_extract("file_name", "(?s)^(.*)_[0-9]{8}", 1).alias("sender")
+    return (
+        source.files.unionByName(union_all(invalid), allowMissingColumns=True)
+        .groupBy(sender, "feed")
+        .agg(
+            F.count("status").alias("files"),
+            F.count_if(is_refused()).alias("refused_files"),
+            F.sum("records").alias("records"),
+            F.count("defect").alias("invalid_records"),
+        )
+        .withColumn("invalid_rate", F.try_divide("invalid_records", "records"))
+    )
+
+
 def incomplete_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """The records that miss a value, with their ``row_index`` in the file from 0 and what they miss."""
     incomplete = mark_missing(records, spec).where("missing_columns != ''")

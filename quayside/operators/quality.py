@@ -106,9 +106,3 @@ def mark_missing(records: DataFrame, spec: FeedSpec) -> DataFrame:
             "rejected": any_of(condition for field, condition in missing.items() if field.required),
         }
     )
-
-
-def split_incomplete(records: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """The records that hold every required value, and the others."""
-    marked = mark_missing(records, spec)
-    return marked.where("NOT rejected").select(*records.columns), marked.where("rejected").select(*records.columns)

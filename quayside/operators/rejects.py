@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.frames import conform, ddl
+from quayside.frames import ddl
 from quayside.functions.fields import written_as
 from quayside.operators.parents import key_text
 from quayside.operators.quality import text_column
@@ -61,30 +61,33 @@ def orphan_message(spec: FeedSpec) -> Column:
 
 
 def reject_rows(records: DataFrame, spec: FeedSpec, folder: Column) -> DataFrame:
-    """A log row for each validated record that has a ``defect``.
+    """A log row for each validated record that has a ``defect``."""
+    return with_log_columns(records.where("defect IS NOT NULL"), spec, folder).selectExpr(*REJECT_TYPES)
+
+
+def with_log_columns(records: DataFrame, spec: FeedSpec, folder: Column) -> DataFrame:
+    """Add the columns of the log to validated records. Content and message are null without a ``defect``.
 
     The record is logged as a JSON object of its fields as they were written, or as its raw line if
     that could not be cut into fields.
     """
     fields = ", ".join(f"`{text_column(field)}` AS `{field.name}`" for field in spec.fields)
-    content = F.expr(f"to_json(struct({fields}), map('ignoreNullFields', 'false'))")
+    content = f"IF(defect IS NULL, NULL, to_json(struct({fields}), map('ignoreNullFields', 'false')))"
     if "line_text" in records.columns:
-        content = F.coalesce("line_text", content)
+        content = f"coalesce(line_text, {content})"
     message = F.expr(f"CASE defect {' '.join(f'WHEN {code!r} THEN {text!r}' for code, text in MESSAGES.items())} END")
     if "failed_parent" in records.columns:
         message = F.coalesce(message, orphan_message(spec))
-    logged = {
-        "lb_chemin_fichier": folder,
-        "lb_nom_fichier": F.col("file_name"),
-        "num_ligne_rejet": F.col("num_ligne"),
-        "lb_ligne_rejet": content,
-        "lb_message_rejet": message,
-        "lb_nom_flux": F.lit(spec.name),
-        "dt_rejet": F.col("batch_date"),
-        "lb_job_name": F.lit(spec.name),
-        "cd_motif": F.col("defect"),
-    }
-    return conform(records.where("defect IS NOT NULL").withColumns(logged), REJECT_TYPES)
+    return records.withColumns({"lb_chemin_fichier": folder, "lb_message_rejet": message}).selectExpr(
+        "*",
+        "file_name AS lb_nom_fichier",
+        "bigint(num_ligne) AS num_ligne_rejet",
+        f"{content} AS lb_ligne_rejet",
+        f"'{spec.name}' AS lb_nom_flux",
+        "CAST(batch_date AS timestamp_ntz) AS dt_rejet",
+        f"'{spec.name}' AS lb_job_name",
+        "defect AS cd_motif",
+    )
 
 
 def with_reason(log: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from quayside.plans.deliveries import dated_folder, report_files
 from quayside.scratch import materialize
 from quayside.session import Actions, concurrently
 from quayside.sources.files import delivery_dates, find_files, read_files
-from quayside.sources.records import batch_sizes, number_records, select_batches
+from quayside.sources.records import batch_sizes, number_records
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 
@@ -129,7 +129,8 @@ def load_records(
 
 def table_delivery(spec: FeedSpec, records: DataFrame, sizes: Mapping[date, int], origin: str) -> Delivery:
     """The batches of a table of records that ``sizes`` lists."""
-    return Delivery(spec, list(sizes), select_batches(records, sizes), sum(sizes.values()), F.lit(origin))
+    dates = list(sizes)
+    return Delivery(spec, dates, records.where(F.col("batch_date").isin(dates)), sum(sizes.values()), F.lit(origin))
 
 
 def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool) -> list[date]:

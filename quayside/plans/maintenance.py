@@ -9,6 +9,9 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayside.filesystem import FileSystem
+from quayside.functions.fields import restore_code
+from quayside.functions.logic import differs
 from quayside.operators.audit import count_rows
 from quayside.operators.history import activate_last, compact, drop_stored_copies, roll_back
 from quayside.plans import ledger
@@ -28,6 +31,16 @@ def create_tables(store: Store, feeds: Sequence[FeedSpec], rows: Mapping[str, Da
         store.commit(Change(add=store.write_all(rows)))
 
 
+def take_over(store: Store, feeds: Sequence[FeedSpec], folder: str) -> None:
+    """Start a store's tables from the ``<table>.parquet`` in a folder, which are read in place and never changed.
+
+    A table that the folder lacks starts empty.
+    """
+    tables, files = ledger.store_tables(feeds), FileSystem(store.spark, folder)
+    paths = {table: f"{folder.rstrip('/')}/{table}.parquet" for table in tables}
+    store.create(tables, existing={table: path for table, path in paths.items() if files.exists(path)})
+
+
 def purge_tables(store: Store, feeds: Sequence[FeedSpec]) -> DataFrame:
     """Empty the feeds' tables and the reject log, and return each one's ``deleted_rows`` and ``remaining_rows``."""
 
@@ -75,6 +88,17 @@ def deduplicate_table(store: Store, spec: FeedSpec) -> DataFrame:
     return distinct
 
 
+def restore_codes(store: Store, spec: FeedSpec, column: str, width: int) -> DataFrame:
+    """Mend the codes of ``width`` digits that were stored as floats, and return those rows with their ``stored_code``.
+
+    Left alone, each would make a needless version as soon as its key is delivered again.
+    """
+    table = store.read(spec.table)
+    mended = table.withColumns({"stored_code": F.col(column), column: restore_code(F.col(column), width)})
+    store.commit(ledger.rewrite_table(store, spec, mended))
+    return mended.where(differs(F.col(column), F.col("stored_code")))
+
+
 def roll_back_tables(store: Store, feeds: Sequence[FeedSpec], cutoff: datetime) -> None:
     """Undo the feeds' loads at or after ``cutoff`` in one commit, so that their batches can be loaded again.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.compare import absent_from
-from quayside.operators.duplicates import clean_records
+from quayside.operators.duplicates import first_copies
 from quayside.operators.lineage import table_rows
 from quayside.operators.merge import find_defects
 from quayside.operators.orphans import trace_root_causes, trail_records
@@ -104,9 +104,7 @@ def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpe
         for parent in spec.parents
     }
     known = known_parents(store, spec, parents)
-    held = release_dates(clean_records(deliveries[spec], spec), spec, known)
-
-    released, holding, release = released_table(spec), holding_table(spec), F.col("release_date")
-    parts = store.route(held, {released: release.isNotNull(), holding: release.isNull()}, by=release)
-    store.commit(Change(add=parts, remove=store.parts(released, holding)))
-    return store.read(released).unionByName(store.read(holding))
+    held = first_copies(release_dates(valid_records(deliveries[spec], spec), spec, known))
+    release = F.col("release_date")
+    tables = {released_table(spec): release.isNotNull(), holding_table(spec): release.isNull()}
+    return store.split(held, tables, by=release)

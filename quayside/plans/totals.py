@@ -33,8 +33,10 @@ class Totals:
         ``lines`` has the table's columns. Negative lines take earlier ones back.
         """
         month = F.trunc(F.col(next(iter(self.group))).cast("date"), "month")
-        changes = materialize(self._summed(lines))
+        changes = materialize(self._summed(lines), reader=store.spark)
         months = changes.select(month.alias("month")).distinct().selectExpr("string(month)").collect()
+        if not months:
+            return Change()
         touched = store.parts(self.table, labels=[row[0] for row in months])
         merged = self._summed(changes.unionByName(self.read(store, touched))).where("line_count != 0")
         return Change(add=store.write(self.table, merged, by=month), remove=touched)

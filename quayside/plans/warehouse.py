@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.functions.money import AMOUNT, margin, revenue
-from quayside.operators.history import current_rows, validity_periods, versions
+from quayside.operators.as_of import as_of_join
+from quayside.operators.history import PERIOD, current_rows, validity_periods
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import as_of_join
 from quayside.plans.totals import Totals
 from quayside.retail import CATEGORY, CLIENT, PRODUCT, SALE, SUBCATEGORY
 from quayside.scratch import materialize
@@ -42,11 +42,13 @@ def flat_products(products: DataFrame, subcategories: DataFrame, categories: Dat
 
 def with_list_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``list_price`` in force when each sale was made, its ``version_from`` and the ``price_gap``."""
-    prices = versions(products, PRODUCT).selectExpr(
-        "cd_produit", "dt_insertion AS version_from", "prix_vente_produit AS list_price"
+    prices = materialize(validity_periods(products, PRODUCT).select(*PRODUCT.key, *PERIOD, "prix_vente_produit"))
+    return as_of_join(sales, prices, PRODUCT.key, at="dt_vente").selectExpr(
+        *sales.columns,
+        "valid_from AS version_from",
+        "prix_vente_produit AS list_price",
+        "prix_vente - prix_vente_produit AS price_gap",
     )
-    priced = as_of_join(sales, materialize(prices), PRODUCT.key, at="dt_vente", since="version_from")
-    return priced.withColumn("price_gap", F.col("prix_vente") - F.col("list_price"))
 
 
 def margin_rollup(sales: DataFrame, products: DataFrame, subcategories: DataFrame) -> DataFrame:
@@ -85,23 +87,23 @@ def build_star(store: Store, warehouse: Store) -> DataFrame:
     """
     dimensions = {table: validity_periods(store.read(spec.table), spec) for spec, (table, _) in STAR_DIMENSIONS.items()}
     parts = {part.table: part for part in warehouse.write_all(dimensions)}
-    numbered = {
-        spec: warehouse.read(table, [parts[table]]).selectExpr(*spec.key, "valid_from", f"version_number AS {pointer}")
-        for spec, (table, pointer) in STAR_DIMENSIONS.items()
+    periods = {
+        spec: warehouse.read(table, [parts[table]]).select(*spec.key, *PERIOD)
+        for spec, (table, _) in STAR_DIMENSIONS.items()
     }
 
     fact = store.read(SALE.table).select(*SALE.columns).distinct()
     for spec, (_, pointer) in STAR_DIMENSIONS.items():
-        pointed = as_of_join(materialize(fact), numbered[spec], spec.key, at="dt_vente", since="valid_from")
-        fact = pointed.drop("valid_from").fillna({pointer: 0})
+        pointed = as_of_join(fact, periods[spec], spec.key, at="dt_vente")
+        fact = pointed.selectExpr(*fact.columns, f"coalesce(version_number, 0) AS {pointer}")
     (parts[SALES_FACT],) = warehouse.write(SALES_FACT, fact.withColumns({"revenue": revenue(), "margin": margin()}))
 
     written = warehouse.read(SALES_FACT, [parts[SALES_FACT]])
     dangling = union_all(
         written.where(F.col(pointer) > 0)
-        .groupBy(*spec.key, pointer)
+        .groupBy(*spec.key, F.col(pointer).alias("version_number"))
         .count()
-        .join(numbered[spec], [*spec.key, pointer], "left_anti")
+        .join(periods[spec], [*spec.key, "version_number"], "left_anti")
         .select("count")
         for spec, (_, pointer) in STAR_DIMENSIONS.items()
     )

@@ -44,6 +44,14 @@ def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("record_id", "batch_date", "id_client", "action", "changed_columns", "rows_to_expire")
 
 
+def retired_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored product versions that loading the web shop's batches would expire, when, and by which file."""
+    data = Dataset(spark, data_dir)
+    judged = judge(data.records(PRODUCT), PRODUCT, data.parents(PRODUCT), data.stored(PRODUCT))
+    retired = compare.retired_versions(judged, PRODUCT, data.stored(PRODUCT))
+    return retired.select(*PRODUCT.columns, "dt_insertion", "expired_on", "expired_by")
+
+
 def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered sale, unit and amount of each batch, accounted for as new, already known or rejected."""
     data = Dataset(spark, data_dir)
@@ -62,7 +70,7 @@ def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales resent with other values, which the load ignores, and what each would do to the revenue."""
     data = Dataset(spark, data_dir)
-    return compare.ignored_corrections(data.clean(SALE), SALE, data.stored(SALE)).selectExpr(
+    return compare.ignored_corrections(data.records(SALE), SALE, data.stored(SALE)).selectExpr(
         "record_id",
         *SALE.key,
         "changed_columns",

@@ -49,6 +49,15 @@ SELECT record_id, batch_date, id_client,
 FROM compared
 """
 
+RETIRED_PRODUCT_VERSIONS_SQL = f"""
+WITH {web_load(PRODUCT)},
+successors AS (
+    SELECT cd_produit, dt_insertion::DATE AS expired_on, lb_nom_fichier AS expired_by FROM produit_appended
+    QUALIFY row_number() OVER (PARTITION BY cd_produit ORDER BY dt_insertion) = 1)
+SELECT {listed(PRODUCT.columns)}, dt_insertion, expired_on, expired_by
+FROM {active(PRODUCT)} JOIN successors USING (cd_produit)
+"""
+
 RECONCILE_SALES_TOTALS_SQL = f"""
 WITH {web_load(SALE)}
 SELECT batch_date, outcome, count(*) AS records,

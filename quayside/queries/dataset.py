@@ -13,7 +13,7 @@ from quayside.operators.duplicates import clean_records
 from quayside.operators.history import current_rows
 from quayside.operators.parents import known_keys
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
-from quayside.plans.ledger import store_tables
+from quayside.plans.maintenance import take_over
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.scratch import scratch_folder
 from quayside.sources.archive import ARCHIVE_TYPES, restore_files
@@ -77,8 +77,7 @@ class Dataset:
     def working_store(self) -> Store:
         """A store that starts from the folder's tables and writes all changes elsewhere."""
         store = self.new_store()
-        tables = store_tables(FEEDS)
-        store.create(tables, existing={table: self.path(table) for table in tables})
+        take_over(store, FEEDS, self.folder)
         return store
 
 

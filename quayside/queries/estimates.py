@@ -112,5 +112,5 @@ def score_suspect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales whose quantity, price or time is rare among stored sales, the most suspect first."""
     data = Dataset(spark, data_dir)
     norms = SalesNorms.learn(data.stored(SALE), data.new_store())
-    suspects = rank_suspects(norms.score(data.clean(SALE)), SUSPECT_SCORE)
+    suspects = rank_suspects(norms.score(valid_records(data.records(SALE), SALE)), SUSPECT_SCORE)
     return suspects.select("place", "record_id", "batch_date", *SALE.columns, "score", "reason")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from quayside.functions.money import revenue
 from quayside.operators import profiling
 from quayside.operators.duplicates import compare_policies, number_copies
-from quayside.operators.quality import field_violations, with_nulls
+from quayside.operators.quality import field_violations, mark_missing, with_nulls
 from quayside.plans.deliveries import warn_of_bad_files
 from quayside.queries.dataset import WEB_FEEDS, Dataset, for_each_feed
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.sources.archive import ArchiveSource
 from quayside.sources.files import read_folder
 from quayside.sources.records import number_records
-from quayside.sources.store import Change
+from quayside.spec import FeedSpec
 
 PREVIEW_RECORDS = 5
 
@@ -49,6 +49,11 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(ArchiveSource(Dataset(spark, data_dir).archive(), FEEDS))
 
 
+def profile_feed_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's refused files and invalid records per feed, which shows whose exports need mending."""
+    return profiling.profile_senders(ArchiveSource(Dataset(spark, data_dir).archive(), FEEDS))
+
+
 def number_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale record's line number in its file."""
     return number_records(Dataset(spark, data_dir).records(SALE).select("record_id", "batch_date", "file_name"))
@@ -60,6 +65,19 @@ def list_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(WEB_FEEDS, lambda spec: profiling.incomplete_rows(data.records(spec), spec))
 
 
+def split_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each web feed's records with and without all required values apart, and tell which are complete."""
+    data = Dataset(spark, data_dir)
+    outputs, lacking = data.new_store(), F.col("rejected")
+
+    def split(spec: FeedSpec) -> DataFrame:
+        tables = {f"complete_{spec.name.lower()}": ~lacking, f"incomplete_{spec.name.lower()}": lacking}
+        written = outputs.split(mark_missing(data.records(spec), spec), tables)
+        return written.selectExpr("record_id", "batch_date", "NOT rejected AS complete")
+
+    return for_each_feed(WEB_FEEDS, split)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the web shop's records that breaks a requirement, a type or a length."""
     data = Dataset(spark, data_dir)
@@ -69,11 +87,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first occurrences and the surplus copies of each sales batch apart, and tie each to its first."""
     data = Dataset(spark, data_dir)
-    outputs, is_first = data.new_store(), F.col("copy_number") == 1
-    numbered = number_copies(data.records(SALE), SALE)
-    outputs.commit(Change(add=outputs.route(numbered, {"kept": is_first, "surplus": ~is_first})))
-    both = outputs.read("kept").unionByName(outputs.read("surplus"))
-    return both.select("record_id", "batch_date", "first_record_id", "copy_number")
+    is_first = F.col("copy_number") == 1
+    written = data.new_store().split(number_copies(data.records(SALE), SALE), {"kept": is_first, "surplus": ~is_first})
+    return written.select("record_id", "batch_date", "first_record_id", "copy_number")
 
 
 def resolve_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from quayside.queries.dataset import WEB_FEEDS
 from quayside.queries.sql_parts import FILES, MISSING, REVENUE, each, file_screening, listed, typed_value, web_screening
-from quayside.retail import CLIENT, PRODUCT, SALE
+from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 
 READ_FEED_FILES_SQL = f"""
 WITH {file_screening(PRODUCT)}
@@ -53,19 +53,39 @@ FROM cells
 GROUP BY ALL
 """
 
+_DEFECTS = each(
+    FEEDS, lambda spec, x: f"SELECT '{spec.name}' AS feed, batch_date, file_name, num_ligne, defect FROM {x}_typed"
+)
+
+PROFILE_FEED_SENDERS_SQL = f"""
+WITH {file_screening(*FEEDS)}
+SELECT file_name[:-length('_yyyymmdd_' || feed || '.csv') - 1] AS sender, feed,
+       count(DISTINCT (batch_date, file_name)) AS files, count(*) FILTER (NOT is_right) AS refused_files,
+       count(num_ligne) AS records, count(defect) AS invalid_records,
+       count(defect) / nullif(count(num_ligne), 0) AS invalid_rate
+FROM files LEFT JOIN ({_DEFECTS}) USING (feed, batch_date, file_name)
+GROUP BY ALL
+"""
+
 NUMBER_FEED_ROWS_SQL = f"WITH {web_screening(SALE)} SELECT record_id, batch_date, file_name, num_ligne FROM vente_raw"
 
 _INCOMPLETE = each(
     WEB_FEEDS,
     lambda spec, x: f"""
-    SELECT '{spec.name}' AS feed, record_id, file_name, num_ligne - 1 AS row_index,
+    SELECT '{spec.name}' AS feed, record_id, batch_date, file_name, num_ligne - 1 AS row_index,
            concat_ws(',', {listed(spec.columns, "CASE WHEN text_{0} IS NULL THEN '{0}' END")}) AS missing_columns
     FROM {x}_typed""",
 )
 
 LIST_INCOMPLETE_ROWS_SQL = f"""
 WITH {web_screening(*WEB_FEEDS)}
-SELECT *, missing_columns <> 'cd_postal_client' AS rejected FROM ({_INCOMPLETE}) WHERE missing_columns <> ''
+SELECT * EXCLUDE (batch_date), missing_columns <> 'cd_postal_client' AS rejected
+FROM ({_INCOMPLETE}) WHERE missing_columns <> ''
+"""
+
+SPLIT_INCOMPLETE_RECORDS_SQL = f"""
+WITH {web_screening(*WEB_FEEDS)}
+SELECT feed, record_id, batch_date, missing_columns IN ('', 'cd_postal_client') AS complete FROM ({_INCOMPLETE})
 """
 
 _VIOLATIONS = "\nUNION ALL\n".join(

@@ -15,7 +15,6 @@ from quayside.plans.orphans import find_root_causes, hold_early_records, replay_
 from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import FEEDS, SALE
 from quayside.sources.archive import ArchiveSource
-from quayside.sources.store import Change
 
 TOP_CODES = 20
 SAMPLE_SIZE = 25
@@ -24,12 +23,10 @@ SAMPLE_SIZE = 25
 def check_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean sales with and without active parents apart, and return each one's first failure, if any."""
     data = Dataset(spark, data_dir)
-    outputs, passes = data.new_store(), F.col("failed_parent").isNull()
-    marked = mark_orphans(data.clean(SALE), SALE, data.parents(SALE))
+    marked, passes = mark_orphans(data.clean(SALE), SALE, data.parents(SALE)), F.col("failed_parent").isNull()
     explained = marked.withColumns({"failed_value": failed_value(SALE), "message": orphan_message(SALE)})
-    outputs.commit(Change(add=outputs.route(explained, {"accepted": passes, "orphans": ~passes})))
-    both = outputs.read("accepted").unionByName(outputs.read("orphans"))
-    return both.select("record_id", "failed_parent", "failed_value", "message")
+    written = data.new_store().split(explained, {"accepted": passes, "orphans": ~passes})
+    return written.select("record_id", "failed_parent", "failed_value", "message")
 
 
 def top_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from quayside.streaming.loading import start_loading
 from quayside.streaming.replay import Replay, in_waves
 from quayside.streaming.runtime import wait_for
 from quayside.streaming.sales import DISTINCT_SALES, HOURLY_SALES, start_deduplication, start_hourly_totals
-from quayside.streaming.waiting import awaited_sales, start_awaiting_clients
+from quayside.streaming.waiting import awaited_sales, start_awaiting_clients, stop_waiting
 
 
 def _play(data: Dataset, replays: Sequence[Replay], start: Callable[[Store], list[StreamingQuery]]) -> Store:
@@ -68,4 +68,5 @@ def stream_sales_await_client(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     sales, clients = Replay.of_records(data.records(SALE)), Replay.of_records(data.records(CLIENT))
     played = _play(data, [sales, clients], lambda store: start_awaiting_clients(store, sales.inbox, clients.inbox))
+    stop_waiting(played)
     return awaited_sales(played).select("record_id", "id_client", "client_record_id", "wait_days")

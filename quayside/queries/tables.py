@@ -17,6 +17,7 @@ from quayside.sources.store import Store
 from quayside.spec import FeedSpec
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1)
+POSTAL_CODE_DIGITS = 5
 
 
 def _stored_tables(data: Dataset) -> dict[str, DataFrame]:
@@ -71,14 +72,7 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between two tables, the rows whose parent is unknown or expired."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        audit.broken_links(data.stored(child), parent, data.stored(parent)).selectExpr(
-            f"'{child.table}' AS child_table", f"'{parent.table}' AS parent_table", "*"
-        )
-        for child in FEEDS
-        for parent in child.parents
-    )
+    return audit.audit_links(FEEDS, Dataset(spark, data_dir).stored)
 
 
 def client_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +105,13 @@ def deduplicate_stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.deduplicate_table(Dataset(spark, data_dir).working_store(), SALE)
 
 
+def mend_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the client table with postal codes like ``4120.0`` restored, and return the rows that changed."""
+    store = Dataset(spark, data_dir).working_store()
+    mended = maintenance.restore_codes(store, CLIENT, "cd_postal_client", POSTAL_CODE_DIGITS)
+    return mended.select("id_client", "dt_insertion", "bl_ligne_active", "stored_code", "cd_postal_client")
+
+
 def roll_back_loads(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Undo the loads of clients, products and sales since ``cutoff``, and list the rows that remain."""
     store, feeds = Dataset(spark, data_dir).working_store(), (CLIENT, PRODUCT, SALE)

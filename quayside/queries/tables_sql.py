@@ -98,6 +98,14 @@ SELECT *, count(*) OVER (PARTITION BY {listed(SALE.columns)}) AS copies FROM ods
 QUALIFY row_number() OVER (PARTITION BY {listed(SALE.columns)} ORDER BY dt_insertion, lb_nom_fichier, lb_job_name) = 1
 """
 
+MEND_POSTAL_CODES_SQL = r"""
+SELECT id_client, dt_insertion, bl_ligne_active, cd_postal_client AS stored_code,
+       CASE WHEN stored_code <> 'nan'
+            THEN repeat('0', greatest(7 - length(stored_code), 0)) || stored_code[:-3] END AS cd_postal_client
+FROM ods_client
+WHERE regexp_full_match(ods_client.cd_postal_client, 'nan|[0-9]+\.0')
+"""
+
 _RESTORED_DIMENSIONS = each(
     [CLIENT, PRODUCT],
     lambda spec, _: f"""

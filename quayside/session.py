@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports block sizes as averages, which would hide a hot key from skew joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load of several feeds generates some hundred classes, and the next load the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than planning the query.
@@ -31,6 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the session has no choice of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 class Actions(ThreadPoolExecutor):
     """Submits Spark actions side by side, so that small jobs do not leave the cluster idle."""
 

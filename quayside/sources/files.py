@@ -22,6 +22,7 @@ from quayside.filesystem import FileSystem, glob_escape
 from quayside.frames import empty_frame, local_frame, union_all
 from quayside.operators.joins import lookup
 from quayside.scratch import materialize
+from quayside.session import set_unless_chosen
 from quayside.sources.lines import FILE, FILE_TYPES, FILE_VERDICT, OK, LineSource, is_blank, judge_headers
 from quayside.spec import FeedSpec
 
@@ -74,8 +75,7 @@ def read_folder(
 
 def read_files(spark: SparkSession, feeds: Sequence[FeedSpec], files: Sequence[DeliveredFile]) -> FileSource:
     # Left unset, the split size follows the number of live executors, and the two scans could differ.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    set_unless_chosen(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
 
     scans = {spec: _scan(spark, spec, [file for file in files if file.feed == spec.name]) for spec in feeds}
     unread = [(file.feed, file.batch_date, file.name) for file in files if file.has_no_bytes]

@@ -23,7 +23,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 FILE_TYPES = {"feed": "string", "batch_date": "date", "file_name": "string"}
 FILE = list(FILE_TYPES)
-FILE_VERDICT = ["status", "missing_columns", "extra_columns", "records"]
+VERDICT_TYPES = {"status": "string", "missing_columns": "int", "extra_columns": "int", "records": "bigint"}
+FILE_VERDICT = list(VERDICT_TYPES)
 
 OK = "OK"
 NO_RECORDS = "NO_RECORDS"

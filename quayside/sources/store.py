@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -55,9 +55,9 @@ class Store:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
         self._lock = threading.RLock()
-        commits = self._files.names(f"{self.root}/commits")
-        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
-        state = json.loads(self._files.read_text(self._commit_path(self._version))) if commits else {}
+        latest = self._files.last_match(f"{self.root}/commits", "[0-9]*.json")
+        self._version = int(latest.removesuffix(".json")) if latest else 0
+        state = json.loads(self._files.read_text(self._commit_path(self._version))) if latest else {}
         self._types: dict[str, dict[str, str]] = state.get("types", {})
         self._parts = [Part(**part) for part in state.get("parts", [])]
         self._marks: dict[str, Any] = state.get("marks", {})
@@ -128,8 +128,8 @@ class Store:
             if lacking := self._types[table].items() - set(rows.dtypes):
                 raise ValueError(f"the rows for {table} lack the columns {sorted(lacking)}")
         label = F.concat_ws(".", first_label(tables), F.lit(by).cast("string"))
-        parts = []
-        for name, folder in self._write_by_label(rows.withColumn(_LABEL, label), self._new_path(min(tables))).items():
+        path, parts = self._new_path(next(iter(tables))), []
+        for name, folder in self._write_by_label(rows.withColumn(_LABEL, label), path).items():
             table, _, value = name.partition(".")
             if table not in tables:
                 raise ValueError(f"some rows belong to none of the tables {sorted(tables)}")
@@ -159,6 +159,12 @@ class Store:
         self.replace_all({table: rows})
         return self.read(table)
 
+    def split(self, rows: DataFrame, tables: Mapping[str, Column], by: Column | None = None) -> DataFrame:
+        """Replace several tables by the rows that ``route`` gives each, and return all rows as written."""
+        parts = self.route(rows, tables, by)
+        self.commit(Change(add=parts, remove=self.parts(*tables)))
+        return self.read_parts(parts, dict(rows.dtypes))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[Part]:
         """Write one part for each of several tables, side by side."""
         written = concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
@@ -168,6 +174,23 @@ class Store:
         """Replace several tables in one commit."""
         self.commit(Change(add=self.write_all(tables), remove=self.parts(*tables)))
 
+    def leftovers(self) -> list[str]:
+        """The folders that no table uses: replaced, purged, or written by a run that died.
+
+        Whoever runs the store may delete them while no job is running and the summaries are up to date.
+        """
+        used = {self._locate(part.path) for part in self._parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in self._files.names(folder)):
+                if path in partly_used:
+                    yield from unused(path)
+                elif path not in used:
+                    yield path
+
+        return [path for table in self._types for path in unused(f"{self.root}/{table}")]
+
     def _write_by_label(self, rows: DataFrame, path: str) -> dict[str, str]:
         """Write one folder per label under ``path``, and return the folders by label."""
         rows.write.partitionBy(_LABEL).parquet(self._locate(path))

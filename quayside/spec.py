@@ -103,6 +103,10 @@ class FeedSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
     @property
     def attributes(self) -> list[str]:
         """The business columns outside the key."""
@@ -125,7 +129,7 @@ class FeedSpec:
         """The table's columns and their types: the business columns, then the lineage."""
         flag = {"bl_ligne_active": "int"} if self.is_dimension else {}
         return {
-            **{field.name: field.type for field in self.fields},
+            **self.types,
             "lb_nom_fichier": "string",
             "dt_insertion": "timestamp_ntz",
             **flag,

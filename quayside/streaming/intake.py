@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from datetime import date
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
@@ -12,23 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.filesystem import glob_escape
-from quayside.frames import union_all
-from quayside.operators.quality import validate
-from quayside.operators.rejects import REJECT_TYPES, reject_rows
+from quayside.operators.quality import forget_sound_texts, validate
+from quayside.operators.rejects import REJECT_TYPES, with_log_columns
 from quayside.outcomes import RECORD_DEFECTS
 from quayside.plans.deliveries import dated_folder
-from quayside.scratch import materialize
-from quayside.session import concurrently
-from quayside.sources.files import FILE_PATH, DeliveredFile, name_pattern, read_files
-from quayside.sources.lines import FILE, FILE_TYPES, is_refused
-from quayside.sources.store import Change, Store
+from quayside.session import Actions
+from quayside.sources.files import FILE_PATH, DeliveredFile, FileSource, name_pattern, read_files
+from quayside.sources.lines import FILE, FILE_TYPES, VERDICT_TYPES, is_refused
+from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 from quayside.streaming.runtime import MAX_FILE_AGE, start
 
-SEEN_FILES = "intake_files"
+READ_FILES = "intake_files"
 QUARANTINED_RECORDS = "intake_quarantine"
 QUARANTINED_FILES = "intake_refused_files"
 
+# Bounds the list of names that one micro-batch holds. The remaining files come with the next ones.
+FILES_PER_BATCH = 10_000
+
 # The fixed schema of Spark's binary file source. It opens no file unless the content is selected.
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -45,42 +44,54 @@ def start_intake(
     Valid records go to a typed table per feed. Bad records and refused files are quarantined. Only
     the names of new files are streamed. They are then read like any others, in parallel splits.
     """
+    for table in (READ_FILES, QUARANTINED_FILES):
+        store.declare(table, {**FILE_TYPES, **VERDICT_TYPES, "folder": "string"})
+    store.declare(QUARANTINED_RECORDS, REJECT_TYPES)
+    origin = {"batch_date": "date", "file_name": "string", "num_ligne": "bigint"}
+    for spec in feeds:
+        store.declare(valid_table(spec), origin | spec.types)
 
     def take_in(paths: DataFrame) -> Change:
-        landed = {file for row in paths.collect() for file in _as_deliveries(row.path, root, feeds)}
-        source = read_files(store.spark, feeds, list(landed))
-        checked = concurrently(store.spark, lambda spec: materialize(validate(source.records(spec), spec)), feeds)
-        tables = {
-            valid_table(spec): rows.where("defect IS NULL").select(*FILE[1:], "num_ligne", *spec.columns)
-            for spec, rows in zip(feeds, checked)
-        }
-        tables[QUARANTINED_RECORDS] = union_all(
-            reject_rows(rows, spec, dated_folder(root)) for spec, rows in zip(feeds, checked)
-        )
-        tables[QUARANTINED_FILES] = source.files.where(is_refused()).withColumn("folder", dated_folder(root))
-        tables[SEEN_FILES] = source.files
-        return Change(add=store.write_all(tables))
-
-    store.declare(SEEN_FILES, {**FILE_TYPES, "status": "string", "records": "bigint"})
-    store.declare(QUARANTINED_RECORDS, REJECT_TYPES)
-    watcher = store.spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", MAX_FILE_AGE)
+        landed = _new_files(store, paths, root, feeds)
+        source = read_files(store.spark, feeds, landed)
+        present = [spec for spec in feeds if any(file.feed == spec.name for file in landed)]
+        with Actions(store.spark) as actions:
+            writes = [actions.start(_sort_records, store, source, spec, root) for spec in present]
+            verdicts = source.files.withColumn("folder", dated_folder(root))
+            parts = store.route(verdicts, {QUARANTINED_FILES: is_refused(), READ_FILES: ~is_refused()})
+        return Change(add=parts + [part for write in writes for part in write.result()])
+
+    watcher = store.spark.readStream.format("binaryFile").schema(_LISTING)
+    watcher = watcher.options(maxFileAge=MAX_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
     paths = watcher.load(f"{glob_escape(root)}/{'[0-9]' * 8}/[!._]*").select("path")
     return [start(paths, store, "intake", take_in, interval)]
 
 
-def _as_deliveries(path: str, root: str, feeds: Sequence[FeedSpec]) -> list[DeliveredFile]:
-    """The file at ``path``, or the one that it is a piece of, for each feed whose pattern it fits."""
-    if not (found := re.search(FILE_PATH, path)):
-        return []
-    folder, name, _ = found.groups()
-    day = date.fromisoformat(folder)
+def _seen_files(store: Store) -> DataFrame:
+    return store.read(READ_FILES).unionByName(store.read(QUARANTINED_FILES))
+
+
+def _new_files(store: Store, paths: DataFrame, root: str, feeds: Sequence[FeedSpec]) -> list[DeliveredFile]:
+    """The feeds' files at ``paths``. A file in pieces is read whole with its first piece, and skipped with the rest."""
+    names = paths.select(
+        F.to_date(F.nullif(F.regexp_extract("path", FILE_PATH, 1), F.lit("")), "yyyyMMdd").alias("batch_date"),
+        F.regexp_extract("path", FILE_PATH, 2).alias("file_name"),
+    )
+    unseen = names.dropna().join(_seen_files(store), names.columns, "left_anti")
     return [
-        DeliveredFile(spec.name, day, f"{root.rstrip('/')}/{folder}", name)
+        DeliveredFile(spec.name, day, f"{root.rstrip('/')}/{day:%Y%m%d}", name)
+        for day, name in sorted(set(unseen.collect()))
         for spec in feeds
         if fnmatchcase(name, name_pattern(spec, day))
     ]
 
 
+def _sort_records(store: Store, source: FileSource, spec: FeedSpec, root: str) -> list[Part]:
+    records = with_log_columns(forget_sound_texts(validate(source.records(spec), spec), spec), spec, dated_folder(root))
+    is_valid = F.col("defect").isNull()
+    return store.route(records, {valid_table(spec): is_valid, QUARANTINED_RECORDS: ~is_valid})
+
+
 def intake_report(store: Store) -> DataFrame:
     """One row per file taken in so far: whether it was refused, and its records by defect."""
     defects = (
@@ -89,6 +100,6 @@ def intake_report(store: Store) -> DataFrame:
         .groupBy(*FILE)
         .agg(F.count("*").alias("bad"), *(F.count_if(F.col("cd_motif") == d).alias(d.lower()) for d in RECORD_DEFECTS))
     )
-    files = store.read(SEEN_FILES).join(defects, FILE, "left").fillna(0)
+    files = _seen_files(store).join(defects, FILE, "left").fillna(0)
     valid = (F.col("records") - F.col("bad")).alias("valid_records")
     return files.select(*FILE, is_refused().alias("refused"), *map(str.lower, RECORD_DEFECTS), valid)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.load import load_records
+from quayside.scratch import materialize
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
 from quayside.streaming.runtime import read_records, start
@@ -19,7 +20,7 @@ def start_loading(store: Store, spec: FeedSpec, inbox: str, interval: str | None
     """
 
     def load(records: DataFrame) -> Change:
-        load_records(store, {spec: records}, inbox)
+        load_records(store, {spec: materialize(records, reader=store.spark)}, inbox)
         return Change()
 
     return [start(read_records(store.spark, inbox, spec), store, f"load_{spec.name.lower()}", load, interval)]

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.filesystem import glob_escape
 from quayside.frames import ddl
-from quayside.scratch import materialize, scratch_scope
+from quayside.scratch import scratch_scope
+from quayside.session import set_unless_chosen
 from quayside.sources.records import record_types
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
@@ -19,6 +20,14 @@ from quayside.spec import FeedSpec
 # lie long before it is delivered.
 MAX_FILE_AGE = "3650d"
 
+# Weeks of sales do not fit on the executors' heaps, where Spark keeps state unless told otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_records(spark: SparkSession, inbox: str, spec: FeedSpec) -> DataFrame:
     """The feed's records as a stream. Each arrival is a folder of Parquet files, moved into ``inbox`` whole."""
@@ -31,25 +40,33 @@ def start(
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, and commit the change that it returns exactly once.
 
-    The batch's number is committed along with the change, so a batch that Spark repeats after a
-    failure is recognized. With an ``interval`` such as "1 minute" the query runs until it is stopped.
-    Without one it takes what has arrived and ends.
+    ``handle`` must compute the batch in full, and only once. The batch's number is committed along
+    with the change, so a batch that Spark repeats after a failure is recognized. With an ``interval``
+    such as "1 minute" the query runs until it is stopped. Without one it takes what has arrived and ends.
     """
     mark = f"stream/{name}"
 
     def process(batch: DataFrame, number: int) -> None:
+        if number <= store.marks.get(mark, -1):
+            # Even a repeated batch must be computed, or its state would not be saved.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         with scratch_scope(store.spark):
-            # Even a repeated batch must be computed, or its state would not be saved. Reading it back
-            # in the store's session regains adaptive execution, which a stateful query turns off.
-            rows = materialize(batch, reader=store.spark)
-            if number > store.marks.get(mark, -1) and not rows.isEmpty():
-                store.commit(handle(rows), Change(marks={mark: number}))
+            store.commit(handle(batch), Change(marks={mark: number}))
 
+    set_unless_chosen(store.spark, STATE_SETTINGS)
     writer = stream.writeStream.foreachBatch(process).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
 
 
+def start_appending(stream: DataFrame, store: Store, table: str, interval: str | None) -> StreamingQuery:
+    """Append each of the stream's rows to a table exactly once."""
+    store.declare(table, dict(stream.dtypes))
+    # A routed write leaves no part behind for a micro-batch without rows.
+    return start(stream, store, table, lambda rows: Change(add=store.route(rows, {table: F.lit(True)})), interval)
+
+
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

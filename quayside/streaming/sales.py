@@ -12,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.money import revenue
 from quayside.operators.history import current_rows
-from quayside.operators.joins import lookup
 from quayside.operators.quality import text_column, validate
 from quayside.plans.totals import Totals
 from quayside.plans.warehouse import SALES_MEASURES, UNKNOWN
 from quayside.retail import CLIENT, SALE
 from quayside.sources.store import Change, Store
-from quayside.streaming.runtime import first_occurrences, read_records, start
+from quayside.streaming.runtime import first_occurrences, read_records, start, start_appending
 
 TOO_LATE = "TOO_LATE"
 
@@ -38,10 +37,9 @@ def _screened_sales(store: Store, inbox: str, max_delay_days: int) -> DataFrame:
 
 
 def _start_quarantine(store: Store, sales: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    table = quarantine_table(output)
     fields = (f"{text_column(field)} AS {field.name}" for field in SALE.fields)
     bad = sales.where("defect IS NOT NULL").selectExpr("record_id", "batch_date", "file_name", *fields, "defect")
-    return start(bad, store, table, lambda rows: Change(add=store.write(table, rows)), interval)
+    return start_appending(bad, store, quarantine_table(output), interval)
 
 
 def _day_as_event_time(column: str) -> Column:
@@ -61,10 +59,8 @@ def start_deduplication(
     ahead = F.col("dt_vente").cast("date") > F.col("batch_date")
     clocked = timely.where(~ahead).withWatermark("sale_day", f"{max_delay_days + 1} days").union(timely.where(ahead))
     distinct = first_occurrences(clocked, [*SALE.columns, "sale_day"]).drop("sale_day")
-
-    store.declare(DISTINCT_SALES, dict(distinct.dtypes))
     return [
-        start(distinct, store, DISTINCT_SALES, lambda rows: Change(add=store.write(DISTINCT_SALES, rows)), interval),
+        start_appending(distinct, store, DISTINCT_SALES, interval),
         _start_quarantine(store, sales, DISTINCT_SALES, interval),
     ]
 
@@ -82,16 +78,14 @@ def start_hourly_totals(
     clean = first_occurrences(timely.withWatermark("batch_day", "1 day"), [*SALE.columns, "batch_day"])
 
     def add_up(rows: DataFrame) -> Change:
-        types = current_rows(store.read(CLIENT.table), CLIENT).select("id_client", "cd_type_client")
-        lines = lookup(rows, types, CLIENT.key).select(
-            # date_trunc would take the time through the session's zone, where this hour may not exist.
-            F.expr("timestampadd(HOUR, hour(dt_vente), CAST(date(dt_vente) AS timestamp_ntz)) AS hour_start"),
-            F.coalesce("cd_type_client", F.lit(UNKNOWN)).alias("cd_type_client"),
-            F.lit(1).alias("line_count"),
-            F.col("qte_vente").alias("quantity"),
-            revenue().alias("revenue"),
+        # date_trunc would take the time through the session's zone, where this hour may not exist.
+        hour = F.expr("timestampadd(HOUR, hour(dt_vente), CAST(date(dt_vente) AS timestamp_ntz)) AS hour_start")
+        # Summed before the join, so that a catch-all client brings one row per hour to it.
+        per_client = rows.groupBy(hour, "id_client").agg(
+            F.count("*").alias("line_count"), F.sum("qte_vente").alias("quantity"), F.sum(revenue()).alias("revenue")
         )
-        return HOURLY_SALES.add(store, lines)
+        types = current_rows(store.read(CLIENT.table), CLIENT).select("id_client", "cd_type_client")
+        return HOURLY_SALES.add(store, per_client.join(types, "id_client", "left").fillna(UNKNOWN, "cd_type_client"))
 
     return [
         start(clean, store, HOURLY_SALES.table, add_up, interval),

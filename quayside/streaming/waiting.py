@@ -7,14 +7,15 @@ and the sales that are still waiting.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.frames import union_all
-from quayside.operators.compare import absent_from
-from quayside.operators.history import scan
 from quayside.operators.joins import lookup
+from quayside.operators.parents import known_keys
 from quayside.operators.quality import valid_records
 from quayside.retail import CLIENT, SALE
 from quayside.scratch import materialize
@@ -28,7 +29,7 @@ WAITING_SALES = "awaited_sales_waiting"
 _FIRST_RECORDS = "awaited_clients"
 _CLIENT_CLOCK = "awaited_clients/latest_batch"
 
-_SALE_TYPES = {**record_types(SALE), **{field.name: field.type for field in SALE.fields}}
+_SALE_TYPES = record_types(SALE) | SALE.types
 _MATCH_TYPES = {"client_record_id": "bigint", "wait_days": "int"}
 
 
@@ -52,12 +53,15 @@ def start_awaiting_clients(
 
 def _match(store: Store, rows: DataFrame, max_wait_days: int) -> Change:
     is_sale = F.col("id_vente").isNotNull()
-    latest = rows.where(~is_sale).agg(F.max("batch_date").cast("string")).first()[0]
+    active = known_keys(store.read(CLIENT.table), CLIENT)
+    # Nearly all sales have an active client, and go no further. Every client record moves the clock.
+    is_unknown = F.col("known_from").isNull()
+    relevant = materialize(lookup(rows, active, CLIENT.key).where(is_unknown | ~is_sale), reader=store.spark)
+    latest = relevant.where(~is_sale).agg(F.max("batch_date").cast("string")).first()[0]
     clock = max(filter(None, [latest, store.marks.get(_CLIENT_CLOCK)]), default=None)
 
-    unknown = materialize(absent_from(rows, CLIENT, scan(store.read(CLIENT.table), CLIENT.key, active_only=True)))
     newcomers = (
-        unknown.where(~is_sale)
+        relevant.where(is_unknown & ~is_sale)
         .groupBy("id_client")
         .agg(F.min(F.struct("batch_date", "file_name", "record_id")).alias("first"))
         .join(store.read(_FIRST_RECORDS), "id_client", "left_anti")
@@ -65,7 +69,7 @@ def _match(store: Store, rows: DataFrame, max_wait_days: int) -> Change:
     )
     arrived = store.write(_FIRST_RECORDS, newcomers)
 
-    open_sales = unknown.where(is_sale).unionByName(store.read(WAITING_SALES).drop(*_MATCH_TYPES))
+    open_sales = relevant.where(is_sale).select(*_SALE_TYPES).union(store.read(WAITING_SALES).select(*_SALE_TYPES))
     deadline = F.date_add("batch_date", max_wait_days)
     in_time = F.col("client_date") <= deadline
     expired = F.coalesce("client_date", F.lit(clock).cast("date")) > deadline
@@ -80,6 +84,12 @@ def _match(store: Store, rows: DataFrame, max_wait_days: int) -> Change:
     return Change(arrived + routed, store.parts(WAITING_SALES), {_CLIENT_CLOCK: clock})
 
 
+def stop_waiting(store: Store) -> None:
+    """Make orphans of the sales that are still waiting. Call this once the client stream has ended for good."""
+    waiting = store.parts(WAITING_SALES)
+    store.commit(Change(add=[replace(part, table=ORPHAN_SALES) for part in waiting], remove=waiting))
+
+
 def awaited_sales(store: Store) -> DataFrame:
     """Every sale that has had to wait. Those without a match, so far or for good, have nulls for it."""
     return union_all(store.read(table) for table in (MATCHED_SALES, ORPHAN_SALES, WAITING_SALES))

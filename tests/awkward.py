@@ -23,6 +23,7 @@ from tests.helpers import day, midnight
 
 CODES = ["a", "A", "a ", " a", "b", "é", "e\u0301", "\U0001f600" * 50, "\uffee", "x|y", 'q"q', "ALL", "UNKNOWN", "%s"]
 TEXTS = ["ab", "a", "bc", "c", "Ab", "Éb", "éb", "a\U0001f600", " ", '"', "|", "x\ty", "x\ry", "\\", "01000"]
+FLOAT_CODES = ["4120.0", "0.0", "1234567.0", "nan", "4120.00", ".0", "1.0 "]
 GOOD = {
     "int": ["1", "+1", "01", "2", "0", "-0", "-3", "2147483647", "-2147483648"],
     "decimal(18,4)": ["1.5", "1.50", "+1.5", "1.00005", "-1.00005", "1.000049", "0", "-0.00001", "99999999999999.9999"],
@@ -82,6 +83,8 @@ class _Draw(random.Random):
     def good_text(self, field: Field) -> str:
         if not field.is_text:
             return self.choice(GOOD[field.type])
+        if field.name == "cd_postal_client" and self.random() < 0.2:
+            return self.choice(FLOAT_CODES)
         pool = CODES if field.name.startswith(("cd_", "id_")) else TEXTS
         return self.choice(pool[:2] if self.random() < 0.5 else pool)
 

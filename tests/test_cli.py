@@ -55,6 +55,18 @@ def test_a_store_from_creation_to_purge(spark, run, tmp_path):
     records(spark, TOWN, [(5, "2", "Delta"), (6, "2", "Echo")]).write.parquet(str(tmp_path / "backlog"))
     run("load-records --input ~/backlog --store ~/a --feed TOWN --latest-only")
     assert "|ods_town|2|0|" in run("purge --store ~/a")
+    assert "/a/ods_town/" in run("leftovers --store ~/a")
+
+
+def test_existing_retail_tables_can_be_taken_over_audited_and_published(spark, data_root, tmp_path, capsys):
+    def run_on_store(line):
+        main([*line.split(), "--store", str(tmp_path / "store")])
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "|ods_categorie|12|" in run_on_store(f"create --existing {data_root}/sf0.001")
+    assert "|ods_sous_categorie|ods_categorie|64|" in run_on_store("links --feeds SOUS_CATEGORIE")
+    assert "|VENTE|" in run_on_store("rejects")
+    assert "|fact_sales|" in run_on_store(f"publish --warehouse {tmp_path}/warehouse")
 
 
 def test_a_ready_made_job_writes_its_result(spark, run, data_root, tmp_path):

@@ -96,6 +96,8 @@ def test_sales_are_inserted_once_and_never_changed(spark, shop):
         (5, "CLIENT."),
         (6, "déclaré"),
     ]
+    ignored = shop.read(ledger.unloaded_table(SALE)).where("outcome = 'UNCHANGED'")
+    assert rows_of(ignored, "id_vente", "qte_vente", "dt_insertion") == [("t1", 3, midnight(2))]
     assert rows_of(write_report(shop, run), "batch_date", "files", "records", "new_rows", "unchanged_rows") == [
         (day(1), 1, 6, 2, 0),
         (day(2), 1, 2, 1, 1),

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from quayside.operators.rejects import REJECT_TABLE
+from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.plans.ledger import store_tables
 from quayside.plans.load import load_records
 from quayside.scratch import scratch_folder
@@ -61,7 +62,9 @@ def load_by_hand(spec, batch, number, rows, parent_rows):
 @pytest.mark.parametrize(
     ("shelf_policy", "pick_policy"), [("last", "keep_all"), ("first", "reject_all"), ("reject_all", "last")]
 )
-def test_any_grouping_of_batches_gives_the_store_of_one_by_one(spark, shelf_policy, pick_policy):
+@pytest.mark.parametrize("group_rows", [4, 10_000], ids=["many hot keys", "no hot key"])
+def test_any_grouping_of_batches_gives_the_store_of_one_by_one(spark, configure, group_rows, shelf_policy, pick_policy):
+    configure({GROUP_ROWS_SETTING: group_rows})
     draw = random.Random(shelf_policy)
     shelf = replace(SHELF, on_conflict=shelf_policy)
     pick = replace(PICK, on_conflict=pick_policy, parents=(shelf,))

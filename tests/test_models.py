@@ -47,7 +47,8 @@ def test_price_lines_agree_with_exact_fractions(spark):
 
 
 def loads(spark, volumes):
-    return frame(spark, "dt_insertion timestamp_ntz", [(midnight(n),) for n, rows in volumes.items() for _ in range(rows)])
+    times = [(midnight(n),) for n, rows in volumes.items() for _ in range(rows)]
+    return frame(spark, "dt_insertion timestamp_ntz", times)
 
 
 def test_the_forecast_learns_weekdays_and_growth_and_ignores_an_outage(spark):
@@ -101,8 +102,8 @@ def test_planted_mistakes_lead_the_suspects_with_their_reasons(spark, tmp_path):
     draw = random.Random(9)
     prices = {"cheap": 2, "dear": 200}
     stored = [
-        (f"t{n}", code, sold, "c", draw.randint(1, 3), prices[code] // 2, prices[code], "f", sold + timedelta(1), "VENTE")
-        for n, code in enumerate(draw.choices(list(prices), k=5000))
+        (f"t{n}", code, sold, "c", draw.randint(1, 3), price // 2, price, "f", sold + timedelta(1), "VENTE")
+        for n, (code, price) in enumerate(draw.choices(list(prices.items()), k=5000))
         for sold in [datetime(2025, 6, 1, draw.randint(9, 18))]
     ]
     usual = dict(zip(SALE.columns, ["usual", "cheap", "2026-01-01 12:00:00", "c", "2", "1", "2"]))

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators import ordering
-from quayside.operators.ordering import as_of_join, in_order, last_per_group
+from quayside.operators import as_of, ordering
+from quayside.operators.history import validity_periods
+from quayside.operators.ordering import in_order, last_per_group
 from quayside.operators.skew import GROUP_ROWS_SETTING
+from quayside.retail import CATEGORY
+from quayside.scratch import materialize
 from quayside.sources.records import number_records
-from tests.helpers import day, frame, rows_of
+from tests.helpers import day, frame, midnight, rows_of, table
 
 
 @pytest.fixture
@@ -16,8 +19,8 @@ def skewed(spark):
     """A group with half of the rows, a large group whose key is null, and many small ones."""
     draw = random.Random(1)
     groups = ["hot"] * 1500 + [None] * 500 + [f"g{draw.randrange(300)}" for _ in range(1000)]
-    rows = [(g, draw.choice([None, *range(9)]), n, draw.choice([None] * 60 + [n])) for n, g in enumerate(groups)]
-    return frame(spark, "g string, major int, minor int, sparse int", draw.sample(rows, len(rows)))
+    rows = [(g, draw.choice([None, *range(9)]), n) for n, g in enumerate(groups)]
+    return frame(spark, "g string, major int, minor int", draw.sample(rows, len(rows)))
 
 
 @pytest.mark.parametrize("slice_rows", [1, 200, 10_000])
@@ -30,7 +33,6 @@ def test_slices_give_the_result_of_one_window(skewed, configure, slice_rows):
         "earliest": (ordering.earliest(minor), F.first(minor)),
         "previous": (ordering.previous(minor), F.lag(minor)),
         "following": (ordering.following(minor), F.lead(minor)),
-        "last_filled": (ordering.last_filled(F.col("sparse")), F.last("sparse", ignorenulls=True)),
     }
     sliced = in_order(skewed, ["g"], ["major", "minor"], {name: pair[0] for name, pair in pairs.items()})
     assert rows_of(sliced) == rows_of(skewed.withColumns({name: pair[1].over(whole) for name, pair in pairs.items()}))
@@ -49,25 +51,26 @@ def test_the_last_row_of_a_group_ranks_nulls_first(spark):
     assert rows_of(last_per_group(rows, ["g"], ["o"])) == [("a", 1, "y"), ("b", None, "x")]
 
 
-@pytest.mark.parametrize("slice_rows", [100, 10_000])
-def test_as_of_join_equals_a_search_through_all_versions(spark, configure, slice_rows):
-    configure({GROUP_ROWS_SETTING: slice_rows})
+@pytest.mark.parametrize("block", [2, 3, 128])
+def test_as_of_join_equals_a_search_through_all_versions(spark, monkeypatch, block):
+    monkeypatch.setattr(as_of, "BLOCK", block)
     draw = random.Random(2)
     versions = {(draw.choice("aaab"), draw.randrange(10, 90)): draw.choice([None, "x", "y"]) for _ in range(25)}
     events = [(draw.choice("aaaabc"), draw.randrange(100)) for _ in range(800)]
 
     def in_force(key, at):
         since = max((time for k, time in versions if k == key and time <= at), default=None)
-        return key, at, since, versions.get((key, since))
+        return key, midnight(at), since and midnight(since), versions.get((key, since))
 
-    joined = as_of_join(
-        frame(spark, "k string, at int", events),
-        frame(spark, "k string, since int, v string", [(*when, value) for when, value in versions.items()]),
-        ["k"],
+    stored = table(spark, CATEGORY, [(key, value, since, 0) for (key, since), value in versions.items()])
+    joined = as_of.as_of_join(
+        frame(spark, "cd_categorie string, at timestamp_ntz", [(key, midnight(at)) for key, at in events]),
+        materialize(validity_periods(stored, CATEGORY)),
+        CATEGORY.key,
         at="at",
-        since="since",
     )
-    assert rows_of(joined) == [in_force(*event) for event in sorted(events)]
+    found = rows_of(joined, "cd_categorie", "at", "valid_from", "lb_categorie")
+    assert found == [in_force(*event) for event in sorted(events)]
 
 
 @pytest.mark.parametrize("slice_rows", [50, 10_000])

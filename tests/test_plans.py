@@ -30,14 +30,16 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, co
 def test_filters_and_column_choices_reach_the_scan(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     jobs, folder = ready_made_jobs(), str(data_root / "sf0.001")
-    assert re.search(r"PushedFilters: .*EqualTo\(bl_ligne_active,1\)", plan_of(jobs["scan_active_clients"](spark, folder)))
+    active = plan_of(jobs["scan_active_clients"](spark, folder))
+    assert re.search(r"PushedFilters: .*EqualTo\(bl_ligne_active,1\)", active)
     assert "nom_produit" not in plan_of(jobs["scan_product_history"](spark, folder))
     assert "dt_vente" not in plan_of(jobs["audit_foreign_keys"](spark, folder))
 
 
 @pytest.mark.parametrize("name", ["preview_feed_files", "top_missing_parents", "sample_rejects_for_review"])
 def test_top_lists_are_cut_down_before_the_shuffle(spark, data_root, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ready_made_jobs()[name](spark, str(data_root / "sf0.001"))))
+    plan = plan_of(ready_made_jobs()[name](spark, str(data_root / "sf0.001")))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize(

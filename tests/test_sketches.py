@@ -83,7 +83,8 @@ def test_a_hot_value_is_found_even_in_a_column_that_is_mostly_missing(spark):
     codes = [None] * 20_000 + ["hot"] * 11 + ["warm"] * 4 + [str(n) for n in range(985)]
     random.Random(8).shuffle(codes)
     delivered = records(spark, CATEGORY, [(1, code, "NA") for code in codes])
-    assert rows_of(sketches.hot_values(delivered, CATEGORY, CATEGORY.columns, 100)) == [("cd_categorie", "hot", 11, 1000)]
+    found = sketches.hot_values(delivered, CATEGORY, CATEGORY.columns, 100)
+    assert rows_of(found) == [("cd_categorie", "hot", 11, 1000)]
 
 
 def logged(number, message="doublons"):

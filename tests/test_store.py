@@ -55,6 +55,36 @@ def test_parts_can_be_picked_by_label_in_a_copy_of_the_store(spark, store, tmp_p
     assert all("/copy/" in path for path in picked.inputFiles())
 
 
+def test_one_pass_splits_rows_between_tables_with_columns_of_their_own(spark, store):
+    store.create({"small": {"n": "int"}})
+    rows = numbers(spark, 1, 2, 30, None).withColumn("note", F.lit("x"))
+    tables = {"small": F.col("n") < 10, "huge": F.col("n") > 1000, "rest": F.lit(True)}
+    for _ in range(2):
+        assert store.split(rows, tables, by=F.col("n") % 2).count() == 4
+    assert rows_of(store.read("small", store.parts("small", labels=["1"]))) == [(1,)]
+    assert (rows_of(store.read("huge")), rows_of(store.read("rest"))) == ([], [(None, "x"), (30, "x")])
+
+
+def test_a_split_refuses_to_lose_rows_or_columns(spark, store):
+    with pytest.raises(ValueError, match="none of the tables"):
+        store.split(numbers(spark, 1, None), {"some": F.col("n") > 0})
+    store.create({"wide": {"n": "bigint"}})
+    with pytest.raises(ValueError, match="lack the columns"):
+        store.split(numbers(spark, 1), {"wide": F.lit(True)})
+
+
+def test_deleting_the_leftovers_frees_all_but_the_current_rows(spark, store):
+    store.replace("t", numbers(spark, 1))
+    odd, even = sorted(store.write("t", numbers(spark, 2, 3), by=F.col("n") % 2 == 0), key=lambda part: part.label)
+    store.commit(Change(add=[odd, even], remove=store.parts("t")), Change(remove=[even]))
+    store.write("t", numbers(spark, 4))
+
+    for folder in store.leftovers():
+        shutil.rmtree(folder)
+    on_disk = spark.read.parquet(f"{store.root}/t", recursiveFileLookup=True)
+    assert rows_of(store.read("t")) == rows_of(on_disk) == [(3,)]
+
+
 def test_reading_an_unknown_table_names_it(store):
     with pytest.raises(LookupError, match="no table nothing"):
         store.read("nothing")

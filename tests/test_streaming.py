@@ -98,6 +98,8 @@ def test_how_the_two_streams_interleave_does_not_matter(shop, send, order):
     assert matched == [("after", 0), ("in time", 2), ("now in time", 2)]
     assert rows_of(shop.read(waiting.ORPHAN_SALES), "id_vente") == [("late",), ("never",)]
     assert rows_of(shop.read(waiting.WAITING_SALES), "id_vente") == [("open",)]
+    waiting.stop_waiting(shop)
+    assert (shop.read(waiting.ORPHAN_SALES).count(), shop.parts(waiting.WAITING_SALES)) == (3, [])
 
 
 def test_a_running_stream_loads_each_batch_as_it_arrives(store, send):
@@ -124,3 +126,13 @@ def test_files_are_taken_in_once_and_in_any_order(store, tmp_path):
     assert rows_of(store.read(intake.valid_table(PRODUCT)), "num_ligne", "prix_achat_produit") == [(1, 1.5)]
     assert rows_of(store.read(intake.QUARANTINED_RECORDS), "num_ligne_rejet", "cd_motif") == [(2, "BAD_TYPE")]
     assert rows_of(store.read(intake.QUARANTINED_FILES), "file_name") == [("SHOP_20260101_PRODUIT.csv",)]
+
+
+def test_a_file_whose_pieces_fall_into_two_micro_batches_counts_once(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "FILES_PER_BATCH", 1)
+    pieces = tmp_path / "landing" / "20260101" / "SHOP_20260101_CATEGORIE.csv"
+    pieces.mkdir(parents=True)
+    (pieces / "part-0").write_text("CD_CATEGORIE|LB_CATEGORIE\nK|A\n")
+    (pieces / "part-1").write_text("L|B\n")
+    wait_for(intake.start_intake(store, [CATEGORY], str(tmp_path / "landing")))
+    assert rows_of(store.read(intake.valid_table(CATEGORY)), "num_ligne", "cd_categorie") == [(1, "K"), (2, "L")]
