@@ -18,6 +18,7 @@ from quayside.operators import audit, history, profiling
 from quayside.operators.rejects import REJECT_TABLE, summarize_log
 from quayside.plans import maintenance, warehouse
 from quayside.plans.clean import clean_files
+from quayside.plans.database import merge_files
 from quayside.plans.load import load_files, load_records
 from quayside.plans.orphans import replay_orphans
 from quayside.plans.report import batch_inventory, write_report
@@ -25,6 +26,7 @@ from quayside.queries.catalog import ready_made_jobs
 from quayside.retail import FEEDS
 from quayside.scratch import scratch_scope
 from quayside.session import build_session
+from quayside.sources.database import Database
 from quayside.sources.export import export_files
 from quayside.sources.files import FileSource, read_folder
 from quayside.sources.store import Store
@@ -35,6 +37,7 @@ from quayside.streaming.runtime import wait_for
 
 _OPTIONS = {
     "job": dict(choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s"),
+    "statement": dict(help="a SELECT statement"),
     "--data": dict(required=True, help="the folder of Parquet tables"),
     "--input": dict(required=True, help="the folder that deliveries arrive in"),
     "--store": dict(required=True, help="the store's folder"),
@@ -174,6 +177,13 @@ def _scan(request: Request) -> DataFrame:
     return history.scan(request.store.read(request.feed.table), columns, request.options.active)
 
 
+@_command("sql", "statement", "--store")
+def _sql(request: Request) -> DataFrame:
+    """Query the tables with Spark SQL."""
+    request.store.create_views()
+    return request.spark.sql(request.options.statement)
+
+
 @_command("audit", "--store", "--feed")
 def _audit(request: Request) -> DataFrame:
     """List the keys that a table holds more than once."""
@@ -248,6 +258,23 @@ def _export(request: Request) -> DataFrame:
     return audit.count_rows({spec.table: exported})
 
 
+@_command("create-database", "--store", "--feeds")
+def _create_database(request: Request) -> DataFrame:
+    """Create the feeds' tables in the configured database, with the rows that the store holds."""
+    database = Database.from_settings(request.spark)
+    for spec in request.feeds:
+        database.create_table(spec, request.store.read(spec.table))
+    return audit.count_rows({spec.table: database.read_table(spec) for spec in request.feeds})
+
+
+@_command("load-database", "--input", "--store", "--feeds", *_DATES)
+def _load_database(request: Request) -> DataFrame:
+    """Load files into the configured database. The store takes the rejects."""
+    database = Database.from_settings(request.spark)
+    merge_files(database, request.store, request.options.input, request.feeds, *request.dates)
+    return audit.count_rows({spec.table: database.read_table(spec) for spec in request.feeds})
+
+
 @_command("run", "job", "--data")
 def _run(request: Request) -> DataFrame:
     """Run a ready-made job on a folder of Parquet tables."""

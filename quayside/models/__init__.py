@@ -1 +1 @@
-"""Models learnt from the store that point out deliveries which are valid but implausible."""
+"""Models learnt from the store, which point out deliveries that are valid but implausible or not new."""

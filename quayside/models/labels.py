@@ -57,3 +57,9 @@ def suggest_from_names(rows: DataFrame, name: str, votes: DataFrame) -> DataFram
         (F.max("score").cast("double") / (F.sum("score").cast("double") + _NEGLIGIBLE)).alias("confidence"),
     )
     return lookup(rows, best, [name])
+
+
+def measure_accuracy(suggested: DataFrame, code: str, training: DataFrame) -> tuple[int, float | None]:
+    """The number of rows whose true ``code`` occurs in ``training``, and the share of them suggested right."""
+    tested = lookup(suggested, training.select(code).distinct(), [code], "left_semi")
+    return tuple(tested.selectExpr("count(*)", f"avg(int(suggested_code = `{code}`))").first())

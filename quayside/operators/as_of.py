@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup
 from quayside.scratch import materialize
 
-BLOCK = 128
+BLOCK = 32
 
 
 def as_of_join(events: DataFrame, periods: DataFrame, key: Sequence[str], at: str) -> DataFrame:

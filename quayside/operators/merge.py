@@ -18,10 +18,18 @@ from quayside.operators.duplicates import delivery_order, hot_record_keys, rejec
 from quayside.operators.joins import lookup
 from quayside.operators.lineage import table_rows
 from quayside.operators.parents import mark_orphans, reject_orphans
-from quayside.operators.quality import forget_sound_texts, validate
+from quayside.operators.quality import forget_sound_texts, validate, with_types
 from quayside.operators.skew import KeyGroups, by_key
 from quayside.outcomes import CHANGED, NEW, SUPERSEDED, UNCHANGED
-from quayside.spec import FeedSpec
+from quayside.spec import REJECT_ALL, FeedSpec
+
+# Up to this many records, the hashes of a delivery's keys may be broadcast: 8 bytes each.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def check(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+    """All that can be told without looking at other records: typed values, ``defect`` and ``failed_parent``."""
+    return mark_orphans(validate(records, spec), spec, known)
 
 
 def find_defects(
@@ -31,8 +39,8 @@ def find_defects(
 
     ``known`` holds the known keys of each parent. Give the number of records as ``size`` if it is at hand.
     """
-    checked, hot = mark_orphans(validate(records, spec), spec, known), hot_record_keys(records, spec, size)
-    return by_key(checked, spec.key, hot, lambda rows, groups: _reject_in_turn(rows, spec, groups))
+    hot = hot_record_keys(records, spec, size)
+    return by_key(check(records, spec, known), spec.key, hot, lambda rows, groups: _reject_in_turn(rows, spec, groups))
 
 
 def judge(
@@ -47,15 +55,28 @@ def judge(
 
     With ``latest_only``, a dimension key's earlier batches are passed over.
     """
+    rivals = stored if spec.is_dimension else _within_reach(stored, records, spec, size)
 
     def decide(checked: DataFrame, groups: KeyGroups) -> DataFrame:
         sifted = _reject_in_turn(checked, spec, groups)
         if spec.is_dimension:
-            return _classify_versions(sifted, spec, stored, groups, latest_only)
-        return _classify_facts(sifted, stored, groups)
+            return _classify_versions(sifted, spec, rivals, groups, latest_only)
+        return _classify_facts(sifted, rivals, groups)
 
     hot = hot_record_keys(records, spec, size)
-    return by_key(mark_orphans(validate(records, spec), spec, known), spec.key, hot, decide)
+    return by_key(check(records, spec, known), spec.key, hot, decide)
+
+
+def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: int | None) -> DataFrame:
+    """The stored facts, less most that the records cannot meet, if the table dwarfs the delivery.
+
+    That is the nightly case, in which the history is then only scanned and not shuffled.
+    """
+    if size is None or size > MAX_BROADCAST_KEYS or stored.count() <= 10 * size:
+        return stored
+    hashed = F.xxhash64(*spec.key)
+    delivered = with_types(records, spec).select(hashed.alias("_delivered")).distinct()
+    return stored.join(F.broadcast(delivered), hashed == F.col("_delivered"), "left_semi")
 
 
 def _reject_in_turn(checked: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
@@ -102,6 +123,16 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("defect IS NULL")
 
 
+def arriving_keys(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys and batch dates of the records that a load would accept, possibly repeated.
+
+    Most policies keep one record of every usable key, and then there is no need to find out which.
+    """
+    if spec.conflict_policy == REJECT_ALL:
+        return accepted(find_defects(records, spec, known)).select(*spec.key, "batch_date")
+    return accepted(reject_orphans(check(records, spec, known))).select(*spec.key, "batch_date")
+
+
 def rows_to_append(judged: DataFrame, spec: FeedSpec) -> DataFrame:
     """The new and changed records, as table rows."""
     return table_rows(judged.where(f"outcome IN ('{NEW}', '{CHANGED}')"), spec)

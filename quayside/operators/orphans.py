@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import union_all
-from quayside.operators.duplicates import delivery_order
+from quayside.operators.duplicates import delivery_order, first_copies
 from quayside.operators.joins import lookup
-from quayside.operators.parents import failed_value, key_text, names_parent
+from quayside.operators.merge import check, find_defects
+from quayside.operators.parents import failed_value, key_text, names_parent, reject_orphans
 from quayside.outcomes import DUPLICATE, MALFORMED, ORPHAN
 from quayside.scratch import materialize
 from quayside.spec import FeedSpec
@@ -67,13 +68,17 @@ def suggest_codes(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFr
     )
 
 
-def trail_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Of records with their defects, the rows and columns that ``trace_root_causes`` needs."""
-    links = [column for parent in spec.parents for column in parent.key]
-    defect = F.col("defect")
-    needed = defect.isNull() | ~defect.isin(MALFORMED, DUPLICATE) if spec.is_dimension else defect == ORPHAN
-    columns = dict.fromkeys(["batch_date", *delivery_order(records), *spec.key, *links, "defect", "failed_parent"])
-    return records.where(needed).select(*columns)
+def trail_records(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], size: int) -> DataFrame:
+    """The delivered records that a trail can start from or lead to, with ``defect`` and ``failed_parent``."""
+    if spec.is_dimension:
+        skipped = F.col("defect").isin(MALFORMED, DUPLICATE)
+        found = find_defects(records, spec, known, size).where(F.col("defect").isNull() | ~skipped)
+    else:
+        orphans = check(records, spec, known).where("defect IS NULL AND failed_parent IS NOT NULL")
+        values = ["batch_date", *spec.columns, "defect", "failed_parent"]
+        found = reject_orphans(first_copies(orphans.select(*delivery_order(records), *values)))
+    codes = dict.fromkeys([*spec.key, *(column for parent in spec.parents for column in parent.key)])
+    return found.select("batch_date", *delivery_order(records), *codes, "defect", "failed_parent")
 
 
 def trace_root_causes(spec: FeedSpec, judged: Mapping[FeedSpec, DataFrame]) -> DataFrame:

@@ -1,18 +1,23 @@
-"""Keeping account of the files that came, were refused, or did not come."""
+"""Gathering what is due to be loaded, and keeping account of the files that came, were refused, or did not come."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.frames import local_frame
 from quayside.operators.profiling import with_absent_feeds
+from quayside.operators.rejects import REJECT_TABLE, reject_rows
+from quayside.plans import ledger
+from quayside.sources.files import find_files, read_files
 from quayside.sources.lines import ABSENT, FILE, is_refused
-from quayside.sources.store import Store
+from quayside.sources.records import number_records
+from quayside.sources.store import Part, Store
 from quayside.spec import FeedSpec
 
 log = logging.getLogger(__name__)
@@ -21,18 +26,63 @@ DELIVERY_LOG = "delivery_log"
 MAX_WARNINGS = 50
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The records of one feed for some dates, their number, and the folder to log their rejects under."""
+
+    spec: FeedSpec
+    dates: Sequence[date]
+    records: DataFrame
+    size: int
+    folder: Column
+
+    @classmethod
+    def of_table(cls, spec: FeedSpec, records: DataFrame, sizes: Mapping[date, int], origin: str) -> Delivery:
+        """The batches of a table of records that ``sizes`` lists."""
+        dates = list(sizes)
+        return cls(spec, dates, records.where(F.col("batch_date").isin(dates)), sum(sizes.values()), F.lit(origin))
+
+    def write_rejects(self, store: Store, judged: DataFrame) -> list[Part]:
+        """Write the log rows, one part per batch. Records that came without line numbers get them only now."""
+        rejected = judged.where("defect IS NOT NULL")
+        if "num_ligne" not in judged.columns:
+            rejected = number_records(rejected, among=self.records)
+        rows = reject_rows(rejected, self.spec, self.folder)
+        return ledger.write_by_batch(store, REJECT_TABLE, self.spec, rows, F.col("dt_rejet"))
+
+
+class DueFiles:
+    """The files under ``root`` of the dates that are ``due`` for each feed."""
+
+    def __init__(self, spark: SparkSession, root: str, due: Mapping[FeedSpec, Sequence[date]]):
+        self._root, self._due = root, due
+        self._found = {spec: find_files(spark, root, spec, dates) for spec, dates in due.items()}
+        self._source = read_files(spark, list(due), [file for files in self._found.values() for file in files])
+
+    @property
+    def verdicts(self) -> DataFrame:
+        return self._source.files
+
+    def deliveries(self) -> Iterator[Delivery]:
+        """One delivery for each feed that has a file."""
+        sizes, folder = self._source.record_counts(), dated_folder(self._root)
+        for spec, files in self._found.items():
+            if dates := sorted({file.batch_date for file in files}):
+                yield Delivery(spec, dates, self._source.records(spec), sizes[spec.name], folder)
+
+    def report(self, store: Store) -> None:
+        """Append the verdict on every file to the delivery log, and a row for each due batch that has no file."""
+        batches = [(spec.name, day) for spec, dates in self._due.items() for day in dates]
+        due = local_frame(store.spark, batches, {"feed": "string", "batch_date": "date"})
+        verdicts = with_absent_feeds(self.verdicts, due).withColumn("checked_at", F.localtimestamp())
+        warn_of_bad_files(store.append(DELIVERY_LOG, verdicts))
+
+
 def dated_folder(root: str) -> Column:
     """The folder under ``root`` that a record's file lies in."""
     return F.concat(F.lit(f"{root.rstrip('/')}/"), F.date_format("batch_date", "yyyyMMdd"), F.lit("/"))
 
 
-def report_files(store: Store, files: DataFrame, due: Mapping[FeedSpec, Sequence[date]]) -> None:
-    """Append the verdict on every file to the delivery log, and a row for each due batch that has no file."""
-    batches = [(spec.name, day) for spec, dates in due.items() for day in dates]
-    verdicts = with_absent_feeds(files, local_frame(store.spark, batches, {"feed": "string", "batch_date": "date"}))
-    warn_of_bad_files(store.append(DELIVERY_LOG, verdicts.withColumn("checked_at", F.localtimestamp())))
-
-
 def warn_of_bad_files(files: DataFrame) -> None:
     """Name the first few refused or absent files in the application's log."""
     bad = files.where(is_refused() | (F.col("status") == ABSENT)).orderBy(*FILE).take(MAX_WARNINGS + 1)

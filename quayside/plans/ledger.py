@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lineage import stamp
@@ -43,9 +43,15 @@ def side_table(spec: FeedSpec) -> str:
     return arrivals_table(spec) if spec.is_dimension else unloaded_table(spec)
 
 
-def arrivals(store: Store, spec: FeedSpec) -> DataFrame | None:
-    """The key and ``batch_date`` of every arrival, if there has been any."""
-    return store.read(arrivals_table(spec)) if store.parts(arrivals_table(spec)) else None
+def arrivals(store: Store, spec: FeedSpec, dates: Iterable[date]) -> DataFrame:
+    """The keys that the given batches of a dimension made active, each with that ``batch_date``."""
+    types = {**{column: spec.types[column] for column in spec.key}, "batch_date": "date"}
+    return store.read_parts(batch_parts(store, arrivals_table(spec), spec, dates), types)
+
+
+def write_arrivals(store: Store, spec: FeedSpec, judged: DataFrame) -> list[Part]:
+    arrived = judged.where(F.col("outcome") == NEW).select(*spec.key, "batch_date")
+    return write_by_batch(store, arrivals_table(spec), spec, arrived, F.col("batch_date"))
 
 
 def loaded_dates(store: Store, spec: FeedSpec) -> set[date]:
@@ -60,9 +66,9 @@ def label_of(spec: FeedSpec, day: date) -> str:
     return f"{spec.name}_{day.isoformat()}"
 
 
-def write_by_batch(store: Store, table: str, spec: FeedSpec, rows: DataFrame, day: str) -> list[Part]:
-    """Write one part per batch of the feed. ``day`` names the column that holds a row's date or load time."""
-    return store.write(table, rows, by=F.col(day).cast("date"), prefix=f"{spec.name}_")
+def write_by_batch(store: Store, table: str, spec: FeedSpec, rows: DataFrame, day: Column) -> list[Part]:
+    """Write one part per batch of the feed. ``day`` is a row's batch date or load time."""
+    return store.write(table, rows, by=day.cast("date"), prefix=f"{spec.name}_")
 
 
 def write_facts(store: Store, spec: FeedSpec, judged: DataFrame) -> tuple[list[Part], DataFrame]:
@@ -91,14 +97,17 @@ def write_table(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part]:
     """Write rows of the feed's table in the parts that loads expect: by activity, or by loaded batch."""
     if spec.is_dimension:
         return store.write(spec.table, rows, by=F.col("bl_ligne_active"), prefix="active_")
-    loaded = F.col("dt_insertion").isin([F.lit(day).cast("timestamp_ntz") for day in loaded_dates(store, spec)])
-    dated = rows.withColumn("batch_date", F.when(loaded, F.col("dt_insertion")))
-    return write_by_batch(store, spec.table, spec, dated, "batch_date")
+    if not (dates := loaded_dates(store, spec)):
+        return store.write(spec.table, rows)
+    is_of_a_batch = F.col("dt_insertion").isin([F.lit(day).cast("timestamp_ntz") for day in dates])
+    return write_by_batch(store, spec.table, spec, rows, F.when(is_of_a_batch, F.col("dt_insertion")))
 
 
-def rewrite_table(store: Store, spec: FeedSpec, rows: DataFrame) -> Change:
-    """Write ``rows``, and return the change that makes them the feed's whole table."""
-    return Change(add=write_table(store, spec, rows), remove=store.parts(spec.table))
+def rewrite_table(store: Store, spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the feed's whole table, and return them as written, with any further columns they have."""
+    parts = write_table(store, spec, rows)
+    store.commit(Change(add=parts, remove=store.parts(spec.table)))
+    return store.read_parts(parts, dict(rows.dtypes))
 
 
 def live_parts(store: Store, spec: FeedSpec) -> list[Part]:

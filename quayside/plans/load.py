@@ -15,45 +15,23 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quayside.operators.history import roll_back
 from quayside.operators.merge import accepted, append_versions, expire_versions, judge, rows_to_append
 from quayside.operators.parents import known_keys
-from quayside.operators.rejects import REJECT_TABLE, reject_rows
-from quayside.outcomes import NEW
 from quayside.plans import ledger
-from quayside.plans.deliveries import dated_folder, report_files
+from quayside.plans.deliveries import Delivery, DueFiles
 from quayside.scratch import materialize
 from quayside.session import Actions, concurrently
-from quayside.sources.files import delivery_dates, find_files, read_files
-from quayside.sources.records import batch_sizes, number_records
+from quayside.sources.files import delivery_dates
+from quayside.sources.records import batch_sizes
 from quayside.sources.store import Change, Part, Store
-from quayside.spec import FeedSpec
+from quayside.spec import FeedSpec, require_parents_first
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The records of one feed for some dates, their number, and the folder to log their rejects under."""
-
-    spec: FeedSpec
-    dates: Sequence[date]
-    records: DataFrame
-    size: int
-    folder: Column
-
-    def write_rejects(self, store: Store, judged: DataFrame) -> list[Part]:
-        """Write the log rows, one part per batch. Records that came without line numbers get them only now."""
-        rejected = judged.where("defect IS NOT NULL")
-        if "num_ligne" not in judged.columns:
-            rejected = number_records(rejected, among=self.records)
-        rows = reject_rows(rejected, self.spec, self.folder)
-        return ledger.write_by_batch(store, REJECT_TABLE, self.spec, rows, "dt_rejet")
-
-
 @dataclass(frozen=True)
 class FeedLoad:
     """What loading a delivery did. ``records`` are its typed records, each with its ``outcome``."""
@@ -85,23 +63,16 @@ def load_files(
 
     Batches that are already loaded are skipped. With ``replace``, they are withdrawn and loaded anew.
     """
+    require_parents_first(feeds)
     started = time.monotonic()
     if not (dates := delivery_dates(store.spark, root, first, last)):
         log.warning("no dated folder to load under %s", root)
-    due = {spec: _pending(store, spec, dates, replace) for spec in feeds}
-    found = {spec: find_files(store.spark, root, spec, days) for spec, days in due.items()}
-    source = read_files(store.spark, feeds, [file for files in found.values() for file in files])
-    sizes, folder = source.record_counts(), dated_folder(root)
-    deliveries = (
-        Delivery(spec, sorted({file.batch_date for file in files}), source.records(spec), sizes[spec.name], folder)
-        for spec, files in found.items()
-        if files
-    )
+    files = DueFiles(store.spark, root, {spec: _pending(store, spec, dates, replace) for spec in feeds})
     with Actions(store.spark) as actions:
-        reported = actions.start(report_files, store, source.files, due)
-        loads = load_deliveries(store, deliveries)
+        reported = actions.start(files.report, store)
+        loads = load_deliveries(store, files.deliveries())
         reported.result()
-    return LoadRun(loads, source.files, time.monotonic() - started)
+    return LoadRun(loads, files.verdicts, time.monotonic() - started)
 
 
 def load_records(
@@ -116,23 +87,18 @@ def load_records(
     ``origin`` is logged as the folder of the rejects. With ``latest_only``, each dimension key gets
     only its last delivered state.
     """
+    require_parents_first(list(tables))
     started = time.monotonic()
 
     def deliver(spec: FeedSpec) -> Delivery | None:
         sizes = batch_sizes(tables[spec])
         due = {day: sizes[day] for day in _pending(store, spec, list(sizes), replace)}
-        return table_delivery(spec, tables[spec], due, origin) if due else None
+        return Delivery.of_table(spec, tables[spec], due, origin) if due else None
 
     deliveries = filter(None, concurrently(store.spark, deliver, tables))
     return LoadRun(load_deliveries(store, deliveries, latest_only), None, time.monotonic() - started)
 
 
-def table_delivery(spec: FeedSpec, records: DataFrame, sizes: Mapping[date, int], origin: str) -> Delivery:
-    """The batches of a table of records that ``sizes`` lists."""
-    dates = list(sizes)
-    return Delivery(spec, dates, records.where(F.col("batch_date").isin(dates)), sum(sizes.values()), F.lit(origin))
-
-
 def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool) -> list[date]:
     done = set() if replace else ledger.loaded_dates(store, spec) & set(dates)
     if done:
@@ -153,9 +119,10 @@ def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: b
     loads = []
     with Actions(store.spark) as actions:
         for delivery in deliveries:
-            parents = {parent.name: merges[parent.name] for parent in delivery.spec.parents if parent.name in merges}
-            merges[delivery.spec.name] = actions.start(_judge_delivery, store, before, delivery, parents, latest_only)
-            writes.append(actions.start(_write_merge, store, merges[delivery.spec.name]))
+            spec = delivery.spec
+            parents = {parent.name: merges[parent.name] for parent in spec.parents if parent.name in merges}
+            merges[spec.name] = actions.start(_judge_delivery, store, before, delivery, parents, latest_only)
+            writes.append(actions.start(_write_merge, store, merges[spec.name]))
         for write in writes:
             load, change = write.result()
             store.commit(change)
@@ -164,12 +131,19 @@ def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: b
     return loads
 
 
-def known_parents(store: Store, spec: FeedSpec, judged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The known keys of the feed's parents: those in the store, and those of the parents' ``judged`` records."""
+def known_parents(
+    store: Store, spec: FeedSpec, judged: Mapping[str, DataFrame], since: date = date.min
+) -> dict[str, DataFrame]:
+    """The known keys of the feed's parents: those in the store, and those of the parents' ``judged`` records.
+
+    They are dated for batches from ``since`` on. Only a batch older than its parents' latest needs their arrivals.
+    """
     known = {}
     for parent in spec.parents:
         delivered = [accepted(judged[parent.name])] if parent.name in judged else []
-        table, arrivals = store.read(parent.table, ledger.live_parts(store, parent)), ledger.arrivals(store, parent)
+        later = [day for day in ledger.loaded_dates(store, parent) if day > since]
+        arrivals = ledger.arrivals(store, parent, later) if later else None
+        table = store.read(parent.table, ledger.live_parts(store, parent))
         known[parent.name] = known_keys(table, parent, *delivered, arrivals=arrivals)
     return known
 
@@ -191,7 +165,7 @@ def _judge_delivery(
     judged_parents = {name: merge.result().judged for name, merge in parents.items()}
     spec, started = delivery.spec, time.monotonic()
     stored, removed = _table_before(before, spec, delivery.dates)
-    known = known_parents(before, spec, judged_parents)
+    known = known_parents(before, spec, judged_parents, since=min(delivery.dates))
     judged = judge(delivery.records, spec, known, stored, delivery.size, latest_only)
     added, written = ([], materialize(judged)) if spec.is_dimension else ledger.write_facts(store, spec, judged)
     return _Merge(delivery, written, stored, Change(added, removed), started)
@@ -203,11 +177,8 @@ def _write_merge(store: Store, judging: Future[_Merge]) -> tuple[FeedLoad, Chang
     delivery, spec, judged = merge.delivery, merge.delivery.spec, merge.judged
     writes = [partial(delivery.write_rejects, store, judged)]
     if spec.is_dimension:
-        arrivals = judged.where(F.col("outcome") == NEW).select(*spec.key, "batch_date")
-        writes += [
-            partial(ledger.write_by_batch, store, ledger.arrivals_table(spec), spec, arrivals, "batch_date"),
-            partial(ledger.write_table, store, spec, append_versions(merge.stored, spec, rows_to_append(judged, spec))),
-        ]
+        table = append_versions(merge.stored, spec, rows_to_append(judged, spec))
+        writes += [partial(ledger.write_table, store, spec, table), partial(ledger.write_arrivals, store, spec, judged)]
     added = [part for parts in concurrently(store.spark, lambda write: write(), writes) for part in parts]
     marks = ledger.loaded_mark(spec, ledger.loaded_dates(store, spec) | set(delivery.dates))
     load = FeedLoad(spec, delivery.dates, judged, time.monotonic() - merge.started)
@@ -228,6 +199,6 @@ def _table_before(store: Store, spec: FeedSpec, dates: Sequence[date]) -> tuple[
     if later := sorted(day for day in loaded - again if day > min(again)):
         raise ValueError(f"{spec.name}: the batches from {later[0]} on build on {min(again)}; replace them with it")
     before = roll_back(store.read(spec.table), spec, datetime.combine(min(again), datetime.min.time()))
-    arrivals = ledger.arrivals_table(spec)
-    brought = store.read(arrivals, ledger.batch_parts(store, arrivals, spec, again))
-    return materialize(expire_versions(before, spec, brought)), store.parts(spec.table) + withdrawn
+    # A key that those batches revived was not active before them.
+    restored = expire_versions(before, spec, ledger.arrivals(store, spec, again))
+    return materialize(restored), store.parts(spec.table) + withdrawn

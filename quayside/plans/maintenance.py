@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem
@@ -61,31 +61,23 @@ def _forget_loads(store: Store, feeds: Sequence[FeedSpec]) -> None:
 
 def repair_flags(store: Store, spec: FeedSpec) -> DataFrame:
     """Give every key of a dimension exactly one active row, and return the rows with their ``previous_flag``."""
-    changes = Observation()
-    repaired = materialize(
-        activate_last(store.read(spec.table), spec).observe(
-            changes,
-            F.count_if(F.col("bl_ligne_active") > F.col("previous_flag")).alias("activated"),
-            F.count_if(F.col("bl_ligne_active") < F.col("previous_flag")).alias("expired"),
-        )
-    )
-    log.info("%s: %d rows activated, %d expired", spec.name, changes.get["activated"], changes.get["expired"])
-    store.commit(ledger.rewrite_table(store, spec, repaired), Change(marks={f"repaired/{spec.name}": changes.get}))
+    repaired = ledger.rewrite_table(store, spec, activate_last(store.read(spec.table), spec))
+    changes = repaired.selectExpr(
+        "count_if(bl_ligne_active > previous_flag) AS activated", "count_if(bl_ligne_active < previous_flag) AS expired"
+    ).first()
+    log.info("%s: %d rows activated, %d expired", spec.name, changes.activated, changes.expired)
+    store.commit(Change(marks={f"repaired/{spec.name}": changes.asDict()}))
     return repaired
 
 
 def compact_table(store: Store, spec: FeedSpec) -> DataFrame:
     """Fold a dimension's versions that change nothing, and return the rows with their ``merged_rows``."""
-    compacted = materialize(compact(store.read(spec.table), spec))
-    store.commit(ledger.rewrite_table(store, spec, compacted))
-    return compacted
+    return ledger.rewrite_table(store, spec, compact(store.read(spec.table), spec))
 
 
 def deduplicate_table(store: Store, spec: FeedSpec) -> DataFrame:
     """Keep one of each fact that was loaded several times, and return the rows with their ``copies``."""
-    distinct = materialize(drop_stored_copies(store.read(spec.table), spec))
-    store.commit(ledger.rewrite_table(store, spec, distinct))
-    return distinct
+    return ledger.rewrite_table(store, spec, drop_stored_copies(store.read(spec.table), spec))
 
 
 def restore_codes(store: Store, spec: FeedSpec, column: str, width: int) -> DataFrame:
@@ -95,8 +87,7 @@ def restore_codes(store: Store, spec: FeedSpec, column: str, width: int) -> Data
     """
     table = store.read(spec.table)
     mended = table.withColumns({"stored_code": F.col(column), column: restore_code(F.col(column), width)})
-    store.commit(ledger.rewrite_table(store, spec, mended))
-    return mended.where(differs(F.col(column), F.col("stored_code")))
+    return ledger.rewrite_table(store, spec, mended).where(differs(F.col(column), F.col("stored_code")))
 
 
 def roll_back_tables(store: Store, feeds: Sequence[FeedSpec], cutoff: datetime) -> None:

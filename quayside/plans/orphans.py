@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.operators.compare import absent_from
 from quayside.operators.duplicates import first_copies
 from quayside.operators.lineage import table_rows
-from quayside.operators.merge import find_defects
+from quayside.operators.merge import arriving_keys
 from quayside.operators.orphans import trace_root_causes, trail_records
 from quayside.operators.parents import known_keys, mark_orphans, release_dates
 from quayside.operators.quality import valid_records
@@ -21,7 +21,7 @@ from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES, logged_record
 from quayside.outcomes import ORPHAN
 from quayside.plans.load import known_parents
 from quayside.scratch import materialize
-from quayside.session import Actions
+from quayside.session import Actions, concurrently
 from quayside.sources.lines import LineSource
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
@@ -56,7 +56,7 @@ def find_root_causes(store: Store, spec: FeedSpec, source: LineSource) -> DataFr
     def judge_feed(feed: FeedSpec) -> DataFrame:
         records = source.records(feed)
         known = known_parents(store, feed, {parent.name: judged[parent.name].result() for parent in feed.parents})
-        return materialize(trail_records(find_defects(records, feed, known, sizes[feed.name]), feed))
+        return materialize(trail_records(records, feed, known, sizes[feed.name]))
 
     with Actions(store.spark) as actions:
         for feed in source.feeds:
@@ -99,11 +99,12 @@ def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpe
     ``deliveries`` has the records of the feed and of its parents. Records whose parents do come are
     written by release date. The others stay in a holding table.
     """
-    parents = {
-        parent.name: find_defects(deliveries[parent], parent, known_parents(store, parent, {}))
-        for parent in spec.parents
-    }
-    known = known_parents(store, spec, parents)
+
+    def known_by_date(parent: FeedSpec) -> tuple[str, DataFrame]:
+        arriving = arriving_keys(deliveries[parent], parent, _stored_parents(store, parent))
+        return parent.name, materialize(known_keys(store.read(parent.table), parent, arriving))
+
+    known = dict(concurrently(store.spark, known_by_date, spec.parents))
     held = first_copies(release_dates(valid_records(deliveries[spec], spec), spec, known))
     release = F.col("release_date")
     tables = {released_table(spec): release.isNotNull(), holding_table(spec): release.isNull()}

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.models.labels import suggest_from_names, train_word_votes
+from quayside.models.keys import KeyFilter
+from quayside.models.labels import measure_accuracy, suggest_from_names, train_word_votes
 from quayside.models.prices import expected_prices, fit_price_lines
 from quayside.models.suspects import SalesNorms, rank_suspects
 from quayside.models.volume import backtest
 from quayside.operators import sketches
 from quayside.operators.compare import absent_from
-from quayside.operators.joins import lookup
 from quayside.operators.matching import cluster_ids, one_edit_pairs
 from quayside.operators.quality import valid_records, with_nulls
 from quayside.queries.dataset import WEB_FEEDS, Dataset, for_each_feed
@@ -54,11 +54,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a Bloom filter of the stored sale keys, and tell for each delivered key whether it may be among them."""
     data = Dataset(spark, data_dir)
-    models, table = data.new_store(), "sale_key_filter"
-    bloom_filter, words = sketches.key_filter(data.stored(SALE), SALE.key)
-    models.commit(Change(add=models.write(table, bloom_filter), marks={f"{table}/words": words}))
     keys = valid_records(data.records(SALE), SALE).groupBy(*SALE.key).agg(F.count("*").alias("records"))
-    return sketches.screen_keys(keys, SALE.key, models.read(table), models.marks[f"{table}/words"])
+    return KeyFilter.learn(data.stored(SALE), SALE, data.new_store()).screen(keys)
 
 
 def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +80,13 @@ def suggest_product_subcategory(spark: SparkSession, data_dir: str) -> DataFrame
     """
     data = Dataset(spark, data_dir)
     models, table = data.new_store(), "subcategory_votes"
-    votes = models.replace(table, train_word_votes(data.current(PRODUCT), "nom_produit", "cd_sous_categorie"))
+    training = data.current(PRODUCT)
+    votes = models.replace(table, train_word_votes(training, "nom_produit", "cd_sous_categorie"))
     named = with_nulls(data.records(PRODUCT), PRODUCT).where("nom_produit IS NOT NULL")
     suggested = materialize(suggest_from_names(named, "nom_produit", votes))
 
-    trained_codes = votes.selectExpr("code AS cd_sous_categorie").distinct()
     unseen = absent_from(suggested, PRODUCT, data.stored(PRODUCT))
-    tested = lookup(unseen, trained_codes, ["cd_sous_categorie"], "left_semi")
-    records, accuracy = tested.selectExpr("count(*)", "avg(int(suggested_code = cd_sous_categorie))").first()
+    records, accuracy = measure_accuracy(unseen, "cd_sous_categorie", training)
     log.info("the sub-category model has an accuracy of %s on %d records of new products", accuracy, records)
     models.commit(Change(marks={f"{table}/accuracy": accuracy}))
     return suggested.select("record_id", "nom_produit", "suggested_code", "confidence")

@@ -32,8 +32,8 @@ def _copy_of_store(data: Dataset) -> Store:
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the seven typed tables, copy the existing rows in, and describe every column as written."""
-    store = _copy_of_store(Dataset(spark, data_dir))
-    return audit.describe_columns({table: store.read(table) for table in store.tables})
+    reopened = Store(spark, _copy_of_store(Dataset(spark, data_dir)).root)
+    return audit.describe_columns({table: reopened.read(table) for table in reopened.tables})
 
 
 def count_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,11 @@ class Store:
             return self.spark.read.schema(ddl(types)).parquet(*paths)
         return empty_frame(self.spark, types)
 
+    def create_views(self) -> None:
+        """Make each table, as it stands now, a temporary view for Spark SQL."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def create(self, tables: Mapping[str, Mapping[str, str]], existing: Mapping[str, str] | None = None) -> None:
         """Create empty tables from their column types, replacing any of the same name.
 
@@ -106,15 +111,17 @@ class Store:
     def write(self, table: str, rows: DataFrame, by: Column | None = None, prefix: str = "") -> list[Part]:
         """Write rows as parts, which stay unseen until they are committed.
 
-        There is one part, or one per value of ``by``, labelled with ``prefix`` and that value.
+        There is one part, or one per value of ``by``, labelled with ``prefix`` and that value. Columns
+        that the table lacks are written along, and only ``read_parts`` shows them.
         """
         self.declare(table, dict(rows.dtypes))
+        types = self._types[table]
+        typed = conform(rows, types, keep=[column for column in rows.columns if column not in types])
+        if by is not None:
+            return self.route(typed, {table: F.lit(True)}, by, prefix)
         path = self._new_path(table)
-        if by is None:
-            conform(rows, self._types[table]).write.parquet(self._locate(path))
-            return [Part(table, path)]
-        labelled = conform(rows.withColumn(_LABEL, by), self._types[table], keep=[_LABEL])
-        return [Part(table, folder, prefix + label) for label, folder in self._write_by_label(labelled, path).items()]
+        typed.write.parquet(self._locate(path))
+        return [Part(table, path)]
 
     def route(
         self, rows: DataFrame, tables: Mapping[str, Column], by: Column | None = None, prefix: str = ""
@@ -129,11 +136,12 @@ class Store:
                 raise ValueError(f"the rows for {table} lack the columns {sorted(lacking)}")
         label = F.concat_ws(".", first_label(tables), F.lit(by).cast("string"))
         path, parts = self._new_path(next(iter(tables))), []
-        for name, folder in self._write_by_label(rows.withColumn(_LABEL, label), path).items():
-            table, _, value = name.partition(".")
+        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(self._locate(path))
+        for name in self._files.names(self._locate(path)):
+            table, _, value = unquote(name.removeprefix(f"{_LABEL}=")).partition(".")
             if table not in tables:
                 raise ValueError(f"some rows belong to none of the tables {sorted(tables)}")
-            parts.append(Part(table, folder, prefix + value))
+            parts.append(Part(table, f"{path}/{name}", prefix + value))
         return parts
 
     def commit(self, *changes: Change) -> None:
@@ -191,11 +199,6 @@ class Store:
 
         return [path for table in self._types for path in unused(f"{self.root}/{table}")]
 
-    def _write_by_label(self, rows: DataFrame, path: str) -> dict[str, str]:
-        """Write one folder per label under ``path``, and return the folders by label."""
-        rows.write.partitionBy(_LABEL).parquet(self._locate(path))
-        return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self._files.names(self._locate(path))}
-
     def _new_path(self, table: str) -> str:
         return f"{_OWN}{table}/{uuid4().hex}"
 

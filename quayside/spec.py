@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -147,6 +147,13 @@ class FeedSpec:
         return leading + [column for column in self.table_columns if column not in (*leading, *self.key)]
 
 
+def require_parents_first(feeds: Sequence[FeedSpec]) -> None:
+    """Refuse an order of loading in which a feed's records would be orphaned by parents that are yet to come."""
+    for place, spec in enumerate(feeds):
+        if later := {parent.name for parent in spec.parents} & {other.name for other in feeds[place:]}:
+            raise ValueError(f"{spec.name} must be loaded after its parents {sorted(later)}")
+
+
 def declare_feeds(declarations: Iterable[Mapping[str, Any]]) -> list[FeedSpec]:
     """Build feeds from plain data such as parsed JSON. Parents are named, and declared first."""
     feeds: dict[str, FeedSpec] = {}

@@ -1,8 +1,10 @@
 import json
+import shlex
 
 import pytest
 
 from quayside.cli import main
+from quayside.sources.database import SETTINGS_PREFIX, Database
 from quayside.sources.store import Store
 from quayside.spec import declare_feeds
 from tests.helpers import deliver, records, rows_of, versions
@@ -24,7 +26,7 @@ def run(spark, tmp_path, capsys):
     deliver(tmp_path / "data", TOWN, 2, "01;Gamma")
 
     def run_command(line):
-        main([word.replace("~", str(tmp_path)) for word in f"{line} --declare ~/feeds.json".split()])
+        main([word.replace("~", str(tmp_path)) for word in shlex.split(f"{line} --declare ~/feeds.json")])
         return capsys.readouterr().out.replace(" ", "")
 
     return run_command
@@ -42,6 +44,7 @@ def test_a_store_from_creation_to_purge(spark, run, tmp_path):
     assert "|ods_town|0|" in run("create --store ~/a")
     assert "|TOWN|2026-01-01|1|0|2|" in run("load --input ~/data --store ~/a")
     assert "|1|Gamma|" in run("scan --store ~/a --feed TOWN --columns town_id label --active")
+    assert "|Alpha|" in run("sql --store ~/a 'SELECT label FROM ODS_TOWN WHERE bl_ligne_active = 0'")
     assert "row_count" in run("audit --store ~/a --feed TOWN")
     assert "|1|1|1|" in run("repair --store ~/a --feed TOWN")
     assert "|ods_town|2|" in run("compact --store ~/a --feed TOWN")
@@ -58,6 +61,13 @@ def test_a_store_from_creation_to_purge(spark, run, tmp_path):
     assert "/a/ods_town/" in run("leftovers --store ~/a")
 
 
+def test_the_tables_can_live_in_a_database(spark, run, configure):
+    configure({f"{SETTINGS_PREFIX}url": Database.from_settings(spark).url})
+    run("create --store ~/a")
+    assert "|ods_town|0|" in run("create-database --store ~/a")
+    assert "|ods_town|1|" in run("load-database --input ~/data --store ~/a --date 2026-01-01")
+
+
 def test_existing_retail_tables_can_be_taken_over_audited_and_published(spark, data_root, tmp_path, capsys):
     def run_on_store(line):
         main([*line.split(), "--store", str(tmp_path / "store")])

@@ -5,10 +5,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from quayside.operators.rejects import REJECT_TABLE
-from quayside.plans.database import merge_into_table
+from quayside.plans.database import merge_files, merge_records
 from quayside.retail import CATEGORY
 from quayside.sources.database import SETTINGS_PREFIX, Database
-from tests.helpers import plan_of, records, rows_of, table
+from quayside.spec import FACT, FeedSpec, Field
+from tests.helpers import deliver, midnight, plan_of, records, rows_of, table
 
 
 @pytest.fixture
@@ -41,11 +42,26 @@ def test_a_table_is_read_in_parallel_with_filters_pushed_down(database):
 def test_a_merge_tells_padded_keys_apart_and_is_applied_once(spark, store, database):
     batches = records(spark, CATEGORY, [(1, "k", "B"), (1, "k ", "A"), (1, "", "bad"), (3, "k", "B ")])
     for _ in range(2):
-        merge_into_table(database, store, CATEGORY, batches, "web")
+        merge_records(database, store, CATEGORY, batches, {}, "web")
     assert contents(database) == [("k", "A", 0), ("k", "B", 0), ("k", "B ", 1), ("k ", "A", 1), ("k ", "A", 1)]
     assert store.read(REJECT_TABLE).count() == 1
 
 
+def test_files_load_into_the_database_with_the_parents_of_their_own_date(spark, store, database, tmp_path):
+    fields = (Field("visit", "int"), Field("cd_categorie"))
+    visits = FeedSpec("VISIT", fields, key=("visit",), kind=FACT, parents=(CATEGORY,))
+    database.create_table(visits, table(spark, visits, [(1, "k", 0)]))
+    deliver(tmp_path, visits, 1, "01|k", "2|k", "3|new")
+    deliver(tmp_path, CATEGORY, 2, "new|A")
+    deliver(tmp_path, visits, 2, "2|new", "3|new")
+
+    for _ in range(2):
+        merge_files(database, store, str(tmp_path), [CATEGORY, visits])
+    loaded = rows_of(database.read_table(visits), "visit", "cd_categorie", "dt_insertion")
+    assert loaded == [(1, "k", midnight(0)), (2, "k", midnight(1)), (3, "new", midnight(2))]
+    assert rows_of(store.read(REJECT_TABLE), "dt_rejet", "num_ligne_rejet", "cd_motif") == [(midnight(1), 3, "ORPHAN")]
+
+
 def test_rows_that_a_task_staged_twice_are_inserted_once(spark, database):
     with database.staged(CATEGORY, table(spark, CATEGORY, [("new", "A", 1, 1)] * 2)) as staging:
         database.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")

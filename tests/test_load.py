@@ -149,6 +149,11 @@ def test_a_restart_judges_children_as_of_their_own_date(spark, store, tmp_path):
     assert rows_of(restarted.read(REJECT_TABLE), "dt_rejet", "num_ligne_rejet") == [(midnight(1), 2), (midnight(1), 3)]
 
 
+def test_children_cannot_be_listed_before_their_parents(store, tmp_path):
+    with pytest.raises(ValueError, match="after its parents"):
+        load_files(store, str(tmp_path), [SUBCATEGORY, CATEGORY])
+
+
 def test_only_tracked_columns_make_a_version(spark, store):
     spec = replace(SUBCATEGORY, parents=(), tracked=("cd_categorie",))
     delivered = [(1, "s", "label", "K1"), (2, "s", "reworded", "K1"), (3, "s", "reworded", "K2")]

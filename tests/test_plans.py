@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import merge
 from quayside.operators.joins import lookup
 from quayside.queries.catalog import ready_made_jobs
-from tests.helpers import plan_of
+from quayside.spec import FACT, FeedSpec, Field
+from tests.helpers import plan_of, records, rows_of, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -27,6 +29,17 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, co
     assert "skew=true" in plan_of(spread) and "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("most_keys", "broadcasts"), [(2, True), (1, False)])
+def test_only_a_small_delivery_is_broadcast_to_narrow_the_history(spark, configure, monkeypatch, most_keys, broadcasts):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
+    visits = FeedSpec("VISIT", (Field("visit", "int"),), key=("visit",), kind=FACT)
+    history = table(spark, visits, [(number, 0) for number in range(100)])
+    judged = merge.judge(records(spark, visits, [(1, "+07"), (1, "100")]), visits, {}, history, size=2)
+    assert ("BroadcastHashJoin" in plan_of(judged)) == broadcasts
+    assert rows_of(judged, "visit", "outcome") == [(7, "UNCHANGED"), (100, "NEW")]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data_root, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     jobs, folder = ready_made_jobs(), str(data_root / "sf0.001")
