@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -72,5 +73,15 @@ class FileSystem:
             stream.close()
         self.publish(draft, path)
 
-    def remove_folder(self, folder: str) -> None:
-        self._hadoop.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new folder whose path starts with ``prefix``, and remove it when the block ends.
+
+        This is the only way in which the library deletes anything.
+        """
+        folder = f"{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)

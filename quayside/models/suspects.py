@@ -2,8 +2,11 @@
 
 Each sale is described by a few whole-numbered bins, such as the size of its quantity or the ratio of
 its price to the product's usual one. The model is a histogram of each. A bin's *surprise* is how many
-powers of ten rarer it is than the commonest bin, and a sale's score is the sum of its surprises. The
-store holds some bad sales too, but a rare bin stays rare, and the usual prices are medians.
+powers of ten rarer it is than the commonest bin, weighted up with its distance from that bin. The
+score is the length of the vector of surprises, so one gross oddity outweighs several mild ones.
+
+The store holds bad sales too. Those that cannot be ordinary sales are not learnt from, the others
+stay rare, and the usual prices are medians.
 """
 
 from __future__ import annotations
@@ -23,13 +26,19 @@ from quayside.sources.store import Change, Store
 _USUAL_PRICES = "model_usual_prices"
 _HISTOGRAMS = "model_sale_histograms"
 
+_ORDINARY_SALE = "qte_vente > 0 AND prix_vente > 0 AND prix_achat > 0 AND date(dt_vente) <= date(dt_insertion)"
+
 # The bin of a price or cost that is zero or negative, far from those of all real ratios.
 _NOT_POSITIVE = -1000
+# A bin this much rarer than the commonest may hold nothing but mistakes, so it is about as odd as an empty one.
+_NOISE = 0.001
+# From this many bins away, a surprise counts double.
+_FAR = 10
 
 
-def _magnitude(value: Column) -> Column:
-    """0 for 0, then 1, 2, 3 ... for 1, 2-3, 4-7 ..., and their negatives for negative values."""
-    return F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))
+def _magnitude(value: Column, bits: int = 1) -> Column:
+    """The value's signed number of digits in base ``2**bits``: for one bit, 1, 2, 3 ... for 1, 2-3, 4-7 ..."""
+    return F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 0.5) / bits)
 
 
 def _doublings(amount: str, usual: str) -> Column:
@@ -45,7 +54,7 @@ def _bins(load_date: Column) -> dict[str, Column]:
         "cost": _doublings("prix_achat", "usual_cost"),
         "markup": _doublings("prix_vente", "prix_achat"),
         "hour": F.hour("dt_vente"),
-        "delay": _magnitude(F.datediff(load_date, F.col("dt_vente").cast("date"))),
+        "delay": _magnitude(F.datediff(load_date, F.col("dt_vente").cast("date")), bits=3),
     }
     return {trait: value.cast("int") for trait, value in bins.items()}
 
@@ -58,11 +67,12 @@ class SalesNorms:
     histograms: DataFrame
 
     @classmethod
-    def learn(cls, sales: DataFrame, models: Store) -> SalesNorms:
+    def learn(cls, stored: DataFrame, models: Store) -> SalesNorms:
         """Learn from stored sales, and save the result in ``models``."""
+        sales = stored.where(_ORDINARY_SALE)
         medians = sales.groupBy("cd_produit").agg(
-            F.expr("percentile_approx(double(prix_vente), 0.5, 100) FILTER (WHERE prix_vente > 0) AS usual_price"),
-            F.expr("percentile_approx(double(prix_achat), 0.5, 100) FILTER (WHERE prix_achat > 0) AS usual_cost"),
+            F.percentile_approx(F.col("prix_vente").cast("double"), 0.5, 100).alias("usual_price"),
+            F.percentile_approx(F.col("prix_achat").cast("double"), 0.5, 100).alias("usual_cost"),
         )
         usual = models.write(_USUAL_PRICES, medians)
         bins = _bins(F.col("dt_insertion").cast("date"))
@@ -88,19 +98,22 @@ class SalesNorms:
         for trait, number, count in self.histograms.collect():
             counts.setdefault(trait, {})[number] = count
         bins = _bins(F.col("batch_date"))
-        surprises = {f"_{trait}": _surprise(number, counts.get(trait, {})) for trait, number in bins.items()}
+        surprises = {f"_{trait}": _surprise(trait, number, counts.get(trait, {})) for trait, number in bins.items()}
         worst = F.greatest(*(F.expr(f"named_struct('surprise', _{trait}, 'trait', '{trait}')") for trait in bins))
         scored = lookup(records, self.usual_prices, ["cd_produit"]).withColumns(surprises)
-        total = evaluated_once(F.expr(" + ".join(surprises)))
+        total = evaluated_once(F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in surprises))))
         return scored.select(*records.columns, total.alias("score"), worst["trait"].alias("reason"))
 
 
-def _surprise(number: Column, counts: dict[int, int]) -> Column:
+def _surprise(trait: str, number: Column, counts: dict[int, int]) -> Column:
     if not counts:
         return F.lit(0.0)
+    most, commonest = max((count, known) for known, count in counts.items())
     histogram = F.expr(f"map({', '.join(f'{known}, {count}L' for known, count in counts.items())})")
-    seen = F.coalesce(F.try_element_at(histogram, number), F.lit(0))
-    return F.when(number.isNull(), 0.0).otherwise(F.log10((max(counts.values()) + 1) / (seen + 1)))
+    seen, noise = F.coalesce(F.try_element_at(histogram, number), F.lit(0)), max(most * _NOISE, 1)
+    # Hours are cyclic, so none of them is far from another.
+    distance = F.lit(0) if trait == "hour" else F.least(F.abs(number - commonest), F.lit(_FAR))
+    return F.when(number.isNull(), 0.0).otherwise(F.log10((most + noise) / (seen + noise)) * (1 + distance / _FAR))
 
 
 def rank_suspects(scored: DataFrame, min_score: float) -> DataFrame:

@@ -31,7 +31,7 @@ def _play(data: Dataset, replays: Sequence[Replay], start: Callable[[Store], lis
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the shops' files as they land, and report each file's records by defect."""
     data = Dataset(spark, data_dir)
-    files = Replay(spark, data.delivery_folder())
+    files = Replay.of_archive(data.archive(), FEEDS)
     return intake_report(_play(data, [files], lambda store: start_intake(store, FEEDS, files.inbox)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.filesystem import FileSystem, glob_escape
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,21 +40,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     ``reader`` is the session that the result belongs to, if that is not the session of ``rows``.
     """
     spark = reader or rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = f"{_scope_folder.get() or _shared_folder(spark)}/step-{uuid4().hex}"
     rows.write.parquet(folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
     return spark.read.schema(rows.schema).parquet(glob_escape(folder))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the tables that ``materialize`` wrote inside the block, and nothing else."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            FileSystem(spark, folder).remove_folder(folder)
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(f"{shared}/scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

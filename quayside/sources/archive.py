@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,31 +61,24 @@ def restore_files(archive: DataFrame, feeds: Sequence[FeedSpec], root: str) -> N
 
     Tasks take equal ranges of lines. A file that spans several tasks becomes a folder of pieces.
     """
-    files = FileSystem(archive.sparkSession, root)
-    staging = f"{root}/_restoring-{uuid4().hex}"
-    (
-        _of_feeds(archive, feeds)
-        .selectExpr(
-            "concat(date_format(batch_date, 'yyyyMMdd'), '/', file_name) AS file",
-            "line_id",
-            # Readers drop one carriage return as part of the line end.
-            r"IF(endswith(line_text, '\r'), concat(line_text, '\r'), line_text) AS line_text",
-        )
-        .orderBy("file", "line_id")
-        .drop("line_id")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file")
-        .text(staging, compression="none")
+    lines = _of_feeds(archive, feeds).selectExpr(
+        "concat(date_format(batch_date, 'yyyyMMdd'), '/', file_name) AS file",
+        "line_id",
+        # Readers drop one carriage return as part of the line end.
+        r"IF(endswith(line_text, '\r'), concat(line_text, '\r'), line_text) AS line_text",
     )
-    for entry in files.names(staging):
-        day, _, name = unquote(entry.removeprefix("file=")).partition("/")
-        if not name or "/" in name or name.startswith((".", "_")):
-            raise ValueError(f"{name!r} cannot be the name of a delivered file")
-        folder = f"{staging}/{entry}"
-        pieces = files.names(folder)
-        files.make_folder(f"{root}/{day}")
-        files.publish(f"{folder}/{pieces[0]}" if len(pieces) == 1 else folder, f"{root}/{day}/{name}")
-    files.remove_folder(staging)
+    writer = lines.orderBy("file", "line_id").drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("file")
+    files = FileSystem(archive.sparkSession, root)
+    with files.temporary_folder(f"{root}/_restoring") as staging:
+        writer.mode("append").text(staging, compression="none")
+        for entry in files.names(staging):
+            day, _, name = unquote(entry.removeprefix("file=")).partition("/")
+            if not name or "/" in name or name.startswith((".", "_")):
+                raise ValueError(f"{name!r} cannot be the name of a delivered file")
+            folder = f"{staging}/{entry}"
+            pieces = files.names(folder)
+            files.make_folder(f"{root}/{day}")
+            files.publish(f"{folder}/{pieces[0]}" if len(pieces) == 1 else folder, f"{root}/{day}/{name}")
 
 
 def _of_feeds(archive: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +19,29 @@ def export_files(rows: DataFrame, spec: FeedSpec, root: str, batch_date: date, s
 
     The files are read back before they are given their names, so a receiver never sees a bad export.
     """
-    spark = rows.sparkSession
     exported = materialize(rows.withColumn("line_text", join_fields(map(_as_text, spec.fields), spec.delimiter)))
+    files, day = FileSystem(rows.sparkSession, root), f"{batch_date:%Y%m%d}"
+    with files.temporary_folder(f"{root}/_exporting") as staging:
+        drafts = _write_drafts(exported, spec, f"{staging}/{day}", batch_date)
+        files.make_folder(f"{root}/{day}")
+        for number, draft in enumerate(drafts):
+            name = name_pattern(spec, batch_date).replace("*", f"{sender}{number:05d}")
+            files.publish(f"{draft.folder}/{draft.name}", f"{root}/{day}/{name}")
+    return exported
+
 
-    files = FileSystem(spark, root)
-    day = f"{batch_date:%Y%m%d}"
-    staging = f"{root}/_exporting-{uuid4().hex}"
-    header = spec.delimiter.join(spec.columns).upper()
+def _write_drafts(exported: DataFrame, spec: FeedSpec, folder: str, batch_date: date) -> list[DeliveredFile]:
+    """Write the lines under a header in each file, and check that all read back as well-formed records."""
+    spark, header = exported.sparkSession, spec.delimiter.join(spec.columns).upper()
     lines = exported.select(F.concat_ws("\n", F.when(place_in_task() == 0, header), "line_text"))
-    lines.write.option("maxRecordsPerFile", 0).text(f"{staging}/{day}", compression="none")
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none")
 
-    written = [name for name, is_empty in sorted(files.matches(f"{staging}/{day}", "part-*").items()) if not is_empty]
-    drafts = [DeliveredFile(spec.name, batch_date, f"{staging}/{day}", name) for name in written]
+    written = sorted(FileSystem(spark, folder).matches(folder, "part-*").items())
+    drafts = [DeliveredFile(spec.name, batch_date, folder, name) for name, is_empty in written if not is_empty]
     expected, found = exported.count(), read_files(spark, [spec], drafts).records(spec).where("defect IS NULL").count()
     if found != expected:
         raise RuntimeError(f"{spec.name}: {expected} rows were exported, but {found} read back as well-formed records")
-
-    files.make_folder(f"{root}/{day}")
-    for number, draft in enumerate(drafts):
-        name = name_pattern(spec, batch_date).replace("*", f"{sender}{number:05d}")
-        files.publish(f"{draft.folder}/{draft.name}", f"{root}/{day}/{name}")
-    files.remove_folder(staging)
-    return exported
+    return drafts
 
 
 def _as_text(field: Field) -> Column:

@@ -10,29 +10,36 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem
 from quayside.scratch import scratch_folder
+from quayside.sources.archive import restore_files
+from quayside.spec import FeedSpec
 
 
 class Replay:
-    """Deliveries that wait in dated folders under ``staging``, a scratch folder, to be moved to ``inbox``."""
+    """Copies of deliveries that wait in dated scratch folders, to be moved to ``inbox``."""
 
-    def __init__(self, spark: SparkSession, staging: str):
-        self._files = FileSystem(spark, staging)
-        self._staging = staging
-        self.inbox = scratch_folder(spark, "inbox")
+    def __init__(self, spark: SparkSession):
+        self._waiting, self.inbox = scratch_folder(spark, "replay"), scratch_folder(spark, "inbox")
+        self._files = FileSystem(spark, self.inbox)
         self._files.make_folder(self.inbox)
 
     @classmethod
     def of_records(cls, records: DataFrame) -> Replay:
-        spark = records.sparkSession
-        staging = scratch_folder(spark, "replay")
-        records.withColumn("day", F.date_format("batch_date", "yyyyMMdd")).write.partitionBy("day").parquet(staging)
-        return cls(spark, staging)
+        replay = cls(records.sparkSession)
+        dated = records.withColumn("day", F.date_format("batch_date", "yyyyMMdd"))
+        dated.write.partitionBy("day").parquet(replay._waiting)
+        return replay
+
+    @classmethod
+    def of_archive(cls, archive: DataFrame, feeds: Sequence[FeedSpec]) -> Replay:
+        replay = cls(archive.sparkSession)
+        restore_files(archive, feeds, replay._waiting)
+        return replay
 
     def deliver(self, share: float = 1.0) -> None:
         """Move that share of the waiting dates to the inbox, earliest first."""
-        waiting = self._files.names(self._staging)
+        waiting = self._files.names(self._waiting)
         for name in waiting[: math.ceil(share * len(waiting))]:
-            self._files.publish(f"{self._staging}/{name}", f"{self.inbox}/{name.removeprefix('day=')}")
+            self._files.publish(f"{self._waiting}/{name}", f"{self.inbox}/{name.removeprefix('day=')}")
 
 
 def in_waves(replays: Sequence[Replay], waves: int = 2) -> Iterator[int]:

@@ -124,3 +124,12 @@ def test_planted_mistakes_lead_the_suspects_with_their_reasons(spark, tmp_path):
     suspects = rows_of(estimates.score_suspect_sales(spark, str(tmp_path)), "place", "id_vente", "reason")
     assert suspects[0] == (1, "cents", "price") and [row[0] for row in suspects] == [1, 2, 3, 4]
     assert {row[1:] for row in suspects[1:]} == {("bulk", "quantity"), ("night", "hour"), ("clock", "delay")}
+
+
+def test_plain_mistakes_are_suspects_and_few_other_sales_are(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    places = estimates.score_suspect_sales(spark, data.folder).select("record_id", "place")
+    wrong = "qte_vente <= 0 OR prix_vente > 50 * prix_achat OR datediff(batch_date, dt_vente) NOT BETWEEN 0 AND 365"
+    sales = data.clean(SALE).join(places, "record_id", "left")
+    flagged = dict(sales.selectExpr(f"{wrong} AS wrong", "int(place IS NOT NULL)").groupBy("wrong").avg().collect())
+    assert flagged[True] > 0.99 and flagged[False] < 0.02
