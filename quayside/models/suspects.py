@@ -2,8 +2,8 @@
 
 Each sale is described by a few whole-numbered bins, such as the size of its quantity or the ratio of
 its price to the product's usual one. The model is a histogram of each. A bin's *surprise* is how many
-powers of ten rarer it is than the commonest bin, weighted up with its distance from that bin. The
-score is the length of the vector of surprises, so one gross oddity outweighs several mild ones.
+powers of ten rarer it is than the commonest bin. Among nearly empty bins, the farther ones count more.
+The score is the length of the vector of surprises, so one gross oddity outweighs several mild ones.
 
 The store holds bad sales too. Those that cannot be ordinary sales are not learnt from, the others
 stay rare, and the usual prices are medians.
@@ -11,14 +11,16 @@ stay rare, and the usual prices are medians.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.planning import evaluated_once
-from quayside.operators.duplicates import first_copies
-from quayside.operators.joins import lookup
+from quayside.operators.duplicates import delivery_order, first_copies
+from quayside.operators.hot_keys import find_hot_keys
+from quayside.operators.joins import salted_lookup
 from quayside.operators.ordering import in_order, position
 from quayside.scratch import materialize
 from quayside.sources.store import Change, Store
@@ -26,13 +28,14 @@ from quayside.sources.store import Change, Store
 _USUAL_PRICES = "model_usual_prices"
 _HISTOGRAMS = "model_sale_histograms"
 
+_MEASURED = ("qte_vente", "prix_achat", "prix_vente", "dt_vente", "dt_insertion")
 _ORDINARY_SALE = "qte_vente > 0 AND prix_vente > 0 AND prix_achat > 0 AND date(dt_vente) <= date(dt_insertion)"
 
 # The bin of a price or cost that is zero or negative, far from those of all real ratios.
 _NOT_POSITIVE = -1000
 # A bin this much rarer than the commonest may hold nothing but mistakes, so it is about as odd as an empty one.
 _NOISE = 0.001
-# From this many bins away, a surprise counts double.
+# From this many bins away, an empty bin counts double.
 _FAR = 10
 
 
@@ -69,7 +72,7 @@ class SalesNorms:
     @classmethod
     def learn(cls, stored: DataFrame, models: Store) -> SalesNorms:
         """Learn from stored sales, and save the result in ``models``."""
-        sales = stored.where(_ORDINARY_SALE)
+        sales = stored.select("cd_produit", *_MEASURED).where(_ORDINARY_SALE)
         medians = sales.groupBy("cd_produit").agg(
             F.percentile_approx(F.col("prix_vente").cast("double"), 0.5, 100).alias("usual_price"),
             F.percentile_approx(F.col("prix_achat").cast("double"), 0.5, 100).alias("usual_cost"),
@@ -77,7 +80,7 @@ class SalesNorms:
         usual = models.write(_USUAL_PRICES, medians)
         bins = _bins(F.col("dt_insertion").cast("date"))
         histograms = (
-            lookup(sales, models.read(_USUAL_PRICES, usual), ["cd_produit"])
+            _with_usual_prices(sales, models.read(_USUAL_PRICES, usual))
             .withColumns(bins)
             .unpivot([], list(bins), "trait", "bin")
             .where("bin IS NOT NULL")
@@ -100,11 +103,16 @@ class SalesNorms:
         bins = _bins(F.col("batch_date"))
         surprises = {f"_{trait}": _surprise(trait, number, counts.get(trait, {})) for trait, number in bins.items()}
         worst = F.greatest(*(F.expr(f"named_struct('surprise', _{trait}, 'trait', '{trait}')") for trait in bins))
-        scored = lookup(records, self.usual_prices, ["cd_produit"]).withColumns(surprises)
+        scored = _with_usual_prices(records, self.usual_prices, delivery_order(records)).withColumns(surprises)
         total = evaluated_once(F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in surprises))))
         return scored.select(*records.columns, total.alias("score"), worst["trait"].alias("reason"))
 
 
+def _with_usual_prices(sales: DataFrame, prices: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    (best_sellers,) = find_hot_keys(sales, ["cd_produit"], identity=identity)
+    return salted_lookup(sales, prices, ["cd_produit"], best_sellers)
+
+
 def _surprise(trait: str, number: Column, counts: dict[int, int]) -> Column:
     if not counts:
         return F.lit(0.0)
@@ -113,7 +121,8 @@ def _surprise(trait: str, number: Column, counts: dict[int, int]) -> Column:
     seen, noise = F.coalesce(F.try_element_at(histogram, number), F.lit(0)), max(most * _NOISE, 1)
     # Hours are cyclic, so none of them is far from another.
     distance = F.lit(0) if trait == "hour" else F.least(F.abs(number - commonest), F.lit(_FAR))
-    return F.when(number.isNull(), 0.0).otherwise(F.log10((most + noise) / (seen + noise)) * (1 + distance / _FAR))
+    rarity, emptiness = F.log10((most + noise) / (seen + noise)), noise / (seen + noise)
+    return F.when(number.isNull(), 0.0).otherwise(rarity * (1 + emptiness * distance / _FAR))
 
 
 def rank_suspects(scored: DataFrame, min_score: float) -> DataFrame:

@@ -14,28 +14,36 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.hot_keys import find_hot_keys
+from quayside.operators.joins import salted_lookup
 from quayside.scratch import materialize
 
 BLOCK = 32
 
 
-def as_of_join(events: DataFrame, periods: DataFrame, key: Sequence[str], at: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, periods: DataFrame, key: Sequence[str], at: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Give each event the columns of its key's period that holds the time ``at``, or nulls if none does.
 
     ``periods`` is a written table with ``version_number``, ``valid_from`` and ``valid_to``, as
-    ``validity_periods`` makes them.
+    ``validity_periods`` makes them. The events are sampled for hot keys first. If they are costly to
+    compute, name the table that they come from as ``sized_by``.
     """
     holds = F.expr(f"valid_from <= `{at}` AND (valid_to IS NULL OR `{at}` < valid_to)")
     most = periods.agg(F.max("version_number")).first()[0] or 0
     sizes = list(takewhile(lambda size: size < most, (BLOCK**level for level in count(1))))
+    (hot,) = find_hot_keys(events if sized_by is None else sized_by, key)
+
+    def step_down(rows: DataFrame, spans: DataFrame, size: int) -> DataFrame:
+        return salted_lookup(rows, spans, [*key, "_block"], hot, where=holds, rows_per_key=most // size)
 
     placed = events.withColumn("_block", F.lit(0).cast("bigint"))
     for size in reversed(sizes):
-        narrowed = lookup(placed, materialize(_later_blocks(periods, key, size)), [*key, "_block"], where=holds)
+        narrowed = step_down(placed, materialize(_later_blocks(periods, key, size)), size)
         placed = narrowed.select(*events.columns, F.expr("coalesce(_inner, 0) AS _block"))
     blocked = periods.withColumn("_block", F.expr(f"(version_number - 1) DIV {BLOCK}"))
-    return lookup(placed, blocked, [*key, "_block"], where=holds).drop("_block")
+    return step_down(placed, blocked, 1).drop("_block")
 
 
 def _later_blocks(periods: DataFrame, key: Sequence[str], size: int) -> DataFrame:

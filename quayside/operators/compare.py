@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.logic import all_labels, differs
-from quayside.operators.duplicates import first_copies
+from quayside.operators.duplicates import first_copies, hot_record_keys
 from quayside.operators.history import scan
-from quayside.operators.joins import lookup
+from quayside.operators.hot_keys import find_hot_keys
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.operators.ordering import last_per_group
 from quayside.operators.parents import key_text
 from quayside.operators.quality import valid_records, validate, with_types
@@ -83,10 +84,11 @@ def ignored_corrections(records: DataFrame, spec: FeedSpec, table: DataFrame) ->
     """
     # Few keys are ever resent, so both sides shrink to those before anything is sorted or compared.
     delivered = with_types(records, spec).select(*spec.key).distinct()
-    met = materialize(lookup(table, delivered, spec.key, "left_semi"))
+    met = materialize(salted_lookup(table, delivered, spec.key, find_hot_keys(table, spec.key)[0], "left_semi"))
     last = last_per_group(met, spec.key, spec.version_order)
     stored = last.select(*spec.key, F.struct(*spec.attributes).alias("stored"))
-    resent = first_copies(lookup(valid_records(records, spec), stored, spec.key, "inner"))
+    hot = hot_record_keys(records, spec)[spec.name]
+    resent = first_copies(salted_lookup(valid_records(records, spec), stored, spec.key, hot, "inner"))
     unlike_all = lookup(resent, met.select(*spec.columns).distinct(), spec.columns, "left_anti")
     changed = all_labels({column: differs(F.col(column), F.col("stored")[column]) for column in spec.attributes})
     return unlike_all.withColumn("changed_columns", changed)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.grouping import KeyGroups, by_key
+from quayside.operators.hot_keys import HotKeys, find_hot_keys, group_limit
 from quayside.operators.ordering import earliest, in_order, position
 from quayside.operators.quality import valid_records, validate, with_types
-from quayside.operators.skew import KeyGroups, by_key, group_limit, hot_keys
 from quayside.outcomes import DUPLICATE, KEY_CONFLICT
 from quayside.spec import KEEP_ALL, KEEP_FIRST, KEEP_LAST, REJECT_ALL, FeedSpec
 
@@ -31,11 +32,16 @@ def _reject(records: DataFrame, condition: str, reason: str, used: Sequence[str]
     return records.withColumn("defect", F.expr(f"coalesce(defect, IF({condition}, '{reason}', NULL))")).drop(*used)
 
 
-def hot_record_keys(records: DataFrame, spec: FeedSpec, size: int | None = None) -> Column | None:
-    """``hot_keys`` for the typed keys of delivered records. If their ``size`` is small, they are not read."""
+def hot_record_keys(records: DataFrame, spec: FeedSpec, size: int | None = None) -> dict[str, HotKeys]:
+    """The hot values of the feed's own key and of each parent's among delivered records, by feed name.
+
+    If the number of records is given as ``size`` and is small, they are not read.
+    """
+    keys = {feed.name: feed.key for feed in (spec, *spec.parents)}
     if size is not None and size <= group_limit(records.sparkSession):
-        return None
-    return hot_keys(with_types(records, spec), spec.key, ["batch_date", *delivery_order(records)])
+        return {name: HotKeys(key) for name, key in keys.items()}
+    identity = ["batch_date", *delivery_order(records)]
+    return dict(zip(keys, find_hot_keys(with_types(records, spec), *keys.values(), identity=identity)))
 
 
 def reject_copies(validated: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
@@ -74,13 +80,13 @@ def compare_policies(records: DataFrame, spec: FeedSpec) -> DataFrame:
         return compared.selectExpr("*", *(f"{kept} AS kept_by_{policy}" for policy, kept in keeps.items()))
 
     valid = validate(records, spec).where("defect IS NULL").select(*records.columns, "defect")
-    return by_key(valid, spec.key, hot_record_keys(records, spec), compare).drop("defect", "_first", "_last")
+    return by_key(valid, hot_record_keys(records, spec)[spec.name], compare).drop("defect", "_first", "_last")
 
 
 def screen(records: DataFrame, spec: FeedSpec, size: int | None = None) -> DataFrame:
     """All records, typed, with a ``defect`` if they are invalid or repeat an earlier record of their batch."""
-    hot = hot_record_keys(records, spec, size)
-    return by_key(validate(records, spec), spec.key, hot, lambda rows, groups: reject_copies(rows, spec, groups))
+    hot = hot_record_keys(records, spec, size)[spec.name]
+    return by_key(validate(records, spec), hot, lambda rows, groups: reject_copies(rows, spec, groups))
 
 
 def first_copies(valid: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that stays parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.hot_keys import HotKeys
+
+# Any key beyond these holds under a hundredth of the rows, and is left to adaptive execution.
+MAX_SALTED_KEYS = 100
+# Bounds the rows that salting adds to a table.
+MAX_SALTED_ROWS = 250_000
+# Salts land on tasks by hash, so it takes many per task to spread them evenly.
+_SALTS_PER_TASK = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
@@ -29,3 +38,29 @@ def lookup(
     if where is not None:
         condition &= where
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys,
+    how: str = "left",
+    where: Column | None = None,
+    rows_per_key: int = 1,
+) -> DataFrame:
+    """``lookup``, with the rows of the busiest keys dealt out over the tasks in advance.
+
+    Adaptive execution goes by compressed size, in which repeats of one row weigh little. Here each
+    task gets a copy of the table's rows for those keys, of which it has at most ``rows_per_key``.
+    """
+    if not (hot := hot.busiest(MAX_SALTED_KEYS)):
+        return lookup(rows, table, on, how, where)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = MAX_SALTED_ROWS // (len(hot.hashes) * max(rows_per_key, 1))
+    salts = F.when(hot.condition, min(_SALTS_PER_TASK * tasks, 1 + affordable)).otherwise(1)
+    # Unlike a random salt, this is the same in a task that runs again. The task's number tells exact repeats apart.
+    draw = F.hash(*(hot.identity or [F.spark_partition_id(), *rows.columns]))
+    dealt = rows.withColumn("_salt", F.when(hot.condition, F.pmod(draw, salts)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copies, [*on, "_salt"], how, where).drop("_salt")

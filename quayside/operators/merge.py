@@ -10,16 +10,18 @@ Copies, conflicts and earlier versions all share their key, so one shuffle serve
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.duplicates import delivery_order, hot_record_keys, reject_conflicts, reject_copies
+from quayside.operators.grouping import KeyGroups, by_key
+from quayside.operators.hot_keys import HotKeys
 from quayside.operators.joins import lookup
 from quayside.operators.lineage import table_rows
-from quayside.operators.parents import mark_orphans, reject_orphans
+from quayside.operators.parents import Known, mark_orphans, reject_orphans
 from quayside.operators.quality import forget_sound_texts, validate, with_types
-from quayside.operators.skew import KeyGroups, by_key
 from quayside.outcomes import CHANGED, NEW, SUPERSEDED, UNCHANGED
 from quayside.spec import REJECT_ALL, FeedSpec
 
@@ -27,26 +29,24 @@ from quayside.spec import REJECT_ALL, FeedSpec
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def check(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def check(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
     """All that can be told without looking at other records: typed values, ``defect`` and ``failed_parent``."""
-    return mark_orphans(validate(records, spec), spec, known)
+    return mark_orphans(validate(records, spec), spec, known, hot)
 
 
-def find_defects(
-    records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], size: int | None = None
-) -> DataFrame:
+def find_defects(records: DataFrame, spec: FeedSpec, known: Known, size: int | None = None) -> DataFrame:
     """Type the records, and set ``defect`` and ``failed_parent`` as a load would.
 
-    ``known`` holds the known keys of each parent. Give the number of records as ``size`` if it is at hand.
+    Give the number of records as ``size`` if it is at hand.
     """
     hot = hot_record_keys(records, spec, size)
-    return by_key(check(records, spec, known), spec.key, hot, lambda rows, groups: _reject_in_turn(rows, spec, groups))
+    return by_key(check(records, spec, known, hot), hot[spec.name], partial(_reject_in_turn, spec))
 
 
 def judge(
     records: DataFrame,
     spec: FeedSpec,
-    known: Mapping[str, DataFrame],
+    known: Known,
     stored: DataFrame,
     size: int | None = None,
     latest_only: bool = False,
@@ -58,13 +58,13 @@ def judge(
     rivals = stored if spec.is_dimension else _within_reach(stored, records, spec, size)
 
     def decide(checked: DataFrame, groups: KeyGroups) -> DataFrame:
-        sifted = _reject_in_turn(checked, spec, groups)
+        sifted = _reject_in_turn(spec, checked, groups)
         if spec.is_dimension:
             return _classify_versions(sifted, spec, rivals, groups, latest_only)
         return _classify_facts(sifted, rivals, groups)
 
     hot = hot_record_keys(records, spec, size)
-    return by_key(check(records, spec, known), spec.key, hot, decide)
+    return by_key(check(records, spec, known, hot), hot[spec.name], decide)
 
 
 def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: int | None) -> DataFrame:
@@ -79,7 +79,7 @@ def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: i
     return stored.join(F.broadcast(delivered), hashed == F.col("_delivered"), "left_semi")
 
 
-def _reject_in_turn(checked: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
+def _reject_in_turn(spec: FeedSpec, checked: DataFrame, groups: KeyGroups) -> DataFrame:
     linked = reject_orphans(reject_copies(checked, spec, groups))
     return forget_sound_texts(reject_conflicts(linked, spec, groups), spec)
 
@@ -123,14 +123,16 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("defect IS NULL")
 
 
-def arriving_keys(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def arriving_keys(records: DataFrame, spec: FeedSpec, known: Known) -> DataFrame:
     """The keys and batch dates of the records that a load would accept, possibly repeated.
 
     Most policies keep one record of every usable key, and then there is no need to find out which.
     """
     if spec.conflict_policy == REJECT_ALL:
-        return accepted(find_defects(records, spec, known)).select(*spec.key, "batch_date")
-    return accepted(reject_orphans(check(records, spec, known))).select(*spec.key, "batch_date")
+        sifted = find_defects(records, spec, known)
+    else:
+        sifted = reject_orphans(check(records, spec, known, hot_record_keys(records, spec)))
+    return accepted(sifted).select(*spec.key, "batch_date")
 
 
 def rows_to_append(judged: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.planning import evaluated_once
+from quayside.operators.hot_keys import find_hot_keys, group_limit, hashed_below
 from quayside.operators.joins import lookup
-from quayside.operators.skew import group_limit, hashed_below, hot_keys
 from quayside.scratch import materialize
 
 # Bounds the two broadcast tables. Larger inputs get longer slices, not more of them.
@@ -100,14 +100,14 @@ def in_order(
     of the group's columns, and at least as many rows for each of their values.
     """
     measured = rows if sized_by is None else sized_by
-    large = hot_keys(measured, [column for column in group if column in measured.columns])
-    if large is None:
+    (large,) = find_hot_keys(measured, [column for column in group if column in measured.columns])
+    if not large:
         whole = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: running.within(whole) for name, running in columns.items()})
     if sized_by is not None:
         return in_order(materialize(rows), group, order, columns)
 
-    sliced = _slice(rows, group, order, large)
+    sliced = _slice(rows, group, order, large.condition)
     carried = _carry_between_slices(sliced, group, order, columns)
     inside = Window.partitionBy(*group, "_slice").orderBy(*order)
     pieced = {

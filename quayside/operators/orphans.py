@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import union_all
-from quayside.operators.duplicates import delivery_order, first_copies
+from quayside.operators.duplicates import delivery_order, first_copies, hot_record_keys
 from quayside.operators.joins import lookup
 from quayside.operators.merge import check, find_defects
-from quayside.operators.parents import failed_value, key_text, names_parent, reject_orphans
+from quayside.operators.parents import Known, failed_value, key_text, names_parent, reject_orphans
 from quayside.outcomes import DUPLICATE, MALFORMED, ORPHAN
 from quayside.scratch import materialize
 from quayside.spec import FeedSpec
@@ -31,16 +31,14 @@ def _links(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return records.select("*", F.inline(F.array(*links))).where("code IS NOT NULL")
 
 
-def _known_codes(spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def _known_codes(spec: FeedSpec, known: Known) -> DataFrame:
     return union_all(
         known[parent.name].select(F.lit(parent.name).alias("parent"), key_text(parent).alias("code"))
         for parent in spec.parents
     )
 
 
-def rank_missing_parents(
-    records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], amount: Column, top: int
-) -> DataFrame:
+def rank_missing_parents(records: DataFrame, spec: FeedSpec, known: Known, amount: Column, top: int) -> DataFrame:
     """For each parent, the ``top`` unknown codes by the records they block, with the sum of ``amount``."""
     uses = _links(records, spec).groupBy(*_LINK).agg(
         F.count("*").alias("blocked_records"),
@@ -52,7 +50,7 @@ def rank_missing_parents(
     return missing.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
 
 
-def suggest_codes(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def suggest_codes(records: DataFrame, spec: FeedSpec, known: Known) -> DataFrame:
     """For each record and unknown code, the known keys that differ from it only in padding or case.
 
     ``candidates`` counts them, and ``suggested_code`` is the key if there is exactly one.
@@ -68,13 +66,14 @@ def suggest_codes(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFr
     )
 
 
-def trail_records(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame], size: int) -> DataFrame:
+def trail_records(records: DataFrame, spec: FeedSpec, known: Known, size: int) -> DataFrame:
     """The delivered records that a trail can start from or lead to, with ``defect`` and ``failed_parent``."""
     if spec.is_dimension:
         skipped = F.col("defect").isin(MALFORMED, DUPLICATE)
         found = find_defects(records, spec, known, size).where(F.col("defect").isNull() | ~skipped)
     else:
-        orphans = check(records, spec, known).where("defect IS NULL AND failed_parent IS NOT NULL")
+        checked = check(records, spec, known, hot_record_keys(records, spec, size))
+        orphans = checked.where("defect IS NULL AND failed_parent IS NOT NULL")
         values = ["batch_date", *spec.columns, "defect", "failed_parent"]
         found = reject_orphans(first_copies(orphans.select(*delivery_order(records), *values)))
     codes = dict.fromkeys([*spec.key, *(column for parent in spec.parents for column in parent.key)])

@@ -1,7 +1,8 @@
 """Checking that records name parents which exist.
 
 A parent's *known keys* are a frame with one row per key and ``known_from``, the first batch date on
-which children may use it. Dating the keys lets many batches be checked in one join.
+which children may use it. Dating the keys lets many batches be checked in one join. The codes that
+are ``hot`` among the records, such as a catch-all client, are spread over the tasks of that join.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.functions.logic import all_of, any_of, first_label
-from quayside.operators.joins import lookup
+from quayside.operators.hot_keys import HotKeys
+from quayside.operators.joins import salted_lookup
 from quayside.outcomes import ORPHAN
 from quayside.spec import FeedSpec
 
+# The known keys of each of a feed's parents, by the parent's name.
+Known = Mapping[str, DataFrame]
+
 
 def known_keys(table: DataFrame, spec: FeedSpec, *delivered: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """The keys that are active in ``table``, and those of accepted records from their batch date on.
@@ -35,9 +40,10 @@ def _known_from(parent: FeedSpec) -> str:
     return f"_known_{parent.name}"
 
 
-def _with_known_dates(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def _with_known_dates(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
     for parent in spec.parents:
-        records = lookup(records, known[parent.name].withColumnRenamed("known_from", _known_from(parent)), parent.key)
+        dates = known[parent.name].withColumnRenamed("known_from", _known_from(parent))
+        records = salted_lookup(records, dates, parent.key, hot[parent.name])
     return records
 
 
@@ -46,13 +52,13 @@ def names_parent(parent: FeedSpec) -> Column:
     return all_of(F.col(column).isNotNull() for column in parent.key)
 
 
-def mark_orphans(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def mark_orphans(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
     """Add ``failed_parent``: the first parent that is not known on the record's batch date, or null."""
     failures = {
         parent.name: names_parent(parent) & F.expr(f"({_known_from(parent)} <= batch_date) IS NOT TRUE")
         for parent in spec.parents
     }
-    dated = _with_known_dates(records, spec, known)
+    dated = _with_known_dates(records, spec, known, hot)
     return dated.withColumn("failed_parent", first_label(failures)).drop(*map(_known_from, spec.parents))
 
 
@@ -71,7 +77,7 @@ def key_text(spec: FeedSpec) -> Column:
     return F.concat_ws("|", *spec.key)
 
 
-def release_dates(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFrame]) -> DataFrame:
+def release_dates(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
     """The records that come before a parent, with the ``release_date`` on which all are known and ``wait_days``.
 
     Both are null if a parent never comes.
@@ -79,7 +85,7 @@ def release_dates(records: DataFrame, spec: FeedSpec, known: Mapping[str, DataFr
     never = any_of(names_parent(parent) & F.col(_known_from(parent)).isNull() for parent in spec.parents)
     release = F.when(~never, F.greatest("batch_date", *map(_known_from, spec.parents)))
     return (
-        _with_known_dates(records, spec, known)
+        _with_known_dates(records, spec, known, hot)
         .select(*records.columns, release.alias("release_date"))
         .where("release_date IS NULL OR release_date > batch_date")
         .withColumn("wait_days", F.datediff("release_date", "batch_date"))

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.compare import absent_from
-from quayside.operators.duplicates import first_copies
+from quayside.operators.duplicates import first_copies, hot_record_keys
 from quayside.operators.lineage import table_rows
-from quayside.operators.merge import arriving_keys
+from quayside.operators.merge import accepted, arriving_keys, check
 from quayside.operators.orphans import trace_root_causes, trail_records
-from quayside.operators.parents import known_keys, mark_orphans, release_dates
+from quayside.operators.parents import known_keys, reject_orphans, release_dates
 from quayside.operators.quality import valid_records
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES, logged_records, with_reason
 from quayside.outcomes import ORPHAN
@@ -74,12 +74,14 @@ def replay_orphans(store: Store, spec: FeedSpec, load_time: datetime) -> DataFra
         raise ValueError(f"{spec.name}: replaying old records could hide newer versions of a dimension")
     orphans = with_reason(store.read(REJECT_TABLE)).where(f"lb_nom_flux = '{spec.name}' AND reason = '{ORPHAN}'")
     logged = materialize(logged_records(orphans, spec))
-    records = (
-        valid_records(logged.where("readable"), spec)
-        .groupBy(*spec.columns)
-        .agg(F.min("lb_nom_fichier").alias("file_name"), F.lit(load_time.date()).alias("batch_date"))
+    records = logged.where("readable").select(
+        F.lit(load_time.date()).alias("batch_date"),
+        F.col("lb_nom_fichier").alias("file_name"),
+        F.col("num_ligne_rejet").alias("num_ligne"),
+        *spec.columns,
     )
-    adopted = mark_orphans(records, spec, _stored_parents(store, spec)).where("failed_parent IS NULL")
+    checked = check(records, spec, _stored_parents(store, spec), hot_record_keys(records, spec))
+    adopted = first_copies(accepted(reject_orphans(checked)).select(*records.columns))
     set_aside = unreadable_table(spec)
     written = store.write_all(
         {
@@ -105,7 +107,8 @@ def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpe
         return parent.name, materialize(known_keys(store.read(parent.table), parent, arriving))
 
     known = dict(concurrently(store.spark, known_by_date, spec.parents))
-    held = first_copies(release_dates(valid_records(deliveries[spec], spec), spec, known))
+    records = deliveries[spec]
+    held = first_copies(release_dates(valid_records(records, spec), spec, known, hot_record_keys(records, spec)))
     release = F.col("release_date")
     tables = {released_table(spec): release.isNotNull(), holding_table(spec): release.isNull()}
     return store.split(held, tables, by=release)

@@ -92,9 +92,10 @@ def build_star(store: Store, warehouse: Store) -> DataFrame:
         for spec, (table, _) in STAR_DIMENSIONS.items()
     }
 
-    fact = store.read(SALE.table).select(*SALE.columns).distinct()
+    sales = store.read(SALE.table)
+    fact = sales.select(*SALE.columns).distinct()
     for spec, (_, pointer) in STAR_DIMENSIONS.items():
-        pointed = as_of_join(fact, periods[spec], spec.key, at="dt_vente")
+        pointed = as_of_join(fact, periods[spec], spec.key, at="dt_vente", sized_by=sales)
         fact = pointed.selectExpr(*fact.columns, f"coalesce(version_number, 0) AS {pointer}")
     (parts[SALES_FACT],) = warehouse.write(SALES_FACT, fact.withColumns({"revenue": revenue(), "margin": margin()}))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.money import revenue
+from quayside.operators.duplicates import hot_record_keys
 from quayside.operators.orphans import rank_missing_parents, suggest_codes
 from quayside.operators.parents import failed_value, mark_orphans
 from quayside.operators.rejects import orphan_message, sample_log, summarize_log
@@ -23,7 +24,8 @@ SAMPLE_SIZE = 25
 def check_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean sales with and without active parents apart, and return each one's first failure, if any."""
     data = Dataset(spark, data_dir)
-    marked, passes = mark_orphans(data.clean(SALE), SALE, data.parents(SALE)), F.col("failed_parent").isNull()
+    marked = mark_orphans(data.clean(SALE), SALE, data.parents(SALE), hot_record_keys(data.records(SALE), SALE))
+    passes = F.col("failed_parent").isNull()
     explained = marked.withColumns({"failed_value": failed_value(SALE), "message": orphan_message(SALE)})
     written = data.new_store().split(explained, {"accepted": passes, "orphans": ~passes})
     return written.select("record_id", "failed_parent", "failed_value", "message")

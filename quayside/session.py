@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Repeated rows compress so well that a hot key looks much smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark reports block sizes as averages, which would hide a hot key from skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load of several feeds generates some hundred classes, and the next load the same ones again.

@@ -9,6 +9,9 @@ from quayside.session import build_session
 from quayside.sources.store import Store
 from tests.helpers import table
 
+# The tests run many tiny queries, which the optimizing compiler only slows down.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +24,9 @@ def spark(tmp_path_factory):
             # No result may depend on the zone, so the tests take one that skips an hour in spring.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.driver.memory": "4g",
-            # The tests run many tiny queries, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

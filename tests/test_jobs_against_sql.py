@@ -37,7 +37,7 @@ def data_dirs(data_root, tmp_path_factory):
 def results(request, spark, data_dirs):
     """The selected jobs, run a few at a time because none of them can keep the cores busy."""
     names = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(lambda n: JOBS[n](spark, str(data_dirs[n])).toArrow(), name) for name in names}
     pool.shutdown(cancel_futures=True)
 

@@ -6,8 +6,8 @@ from dataclasses import replace
 
 import pytest
 
+from quayside.operators.hot_keys import GROUP_ROWS_SETTING
 from quayside.operators.rejects import REJECT_TABLE
-from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.plans.ledger import store_tables
 from quayside.plans.load import load_records
 from quayside.scratch import scratch_folder

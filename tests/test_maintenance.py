@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import history
+from quayside.operators.hot_keys import GROUP_ROWS_SETTING
 from quayside.operators.rejects import REJECT_TABLE
-from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.plans import ledger, maintenance
 from quayside.plans.load import load_records
 from quayside.plans.orphans import hold_early_records, holding_table, released_table, replay_orphans, unreadable_table

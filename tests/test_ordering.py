@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators import as_of, ordering
 from quayside.operators.history import validity_periods
+from quayside.operators.hot_keys import GROUP_ROWS_SETTING
 from quayside.operators.ordering import in_order, last_per_group
-from quayside.operators.skew import GROUP_ROWS_SETTING
 from quayside.retail import CATEGORY
 from quayside.scratch import materialize
 from quayside.sources.records import number_records
@@ -51,8 +51,9 @@ def test_the_last_row_of_a_group_ranks_nulls_first(spark):
     assert rows_of(last_per_group(rows, ["g"], ["o"])) == [("a", 1, "y"), ("b", None, "x")]
 
 
-@pytest.mark.parametrize("block", [2, 3, 128])
-def test_as_of_join_equals_a_search_through_all_versions(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "group_rows"), [(2, 10_000), (3, 400), (128, 10_000)])
+def test_as_of_join_equals_a_search_through_all_versions(spark, monkeypatch, configure, block, group_rows):
+    configure({GROUP_ROWS_SETTING: group_rows})
     monkeypatch.setattr(as_of, "BLOCK", block)
     draw = random.Random(2)
     versions = {(draw.choice("aaab"), draw.randrange(10, 90)): draw.choice([None, "x", "y"]) for _ in range(25)}

@@ -1,39 +1,55 @@
 """Hot keys take another route than ordinary ones. The result must not show it, and the tasks must."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import skew
+from quayside.operators import hot_keys
 from quayside.operators.duplicates import compare_policies, number_copies, screen
+from quayside.operators.hot_keys import GROUP_ROWS_SETTING, find_hot_keys
+from quayside.operators.joins import salted_lookup
 from quayside.operators.merge import judge
-from quayside.operators.skew import GROUP_ROWS_SETTING, hot_keys
 from quayside.retail import CATEGORY
 from quayside.scratch import materialize
-from tests.helpers import plan_of, records, rows_of, table
+from tests.helpers import frame, plan_of, records, rows_of, table
+
+NO_HELP_FROM_SPARK = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
 def keys(spark):
     """A third of the rows have the key "hot", a third have no key, and the rest have one of their own."""
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END"
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", f"{key} AS k")
+    return spark.range(0, 30_000, 1, 32).selectExpr("id", f"{key} AS k")
 
 
 @pytest.mark.parametrize("identity", [(), ["id"]])
 def test_the_sample_finds_the_large_keys_and_no_others(keys, configure, identity):
     configure({GROUP_ROWS_SETTING: 2_000})
-    assert rows_of(keys.where(hot_keys(keys, ["k"], identity)).select("k").distinct()) == [(None,), ("hot",)]
-    assert hot_keys(keys.where("id % 3 = 1"), ["k"], identity) is None
+    by_k, by_id = find_hot_keys(keys, ["k"], ["id"], identity=identity)
+    assert rows_of(keys.where(by_k.condition).select("k").distinct()) == [(None,), ("hot",)]
+    assert not by_id
 
 
 def test_with_too_many_hot_keys_to_name_all_count_as_hot(keys, configure, monkeypatch):
     configure({GROUP_ROWS_SETTING: 2_000})
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert keys.where(hot_keys(keys, ["k"])).count() == 30_000
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
+    assert keys.where(find_hot_keys(keys, ["k"])[0].condition).count() == 30_000
+
+
+@pytest.mark.parametrize("identity", [(), ["id"]])
+def test_a_salted_join_is_spread_without_broadcasts_or_adaptive_execution(spark, keys, configure, identity):
+    configure({GROUP_ROWS_SETTING: 2_000, **NO_HELP_FROM_SPARK})
+    names = frame(spark, "k string, name string", [("hot", "busy"), ("1", "quiet"), ("unused", "none")])
+    joined = salted_lookup(keys, names, ["k"], *find_hot_keys(keys, ["k"], identity=identity))
+    rows = joined.select("name", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.name for row in rows) == {"busy": 10_000, "quiet": 1, None: 19_999}
+    assert max(Counter(row.task for row in rows if row.name == "busy").values()) < 3_000
 
 
 def test_no_task_judges_most_of_a_hot_key(spark, keys, configure):
-    configure({GROUP_ROWS_SETTING: 2_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({GROUP_ROWS_SETTING: 2_000, "spark.sql.shuffle.partitions": 32, **NO_HELP_FROM_SPARK})
     delivered = keys.selectExpr(
         "id AS record_id",
         "DATE '2026-01-01' AS batch_date",
