@@ -158,9 +158,10 @@ def _stream(request: Request) -> DataFrame:
 @_command("create", "--store", "--existing")
 def _create(request: Request) -> DataFrame:
     """Create the tables, replacing any that exist. They start empty unless there is data to take over."""
-    maintenance.create_tables(request.store, request.declared)
     if request.options.existing:
         maintenance.take_over(request.store, request.declared, request.options.existing)
+    else:
+        maintenance.create_tables(request.store, request.declared)
     return _count(request)
 
 

@@ -18,6 +18,13 @@ def conform(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ())
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()), *keep)
 
 
+def require_same_types(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> None:
+    """Guard a comparison by hash, under which equal values of different types would not meet."""
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [column for column in columns if ours[column] != theirs[column]]:
+        raise TypeError(f"the columns {unlike} must have the same types on both sides")
+
+
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
     return spark.sql(f"SELECT {columns} LIMIT 0")

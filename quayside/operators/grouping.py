@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.frames import require_same_types
 from quayside.operators.hot_keys import HotKeys
 from quayside.operators.joins import salted_lookup
 from quayside.scratch import materialize
@@ -45,6 +46,7 @@ class _Windows(KeyGroups):
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
     def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
+        require_same_types(rows, table, self.key)
         return rows.join(_aggregated(_hashed(table, self.key), self.columns, aggregates), self.columns, "left")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import require_same_types
 from quayside.operators.hot_keys import HotKeys
 
 # Any key beyond these holds under a hundredth of the rows, and is left to adaptive execution.
@@ -56,6 +57,7 @@ def salted_lookup(
     """
     if not (hot := hot.busiest(MAX_SALTED_KEYS)):
         return lookup(rows, table, on, how, where)
+    require_same_types(rows, table, hot.key)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     affordable = MAX_SALTED_ROWS // (len(hot.hashes) * max(rows_per_key, 1))
     salts = F.when(hot.condition, min(_SALTS_PER_TASK * tasks, 1 + affordable)).otherwise(1)

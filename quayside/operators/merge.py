@@ -68,7 +68,7 @@ def judge(
 
 
 def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: int | None) -> DataFrame:
-    """The stored facts, less most that the records cannot meet, if the table dwarfs the delivery.
+    """The stored facts, narrowed to the hashes of the delivered keys if the table dwarfs the delivery.
 
     That is the nightly case, in which the history is then only scanned and not shuffled.
     """

@@ -32,11 +32,14 @@ def create_tables(store: Store, feeds: Sequence[FeedSpec], rows: Mapping[str, Da
 
 
 def take_over(store: Store, feeds: Sequence[FeedSpec], folder: str) -> None:
-    """Start a store's tables from the ``<table>.parquet`` in a folder, which are read in place and never changed.
+    """Create the tables afresh from the ``<table>.parquet`` in a folder, which are read in place and never changed.
 
     A table that the folder lacks starts empty.
     """
     tables, files = ledger.store_tables(feeds), FileSystem(store.spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(folder)
+    _forget_loads(store, feeds)
     paths = {table: f"{folder.rstrip('/')}/{table}.parquet" for table in tables}
     store.create(tables, existing={table: path for table, path in paths.items() if files.exists(path)})
 

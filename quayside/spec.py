@@ -22,6 +22,15 @@ KEEP_LAST = "last"
 REJECT_ALL = "reject_all"
 KEEP_ALL = "keep_all"
 
+# The names of the columns that the library puts beside a feed's own.
+RESERVED_COLUMNS = frozenset(
+    """
+    feed batch_date file_name num_ligne record_id line_text defect failed_parent outcome variants known_from
+    lb_nom_fichier dt_insertion bl_ligne_active lb_job_name version_number valid_from valid_to
+    part_label row_id key_digest read_slot step
+    """.split()
+)
+
 _FIELD_TYPE = re.compile(r"string|int|bigint|float|double|date|timestamp_ntz|decimal\(\d+,\d+\)")
 
 
@@ -42,6 +51,8 @@ class Field:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"column name {self.name!r} is not a lower-case identifier")
+        if self.name in RESERVED_COLUMNS:
+            raise ValueError(f"column name {self.name!r} is reserved")
         if not _FIELD_TYPE.fullmatch(self.type):
             raise ValueError(f"column {self.name} has the unsupported type {self.type!r}")
         if self.max_length is not None and not self.is_text:
@@ -84,6 +95,8 @@ class FeedSpec:
         links = [column for parent in self.parents for column in parent.key]
         if unknown := {*self.key, *self.tracked_columns, *links} - set(self.columns):
             raise ValueError(f"{self.name}: undeclared columns {sorted(unknown)}")
+        if any(self.types[column] != parent.types[column] for parent in self.parents for column in parent.key):
+            raise ValueError(f"{self.name}: a link must have the type of its parent's key")
         if not all(parent.is_dimension for parent in self.parents):
             raise ValueError(f"{self.name}: only a dimension can be a parent")
         if any(field.name in self.key and not field.required for field in self.fields):

@@ -71,6 +71,12 @@ def test_ordinary_records_and_stored_rows_are_each_shuffled_once(spark, configur
     assert plan_of(judge(delivered, CATEGORY, {}, stored, size=2)).count("Exchange") == 2
 
 
+def test_a_stored_key_of_another_type_is_refused_rather_than_missed(spark):
+    stored = table(spark, CATEGORY, [("1", "old", -5, 1)]).withColumn("cd_categorie", F.lit(1))
+    with pytest.raises(TypeError, match="same types"):
+        judge(records(spark, CATEGORY, [(1, "1", "A")]), CATEGORY, {}, stored, size=1)
+
+
 @pytest.mark.parametrize("operator", [screen, compare_policies, number_copies])
 def test_both_routes_find_the_same_copies_and_rivals(spark, configure, operator):
     rows = [(1 + n % 2, key, ["A", "B", "A", None, "x" * 101][n % 5]) for key in ("K", None) for n in range(20)]

@@ -28,6 +28,7 @@ def test_only_dimensions_have_an_active_flag():
         {"on_conflict": "random"},
         {"delimiter": "||"},
         {"fields": (Field("cd_produit", required=False), *PRODUCT.fields[1:])},
+        {"fields": (*PRODUCT.fields[:-1], Field("cd_sous_categorie", "int"))},
     ],
 )
 def test_a_faulty_feed_is_refused_when_it_is_declared(change):
@@ -37,7 +38,13 @@ def test_a_faulty_feed_is_refused_when_it_is_declared(change):
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"name": "a b"}, {"type": "blob"}, {"type": "int", "max_length": 3}, {"type": "int", "format": "yyyy"}],
+    [
+        {"name": "a b"},
+        {"name": "outcome"},
+        {"type": "blob"},
+        {"type": "int", "max_length": 3},
+        {"type": "int", "format": "yyyy"},
+    ],
 )
 def test_a_faulty_field_is_refused(arguments):
     with pytest.raises(ValueError):
