@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import local_frame
 from quayside.operators import audit, history, profiling
+from quayside.operators.quality import field_violations
 from quayside.operators.rejects import REJECT_TABLE, summarize_log
 from quayside.plans import maintenance, warehouse
 from quayside.plans.clean import clean_files
@@ -88,6 +89,11 @@ class Request:
     def files(self) -> FileSource:
         return read_folder(self.spark, self.options.input, self.feeds, *self.dates)
 
+    @property
+    def well_formed_records(self) -> DataFrame:
+        source = read_folder(self.spark, self.options.input, [self.feed], *self.dates)
+        return source.records(self.feed).where("defect IS NULL")
+
 
 Command = Callable[[Request], DataFrame]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -119,6 +125,18 @@ def _profile(request: Request) -> DataFrame:
     return (profiling.profile_columns if request.options.by_column else profiling.profile_files)(request.files)
 
 
+@_command("incomplete", "--input", "--feed", *_DATES)
+def _incomplete(request: Request) -> DataFrame:
+    """List where a feed's records with missing values are."""
+    return profiling.incomplete_rows(request.well_formed_records, request.feed)
+
+
+@_command("faults", "--input", "--feed", *_DATES)
+def _faults(request: Request) -> DataFrame:
+    """List every field that breaks a requirement, a type or a length."""
+    return field_violations(request.well_formed_records, request.feed, ["file_name", "num_ligne"])
+
+
 @_command("clean", "--input", "--store", "--feed", *_DATES)
 def _clean(request: Request) -> DataFrame:
     """Stage a feed's clean rows and its rejects, and leave its table alone."""

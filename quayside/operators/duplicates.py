@@ -46,9 +46,8 @@ def hot_record_keys(records: DataFrame, spec: FeedSpec, size: int | None = None)
 
 def reject_copies(validated: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
     """Set the ``defect`` of every valid record that repeats an earlier one of its batch."""
-    place = _place(validated)
-    compared = groups.within(validated, ["batch_date", *spec.attributes], _first=_among_sound("min", place))
-    return _reject(compared, f"{place} > _first", DUPLICATE, ["_first"])
+    marked = groups.mark_first(validated, ["batch_date", *spec.attributes, "defect"], delivery_order(validated))
+    return _reject(marked, "NOT _is_first", DUPLICATE, ["_is_first"])
 
 
 def _with_rivals(records: DataFrame, groups: KeyGroups) -> tuple[DataFrame, dict[str, str]]:

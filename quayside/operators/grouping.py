@@ -37,6 +37,12 @@ class KeyGroups(ABC):
     def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over the rows that ``table`` has for each row's key, or nulls if it has none."""
 
+    def mark_first(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add ``_is_first``: whether ``order`` puts the row first among those that share its key and ``by``."""
+        place = F.struct(*order)
+        compared = self.within(rows, by, _first=F.min(place))
+        return compared.withColumn("_is_first", place == F.col("_first")).drop("_first")
+
 
 class _Windows(KeyGroups):
     """For rows that are partitioned by ``columns``. Nothing here shuffles them again."""
@@ -49,6 +55,11 @@ class _Windows(KeyGroups):
         require_same_types(rows, table, self.key)
         return rows.join(_aggregated(_hashed(table, self.key), self.columns, aggregates), self.columns, "left")
 
+    def mark_first(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        # The rows are sorted anyway, and counting them costs less than comparing them.
+        group = Window.partitionBy(*self.columns, *by).orderBy(*order)
+        return rows.withColumn("_is_first", F.row_number().over(group) == 1)
+
 
 class _Joins(KeyGroups):
     """For written rows of hot keys."""

@@ -117,8 +117,9 @@ def profile_senders(source: LineSource) -> DataFrame:
 def incomplete_rows(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """The records that miss a value, with their ``row_index`` in the file from 0 and what they miss."""
     incomplete = mark_missing(records, spec).where("missing_columns != ''")
-    return number_records(incomplete, among=records).selectExpr(
-        "record_id", "file_name", "num_ligne - 1 AS row_index", "missing_columns", "rejected"
+    numbered = incomplete if "num_ligne" in records.columns else number_records(incomplete, among=records)
+    return numbered.selectExpr(
+        *reversed(delivery_order(records)), "num_ligne - 1 AS row_index", "missing_columns", "rejected"
     )
 
 

@@ -29,7 +29,7 @@ REJECT_TYPES = {
 
 # The messages of the log. Those for nulls, duplicates and orphans must match older rows to the letter.
 MESSAGES = {
-    MALFORMED: "Ligne mal formée : guillemets ou nombre de champs incorrects",
+    MALFORMED: "Ligne mal formée : encodage, guillemets ou nombre de champs incorrects",
     NULL_VALUE: "Données qui contiennent des valeurs nulles",
     BAD_TYPE: "Données dont le format ne correspond pas au type déclaré",
     TOO_LONG: "Données qui dépassent la longueur déclarée",

@@ -9,25 +9,36 @@ from quayside.functions.money import AMOUNT, revenue
 from quayside.operators import compare
 from quayside.operators.merge import accepted, find_defects, judge
 from quayside.outcomes import RECORD_DEFECTS
-from quayside.queries.dataset import Dataset, for_each_feed
+from quayside.queries.dataset import Dataset
 from quayside.retail import CLIENT, PRODUCT, SALE
 
 
 def new_rows_vs_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean client records whose id the table has never held, active or not."""
+    """The clean client records whose id the table has never held, active or not.
+
+    Only the key decides. Every batch meets the same snapshot, so an id shows up each time it is sent.
+    """
     data = Dataset(spark, data_dir)
     unseen = compare.absent_from(data.clean(CLIENT), CLIENT, data.stored(CLIENT))
     return unseen.select("record_id", "batch_date", *CLIENT.columns)
 
 
 def compare_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean product record's values beside those of the product's active rows."""
+    """Each clean product record's values beside those of the product's active rows.
+
+    Delivered values end in ``_fichier`` and stored ones in ``_table``. Nothing is filtered, so that any
+    notion of change can be applied afterwards.
+    """
     data = Dataset(spark, data_dir)
     return compare.side_by_side(data.clean(PRODUCT), PRODUCT, data.stored(PRODUCT)).drop("batch_date", "file_name")
 
 
 def changed_rows_by_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean records of the products for which their batch brings another list price."""
+    """The clean records of the products for which their batch brings another list price.
+
+    The price comparison is only an example: the operator takes any condition on delivered and stored
+    values.
+    """
     data = Dataset(spark, data_dir)
     repriced = F.col("prix_vente_produit_fichier") != F.col("prix_vente_produit_table")
     selected = compare.select_changed(
@@ -37,7 +48,10 @@ def changed_rows_by_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of each client batch on its own: what it would insert, version or leave, and why."""
+    """A dry run of each client batch on its own: what it would insert, version or leave, and why.
+
+    ``changed_columns`` and ``rows_to_expire`` reveal a faulty extract before it floods the history.
+    """
     data = Dataset(spark, data_dir)
     winners = accepted(find_defects(data.records(CLIENT), CLIENT, data.parents(CLIENT)))
     plan = compare.plan_merge(winners, CLIENT, data.stored(CLIENT))
@@ -45,7 +59,10 @@ def plan_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retired_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored product versions that loading the web shop's batches would expire, when, and by which file."""
+    """The stored product versions that loading the web shop's batches would expire, when, and by which file.
+
+    Systems that hold copies of products learn from this which ones go stale.
+    """
     data = Dataset(spark, data_dir)
     judged = judge(data.records(PRODUCT), PRODUCT, data.parents(PRODUCT), data.stored(PRODUCT))
     retired = compare.retired_versions(judged, PRODUCT, data.stored(PRODUCT))
@@ -53,7 +70,11 @@ def retired_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered sale, unit and amount of each batch, accounted for as new, already known or rejected."""
+    """Every delivered sale, unit and amount of each batch, accounted for as new, already known or rejected.
+
+    It explains the gap between a sender's totals and the store's. Records that could not be typed have no
+    amounts.
+    """
     data = Dataset(spark, data_dir)
     has_values = ~F.col("outcome").isin(*RECORD_DEFECTS)
     return (
@@ -68,7 +89,10 @@ def reconcile_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales resent with other values, which the load ignores, and what each would do to the revenue."""
+    """Sales resent with other values, which the load ignores, and what each would do to the revenue.
+
+    A record is compared with the last stored row of its key, unless some stored row already equals it.
+    """
     data = Dataset(spark, data_dir)
     return compare.ignored_corrections(data.records(SALE), SALE, data.stored(SALE)).selectExpr(
         "record_id",
@@ -79,8 +103,11 @@ def ignored_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keys_absent_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active clients and products that no valid record mentions. Loads never retire a key, so these linger."""
+    """Active clients and products that no valid record mentions. Loads never retire a key, so these linger.
+
+    ``invalid_records`` tells a key that is sent badly from one that is no longer sent.
+    """
     data = Dataset(spark, data_dir)
-    return for_each_feed(
+    return data.for_each_feed(
         [CLIENT, PRODUCT], lambda spec: compare.keys_not_delivered(data.records(spec), spec, data.stored(spec))
     )

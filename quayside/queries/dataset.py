@@ -16,6 +16,7 @@ from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
 from quayside.plans.maintenance import take_over
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.scratch import scratch_folder
+from quayside.session import concurrently
 from quayside.sources.archive import ARCHIVE_TYPES, restore_files
 from quayside.sources.records import record_types
 from quayside.sources.store import Store
@@ -80,7 +81,7 @@ class Dataset:
         take_over(store, FEEDS, self.folder)
         return store
 
-
-def for_each_feed(feeds: Sequence[FeedSpec], result: Callable[[FeedSpec], DataFrame]) -> DataFrame:
-    """The results for several feeds as one frame, with the feed's name in a first column."""
-    return union_all(result(spec).selectExpr(f"'{spec.name}' AS feed", "*") for spec in feeds)
+    def for_each_feed(self, feeds: Sequence[FeedSpec], result: Callable[[FeedSpec], DataFrame]) -> DataFrame:
+        """The results for several feeds as one frame, with the feed's name in a first column."""
+        results = concurrently(self.spark, result, feeds)
+        return union_all(rows.selectExpr(f"'{spec.name}' AS feed", "*") for spec, rows in zip(feeds, results))

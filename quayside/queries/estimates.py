@@ -16,7 +16,7 @@ from quayside.operators import sketches
 from quayside.operators.compare import absent_from
 from quayside.operators.matching import cluster_ids, one_edit_pairs
 from quayside.operators.quality import valid_records, with_nulls
-from quayside.queries.dataset import WEB_FEEDS, Dataset, for_each_feed
+from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import CLIENT, PRODUCT, SALE
 from quayside.scratch import materialize
 from quayside.sources.store import Change
@@ -34,32 +34,48 @@ _LOWER_CASE_NAMES = ("lower(nom_client) AS nom_client", "lower(pren_client) AS p
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different values in each web feed's columns, per batch and to date."""
+    """The estimated number of different values in each web feed's columns, per batch and to date.
+
+    A sudden drop or leap shows a column that was blanked or shifted. The estimates are off by about one
+    percent.
+    """
     data = Dataset(spark, data_dir)
-    return for_each_feed(WEB_FEEDS, lambda spec: sketches.distinct_profile(data.records(spec), spec))
+    return data.for_each_feed(WEB_FEEDS, lambda spec: sketches.distinct_profile(data.records(spec), spec))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of quantities and prices in each sales batch, which shows a mis-scaled delivery."""
+    """The estimated spread of quantities and prices in each sales batch, which shows a mis-scaled delivery.
+
+    Each estimate is a value that the batch really holds, and lies very near the stated rank.
+    """
     valid = valid_records(Dataset(spark, data_dir).records(SALE), SALE)
     return sketches.batch_quantiles(valid, ["qte_vente", "prix_achat", "prix_vente"], PERCENTS)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets, products and clients that hold at least a hundredth of the delivered sales."""
+    """The tickets, products and clients that hold at least a hundredth of the delivered sales.
+
+    These are mostly catch-all accounts, which distort reports and unbalance joins.
+    """
     records = Dataset(spark, data_dir).records(SALE)
     return sketches.hot_values(records, SALE, ["id_vente", "cd_produit", "id_client"], HOT_KEY_ONE_IN)
 
 
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a Bloom filter of the stored sale keys, and tell for each delivered key whether it may be among them."""
+    """Save a Bloom filter of the stored sale keys, and tell for each delivered key whether it may be among them.
+
+    False always means new, so only the few other keys need the full sales history.
+    """
     data = Dataset(spark, data_dir)
     keys = valid_records(data.records(SALE), SALE).groupBy(*SALE.key).agg(F.count("*").alias("records"))
     return KeyFilter.learn(data.stored(SALE), SALE, data.new_store()).screen(keys)
 
 
 def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of current clients with one postal code and given name, and surnames at most one edit apart."""
+    """Pairs of current clients with one postal code and given name, and surnames at most one edit apart.
+
+    Such ids probably belong to one person whose name was mistyped. Case is ignored.
+    """
     clients = Dataset(spark, data_dir).current(CLIENT).where("cd_postal_client IS NOT NULL")
     people = clients.selectExpr("id_client", "cd_postal_client", *_LOWER_CASE_NAMES)
     return one_edit_pairs(people, "id_client", ["cd_postal_client", "pren_client"], "nom_client").selectExpr(
@@ -68,7 +84,11 @@ def near_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client ids grouped into people. Ids are linked if any of their versions share a name and postal code."""
+    """Client ids grouped into people. Ids are linked if any of their versions share a name and postal code.
+
+    Links form chains, so a person is followed through moves and changes of name. A cluster bears its least
+    id.
+    """
     people = Dataset(spark, data_dir).stored(CLIENT).selectExpr("id_client", "cd_postal_client", *_LOWER_CASE_NAMES)
     return cluster_ids(people, "id_client", ["cd_postal_client", "nom_client", "pren_client"])
 
@@ -93,19 +113,28 @@ def suggest_product_subcategory(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fit_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered list price beside the usual one for its cost and sub-category, to expose typing errors."""
+    """Each delivered list price beside the usual one for its cost and sub-category, to expose typing errors.
+
+    The usual price lies on a least-squares line through the sub-category's current products.
+    """
     data = Dataset(spark, data_dir)
     checked = expected_prices(valid_records(data.records(PRODUCT), PRODUCT), fit_price_lines(data.current(PRODUCT)))
     return checked.select("record_id", "cd_sous_categorie", "prix_vente_produit", "training_rows", "expected_price")
 
 
 def forecast_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales rows of the last four weeks' nightly loads, beside a forecast from the loads before."""
+    """The sales rows of the last four weeks' nightly loads, beside a forecast from the loads before.
+
+    A night that falls well short of its forecast has probably lost a delivery.
+    """
     return backtest(Dataset(spark, data_dir).stored(SALE), HELD_OUT_DAYS)
 
 
 def score_suspect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales whose quantity, price or time is rare among stored sales, the most suspect first."""
+    """The clean sales whose quantity, price or time is rare among stored sales, the most suspect first.
+
+    They pass every rule and yet look wrong. ``reason`` names the oddest trait of each.
+    """
     data = Dataset(spark, data_dir)
     norms = SalesNorms.learn(data.stored(SALE), data.new_store())
     suspects = rank_suspects(norms.score(valid_records(data.records(SALE), SALE)), SUSPECT_SCORE)

@@ -10,7 +10,7 @@ from quayside.operators import profiling
 from quayside.operators.duplicates import compare_policies, number_copies
 from quayside.operators.quality import field_violations, mark_missing, with_nulls
 from quayside.plans.deliveries import warn_of_bad_files
-from quayside.queries.dataset import WEB_FEEDS, Dataset, for_each_feed
+from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.sources.archive import ArchiveSource
 from quayside.sources.files import read_folder
@@ -21,7 +21,10 @@ PREVIEW_RECORDS = 5
 
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the product files as text columns, with its file, its line number and whether it is malformed."""
+    """Every record of the product files as text columns, with its file, its line number and whether it is malformed.
+
+    Fields are matched to columns by each file's own header and unquoted, but not typed or checked.
+    """
     source = read_folder(spark, Dataset(spark, data_dir).delivery_folder([PRODUCT]), [PRODUCT])
     warn_of_bad_files(source.files)
     return with_nulls(source.records(PRODUCT), PRODUCT).selectExpr(
@@ -30,22 +33,36 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file's header fits its feed, and which feeds did not come on a delivery date."""
+    """Whether each file's header fits its feed, and which feeds did not come on a delivery date.
+
+    Run it before a load, while there is still time to ask the sender. The ``status`` is OK, NO_RECORDS,
+    WRONG_HEADER, EMPTY or ABSENT.
+    """
     return profiling.check_files(ArchiveSource(Dataset(spark, data_dir).archive(), FEEDS)).drop("records")
 
 
 def preview_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first few records of every file with a right header, as they were written."""
+    """The first few records of every file with a right header, as they were written.
+
+    A quick way to see what a sender really delivers. Malformed lines are shown too.
+    """
     return profiling.preview(ArchiveSource(Dataset(spark, data_dir).archive(), FEEDS), PREVIEW_RECORDS)
 
 
 def profile_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable file's columns, records, malformed records and records with a missing value."""
+    """Each readable file's columns, records, malformed records and records with a missing value.
+
+    This tells a damaged file from a sound one without loading either.
+    """
     return profiling.profile_files(read_folder(spark, Dataset(spark, data_dir).delivery_folder(), FEEDS))
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file and column, the type that its values suggest and how many are filled or missing."""
+    """For each file and column, the type that its values suggest and how many are filled or missing.
+
+    Declared types play no part, so a price column that turns up as text shows that the sender changed its
+    format.
+    """
     return profiling.profile_columns(ArchiveSource(Dataset(spark, data_dir).archive(), FEEDS))
 
 
@@ -55,18 +72,28 @@ def profile_feed_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale record's line number in its file."""
+    """Each sale record's line number in its file.
+
+    Record ids have gaps, but a reject has to name the line that the sender sees.
+    """
     return number_records(Dataset(spark, data_dir).records(SALE).select("record_id", "batch_date", "file_name"))
 
 
 def list_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the web shop's records with missing values are, what they miss, and whether that rejects them."""
+    """Where the web shop's records with missing values are, what they miss, and whether that rejects them.
+
+    ``row_index`` counts a file's records from 0. A record that lacks only its postal code is listed but not
+    rejected.
+    """
     data = Dataset(spark, data_dir)
-    return for_each_feed(WEB_FEEDS, lambda spec: profiling.incomplete_rows(data.records(spec), spec))
+    return data.for_each_feed(WEB_FEEDS, lambda spec: profiling.incomplete_rows(data.records(spec), spec))
 
 
 def split_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each web feed's records with and without all required values apart, and tell which are complete."""
+    """Write each web feed's records with and without all required values apart, and tell which are complete.
+
+    This is the first step of cleaning on its own, for feeds whose gaps are filled by hand.
+    """
     data = Dataset(spark, data_dir)
     outputs, lacking = data.new_store(), F.col("rejected")
 
@@ -75,17 +102,23 @@ def split_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
         written = outputs.split(mark_missing(data.records(spec), spec), tables)
         return written.selectExpr("record_id", "batch_date", "NOT rejected AS complete")
 
-    return for_each_feed(WEB_FEEDS, split)
+    return data.for_each_feed(WEB_FEEDS, split)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the web shop's records that breaks a requirement, a type or a length."""
+    """Every field of the web shop's records that breaks a requirement, a type or a length.
+
+    The reject log gives one reason per record. This gives all, so that a sender can fix them at once.
+    """
     data = Dataset(spark, data_dir)
-    return for_each_feed(WEB_FEEDS, lambda spec: field_violations(data.records(spec), spec, ["record_id"]))
+    return data.for_each_feed(WEB_FEEDS, lambda spec: field_violations(data.records(spec), spec, ["record_id"]))
 
 
 def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the first occurrences and the surplus copies of each sales batch apart, and tie each to its first."""
+    """Write the first occurrences and the surplus copies of each sales batch apart, and tie each to its first.
+
+    ``copy_number`` counts a batch's equal records in delivery order, and only number 1 is kept.
+    """
     data = Dataset(spark, data_dir)
     is_first = F.col("copy_number") == 1
     written = data.new_store().split(number_copies(data.records(SALE), SALE), {"kept": is_first, "surplus": ~is_first})
@@ -93,21 +126,30 @@ def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each clean client record, its rivals within the batch and the conflict policies that would keep it."""
+    """For each clean client record, its rivals within the batch and the conflict policies that would keep it.
+
+    It helps to choose a feed's ``on_conflict``: keep the first, keep the last, or reject all rivals.
+    """
     compared = compare_policies(Dataset(spark, data_dir).records(CLIENT), CLIENT)
     policies = ("kept_by_first", "kept_by_last", "kept_by_reject_all")
     return compared.select("record_id", "batch_date", "id_client", "variants", *policies)
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web batch's share of bad records, flagged if it is over twice the feed's share until then."""
+    """Each web batch's share of bad records, flagged if it is over twice the feed's share until then.
+
+    A sudden jump points to a broken export, which is better held back than loaded in part.
+    """
     data = Dataset(spark, data_dir)
-    batches = for_each_feed(WEB_FEEDS, lambda spec: profiling.count_unclean(data.records(spec), spec))
+    batches = data.for_each_feed(WEB_FEEDS, lambda spec: profiling.count_unclean(data.records(spec), spec))
     return profiling.flag_reject_jumps(batches, ["feed"])
 
 
 def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's clean sales by the day they were made, which shows the past days that it reopens."""
+    """Each batch's clean sales by the day they were made, which shows the past days that it reopens.
+
+    ``lag_days`` is negative for a sale that is dated after its delivery.
+    """
     sales = Dataset(spark, data_dir).clean(SALE).withColumn("sale_date", F.col("dt_vente").cast("date"))
     return sales.groupBy("batch_date", "sale_date", F.datediff("batch_date", "sale_date").alias("lag_days")).agg(
         F.count("*").alias("records"), F.count_distinct("id_vente").alias("tickets"), F.sum(revenue()).alias("revenue")

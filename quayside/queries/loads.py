@@ -58,44 +58,72 @@ def _load_one_feed(data: Dataset, spec: FeedSpec) -> DataFrame:
 
 
 def load_category_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category table, history included, after its files are loaded."""
+    """The category table, history included, after its files are loaded.
+
+    A changed label expires the old row and adds an active one, so past labels stay on record. If a batch
+    holds several labels for a code, the last good one wins.
+    """
     return _load_one_feed(Dataset(spark, data_dir), CATEGORY)
 
 
 def load_subcategory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sub-category table after its files are loaded. Records need an active category."""
+    """The sub-category table after its files are loaded. Records need an active category.
+
+    Moving to another category makes a new version, just as a new label does.
+    """
     return _load_one_feed(Dataset(spark, data_dir), SUBCATEGORY)
 
 
 def load_client_type_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client type table, history included, after its files are loaded."""
+    """The client type table, history included, after its files are loaded.
+
+    A type that a delivery leaves out stays active, and a date without a file changes nothing.
+    """
     return _load_one_feed(Dataset(spark, data_dir), CLIENT_TYPE)
 
 
 def load_client_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client table after its files are loaded. Records need an active client type."""
+    """The client table after its files are loaded. Records need an active client type.
+
+    A change to any attribute makes a new version. Postal codes are optional and stay text, so they keep
+    their leading zeros.
+    """
     return _load_one_feed(Dataset(spark, data_dir), CLIENT)
 
 
 def load_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table after its files are loaded. Records need an active sub-category."""
+    """The product table after its files are loaded. Records need an active sub-category.
+
+    Prices are compared as numbers, so writing 1.5 as 1.50 makes no new version.
+    """
     return _load_one_feed(Dataset(spark, data_dir), PRODUCT)
 
 
 def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table after its files are loaded. A sale needs an unseen key and an active product and client."""
+    """The sales table after its files are loaded. A sale needs an unseen key and an active product and client.
+
+    Stored sales never change. A key that comes again on a later date is passed over without a reject,
+    whatever its values.
+    """
     return _load_one_feed(Dataset(spark, data_dir), SALE)
 
 
 def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files of all six feeds, parents first, and return what became of every record."""
+    """Load the files of all six feeds, parents first, and return what became of every record.
+
+    This is the nightly run. A record may use a parent delivered on its own date or before, so a rejected
+    new parent orphans its children. The ``outcome`` is a reject reason, NEW, CHANGED or UNCHANGED.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store()
     return record_outcomes(store, load_files(store, data.delivery_folder(), FEEDS))
 
 
 def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an empty store, load all files into it, and list the rows that it then holds."""
+    """Create an empty store, load all files into it, and list the rows that it then holds.
+
+    This is how a new installation starts. Afterwards every dimension key has exactly one active row.
+    """
     data = Dataset(spark, data_dir)
     store = data.new_store()
     store.create(ledger.store_tables(FEEDS))
@@ -104,7 +132,11 @@ def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load of all files adds to the reject log."""
+    """The rows that a load of all files adds to the reject log.
+
+    Each names the folder, file and line of a record, holds its fields as JSON and gives the reason, which
+    is all a sender needs to mend it.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store()
     load_files(store, data.delivery_folder(), FEEDS)
@@ -112,21 +144,31 @@ def write_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all files and report, per feed and date, the files, the records by outcome and the time taken."""
+    """Load all files and report, per feed and date, the files, the records by outcome and the time taken.
+
+    The counts by outcome add up to the records read, so no record can go astray unnoticed.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store()
     return write_report(store, load_files(store, data.delivery_folder(), FEEDS))
 
 
 def clean_client_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the client files, and return the clean rows with their line numbers and lineage."""
+    """Stage the client files, and return the clean rows with their line numbers and lineage.
+
+    Only the files themselves are checked, so this can run before the store is at hand. The rejects are
+    written beside the staging table.
+    """
     data = Dataset(spark, data_dir)
     records = clean_files(data.new_store(), data.delivery_folder([CLIENT]), CLIENT)
     return stamp(records.where("defect IS NULL"), CLIENT).select("num_ligne", *CLIENT.table_columns)
 
 
 def clean_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the sales files, and return every record: typed values if it is clean, else the reason why not."""
+    """Stage the sales files, and return every record: typed values if it is clean, else the reason why not.
+
+    Copies are found after typing and across all files of a batch. One bad record never stops the others.
+    """
     data = Dataset(spark, data_dir)
     records = clean_files(data.new_store(), data.delivery_folder([SALE]), SALE)
     blanked = records.withColumns({column: F.expr(f"IF(defect IS NULL, {column}, NULL)") for column in SALE.columns})
@@ -134,7 +176,10 @@ def clean_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table that cleaning the product files leaves, in the columns and types of the product table."""
+    """The staging table that cleaning the product files leaves, in the columns and types of the product table.
+
+    This is for teams that merge with tools of their own and need only clean, typed rows.
+    """
     data = Dataset(spark, data_dir)
     staging = data.new_store()
     clean_files(staging, data.delivery_folder([PRODUCT]), PRODUCT)
@@ -142,7 +187,11 @@ def stage_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_web_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web shop's clients, products and sales, and return the sales that were appended."""
+    """Load the web shop's clients, products and sales, and return the sales that were appended.
+
+    These feeds come as tables and not as files. Loading them together lets a sale use a client or product
+    delivered on the same day.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store()
     load_records(store, {spec: data.records(spec) for spec in WEB_FEEDS}, data_dir)
@@ -150,7 +199,10 @@ def load_web_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_client_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client table after catching up on a backlog, with only each client's latest state merged."""
+    """The client table after catching up on a backlog, with only each client's latest state merged.
+
+    After an outage this adds at most one version per client, where replaying every batch could add many.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store()
     load_records(store, {CLIENT: data.records(CLIENT)}, data_dir, latest_only=True)
@@ -158,7 +210,11 @@ def merge_client_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_declared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of a feed that is not built in: the ``events`` table, loaded one day at a time."""
+    """The history of a feed that is not built in: the ``events`` table, loaded one day at a time.
+
+    It shows that a declaration is all a new feed needs, here with a key of two columns and one tracked
+    value.
+    """
     data = Dataset(spark, data_dir)
     store = data.new_store()
     store.create(ledger.store_tables([USER_EVENT]))

@@ -68,7 +68,7 @@ WRITE_REJECT_LOG_SQL = f"""
 WITH {file_screening(*FEEDS)}, {checking(*FEEDS)}
 SELECT file_name AS lb_nom_fichier, num_ligne AS num_ligne_rejet, content AS lb_ligne_rejet,
        CASE defect
-           WHEN 'MALFORMED' THEN 'Ligne mal formée : guillemets ou nombre de champs incorrects'
+           WHEN 'MALFORMED' THEN 'Ligne mal formée : encodage, guillemets ou nombre de champs incorrects'
            WHEN 'NULL_VALUE' THEN 'Données qui contiennent des valeurs nulles'
            WHEN 'BAD_TYPE' THEN 'Données dont le format ne correspond pas au type déclaré'
            WHEN 'TOO_LONG' THEN 'Données qui dépassent la longueur déclarée'

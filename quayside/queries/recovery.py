@@ -31,7 +31,11 @@ class _StoreThatFailsOnClients(Store):
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break off a full load within the last date's clients, start it again, and count each batch in the store."""
+    """Break off a full load within the last date's clients, start it again, and count each batch in the store.
+
+    The run dies with the client rejects written but not the client table. The restart skips what was
+    committed, and ends with the counts of an unbroken run.
+    """
     data = Dataset(spark, data_dir)
     store, root = data.working_store(), data.delivery_folder()
     if dates := delivery_dates(spark, root):
@@ -44,7 +48,10 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web shop's clients, submit the latest batch again, and count each batch in the store."""
+    """Load the web shop's clients, submit the latest batch again, and count each batch in the store.
+
+    Schedulers retry. The second run must add no version and log no reject again.
+    """
     data = Dataset(spark, data_dir)
     store, records = data.working_store(), data.records(CLIENT)
     load_records(store, {CLIENT: records}, data_dir)

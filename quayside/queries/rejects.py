@@ -22,7 +22,10 @@ SAMPLE_SIZE = 25
 
 
 def check_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean sales with and without active parents apart, and return each one's first failure, if any."""
+    """Write the clean sales with and without active parents apart, and return each one's first failure, if any.
+
+    The product is checked before the client, and a parent with only expired rows fails.
+    """
     data = Dataset(spark, data_dir)
     marked = mark_orphans(data.clean(SALE), SALE, data.parents(SALE), hot_record_keys(data.records(SALE), SALE))
     passes = F.col("failed_parent").isNull()
@@ -32,7 +35,10 @@ def check_parent_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown products and clients that block the most sales."""
+    """The unknown products and clients that block the most sales.
+
+    Adding these codes first frees the most records. A sale may count for both of its parents.
+    """
     data = Dataset(spark, data_dir)
     return rank_missing_parents(data.clean(SALE), SALE, data.parents(SALE), revenue(), TOP_CODES).selectExpr(
         "parent", "place", "code", "blocked_records", "blocked_amount AS blocked_revenue", "first_batch"
@@ -40,36 +46,57 @@ def top_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_orphan_code_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unknown code of a sale, the active key that it equals but for case or padding."""
+    """For each unknown code of a sale, the active key that it equals but for case or padding.
+
+    A code is suggested only if exactly one key fits. Nothing is changed.
+    """
     data = Dataset(spark, data_dir)
     suggestions = suggest_codes(data.clean(SALE), SALE, data.parents(SALE))
     return suggestions.select("record_id", "parent", "code", "candidates", "suggested_code")
 
 
 def orphan_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shops' orphan sales, counted by the rejected or undelivered record that they go back to."""
+    """The shops' orphan sales, counted by the rejected or undelivered record that they go back to.
+
+    One bad category line can orphan sub-categories, their products and all their sales. This names the line
+    to fix.
+    """
     data = Dataset(spark, data_dir)
     causes = find_root_causes(data.working_store(), SALE, ArchiveSource(data.archive(), FEEDS))
     return causes.withColumnRenamed("orphans", "orphan_sales")
 
 
 def replay_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales recovered from the reject log because their product and client have arrived since."""
+    """The sales recovered from the reject log because their product and client have arrived since.
+
+    Their files are gone, so the records are read from the log and validated again. A second replay adds
+    nothing.
+    """
     return replay_orphans(Dataset(spark, data_dir).working_store(), SALE, datetime.now())
 
 
 def retry_orphans_with_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that come before their product or client, and the date on which each can be released."""
+    """The sales that come before their product or client, and the date on which each can be released.
+
+    Released sales are written by that date. Those whose parents never come have none, and stay in a holding
+    table.
+    """
     data = Dataset(spark, data_dir)
     held = hold_early_records(data.working_store(), SALE, {spec: data.records(spec) for spec in WEB_FEEDS})
     return held.select("record_id", "batch_date", "cd_produit", "id_client", "release_date", "wait_days")
 
 
 def reject_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged rejects per day, feed and reason, both with and without those that reruns logged again."""
+    """Logged rejects per day, feed and reason, both with and without those that reruns logged again.
+
+    ``log_rows`` counts all rows of the log, and ``rejected_records`` each file and line once.
+    """
     return summarize_log(Dataset(spark, data_dir).reject_log())
 
 
 def sample_rejects_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of the logged rejects of each feed and reason."""
+    """A repeatable random sample of the logged rejects of each feed and reason.
+
+    It is small enough to read by hand. A reject is no likelier to be drawn for having been logged often.
+    """
     return sample_log(Dataset(spark, data_dir).reject_log(), SAMPLE_SIZE)

@@ -29,42 +29,62 @@ def _play(data: Dataset, replays: Sequence[Replay], start: Callable[[Store], lis
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the shops' files as they land, and report each file's records by defect."""
+    """Validate the shops' files as they land, and report each file's records by defect.
+
+    Valid records go on at once, typed. Bad records and refused files are quarantined, and no file counts
+    twice.
+    """
     data = Dataset(spark, data_dir)
     files = Replay.of_archive(data.archive(), FEEDS)
     return intake_report(_play(data, [files], lambda store: start_intake(store, FEEDS, files.inbox)))
 
 
 def stream_client_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client table after the web shop's batches are loaded as they arrive."""
+    """The client table after the web shop's batches are loaded as they arrive.
+
+    The history is the one that nightly loads would give, however the batches are grouped.
+    """
     data = Dataset(spark, data_dir)
     clients = Replay.of_records(data.records(CLIENT))
     return _play(data, [clients], lambda store: start_loading(store, CLIENT, clients.inbox)).read(CLIENT.table)
 
 
 def stream_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that are appended when the web shop's batches are loaded as they arrive."""
+    """The sales that are appended when the web shop's batches are loaded as they arrive.
+
+    Each new line is appended exactly once, and none is dropped for being late.
+    """
     data = Dataset(spark, data_dir)
     sales = Replay.of_records(data.records(SALE))
     return loaded_rows(_play(data, [sales], lambda store: start_loading(store, SALE, sales.inbox)), SALE.table, [SALE])
 
 
 def stream_sales_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct streamed sale once, leaving out those that come over thirty days late."""
+    """Each distinct streamed sale once, leaving out those that come over thirty days late.
+
+    Senders repeat rows within a batch and on later days. The thirty days bound what has to be remembered;
+    later sales are quarantined.
+    """
     data = Dataset(spark, data_dir)
     sales = Replay.of_records(data.records(SALE))
     return _play(data, [sales], lambda store: start_deduplication(store, sales.inbox)).read(DISTINCT_SALES)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals of streamed sales per hour and client type, leaving out those over a week late."""
+    """Running totals of streamed sales per hour and client type, leaving out those over a week late.
+
+    Sales count in the hour they were made. A client without a current row counts as UNKNOWN.
+    """
     data = Dataset(spark, data_dir)
     sales = Replay.of_records(data.records(SALE))
     return HOURLY_SALES.read(_play(data, [sales], lambda store: start_hourly_totals(store, sales.inbox)))
 
 
 def stream_sales_await_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed sale of an unknown client, with that client's first record if it came within two days."""
+    """Each streamed sale of an unknown client, with that client's first record if it came within two days.
+
+    A first purchase often arrives before its client. Sales that find no match end up as orphans.
+    """
     data = Dataset(spark, data_dir)
     sales, clients = Replay.of_records(data.records(SALE)), Replay.of_records(data.records(CLIENT))
     played = _play(data, [sales, clients], lambda store: start_awaiting_clients(store, sales.inbox, clients.inbox))

@@ -31,34 +31,52 @@ def _copy_of_store(data: Dataset) -> Store:
 
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven typed tables, copy the existing rows in, and describe every column as written."""
+    """Create the seven typed tables, copy the existing rows in, and describe every column as written.
+
+    This moves an existing store into the library's care, and shows that no column lost values on the way.
+    """
     reopened = Store(spark, _copy_of_store(Dataset(spark, data_dir)).root)
     return audit.describe_columns({table: reopened.read(table) for table in reopened.tables})
 
 
 def count_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each of the seven tables, history included."""
+    """The number of rows in each of the seven tables, history included.
+
+    The quickest check of what a load or a purge has done.
+    """
     return audit.count_rows(_stored_tables(Dataset(spark, data_dir)))
 
 
 def purge_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty a copy of the seven tables, and report how many rows each one lost."""
+    """Empty a copy of the seven tables, and report how many rows each one lost.
+
+    The tables keep their columns and types, so the next load can start from nothing.
+    """
     return maintenance.purge_tables(_copy_of_store(Dataset(spark, data_dir)), FEEDS)
 
 
 def scan_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business columns of all active client rows."""
+    """The business columns of all active client rows.
+
+    This is what other systems read. An id with several active rows appears that often.
+    """
     return history.scan(Dataset(spark, data_dir).stored(CLIENT), CLIENT.columns, active_only=True)
 
 
 def scan_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cost and list price that each product has had."""
+    """Every cost and list price that each product has had.
+
+    Expired rows are included, and only the chosen columns are read from disk.
+    """
     columns = ["cd_produit", "prix_achat_produit", "prix_vente_produit", "dt_insertion", "bl_ligne_active"]
     return history.scan(Dataset(spark, data_dir).stored(PRODUCT), columns)
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a table holds more than once, although its loads take them to be unique."""
+    """The keys that a table holds more than once, although its loads take them to be unique.
+
+    Of a dimension only the active rows count. ``variants`` is 1 if the rows agree in all business values.
+    """
     data = Dataset(spark, data_dir)
 
     def repeated(spec: FeedSpec) -> DataFrame:
@@ -71,49 +89,77 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link between two tables, the rows whose parent is unknown or expired."""
+    """For each link between two tables, the rows whose parent is unknown or expired.
+
+    The tables enforce no links, and parents are checked only at load time.
+    """
     return audit.audit_links(FEEDS, Dataset(spark, data_dir).stored)
 
 
 def client_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client history as numbered versions with start and end times."""
+    """The client history as numbered versions with start and end times.
+
+    A flag alone cannot tell what held on a past date. A period lasts until the id's next load time, so
+    periods neither overlap nor leave gaps.
+    """
     return history.validity_periods(Dataset(spark, data_dir).stored(CLIENT), CLIENT)
 
 
 def client_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change to a client attribute, with the old value, the new one and the file that brought it."""
+    """Every change to a client attribute, with the old value, the new one and the file that brought it.
+
+    It answers who changed what and when, one row per attribute. An id's first version is no change.
+    """
     return history.change_log(Dataset(spark, data_dir).stored(CLIENT), CLIENT)
 
 
 def products_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product catalogue as it stood at the end of each month."""
+    """The product catalogue as it stood at the end of each month.
+
+    A product appears in every month from its first load on, which is what monthly reports join to.
+    """
     return history.month_end_snapshots(Dataset(spark, data_dir).stored(PRODUCT), PRODUCT)
 
 
 def repair_active_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the client table with exactly one active row per id, and return it beside the old flags."""
+    """Rewrite the client table with exactly one active row per id, and return it beside the old flags.
+
+    Broken loads left ids with no active row or with several. The id's last row becomes the active one.
+    """
     return maintenance.repair_flags(Dataset(spark, data_dir).working_store(), CLIENT)
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the product table without versions that change nothing, and return it with the rows folded."""
+    """Rewrite the product table without versions that change nothing, and return it with the rows folded.
+
+    Only successive equal rows are folded, so a price that goes A, B, A keeps its three rows.
+    """
     return maintenance.compact_table(Dataset(spark, data_dir).working_store(), PRODUCT)
 
 
 def deduplicate_stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the sales table without the rows that were loaded twice, and return it with the copies counted."""
+    """Rewrite the sales table without the rows that were loaded twice, and return it with the copies counted.
+
+    The row loaded first stays. Rows that share a key but differ in a value all stay.
+    """
     return maintenance.deduplicate_table(Dataset(spark, data_dir).working_store(), SALE)
 
 
 def mend_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the client table with postal codes like ``4120.0`` restored, and return the rows that changed."""
+    """Rewrite the client table with postal codes like ``4120.0`` restored, and return the rows that changed.
+
+    Earlier loads took such codes through a floating-point column, which cost them their leading zeros.
+    """
     store = Dataset(spark, data_dir).working_store()
     mended = maintenance.restore_codes(store, CLIENT, "cd_postal_client", POSTAL_CODE_DIGITS)
     return mended.select("id_client", "dt_insertion", "bl_ligne_active", "stored_code", "cd_postal_client")
 
 
 def roll_back_loads(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Undo the loads of clients, products and sales since ``cutoff``, and list the rows that remain."""
+    """Undo the loads of clients, products and sales since ``cutoff``, and list the rows that remain.
+
+    A client or product that loses a version gets its last remaining one back as the active row.
+    """
     store, feeds = Dataset(spark, data_dir).working_store(), (CLIENT, PRODUCT, SALE)
     maintenance.roll_back_tables(store, feeds, cutoff)
     return row_index(store, feeds)

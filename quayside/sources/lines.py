@@ -53,9 +53,9 @@ class LineSource(ABC):
         return {spec.name: counted.get(spec.name, 0) for spec in self.feeds}
 
     def fields(self, feeds: Sequence[FeedSpec]) -> DataFrame:
-        """The lines with their ``fields`` in file order, null if the quoting or the field count is wrong."""
+        """The lines with their ``fields`` in file order, null if the encoding, quoting or field count is wrong."""
         split = per_feed(feeds, lambda spec: spec.delimiter, lambda mark: split_line(F.col("line_text"), mark))
-        fitting = F.when(F.size("fields") == F.size("positions"), F.col("fields"))
+        fitting = F.expr("IF(size(fields) = size(positions) AND is_valid_utf8(line_text), fields, NULL)")
         return self.lines(feeds).withColumn("fields", split).withColumn("fields", evaluated_once(fitting))
 
     def records(self, spec: FeedSpec) -> DataFrame:
@@ -65,7 +65,7 @@ class LineSource(ABC):
             *(column for column in lines.columns if column not in ("feed", "line_text", "fields", "positions")),
             *(f"fields[positions[{index}]] AS `{column}`" for index, column in enumerate(spec.columns)),
             f"IF(fields IS NULL, '{MALFORMED}', NULL) AS defect",
-            "IF(fields IS NULL, line_text, NULL) AS line_text",
+            "IF(fields IS NULL, make_valid_utf8(line_text), NULL) AS line_text",
         )
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem, glob_escape
 from quayside.frames import conform, ddl, empty_frame
-from quayside.functions.logic import first_label
 from quayside.session import concurrently
 
 # Starts the paths of a store's own parts, which are relative so that the store can be moved.
 _OWN = "<store>/"
+_TABLE = "part_table"
 _LABEL = "part_label"
 
 
@@ -117,11 +117,12 @@ class Store:
         self.declare(table, dict(rows.dtypes))
         types = self._types[table]
         typed = conform(rows, types, keep=[column for column in rows.columns if column not in types])
-        if by is not None:
-            return self.route(typed, {table: F.lit(True)}, by, prefix)
         path = self._new_path(table)
-        typed.write.parquet(self._locate(path))
-        return [Part(table, path)]
+        if by is None:
+            typed.write.parquet(self._locate(path))
+            return [Part(table, path)]
+        typed.withColumn(_LABEL, by).write.partitionBy(_LABEL).parquet(self._locate(path))
+        return [Part(table, folder, prefix + label) for label, folder in self._partitions(path).items()]
 
     def route(
         self, rows: DataFrame, tables: Mapping[str, Column], by: Column | None = None, prefix: str = ""
@@ -134,15 +135,20 @@ class Store:
             self.declare(table, dict(rows.dtypes))
             if lacking := self._types[table].items() - set(rows.dtypes):
                 raise ValueError(f"the rows for {table} lack the columns {sorted(lacking)}")
-        label = F.concat_ws(".", first_label(tables), F.lit(by).cast("string"))
-        path, parts = self._new_path(next(iter(tables))), []
-        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(self._locate(path))
-        for name in self._files.names(self._locate(path)):
-            table, _, value = unquote(name.removeprefix(f"{_LABEL}=")).partition(".")
-            if table not in tables:
-                raise ValueError(f"some rows belong to none of the tables {sorted(tables)}")
-            parts.append(Part(table, f"{path}/{name}", prefix + value))
-        return parts
+        names, path = list(tables), self._new_path(next(iter(tables)))
+        # The writer sorts by the partition columns, and numbers sort several times faster than names.
+        number = F.coalesce(*(F.when(tables[name], n) for n, name in enumerate(names)), F.lit(-1))
+        levels = {_TABLE: number} if by is None else {_TABLE: number, _LABEL: by}
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(self._locate(path))
+
+        written = self._partitions(path)
+        if "-1" in written:
+            raise ValueError(f"some rows belong to none of the tables {names}")
+        return [
+            Part(names[int(n)], folder, prefix + label)
+            for n, of_table in written.items()
+            for label, folder in ({"": of_table} if by is None else self._partitions(of_table)).items()
+        ]
 
     def commit(self, *changes: Change) -> None:
         """Make the changes visible, all at once."""
@@ -188,7 +194,7 @@ class Store:
         Whoever runs the store may delete them while no job is running and the summaries are up to date.
         """
         used = {self._locate(part.path) for part in self._parts}
-        partly_used = {path.rpartition("/")[0] for path in used}
+        partly_used = {path.rsplit("/", depth)[0] for path in used for depth in (1, 2)}
 
         def unused(folder: str) -> Iterator[str]:
             for path in (f"{folder}/{name}" for name in self._files.names(folder)):
@@ -199,6 +205,10 @@ class Store:
 
         return [path for table in self._types for path in unused(f"{self.root}/{table}")]
 
+    def _partitions(self, path: str) -> dict[str, str]:
+        """The folders that a partitioned write left under ``path``, by their value."""
+        return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self._files.names(self._locate(path))}
+
     def _new_path(self, table: str) -> str:
         return f"{_OWN}{table}/{uuid4().hex}"
 

@@ -27,7 +27,7 @@ RESERVED_COLUMNS = frozenset(
     """
     feed batch_date file_name num_ligne record_id line_text defect failed_parent outcome variants known_from
     lb_nom_fichier dt_insertion bl_ligne_active lb_job_name version_number valid_from valid_to
-    part_label row_id key_digest read_slot step
+    part_table part_label row_id key_digest read_slot step
     """.split()
 )
 

@@ -40,6 +40,13 @@ def test_files_can_be_inspected_without_a_store(run):
     assert "|BAD_TYPE|1|" in run("clean --input ~/data --store ~/staging --feed TOWN")
 
 
+def test_faulty_records_are_listed_with_their_places(run, tmp_path):
+    deliver(tmp_path / "data", TOWN, 3, "2;Fine", "malformed", "x;")
+    assert "_TOWN.csv|2|label|true|" in run("incomplete --input ~/data --feed TOWN --date 2026-01-03")
+    faults = run("faults --input ~/data --feed TOWN --date 2026-01-03")
+    assert faults.count("_TOWN.csv") == 2 and "|3|town_id|BAD_TYPE|x|" in faults and "|3|label|NULL_VALUE|" in faults
+
+
 def test_a_store_from_creation_to_purge(spark, run, tmp_path):
     assert "|ods_town|0|" in run("create --store ~/a")
     assert "|TOWN|2026-01-01|1|0|2|" in run("load --input ~/data --store ~/a")

@@ -48,6 +48,17 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_line_in_another_encoding_is_malformed_rather_than_garbled(spark, tmp_path):
+    # The Latin-1 line is deliberately corrupted text, made up for the test.
+    path = deliver(tmp_path, CATEGORY, 1, "c1|thé", "")
+    path.write_bytes(path.read_bytes() + "c2|café".encode("latin-1"))
+    found = read_folder(spark, str(tmp_path), [CATEGORY]).records(CATEGORY)
+    assert rows_of(found, "num_ligne", "lb_categorie", "defect", "line_text") == [
+        (1, "thé", None, None),
+        (2, None, "MALFORMED", "c2|caf\N{REPLACEMENT CHARACTER}"),
+    ]
+
+
 def test_every_file_gets_a_verdict_and_only_right_headers_give_records(spark, tmp_path):
     headers = {
         "blank": "  \n",

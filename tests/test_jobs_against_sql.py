@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,11 @@ def test_job_equals_its_sql(name, results, data_dirs):
     assert_equals_sql(result, STATED[name], data_dirs[name], UNSTATED.get(name, ()))
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []
+
+
 def test_only_estimates_and_samples_lack_sql():
     assert set(JOBS) - set(STATED) == {
         "approx_distinct_profile",
