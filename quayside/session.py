@@ -36,11 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the settings on which the session has no choice of its own."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings on which the session has no choice of its own, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 class Actions(ThreadPoolExecutor):

@@ -20,12 +20,14 @@ from quayside.spec import FeedSpec
 # lie long before it is delivered.
 MAX_FILE_AGE = "3650d"
 
-# Weeks of sales do not fit on the executors' heaps, where Spark keeps state unless told otherwise.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Weeks of sales do not fit on the executors' heaps, where Spark keeps state unless told otherwise.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output here waits for a watermark, so old state can as well be dropped with the next arrival.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -54,10 +56,15 @@ def start(
         with scratch_scope(store.spark):
             store.commit(handle(batch), Change(marks={mark: number}))
 
-    set_unless_chosen(store.spark, STATE_SETTINGS)
     writer = stream.writeStream.foreachBatch(process).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
+    # A query copies the session's settings as it starts. The session's other queries should not get these.
+    lent = set_unless_chosen(store.spark, STREAM_SETTINGS)
+    try:
+        return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
+    finally:
+        for setting in lent:
+            store.spark.conf.unset(setting)
 
 
 def start_appending(stream: DataFrame, store: Store, table: str, interval: str | None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from quayside.retail import CATEGORY, CLIENT, PRODUCT, SALE
 from quayside.sources.store import Store
 from quayside.streaming import intake, waiting
 from quayside.streaming.loading import start_loading
-from quayside.streaming.runtime import wait_for
+from quayside.streaming.runtime import STREAM_SETTINGS, wait_for
 from quayside.streaming.sales import (
     DISTINCT_SALES,
     HOURLY_SALES,
@@ -58,7 +58,10 @@ def test_a_sale_dated_ahead_is_remembered_and_makes_no_other_late(store, send):
         ("too late", "1", "TOO_LATE"),
     ]
     # January's sales have left the state.
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    state = queries[0].lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 2
+    assert "rocksdbPutCount" in state.customMetrics
+    assert not any(store.spark.conf.get(setting, None) for setting in STREAM_SETTINGS)
 
 
 def test_a_micro_batch_that_runs_again_after_a_crash_counts_once(spark, shop, send):
