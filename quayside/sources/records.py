@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import in_order, position, running_total
 from quayside.outcomes import NULL_VALUE
+from quayside.scratch import materialize
 from quayside.spec import FeedSpec
 
 _FILE = ["batch_date", "file_name"]
@@ -64,4 +65,5 @@ def daily_records(table: DataFrame, spec: FeedSpec, time: str, order: Sequence[s
         *sort_columns,
     )
     numbered = in_order(records, _FILE, [*sort_columns, "_stored_at"], {"num_ligne": position()})
-    return numbered.select("batch_date", "file_name", "num_ligne", *spec.columns, "defect", "line_text")
+    # A load reads its records more than once, and should not sort them again each time.
+    return materialize(numbered.select("batch_date", "file_name", "num_ligne", *spec.columns, "defect", "line_text"))
