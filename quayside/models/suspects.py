@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.planning import evaluated_once
-from quayside.operators.duplicates import delivery_order, first_copies
+from quayside.operators.batches import delivery_order
+from quayside.operators.duplicates import first_copies
 from quayside.operators.hot_keys import find_hot_keys
 from quayside.operators.joins import salted_lookup
 from quayside.operators.ordering import in_order, position

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.logic import all_labels, differs
-from quayside.operators.duplicates import first_copies, hot_record_keys
+from quayside.operators.batches import hot_record_keys
+from quayside.operators.duplicates import first_copies
 from quayside.operators.history import scan
 from quayside.operators.hot_keys import find_hot_keys
 from quayside.operators.joins import lookup, salted_lookup

@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.batches import delivery_order, hot_record_keys
 from quayside.operators.grouping import KeyGroups, by_key
-from quayside.operators.hot_keys import HotKeys, find_hot_keys, group_limit
 from quayside.operators.ordering import earliest, in_order, position
 from quayside.operators.quality import valid_records, validate, with_types
 from quayside.outcomes import DUPLICATE, KEY_CONFLICT
 from quayside.spec import KEEP_ALL, KEEP_FIRST, KEEP_LAST, REJECT_ALL, FeedSpec
 
 
-def delivery_order(records: DataFrame) -> list[str]:
-    """The columns that order a batch's records, and so tell them apart."""
-    return ["file_name", "num_ligne" if "num_ligne" in records.columns else "record_id"]
-
-
 def _place(records: DataFrame) -> str:
     return f"struct({', '.join(delivery_order(records))})"
 
@@ -32,18 +27,6 @@ def _reject(records: DataFrame, condition: str, reason: str, used: Sequence[str]
     return records.withColumn("defect", F.expr(f"coalesce(defect, IF({condition}, '{reason}', NULL))")).drop(*used)
 
 
-def hot_record_keys(records: DataFrame, spec: FeedSpec, size: int | None = None) -> dict[str, HotKeys]:
-    """The hot values of the feed's own key and of each parent's among delivered records, by feed name.
-
-    If the number of records is given as ``size`` and is small, they are not read.
-    """
-    keys = {feed.name: feed.key for feed in (spec, *spec.parents)}
-    if size is not None and size <= group_limit(records.sparkSession):
-        return {name: HotKeys(key) for name, key in keys.items()}
-    identity = ["batch_date", *delivery_order(records)]
-    return dict(zip(keys, find_hot_keys(with_types(records, spec), *keys.values(), identity=identity)))
-
-
 def reject_copies(validated: DataFrame, spec: FeedSpec, groups: KeyGroups) -> DataFrame:
     """Set the ``defect`` of every valid record that repeats an earlier one of its batch."""
     marked = groups.mark_first(validated, ["batch_date", *spec.attributes, "defect"], delivery_order(validated))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import require_same_types
-from quayside.operators.hot_keys import HotKeys
+from quayside.operators.hot_keys import HotKeys, find_hot_keys
 from quayside.operators.joins import salted_lookup
 from quayside.scratch import materialize
 
@@ -62,11 +62,11 @@ class _Windows(KeyGroups):
 
 
 class _Joins(KeyGroups):
-    """For written rows of hot keys."""
+    """For the ``written`` rows of hot keys, and what a rule derives from them."""
 
-    def __init__(self, hot: HotKeys):
+    def __init__(self, hot: HotKeys, written: DataFrame):
         super().__init__(hot.key)
-        self._hot = hot
+        self._hot, self._written = hot, written
 
     def within(self, rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         group = [*self.key, *by]
@@ -77,9 +77,9 @@ class _Joins(KeyGroups):
         return self._join(rows, _aggregated(table.where(self._hot.condition), self.key, aggregates), self.key)
 
     def _join(self, rows: DataFrame, totals: DataFrame, group: Sequence[str]) -> DataFrame:
+        (large,) = find_hot_keys(self._written, group, identity=self._hot.identity)
         # Once they are written, Spark knows the size of the totals. Usually they are small enough to broadcast.
-        written = materialize(totals)
-        return salted_lookup(rows, written, group, self._hot, rows_per_key=written.count())
+        return salted_lookup(rows, materialize(totals), group, large)
 
 
 def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,5 +95,6 @@ def by_key(rows: DataFrame, hot: HotKeys, rule: Callable[[DataFrame, KeyGroups],
     hashed, windows = _hashed(rows, hot.key), _Windows(hot.key)
     result = rule(hashed.where(~hot.condition).repartition(*windows.columns), windows)
     if hot:
-        result = result.unionByName(rule(materialize(hashed.where(hot.condition)), _Joins(hot)))
+        written = materialize(hashed.where(hot.condition))
+        result = result.unionByName(rule(written, _Joins(hot, written)))
     return result.drop(_HASH)

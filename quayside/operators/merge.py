@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.duplicates import delivery_order, hot_record_keys, reject_conflicts, reject_copies
+from quayside.operators.batches import delivery_order, hot_record_keys
+from quayside.operators.duplicates import reject_conflicts, reject_copies
 from quayside.operators.grouping import KeyGroups, by_key
 from quayside.operators.hot_keys import HotKeys
 from quayside.operators.joins import lookup
@@ -55,7 +56,7 @@ def judge(
 
     With ``latest_only``, a dimension key's earlier batches are passed over.
     """
-    rivals = stored if spec.is_dimension else _within_reach(stored, records, spec, size)
+    rivals = _within_reach(stored, records, spec, size)
 
     def decide(checked: DataFrame, groups: KeyGroups) -> DataFrame:
         sifted = _reject_in_turn(spec, checked, groups)
@@ -68,9 +69,9 @@ def judge(
 
 
 def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: int | None) -> DataFrame:
-    """The stored facts, narrowed to the hashes of the delivered keys if the table dwarfs the delivery.
+    """The stored rows, narrowed to the hashes of the delivered keys if the table dwarfs the delivery.
 
-    That is the nightly case, in which the history is then only scanned and not shuffled.
+    That is the nightly case, in which the table is then only scanned and not shuffled.
     """
     if size is None or size > MAX_BROADCAST_KEYS or stored.count() <= 10 * size:
         return stored

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import union_all
-from quayside.operators.duplicates import delivery_order, first_copies, hot_record_keys
+from quayside.operators.batches import delivery_order, hot_record_keys
+from quayside.operators.duplicates import first_copies
 from quayside.operators.joins import lookup
 from quayside.operators.merge import check, find_defects
 from quayside.operators.parents import Known, failed_value, key_text, names_parent, reject_orphans

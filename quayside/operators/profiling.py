@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.functions.fields import NUMERIC, WHOLE, missing_as_null, written_as
-from quayside.operators.duplicates import delivery_order
+from quayside.operators.batches import delivery_order
 from quayside.operators.quality import mark_missing, validate
 from quayside.sources.lines import ABSENT, FILE, LineSource, is_refused, per_feed
 from quayside.sources.records import number_records

@@ -102,7 +102,7 @@ def roll_back_tables(store: Store, feeds: Sequence[FeedSpec], cutoff: datetime)
     def undo(spec: FeedSpec) -> Change:
         loaded = ledger.loaded_dates(store, spec)
         undone = {day for day in loaded if datetime.combine(day, time.min) >= cutoff}
-        by_batch = ledger.batch_parts(store, spec.table, spec, loaded)
+        by_batch = set(ledger.batch_parts(store, spec.table, spec, loaded))
         mixed = [part for part in store.parts(spec.table) if part not in by_batch]
         return Change(
             add=store.write(spec.table, roll_back(store.read(spec.table, mixed), spec, cutoff)),

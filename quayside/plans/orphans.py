@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.batches import hot_record_keys
 from quayside.operators.compare import absent_from
-from quayside.operators.duplicates import first_copies, hot_record_keys
+from quayside.operators.duplicates import first_copies
 from quayside.operators.lineage import table_rows
 from quayside.operators.merge import accepted, arriving_keys, check
 from quayside.operators.orphans import trace_root_causes, trail_records

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import empty_frame, local_frame, union_all
-from quayside.operators.duplicates import delivery_order
+from quayside.operators.batches import delivery_order
 from quayside.operators.rejects import REJECT_TABLE
 from quayside.outcomes import CHANGED, DEFECTS, NEW, SUPERSEDED, UNCHANGED
 from quayside.plans import ledger

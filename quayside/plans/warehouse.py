@@ -11,7 +11,8 @@ from quayside.frames import union_all
 from quayside.functions.money import AMOUNT, margin, revenue
 from quayside.operators.as_of import as_of_join
 from quayside.operators.history import PERIOD, current_rows, validity_periods
-from quayside.operators.joins import lookup
+from quayside.operators.hot_keys import find_hot_keys
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.plans.totals import Totals
 from quayside.retail import CATEGORY, CLIENT, PRODUCT, SALE, SUBCATEGORY
 from quayside.scratch import materialize
@@ -58,10 +59,11 @@ def margin_rollup(sales: DataFrame, products: DataFrame, subcategories: DataFram
         current_rows(subcategories, SUBCATEGORY).select("cd_sous_categorie", "cd_categorie"),
         SUBCATEGORY.key,
     )
+    (best_sellers,) = find_hot_keys(sales, PRODUCT.key)
     levels = ["sale_month", "cd_categorie", "cd_sous_categorie"]
     # Summed per buyer first, so that the three levels multiply those sums and not the sales.
     per_buyer = (
-        lookup(sales, placed, PRODUCT.key)
+        salted_lookup(sales.select(*SALE.attributes, *PRODUCT.key), placed, PRODUCT.key, best_sellers)
         .fillna(UNKNOWN, levels[1:])
         .withColumn("sale_month", F.trunc(F.col("dt_vente").cast("date"), "month"))
         .groupBy(*levels, "id_client")
@@ -121,9 +123,8 @@ def refresh_daily_sales(store: Store) -> DataFrame:
     subtracts those that were withdrawn, and reads no others. With nothing new it writes nothing.
     """
     mark = f"summarized/{DAILY_SALES.table}"
-    held = [Part(**part) for part in store.marks.get(mark, [])]
-    current = store.parts(SALE.table)
-    changes = {1: [part for part in current if part not in held], -1: [part for part in held if part not in current]}
+    held, current = {Part(**part) for part in store.marks.get(mark, [])}, set(store.parts(SALE.table))
+    changes = {1: current - held, -1: held - current}
     if any(changes.values()):
         lines = union_all(
             store.read(SALE.table, parts).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.money import revenue
-from quayside.operators.duplicates import hot_record_keys
+from quayside.operators.batches import hot_record_keys
 from quayside.operators.orphans import rank_missing_parents, suggest_codes
 from quayside.operators.parents import failed_value, mark_orphans
 from quayside.operators.rejects import orphan_message, sample_log, summarize_log

@@ -7,13 +7,15 @@ within each file. It can be inspected where it lies, or restored to files and lo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem
-from quayside.operators.joins import lookup
+from quayside.operators.hot_keys import HotKeys, group_limit
+from quayside.operators.joins import MAX_SALTED_KEYS, salted_lookup
 from quayside.scratch import materialize
 from quayside.sources.lines import FILE, FILE_VERDICT, OK, LineSource, is_blank, judge_headers
 from quayside.spec import FeedSpec
@@ -49,10 +51,16 @@ class ArchiveSource(LineSource):
     def files(self) -> DataFrame:
         return self._files.select(*FILE, *FILE_VERDICT)
 
+    @cached_property
+    def _large_files(self) -> HotKeys:
+        large = self._files.where(F.col("records") > group_limit(self._files.sparkSession))
+        largest = large.orderBy(F.desc("records")).select(F.xxhash64(*FILE)).take(MAX_SALTED_KEYS)
+        return HotKeys(FILE, [row[0] for row in largest], identity=["line_id"])
+
     def lines(self, feeds: Sequence[FeedSpec]) -> DataFrame:
         counted = _of_feeds(self._archive, feeds).where(~is_blank(F.col("line_text")))
         accepted = self._files.where(F.col("status") == OK)
-        below_header = lookup(counted, accepted, FILE, "inner").where("line_id > header_id")
+        below_header = salted_lookup(counted, accepted, FILE, self._large_files, "inner").where("line_id > header_id")
         return below_header.selectExpr(*FILE, "line_id AS record_id", "line_text", "positions")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators import merge
 from quayside.operators.joins import lookup
 from quayside.queries.catalog import ready_made_jobs
-from quayside.spec import FACT, FeedSpec, Field
+from quayside.spec import DIMENSION, FACT, FeedSpec, Field
 from tests.helpers import plan_of, records, rows_of, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -29,14 +29,15 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, co
     assert "skew=true" in plan_of(spread) and "skew=true" not in plan_of(plain)
 
 
-@pytest.mark.parametrize(("most_keys", "broadcasts"), [(2, True), (1, False)])
-def test_only_a_small_delivery_is_broadcast_to_narrow_the_history(spark, configure, monkeypatch, most_keys, broadcasts):
+@pytest.mark.parametrize("kind", [FACT, DIMENSION])
+@pytest.mark.parametrize("most_keys", [1, 2])
+def test_only_a_small_delivery_is_broadcast_to_narrow_the_table(spark, configure, monkeypatch, kind, most_keys):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
-    visits = FeedSpec("VISIT", (Field("visit", "int"),), key=("visit",), kind=FACT)
-    history = table(spark, visits, [(number, 0) for number in range(100)])
-    judged = merge.judge(records(spark, visits, [(1, "+07"), (1, "100")]), visits, {}, history, size=2)
-    assert ("BroadcastHashJoin" in plan_of(judged)) == broadcasts
+    visits = FeedSpec("VISIT", (Field("visit", "int"),), key=("visit",), kind=kind)
+    stored = table(spark, visits, [(number, 0, 1) if kind == DIMENSION else (number, 0) for number in range(100)])
+    judged = merge.judge(records(spark, visits, [(1, "+07"), (1, "100")]), visits, {}, stored, size=2)
+    assert ("BroadcastHashJoin" in plan_of(judged)) == (most_keys == 2)
     assert rows_of(judged, "visit", "outcome") == [(7, "UNCHANGED"), (100, "NEW")]
 
 
