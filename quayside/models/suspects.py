@@ -11,6 +11,7 @@ stay rare, and the usual prices are medians.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -115,15 +116,21 @@ def _with_usual_prices(sales: DataFrame, prices: DataFrame, identity: Sequence[s
 
 
 def _surprise(trait: str, number: Column, counts: dict[int, int]) -> Column:
+    """The surprise of the bin ``number``, looked up in a table of all bins within reach of the known ones."""
     if not counts:
         return F.lit(0.0)
     most, commonest = max((count, known) for known, count in counts.items())
-    histogram = F.expr(f"map({', '.join(f'{known}, {count}L' for known, count in counts.items())})")
-    seen, noise = F.coalesce(F.try_element_at(histogram, number), F.lit(0)), max(most * _NOISE, 1)
-    # Hours are cyclic, so none of them is far from another.
-    distance = F.lit(0) if trait == "hour" else F.least(F.abs(number - commonest), F.lit(_FAR))
-    rarity, emptiness = F.log10((most + noise) / (seen + noise)), noise / (seen + noise)
-    return F.when(number.isNull(), 0.0).otherwise(rarity * (1 + emptiness * distance / _FAR))
+    noise = max(most * _NOISE, 1)
+
+    def surprise_of(other: int) -> float:
+        seen = counts.get(other, 0) + noise
+        # Hours are cyclic, so none of them is far from another.
+        distance = 0 if trait == "hour" else min(abs(other - commonest), _FAR)
+        return math.log10((most + noise) / seen) * (1 + noise / seen * distance / _FAR)
+
+    first, last = min(counts) - _FAR, max(counts) + _FAR
+    table = F.expr(f"array({', '.join(f'{surprise_of(other)}D' for other in range(first, last + 1))})")
+    return table[F.least(F.greatest(F.coalesce(number, F.lit(commonest)), F.lit(first)), F.lit(last)) - first]
 
 
 def rank_suspects(scored: DataFrame, min_score: float) -> DataFrame:
