@@ -7,9 +7,9 @@ pruning and a true size to choose their joins by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +46,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On exit, remove the tables that ``materialize`` wrote inside the block, and nothing else."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On exit, remove the tables that ``materialize`` wrote inside the block, and nothing else.
+
+    The block gets a function like ``materialize`` for the tables that must outlive it.
+    """
     shared = _shared_folder(spark)
+    outside = copy_context()
     with FileSystem(spark, shared).temporary_folder(f"{shared}/scope") as folder:
         token = _scope_folder.set(folder)
         try:
-            yield
+            yield lambda rows: outside.copy().run(materialize, rows)
         finally:
             _scope_folder.reset(token)

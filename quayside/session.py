@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -44,6 +45,17 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[
     return unset
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_unless_chosen``, for the length of the block."""
+    applied = set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 class Actions(ThreadPoolExecutor):
     """Submits Spark actions side by side, so that small jobs do not leave the cluster idle."""
 
