@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from quayside.filesystem import glob_escape
 from quayside.llm.corpus import whole_text
 from quayside.llm.exact_dedup import find_copies
+from quayside.llm.jaccard_join import link_documents
+from quayside.llm.language_model import score_texts, train_language_model
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.mixing import mix_sources
 from quayside.llm.packing import pack_sequences
+from quayside.llm.quality import judge_quality
 from quayside.llm.sharding import assign_shards, write_shards
+from quayside.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from quayside.llm.unigram import unigram_scores
 from quayside.operators.ordering import in_order, position
 from quayside.scratch import scratch_folder
 
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -44,6 +51,44 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its component and its number of links, at a similarity of 0.9 between three-word shingles."""
+    linked = link_documents(read_table(spark, data_dir), width=3, threshold=0.9)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by context mixing and by word counts, both learned without one fold."""
+    docs = read_table(spark, data_dir).select("doc_id", "text", _in_fold(LANGUAGE_TEST_FOLD).alias("held_out"))
+    training = docs.where("NOT held_out")
+    scored = unigram_scores(score_texts(docs, train_language_model(training)), training)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from the folder's ``labels``, but for one fold that is left to measure it on."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(TOXICITY_TEST_FOLD))
+    return train_toxicity(read_table(spark, data_dir), labels)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be toxic, and how many terms of the lexicon it has."""
+    return score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5)").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts behind the base rules, its distance from its language and source, and the verdict."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(read_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to shards of nearly equal bytes, and list what those hold."""
     sharded = assign_shards(read_table(spark, data_dir), SHARDS)
