@@ -1,9 +1,14 @@
-"""Learning from labelled examples which words and stems mark the toxic ones."""
+"""Learning from labelled examples which words and stems mark the toxic ones, and how strongly.
+
+A *use* is a distinct word of an example. So repeating a word proves nothing, but several forms of a stem do.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from math import lgamma, log
+from functools import reduce
+from math import log
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -13,107 +18,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.lexicon import MAX_TERM_LETTERS, STEM_MARK, Tokens
-from quayside.llm.words import text_slices
+from quayside.llm.words import run_starts, text_slices
+from quayside.scratch import materialize
 
 _LEAST_LETTERS = 3
-_STEM_LETTERS = range(_LEAST_LETTERS, 9)
+# The stem without letters matches every word, and so carries the totals.
+_STEM_LETTERS = (0, *range(_LEAST_LETTERS, 9))
 _MAX_CANDIDATES = 3000
-# A candidate has at least this many toxic examples for each clean one.
-_LEAST_ODDS = 3
-# A term that is this unlikely to be so toxic by chance needs no other merit.
-_CHANCE = 1e-7
-# Rare words of a passage that many examples repeat all come together. True terms have no such companions.
-_COMPANION_OVERLAP, _MAX_COMPANIONS = 0.7, 2
+# A term is at least this many times more frequent in toxic examples than in clean ones.
+_LEAST_RATIO = 8
+# And by chance, about one harmless term in e to this power would look as toxic.
+_LEAST_SURPRISE = 12
+# The rare words of a passage that many examples repeat all come together. True terms have few such companions.
+_COMPANION_OVERLAP, _MAX_COMPANIONS = 0.7, 3
 
 
 class _Candidate(NamedTuple):
     term: str
-    holders: int
-    """One bit for each toxic example that has the term."""
-    clean: int
     uses: int
-
-
-def mine_terms(examples: DataFrame) -> list[str]:
-    """The terms that explain the labels of a bounded table of ``example`` (numbered from 0), ``toxic`` and ``text``."""
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    counts = (
-        examples.mapInArrow(_count_terms, "term string, toxic long, clean long, uses long")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
-        .withColumn("merit", F.col("toxic") - _LEAST_ODDS * F.col("clean"))
-    )
-    likely = counts.where("toxic >= 2 AND merit > 0").orderBy(F.desc("merit"), F.desc("uses"), "term")
-    if not (best := likely.limit(_MAX_CANDIDATES).collect()):
-        return []
+    """In toxic examples."""
+    expected: float
+    """The uses that it would have there at its rate in the clean ones."""
+    holders: int
+    """One bit for each toxic example that has it."""
+
+
+def mine_terms(examples: DataFrame) -> dict[str, float]:
+    """The telling terms of a bounded table of ``example`` (numbered from 0), ``toxic`` and ``text``, with their lifts.
+
+    A term's *lift* is its share of the uses of all these terms in toxic examples, over its share of all clean uses.
+    """
+    counted = examples.mapInArrow(_count_uses, "term string, toxic long, clean long").groupBy("term")
+    counts = materialize(counted.agg(F.sum("toxic").alias("uses"), F.sum("clean").alias("clean")).where("uses > 1"))
+    if not (total := counts.where(F.col("term") == STEM_MARK).first()):
+        return {}
+    rated = counts.select("term", "uses", ((F.col("clean") + 0.5) * total.uses / (total.clean + 1)).alias("expected"))
+    likely = rated.where(f"uses >= {_LEAST_RATIO} * expected AND uses * (ln(uses / expected) - 1) >= {_LEAST_SURPRISE}")
+    if not (best := likely.orderBy(F.desc("uses"), "term").limit(_MAX_CANDIDATES).collect()):
+        return {}
     holders = _holders(examples.where("toxic"), [row.term for row in best])
-    candidates = [_Candidate(row.term, holders[row.term], row.clean, row.uses) for row in best]
-    evident = [one for one in candidates if _log_chance(one, toxic_share) < log(_CHANCE)]
-    return sorted({one.term for one in evident if not _has_companions(one, evident)}.union(_cover(candidates)))
+    chosen = _choose([_Candidate(*row, holders[row.term]) for row in best])
+    return {one.term: one.uses / one.expected * total.uses / sum(other.uses for other in chosen) for one in chosen}
 
 
-def _sightings(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For words and for each length of stem: the terms, and which term which text holds how often."""
+def _uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For whole words and for each length of stem: the terms, and each use's term and text by their numbers."""
     tokens = Tokens.of(texts)
-    letters, owners = pc.utf8_length(tokens.vocabulary).to_numpy(), tokens.words.owners
+    pairs = np.sort(tokens.numbers.astype(np.int64) * len(texts) + tokens.words.owners)
+    word, text = np.divmod(pairs[run_starts(pairs)], len(texts))
+    letters = pc.utf8_length(tokens.vocabulary).to_numpy()
     forms = [(tokens.vocabulary, (letters >= _LEAST_LETTERS) & (letters <= MAX_TERM_LETTERS))]
     for length in _STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(tokens.vocabulary, 0, length), STEM_MARK, "")
         forms.append((stems, letters > length))
     for spelled, usable in forms:
-        terms, used = spelled.dictionary_encode(), usable[tokens.numbers]
-        numbers = terms.indices.to_numpy().astype(np.int64)[tokens.numbers[used]]
-        pairs, uses = np.unique(numbers * len(texts) + owners[used], return_counts=True)
-        yield terms.dictionary, *np.divmod(pairs, len(texts)), uses
+        terms, used = spelled.dictionary_encode(), usable[word]
+        yield terms.dictionary, terms.indices.to_numpy()[word[used]], text[used]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)
-        for terms, term, text, uses in _sightings(rows["text"]):
-            weights = {"toxic": is_toxic[text], "clean": ~is_toxic[text], "uses": uses * is_toxic[text]}
-            sums = {name: np.bincount(term, weight, len(terms)).astype(np.int64) for name, weight in weights.items()}
-            yield pa.record_batch({"term": terms} | sums).filter(sums["toxic"] + sums["clean"] > 0)
+        for terms, term, text in _uses(rows["text"]):
+            toxic, clean = (np.bincount(term[chosen[text]], minlength=len(terms)) for chosen in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
 
 
 def _holders(examples: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            for terms, term, text, _ in _sightings(rows["text"]):
+            for terms, term, text in _uses(rows["text"]):
                 hit = pc.is_in(terms, pa.array(wanted)).to_numpy(zero_copy_only=False)[term]
                 yield pa.record_batch({"term": terms.take(term[hit]), "example": rows["example"].take(text[hit])})
 
-    held = examples.mapInArrow(find, "term string, example int").groupBy("term").agg(F.collect_list("example"))
-    return {term: sum(1 << example for example in holders) for term, holders in held.collect()}
+    held = examples.mapInArrow(find, "term string, example int").groupBy("term", F.expr("example div 64 AS word"))
+    holders = dict.fromkeys(wanted, 0)
+    for term, word, bits in held.agg(F.expr("bit_or(shiftleft(1L, example % 64))")).collect():
+        holders[term] |= bits % 2**64 << 64 * word
+    return holders
+
 
+def _choose(candidates: Sequence[_Candidate]) -> list[_Candidate]:
+    """The most surprising candidates that do not overlap. A wider one must do clearly better than a narrower one."""
 
-def _cover(candidates: Sequence[_Candidate]) -> Iterator[str]:
-    """Take again and again the term that explains most of the toxic examples that none has explained yet."""
-    explained = 0
+    def merit(one: _Candidate) -> float:
+        return _surprise(one.uses, one.expected) * (1.02 ** len(one.term) if one.term.endswith(STEM_MARK) else 1.5)
 
-    def gain(one: _Candidate) -> int:
-        return (one.holders & ~explained).bit_count() - one.clean
+    chosen: list[_Candidate] = []
+    for one in sorted(candidates, key=merit, reverse=True):
+        overlaps = any(_covers(one.term, other.term) or _covers(other.term, one.term) for other in chosen)
+        if not overlaps and _surprise(_independent_uses(one, candidates), one.expected) >= _LEAST_SURPRISE:
+            chosen.append(one)
+    return chosen
 
-    def preference(one: _Candidate) -> tuple:
-        return gain(one), one.uses / one.holders.bit_count(), not one.term.endswith(STEM_MARK), len(one.term)
 
-    # Two examples may share a rare word by chance, but will hardly both repeat it.
-    while useful := [one for one in candidates if gain(one) >= (2 if one.uses >= 2 * one.holders.bit_count() else 3)]:
-        best = max(useful, key=preference)
-        explained, candidates = explained | best.holders, useful
-        yield best.term
+def _surprise(uses: float, expected: float) -> float:
+    """Minus the log of Chernoff's bound on the chance of so many uses."""
+    return uses * (log(uses / expected) - 1)
 
 
-def _log_chance(one: _Candidate, toxic_share: float) -> float:
-    """Bounds the chance that so many of a harmless term's examples would be toxic."""
-    toxic = one.holders.bit_count()
-    return lgamma(toxic + one.clean + 1) - lgamma(toxic + 1) - lgamma(one.clean + 1) + toxic * log(toxic_share)
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith(STEM_MARK) and term.startswith(stem.removesuffix(STEM_MARK))
 
 
-def _has_companions(one: _Candidate, others: Sequence[_Candidate]) -> bool:
+def _independent_uses(one: _Candidate, others: Sequence[_Candidate]) -> float:
+    """A candidate's uses, if the examples that it shares with many companions are counted as one."""
     companions = {
-        other.term[:_LEAST_LETTERS]
+        other.term[:_LEAST_LETTERS]: other.holders
         for other in others
         if (one.holders & other.holders).bit_count() >= _COMPANION_OVERLAP * (one.holders | other.holders).bit_count()
     }
-    return len(companions) - 1 > _MAX_COMPANIONS
+    del companions[one.term[:_LEAST_LETTERS]]
+    if len(companions) <= _MAX_COMPANIONS:
+        return one.uses
+    return one.uses * ((one.holders & ~reduce(or_, companions.values())).bit_count() + 1) / one.holders.bit_count()

@@ -1,30 +1,35 @@
 """Scoring texts for toxicity by a lexicon that tolerates misspellings, and by the words around each hit.
 
 A hit is *quoted* if it stands in quotation marks or reported speech, *addressed* if it is aimed at the
-reader, and else *plain*. A logistic model weighs each kind of match in each of those settings. Its weights
-start from the view that quoting is not abuse, and labelled examples move them as far as they give reason to.
+reader, and else *plain*. Its *evidence* is the log of how much likelier it is in a text with that density
+of hits than in clean text. A logistic model weighs the evidence of each kind of match in each setting. Its
+weights start from the view that quoting is not abuse, and labels move them as far as they give reason to.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import pairwise, product
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from quayside.functions.planning import evaluated_once
 from quayside.llm.corpus import unwrap, whole_text, working_steps, wrapped
 from quayside.llm.lexicon import STEM_MARK, Lexicon, Tokens
 from quayside.llm.term_mining import mine_terms
-from quayside.llm.words import lists, run_sums, text_function
+from quayside.llm.words import text_function
 from quayside.scratch import materialize
 
-# The log odds of a text without hits, and what one hit of each kind adds in each setting, before any training.
+# The log odds of a text without hits, and what one clear hit of each kind adds in each setting, before any training.
 PRIOR_BIAS = -4.0
 PRIOR_WEIGHTS = {
     "word": {"plain": 6.0, "addressed": 7.0, "quoted": 1.0},
@@ -35,6 +40,8 @@ _FEATURES = list(product(PRIOR_WEIGHTS, PRIOR_WEIGHTS["word"]))
 _PRIOR = (PRIOR_BIAS, *(PRIOR_WEIGHTS[kind][setting] for kind, setting in _FEATURES))
 _PRIOR_PRECISION = 1.0
 _MAX_ORDINARY_WORDS = 100_000
+# The lift of a term that was given and not learned, and the evidence of one clear hit.
+_GIVEN_LIFT, _CLEAR_EVIDENCE = 1e6, 5.0
 
 _WINDOW_BYTES = 100
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["'`](?!\s)|[“„‘«])(?:[^"'`“”’»\n]|(?<=\w)['’](?=\w))*\Z""")
@@ -50,7 +57,7 @@ _READER = r"\b(?:you|your|yourself|du|dich|dein|tu|toi|vous|tú|eres|usted)\b"
 _READER_BEFORE = re.compile(rf"{_READER}[ ,'’]+(?:\w+[ ,]+){{0,4}}\Z", re.IGNORECASE)
 _READER_AFTER = re.compile(rf"(?:[ ,]+\w+)?[ ,]+{_READER}", re.IGNORECASE)
 
-_HITS = "array<struct<start long, end long, word string, term string, kind string, setting string>>"
+_HITS = "array<struct<start long, end long, word string, term string, kind string, setting string, evidence double>>"
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,7 @@ class ToxicityModel:
     """A lexicon alone makes a model, with the prior weights."""
 
     lexicon: Lexicon
+    lifts: Mapping[str, float] = field(default_factory=dict)
     weights: Sequence[float] = _PRIOR
     """The bias, then one weight for each kind of match in each setting."""
 
@@ -73,8 +81,8 @@ def train_toxicity(
     """
     with working_steps(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))
-        terms = [*map(str.lower, seed_terms), *mine_terms(examples)]
-        found = materialize(examples.select("example", "toxic", _find_hits(Lexicon(terms)).alias("hits")))
+        lifts = mine_terms(examples) | {term.lower(): _GIVEN_LIFT for term in seed_terms}
+        found = materialize(examples.select("example", "toxic", _find_hits(Lexicon(lifts), lifts).alias("hits")))
         hits = found.select("example", "toxic", F.inline("hits"))
         loose = hits.where("kind != 'word'").select("word", "example", "toxic").distinct()
         votes = materialize(loose.groupBy("word").agg(F.expr("sum(IF(toxic, -1, 1)) AS clean_lead")))
@@ -82,18 +90,19 @@ def train_toxicity(
 
         # An example does not vote on its own words, so the weights learn how new harmless words behave.
         counting = hits.join(votes, "word", "left").where("clean_lead IS NULL OR clean_lead <= IF(toxic, -1, 1)")
-        kinds = counting.groupBy("example").agg(F.collect_list(F.struct("kind", "setting")).alias("hits"))
-        cases = found.drop("hits").join(kinds, "example", "left").groupBy("toxic", F.array(*_features())).count()
-        return ToxicityModel(Lexicon(terms, (row.word for row in ordinary.collect())), _fit(sorted(cases.collect())))
+        own = counting.groupBy("example").agg(F.expr("sort_array(collect_list((kind, setting, evidence))) AS hits"))
+        cases = found.drop("hits").join(own, "example", "left").groupBy("toxic", F.array(*_features())).count()
+        lexicon = Lexicon(lifts, (row.word for row in ordinary.collect()))
+        return ToxicityModel(lexicon, lifts, _fit(sorted(cases.collect())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The corpus with a ``score`` from 0 to 1, and the ``hits`` behind it. Nothing is shuffled.
 
-    A hit has its ``start`` and ``end`` in code points, the ``word``, its ``term``, its ``kind`` and its ``setting``.
+    A hit has its ``start`` and ``end`` in code points, its ``word``, ``term``, ``kind``, ``setting`` and ``evidence``.
     The score depends on the text alone. A null or empty text scores like any other without hits.
     """
-    found = docs.select(wrapped(), evaluated_once(_find_hits(model.lexicon)).alias("hits"))
+    found = docs.select(wrapped(), evaluated_once(_find_hits(model.lexicon, model.lifts)).alias("hits"))
     log_odds = sum(weight * feature for weight, feature in zip(model.weights, _features()))
     return unwrap(found, {"score": 1 / (1 + F.exp(-log_odds)), "hits": F.col("hits")})
 
@@ -112,57 +121,54 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.groupBy("text").agg(F.min("example").alias("example"), F.max("toxic").alias("toxic"))
 
 
-def _find_hits(lexicon: Lexicon) -> Column:
+def _find_hits(lexicon: Lexicon, lifts: Mapping[str, float]) -> Column:
     def find_terms(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
-        words = tokens.words
-        terms, edits = lexicon.match(tokens.vocabulary)
-        at = np.flatnonzero(terms[tokens.numbers] >= 0)
-        numbers, owners = tokens.numbers[at], np.searchsorted(words.bounds, at, "right") - 1
-        first, last = words.offsets[owners], words.offsets[owners + 1]
-        start, end = words.starts[at], words.starts[at] + words.lengths[at]
-        matched = [lexicon.terms[term] for term in terms[numbers]]
-        settings = [
-            _setting(words.data[max(low, left - _WINDOW_BYTES) : left], words.data[right : min(high, right + _WINDOW_BYTES)])
-            for low, left, right, high in zip(first, start, end, last)
-        ]
-        first, start, end = _code_points_before(words.data, np.array([first, start, end]))
-        hits = {
-            "start": start - first,
-            "end": end - first,
-            "word": tokens.vocabulary.take(numbers),
-            "term": pa.array(matched, pa.string()),
-            "kind": pa.array(map(_kind, matched, edits[numbers]), pa.string()),
-            "setting": pa.array(settings, pa.string()),
-        }
-        return lists(np.searchsorted(at, words.bounds), pa.record_batch(hits).to_struct_array())
-
+        words, (terms, edits) = tokens.words, lexicon.match(tokens.vocabulary)
+
+        def describe(text: int, found: np.ndarray) -> Iterator[tuple]:
+            data = words.data[words.offsets[text] : words.offsets[text + 1]].tobytes()
+            own = tokens.numbers[words.bounds[text] : words.bounds[text + 1]]
+            density, times = len(set(tokens.numbers[found])) / len(np.unique(own)), Counter()
+            read = place = 0
+            for at in found:
+                start, number = words.starts[at] - words.offsets[text], tokens.numbers[at]
+                first = place + len(data[read:start].decode())
+                read = start + words.lengths[at]
+                place = first + len(data[start:read].decode())
+                term, setting = lexicon.terms[terms[number]], _setting(data, start, read)
+                # Repeating a word says less and less.
+                times[number, setting] += 1
+                evidence = log1p(lifts.get(term, _GIVEN_LIFT) * density) / times[number, setting] ** 2
+                yield first, place, tokens.vocabulary[number].as_py(), term, _kind(term, edits[number]), setting, evidence
+
+        hits = np.flatnonzero(terms[tokens.numbers] >= 0)
+        runs = enumerate(pairwise(np.searchsorted(hits, words.bounds)))
+        return pa.array([list(describe(text, hits[low:high])) if low < high else [] for text, (low, high) in runs], kind)
+
+    kind = to_arrow_type(DataType.fromDDL(_HITS))
     return text_function(find_terms, _HITS)("text")
 
 
-def _code_points_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    edges = np.union1d(places, [0, len(data)])
-    counts = run_sums((data & 0xC0) != 0x80, edges)
-    return np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(edges, places)]
-
-
 def _kind(term: str, edits: int) -> str:
     return "misspelled" if edits else "stem" if term.endswith(STEM_MARK) else "word"
 
 
-def _setting(left: np.ndarray, right: np.ndarray) -> str:
-    before, after = (side.tobytes().decode(errors="ignore") for side in (left, right))
+def _setting(text: bytes, start: int, end: int) -> str:
+    before = text[max(start - _WINDOW_BYTES, 0) : start].decode(errors="ignore")
+    after = text[end : end + _WINDOW_BYTES].decode(errors="ignore")
     if _REPORTING.search(before) or _OPEN_QUOTE.search(before) and _CLOSE_QUOTE.match(after):
         return "quoted"
     return "addressed" if _READER_BEFORE.search(before) or _READER_AFTER.match(after) else "plain"
 
 
 def _features() -> list[Column]:
-    """From the column ``hits``: a constant, then per kind and setting 1 for one hit and half as much more for each next."""
+    """From the column ``hits``: a constant, then per kind and setting 1 for one clear hit, 1.5 for two, and so on."""
 
     def strength(kind: str, setting: str) -> Column:
-        number = F.array_size(F.filter("hits", lambda hit: (hit.kind == kind) & (hit.setting == setting)))
-        return 2 - F.pow(2.0, 1 - F.least(F.coalesce(number, F.lit(0)), F.lit(8)))
+        own = F.filter("hits", lambda hit: (hit.kind == kind) & (hit.setting == setting))
+        evidence = F.coalesce(F.aggregate(own, F.lit(0.0), lambda total, hit: total + hit.evidence), F.lit(0.0))
+        return 2 - F.pow(2.0, 1 - evidence / _CLEAR_EVIDENCE)
 
     return [F.lit(1.0), *(strength(*feature) for feature in _FEATURES)]
 
