@@ -17,10 +17,9 @@ from quayside.frames import local_frame
 from quayside.operators import audit, history, profiling
 from quayside.operators.quality import field_violations
 from quayside.operators.rejects import REJECT_TABLE, summarize_log
-from quayside.plans import maintenance, warehouse
+from quayside.plans import database, maintenance, warehouse
 from quayside.plans.clean import clean_files
-from quayside.plans.database import merge_files
-from quayside.plans.load import load_files, load_records
+from quayside.plans.load import load_date_by_date, load_files, load_records
 from quayside.plans.orphans import replay_orphans
 from quayside.plans.report import batch_inventory, write_report
 from quayside.queries.catalog import ready_made_jobs
@@ -48,6 +47,9 @@ _OPTIONS = {
     "--from": dict(type=date.fromisoformat, dest="first", help="the first batch date"),
     "--to": dict(type=date.fromisoformat, dest="last", help="the last batch date"),
     "--replace": dict(action="store_true", help="withdraw batches that are already loaded, and load them anew"),
+    "--timed": dict(action="store_true", help="load date by date, to measure the time of each batch"),
+    "--table": dict(required=True, help="the table's name"),
+    "--tables": dict(nargs="+", metavar="TABLE", help="only these tables (default: all)"),
     "--latest-only": dict(action="store_true", help="merge only each key's last delivered state"),
     "--by-column": dict(action="store_true", help="one row per file and column"),
     "--columns": dict(nargs="+", metavar="COLUMN", help="only these columns (default: all)"),
@@ -73,6 +75,10 @@ class Request:
     def store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    @cached_property
+    def database(self) -> Database:
+        return Database.from_settings(self.spark)
+
     @property
     def feed(self) -> FeedSpec:
         return next(spec for spec in self.declared if spec.name == self.options.feed)
@@ -143,10 +149,14 @@ def _clean(request: Request) -> DataFrame:
     return clean_files(request.store, request.options.input, request.feed, *request.dates).groupBy("defect").count()
 
 
-@_command("load", "--input", "--store", "--feeds", *_DATES, "--replace")
+@_command("load", "--input", "--store", "--feeds", *_DATES, "--replace", "--timed")
 def _load(request: Request) -> DataFrame:
     """Load files from dated folders, parents first, and report on each batch."""
-    run = load_files(request.store, request.options.input, request.feeds, *request.dates, request.options.replace)
+    options = request.options
+    if options.timed and options.replace:
+        raise ValueError("batches are replaced in one pass, so they cannot be timed one by one")
+    what = request.store, options.input, request.feeds, *request.dates
+    run = load_date_by_date(*what) if options.timed else load_files(*what, options.replace)
     return write_report(request.store, run)
 
 
@@ -247,10 +257,10 @@ def _roll_back(request: Request) -> DataFrame:
     return _count(request)
 
 
-@_command("purge", "--store")
+@_command("purge", "--store", "--tables")
 def _purge(request: Request) -> DataFrame:
-    """Empty the feeds' tables and the reject log."""
-    return maintenance.purge_tables(request.store, request.declared)
+    """Empty the feeds' tables and the reject log. Their files are then among the leftovers."""
+    return maintenance.purge_tables(request.store, request.declared, request.options.tables)
 
 
 @_command("leftovers", "--store")
@@ -279,19 +289,37 @@ def _export(request: Request) -> DataFrame:
 
 @_command("create-database", "--store", "--feeds")
 def _create_database(request: Request) -> DataFrame:
-    """Create the feeds' tables in the configured database, with the rows that the store holds."""
-    database = Database.from_settings(request.spark)
-    for spec in request.feeds:
-        database.create_table(spec, request.store.read(spec.table))
-    return audit.count_rows({spec.table: database.read_table(spec) for spec in request.feeds})
+    """Create the feeds' tables and the reject log in the configured database, with what the store holds."""
+    rows = {table: request.store.read(table) for table in request.store.tables}
+    database.create_tables(request.database, request.feeds, rows)
+    return _count_database(request)
 
 
-@_command("load-database", "--input", "--store", "--feeds", *_DATES)
+@_command("load-database", "--input", "--feeds", *_DATES)
 def _load_database(request: Request) -> DataFrame:
-    """Load files into the configured database. The store takes the rejects."""
-    database = Database.from_settings(request.spark)
-    merge_files(database, request.store, request.options.input, request.feeds, *request.dates)
-    return audit.count_rows({spec.table: database.read_table(spec) for spec in request.feeds})
+    """Load files into the configured database, rejects included."""
+    database.merge_files(request.database, request.options.input, request.feeds, *request.dates)
+    return _count_database(request)
+
+
+@_command("count-database", "--feeds")
+def _count_database(request: Request) -> DataFrame:
+    """Count the rows of the tables in the configured database."""
+    return database.count_tables(request.database, request.feeds)
+
+
+@_command("scan-database", "--table", "--columns", "--active")
+def _scan_database(request: Request) -> DataFrame:
+    """Read a table of the configured database."""
+    tables = {table.name: table for table in database.database_tables(request.declared)}
+    options = request.options
+    return request.database.read_table(tables[options.table.lower()], options.columns, options.active)
+
+
+@_command("unload-database", "--store")
+def _unload_database(request: Request) -> DataFrame:
+    """Save the tables of the configured database to a store, and empty them."""
+    return database.unload_tables(request.database, request.declared, request.store)
 
 
 @_command("run", "job", "--data")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from itertools import accumulate
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,23 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class Entry(NamedTuple):
+    """A file's bytes and time of change. For a folder, the sum and the latest over the files in it."""
+
+    size: int
+    modified: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Rows never pass through this class."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def absolute(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -33,10 +45,23 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def matches(self, folder: str, pattern: str) -> dict[str, bool]:
-        """For each entry of a folder that matches a glob pattern, whether it is a file of zero bytes."""
-        found = self._glob(folder, pattern)
-        return {status.getPath().getName(): status.getLen() == 0 and status.isFile() for status in found}
+    def matches(self, folder: str, pattern: str) -> dict[str, Entry]:
+        """The entries of a folder that match a glob pattern, by name."""
+        entries = {}
+        for status in self._glob(folder, pattern):
+            name = status.getPath().getName()
+            files = [status] if status.isFile() else self._glob(f"{folder}/{name}", "[^._]*")
+            times = (file.getModificationTime() for file in files)
+            entries[name] = Entry(sum(file.getLen() for file in files), max(times, default=0))
+        return entries
+
+    def data_files(self, folder: str) -> list[int]:
+        """The sizes of the Parquet files anywhere under a folder."""
+        sizes, files = [], self._hadoop.listFiles(self._path(folder), True)
+        while files.hasNext():
+            if (status := files.next()).getPath().getName().endswith(".parquet"):
+                sizes.append(status.getLen())
+        return sizes
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if there is any."""
@@ -73,15 +98,28 @@ class FileSystem:
             stream.close()
         self.publish(draft, path)
 
+    def new_folder(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and has never been used. What is written there is this object's own."""
+        folder = f"{prefix}{uuid4().hex}"
+        self._own.add(folder)
+        return folder
+
+    def is_own(self, path: str) -> bool:
+        return any(folder in self._own for folder in accumulate(path.split("/"), "{}/{}".format))
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this object made, or a part of one. The library deletes in no other way."""
+        if not self.is_own(path):
+            raise PermissionError(f"{path} was not made by this run")
+        self._hadoop.delete(self._path(path), True)
+        self._own.discard(path)
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """Make a new folder whose path starts with ``prefix``, and remove it when the block ends.
-
-        This is the only way in which the library deletes anything.
-        """
-        folder = f"{prefix}-{uuid4().hex}"
+        """Make a new folder whose path starts with ``prefix``, and remove it when the block ends."""
+        folder = self.new_folder(f"{prefix}-")
         self.make_folder(folder)
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            self.remove(folder)

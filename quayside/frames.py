@@ -37,5 +37,10 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], types: Mapping[str,
     return conform(spark.createDataFrame(pa.table(dict(zip(types, zip(*rows))))), types)
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table. It takes no job, and is huge where Spark cannot tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

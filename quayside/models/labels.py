@@ -17,8 +17,6 @@ from quayside.operators.joins import lookup
 _ANY_NAME = ""
 # Counted as sightings of each word with no code, so that one or two real sightings prove little.
 _DOUBT = 1.0
-# Too little to sway a decision. Without such votes, a size or colour takes one row and not one per code.
-_NEGLIGIBLE = 0.001
 
 
 def _words(name: Column) -> Column:
@@ -27,7 +25,7 @@ def _words(name: Column) -> Column:
 
 
 def train_word_votes(rows: DataFrame, name: str, code: str) -> DataFrame:
-    """Each ``word``'s ``vote`` for its commonest ``code``, and for any other that gets more than a negligible one.
+    """Each ``word``'s ``vote`` for every ``code`` that it was seen with.
 
     Votes are decimals, so that their sums do not depend on the order of the rows.
     """
@@ -41,20 +39,19 @@ def train_word_votes(rows: DataFrame, name: str, code: str) -> DataFrame:
     # The chance that two sightings of the word share their code, squared to mute the vague words.
     say = (F.col("squares") / F.col("total") ** 2) ** 2
     vote = say * F.col("sightings") / F.col("total")
-    telling = lookup(pairs, words, ["word"]).where((vote > _NEGLIGIBLE) | (F.col("sightings") == F.col("most")))
-    return telling.select("word", "code", vote.cast("decimal(28,24)").alias("vote"))
+    return lookup(pairs, words, ["word"]).select("word", "code", vote.cast("decimal(28,24)").alias("vote"))
 
 
 def suggest_from_names(rows: DataFrame, name: str, votes: DataFrame) -> DataFrame:
     """Add ``suggested_code`` and ``confidence``. Each distinct name is scored once.
 
-    The confidence is the code's share of the votes, and falls towards zero if all of them are negligible.
+    The confidence is the code's share of the votes.
     """
     words = rows.select(name).distinct().withColumn("word", F.explode(_words(F.col(name))))
     scores = lookup(words, votes, ["word"], "inner").groupBy(name, "code").agg(F.sum("vote").alias("score"))
     best = scores.groupBy(name).agg(
         F.max(F.struct("score", "code"))["code"].alias("suggested_code"),
-        (F.max("score").cast("double") / (F.sum("score").cast("double") + _NEGLIGIBLE)).alias("confidence"),
+        F.expr("coalesce(try_divide(double(max(score)), double(sum(score))), 1 / count(*)) AS confidence"),
     )
     return lookup(rows, best, [name])
 

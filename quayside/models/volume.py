@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.scratch import materialize
 
-# With fewer weeks than this, a slope is mostly noise.
-MIN_WEEKS_FOR_TREND = 8
+# A slope's variance falls with the cube of the series' length. From this many days, half of it is believed.
+_HALF_TRUST_DAYS = 42
 
 _TURNS = 4
 # The trend is about 1 in the middle of the series. Near 0, dividing by it would blow up the noise.
@@ -60,14 +60,15 @@ def fit_volume_model(volumes: dict[date, int]) -> VolumeModel:
         if not busy.any():
             break
         relative = rows[busy] / factors[weekdays[busy]]
-        growth = _median_slope(days[busy], relative) if len(rows) >= 7 * MIN_WEEKS_FOR_TREND else 0.0
+        growth = _median_slope(days[busy], relative) / (1 + (_HALF_TRUST_DAYS / len(rows)) ** 3)
         level = float(np.median(relative - growth * days[busy]))
     return VolumeModel(origin, level, growth, tuple(factors.tolist()))
 
 
 def _median_slope(days: np.ndarray, values: np.ndarray) -> float:
-    """The median slope between points that lie half the series apart."""
-    half = len(days) // 2
+    """The median slope between points that lie half the series apart. A single point has none."""
+    if not (half := len(days) // 2):
+        return 0.0
     return float(np.median((values[-half:] - values[:half]) / (days[-half:] - days[:half])))
 
 

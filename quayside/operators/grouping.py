@@ -53,7 +53,8 @@ class _Windows(KeyGroups):
 
     def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
         require_same_types(rows, table, self.key)
-        return rows.join(_aggregated(_hashed(table, self.key), self.columns, aggregates), self.columns, "left")
+        hashed = table if _HASH in table.columns else _hashed(table, self.key)
+        return rows.join(_aggregated(hashed, self.columns, aggregates), self.columns, "left")
 
     def mark_first(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
         # The rows are sorted anyway, and counting them costs less than comparing them.
@@ -82,6 +83,11 @@ class _Joins(KeyGroups):
         return salted_lookup(rows, materialize(totals), group, large)
 
 
+def hashed_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Just the columns that ``by_key`` partitions by. A table that is bucketed by them is joined where it lies."""
+    return _hashed(rows, key).select(_HASH, *key)
+
+
 def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn(_HASH, F.xxhash64(*columns))
 
@@ -90,10 +96,16 @@ def _aggregated(rows: DataFrame, group: Sequence[str], aggregates: dict[str, Col
     return rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
-def by_key(rows: DataFrame, hot: HotKeys, rule: Callable[[DataFrame, KeyGroups], DataFrame]) -> DataFrame:
-    """Apply ``rule``, which relates only rows that agree in ``hot.key``, to the ordinary and to the hot keys."""
+def by_key(
+    rows: DataFrame, hot: HotKeys, rule: Callable[[DataFrame, KeyGroups], DataFrame], buckets: int | None = None
+) -> DataFrame:
+    """Apply ``rule``, which relates only rows that agree in ``hot.key``, to the ordinary and to the hot keys.
+
+    If the rule looks at a bucketed table of ``hashed_keys``, give its number of ``buckets``.
+    """
     hashed, windows = _hashed(rows, hot.key), _Windows(hot.key)
-    result = rule(hashed.where(~hot.condition).repartition(*windows.columns), windows)
+    partitioning = [buckets, *windows.columns] if buckets else windows.columns
+    result = rule(hashed.where(~hot.condition).repartition(*partitioning), windows)
     if hot:
         written = materialize(hashed.where(hot.condition))
         result = result.unionByName(rule(written, _Joins(hot, written)))

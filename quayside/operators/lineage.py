@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +17,22 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def stamp(records: DataFrame, spec: FeedSpec, load_time: datetime | None = None) -> DataFrame:
+def stamp(records: DataFrame, spec: FeedSpec, load_times: Mapping[date, datetime] | None = None) -> DataFrame:
     """Add the lineage columns of the feed's table. A dimension's rows start out active.
 
-    The load time defaults to the batch date at midnight, so that loading a batch is repeatable.
+    A batch's load time defaults to its date at midnight, so that loading it is repeatable.
     """
+    others = {day: moment for day, moment in (load_times or {}).items() if moment != datetime.combine(day, time.min)}
+    exceptions = [F.when(F.col("batch_date") == day, wall_clock(moment)) for day, moment in others.items()]
     lineage = {
         "lb_nom_fichier": F.col("file_name"),
-        "dt_insertion": F.col("batch_date").cast("timestamp_ntz") if load_time is None else wall_clock(load_time),
+        "dt_insertion": F.coalesce(*exceptions, F.col("batch_date").cast("timestamp_ntz")),
         "bl_ligne_active": F.lit(1),
         "lb_job_name": F.lit(spec.name),
     }
     return records.withColumns({column: value for column, value in lineage.items() if column in spec.table_types})
 
 
-def table_rows(records: DataFrame, spec: FeedSpec, load_time: datetime | None = None) -> DataFrame:
+def table_rows(records: DataFrame, spec: FeedSpec, load_times: Mapping[date, datetime] | None = None) -> DataFrame:
     """Typed records, stamped and in exactly the columns and types of the feed's table."""
-    return conform(stamp(records, spec, load_time), spec.table_types)
+    return conform(stamp(records, spec, load_times), spec.table_types)

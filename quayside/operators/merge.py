@@ -10,17 +10,19 @@ Copies, conflicts and earlier versions all share their key, so one shuffle serve
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.frames import conform, size_in_bytes
 from quayside.operators.batches import delivery_order, hot_record_keys
 from quayside.operators.duplicates import reject_conflicts, reject_copies
 from quayside.operators.grouping import KeyGroups, by_key
 from quayside.operators.hot_keys import HotKeys
 from quayside.operators.joins import lookup
-from quayside.operators.lineage import table_rows
+from quayside.operators.lineage import stamp
 from quayside.operators.parents import Known, mark_orphans, reject_orphans
 from quayside.operators.quality import forget_sound_texts, validate, with_types
 from quayside.outcomes import CHANGED, NEW, SUPERSEDED, UNCHANGED
@@ -28,6 +30,8 @@ from quayside.spec import REJECT_ALL, FeedSpec
 
 # Up to this many records, the hashes of a delivery's keys may be broadcast: 8 bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
+# A table dwarfs a delivery if it has this many bytes, those of about ten rows, for each record.
+_DWARFING_BYTES = 200
 
 
 def check(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
@@ -51,10 +55,12 @@ def judge(
     stored: DataFrame,
     size: int | None = None,
     latest_only: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """``find_defects``, plus each record's ``outcome``: its defect, or else its effect on the rows ``stored``.
 
-    With ``latest_only``, a dimension key's earlier batches are passed over.
+    With ``latest_only``, a dimension key's earlier batches are passed over. A fact's ``stored`` rows may
+    be just its ``hashed_keys``, in a table of that many ``buckets``.
     """
     rivals = _within_reach(stored, records, spec, size)
 
@@ -65,7 +71,12 @@ def judge(
         return _classify_facts(sifted, rivals, groups)
 
     hot = hot_record_keys(records, spec, size)
-    return by_key(check(records, spec, known, hot), hot[spec.name], decide)
+    return by_key(check(records, spec, known, hot), hot[spec.name], decide, buckets)
+
+
+def can_narrow(size: int | None) -> bool:
+    """Whether a delivery of that many records is small enough to have the stored rows narrowed to its keys."""
+    return size is not None and size <= MAX_BROADCAST_KEYS
 
 
 def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: int | None) -> DataFrame:
@@ -73,7 +84,7 @@ def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: i
 
     That is the nightly case, in which the table is then only scanned and not shuffled.
     """
-    if size is None or size > MAX_BROADCAST_KEYS or stored.count() <= 10 * size:
+    if not can_narrow(size) or size_in_bytes(stored) <= _DWARFING_BYTES * size:
         return stored
     hashed = F.xxhash64(*spec.key)
     delivered = with_types(records, spec).select(hashed.alias("_delivered")).distinct()
@@ -136,9 +147,14 @@ def arriving_keys(records: DataFrame, spec: FeedSpec, known: Known) -> DataFrame
     return accepted(sifted).select(*spec.key, "batch_date")
 
 
-def rows_to_append(judged: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The new and changed records, as table rows."""
-    return table_rows(judged.where(f"outcome IN ('{NEW}', '{CHANGED}')"), spec)
+def rows_to_append(judged: DataFrame, spec: FeedSpec, load_times: Mapping[date, datetime]) -> DataFrame:
+    """The new and changed records, as table rows with their ``batch_date``."""
+    stamped = stamp(judged.where(is_appended()), spec, load_times)
+    return conform(stamped, spec.table_types, keep=["batch_date"])
+
+
+def is_appended() -> Column:
+    return F.col("outcome").isin(NEW, CHANGED)
 
 
 def expire_versions(stored: DataFrame, spec: FeedSpec, keys: DataFrame) -> DataFrame:
@@ -152,4 +168,4 @@ def append_versions(stored: DataFrame, spec: FeedSpec, versions: DataFrame) -> D
     """The dimension after new versions, at most one per key and batch. A key's latest is its only active row."""
     is_latest = F.col("dt_insertion") == F.max("dt_insertion").over(Window.partitionBy(*spec.key))
     appended = versions.withColumn("bl_ligne_active", is_latest.cast("int"))
-    return expire_versions(stored, spec, versions).unionByName(appended)
+    return expire_versions(stored, spec, versions).unionByName(appended.select(*stored.columns))

@@ -80,13 +80,13 @@ def key_text(spec: FeedSpec) -> Column:
 def release_dates(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
     """The records that come before a parent, with the ``release_date`` on which all are known and ``wait_days``.
 
-    Both are null if a parent never comes.
+    Both are null if a parent never comes. The records' column ``not_before`` gives a least date, or is null.
     """
     never = any_of(names_parent(parent) & F.col(_known_from(parent)).isNull() for parent in spec.parents)
-    release = F.when(~never, F.greatest("batch_date", *map(_known_from, spec.parents)))
+    release = F.when(~never, F.greatest("batch_date", "not_before", *map(_known_from, spec.parents)))
     return (
         _with_known_dates(records, spec, known, hot)
-        .select(*records.columns, release.alias("release_date"))
+        .select(*records.drop("not_before").columns, release.alias("release_date"))
         .where("release_date IS NULL OR release_date > batch_date")
         .withColumn("wait_days", F.datediff("release_date", "batch_date"))
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.operators.duplicates import screen
-from quayside.operators.lineage import table_rows
+from quayside.operators.lineage import stamp
 from quayside.operators.quality import forget_sound_texts
-from quayside.operators.rejects import reject_rows
-from quayside.plans.deliveries import dated_folder, warn_of_bad_files
-from quayside.scratch import materialize
+from quayside.operators.rejects import REJECT_TYPES, with_log_columns
+from quayside.plans.deliveries import dated_folder, warn_of_refused_files
+from quayside.scratch import scratch_scope
+from quayside.session import Actions
 from quayside.sources.files import read_folder
-from quayside.sources.store import Store
+from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
 
 
@@ -21,6 +23,11 @@ def staging_table(spec: FeedSpec) -> str:
     return f"staging_{spec.name.lower()}"
 
 
+def staging_tables(spec: FeedSpec) -> list[str]:
+    """The tables of the clean rows, the rejects and the verdicts on the files."""
+    return [staging_table(spec) + suffix for suffix in ("", "_rejects", "_files")]
+
+
 def clean_files(
     staging: Store, root: str, spec: FeedSpec, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -29,16 +36,16 @@ def clean_files(
     The staging table is shaped like the feed's own. The rejects and the verdict on each file go to
     two tables beside it. Parents and key conflicts are left to the load.
     """
-    source = read_folder(staging.spark, root, [spec], first, last)
-    warn_of_bad_files(source.files)
-    screened = screen(source.records(spec), spec, source.record_counts()[spec.name])
-    records = materialize(forget_sound_texts(screened, spec))
-    table = staging_table(spec)
-    staging.replace_all(
-        {
-            table: table_rows(records.where("defect IS NULL"), spec),
-            f"{table}_rejects": reject_rows(records, spec, dated_folder(root)),
-            f"{table}_files": source.files,
-        }
-    )
-    return records
+    clean, rejects, verdicts = tables = staging_tables(spec)
+    staging.declare(clean, spec.table_types)
+    staging.declare(rejects, REJECT_TYPES)
+    with scratch_scope(staging.spark), Actions(staging.spark) as actions:
+        source = read_folder(staging.spark, root, [spec], first, last)
+        listed = actions.start(staging.write, verdicts, source.files)
+        warned = actions.start(warn_of_refused_files, source.files)
+        records = forget_sound_texts(screen(source.records(spec), spec, source.record_counts()[spec.name]), spec)
+        rows = stamp(with_log_columns(records, spec, dated_folder(root)), spec)
+        parts = staging.route(rows, {clean: F.col("defect").isNull(), rejects: F.lit(True)})
+        warned.result()
+    staging.commit(Change(add=parts + listed.result(), remove=staging.parts(*tables)))
+    return staging.read_parts(parts, dict(records.dtypes))

@@ -1,81 +1,222 @@
-"""Gathering what is due to be loaded, and keeping account of the files that came, were refused, or did not come."""
+"""Gathering what is due to be loaded, and keeping account of the files that came, were refused, or did not come.
+
+Every load leaves a *receipt* for each file. What has a receipt is not loaded again, what has none is
+loaded whatever its date, and what differs from its receipt is refused with an error.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.frames import local_frame
-from quayside.operators.profiling import with_absent_feeds
-from quayside.operators.rejects import REJECT_TABLE, reject_rows
-from quayside.plans import ledger
+from quayside.operators.joins import lookup
+from quayside.operators.rejects import reject_rows
 from quayside.sources.files import find_files, read_files
-from quayside.sources.lines import ABSENT, FILE, is_refused
+from quayside.sources.lines import ABSENT, FILE, FILE_TYPES, OK, REFUSED, VERDICT_TYPES, is_refused
 from quayside.sources.records import number_records
-from quayside.sources.store import Part, Store
+from quayside.sources.store import Store
 from quayside.spec import FeedSpec
 
 log = logging.getLogger(__name__)
 
 DELIVERY_LOG = "delivery_log"
-MAX_WARNINGS = 50
+RECEIPTS = "loaded_files"
+RECEIPT_TYPES = {
+    **FILE_TYPES,
+    "status": "string",
+    "records": "bigint",
+    "checksum": "bigint",
+    "stamp": "string",
+    "first_id": "bigint",
+    "last_id": "bigint",
+    "load_time": "timestamp_ntz",
+}
+
+
+class Receipt(NamedTuple):
+    """A file as it was loaded. A file of a record table may come in several pieces, each with its range of ids."""
+
+    feed: str
+    batch_date: date
+    file_name: str
+    status: str
+    records: int
+    checksum: int
+    stamp: str = "table"
+    first_id: int = -(2**63)
+    last_id: int = 2**63 - 1
+
+    @property
+    def file(self) -> tuple[str, date, str]:
+        return self[: len(FILE)]
+
+
+class ChangedDelivery(ValueError):
+    def __init__(self, receipt: Receipt):
+        feed, day, name = receipt.file
+        super().__init__(f"{feed} of {day}: {name} differs from what was loaded; replace that date to load it")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The records of one feed for some dates, their number, and the folder to log their rejects under."""
+    """Records of one feed, the receipts that loading them leaves, and the folder to log their rejects under."""
 
     spec: FeedSpec
-    dates: Sequence[date]
+    receipts: Sequence[Receipt]
     records: DataFrame
-    size: int
     folder: Column
 
-    @classmethod
-    def of_table(cls, spec: FeedSpec, records: DataFrame, sizes: Mapping[date, int], origin: str) -> Delivery:
-        """The batches of a table of records that ``sizes`` lists."""
-        dates = list(sizes)
-        return cls(spec, dates, records.where(F.col("batch_date").isin(dates)), sum(sizes.values()), F.lit(origin))
+    @property
+    def dates(self) -> list[date]:
+        return sorted({receipt.batch_date for receipt in self.receipts})
 
-    def write_rejects(self, store: Store, judged: DataFrame) -> list[Part]:
-        """Write the log rows, one part per batch. Records that came without line numbers get them only now."""
+    @property
+    def size(self) -> int:
+        return sum(receipt.records for receipt in self.receipts)
+
+    def load_times(self, latest: datetime | None) -> dict[date, datetime]:
+        """Each batch's midnight or, if that is not after the feed's ``latest`` load, a second past that load."""
+        times = {}
+        for day in self.dates:
+            midnight = datetime.combine(day, time.min)
+            latest = times[day] = midnight if latest is None or latest < midnight else latest + timedelta(seconds=1)
+        return times
+
+    def rejects(self, judged: DataFrame) -> DataFrame:
+        """The log rows. Records that came without line numbers get them only now."""
         rejected = judged.where("defect IS NOT NULL")
         if "num_ligne" not in judged.columns:
             rejected = number_records(rejected, among=self.records)
-        rows = reject_rows(rejected, self.spec, self.folder)
-        return ledger.write_by_batch(store, REJECT_TABLE, self.spec, rows, F.col("dt_rejet"))
+        if "_lines_before" in judged.columns:
+            rejected = rejected.withColumn("num_ligne", F.expr("num_ligne + _lines_before"))
+        return reject_rows(rejected, self.spec, self.folder)
 
 
-class DueFiles:
-    """The files under ``root`` of the dates that are ``due`` for each feed."""
+def receipt_rows(spark: SparkSession, loads: Iterable[tuple[Delivery, Mapping[date, datetime]]]) -> DataFrame:
+    """The receipts of deliveries that are loaded at the given times."""
+    rows = [(*one, times[one.batch_date].isoformat()) for delivery, times in loads for one in delivery.receipts]
+    return local_frame(spark, rows, RECEIPT_TYPES).coalesce(1)
+
 
-    def __init__(self, spark: SparkSession, root: str, due: Mapping[FeedSpec, Sequence[date]]):
-        self._root, self._due = root, due
-        self._found = {spec: find_files(spark, root, spec, dates) for spec, dates in due.items()}
-        self._source = read_files(spark, list(due), [file for files in self._found.values() for file in files])
+def read_receipts(rows: DataFrame) -> list[Receipt]:
+    """Stored receipts, the oldest first."""
+    return [Receipt(*row[:-1]) for row in sorted(rows.collect(), key=lambda row: row.load_time)]
+
+
+class DueFiles:
+    """The files of some feeds and dates under ``root`` that the ``receipts`` do not cover.
+
+    A file is opened only if its size or time is not that of its receipt. One that gave no records, such
+    as a refused one, may be sent again with other content.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, feeds: Sequence[FeedSpec], dates: Sequence[date], receipts: list[Receipt]
+    ):
+        self._spark, self._root = spark, root
+        loaded = {receipt.file: receipt for receipt in receipts}
+        found = {file.key: file for spec in feeds for file in find_files(spark, root, spec, dates)}
+        opened = [file for key, file in found.items() if key not in loaded or loaded[key].stamp != file.stamp]
+        self._source = read_files(spark, feeds, opened)
+
+        self._due: dict[Receipt, tuple] = {}
+        for *verdict, checksum in sorted(self._source.checksums.collect()):
+            file = Row(*FILE, *VERDICT_TYPES)(*verdict)
+            key = file[: len(FILE)]
+            if key in loaded and (loaded[key].records, loaded[key].checksum) == (file.records, checksum):
+                continue
+            if key in loaded and loaded[key].records:
+                raise ChangedDelivery(loaded[key])
+            self._due[Receipt(*key, file.status, file.records, checksum, found[key].stamp)] = file
+        if len(self._due) < len(opened):
+            self._source = read_files(spark, feeds, [found[receipt.file] for receipt in self._due])
+
+        present = {(feed, day) for feed, day, _ in (*found, *loaded)}
+        batches = [(spec, day) for spec in feeds for day in dates if (spec.name, day) not in present]
+        self._absent = [(spec.name, day, "", ABSENT, None, None, None) for spec, day in batches]
+        warn_of_files([*(file for file in self._due.values() if file.status in REFUSED), *self._absent])
 
     @property
     def verdicts(self) -> DataFrame:
-        return self._source.files
+        return self._frame(list(self._due.values()))
 
     def deliveries(self) -> Iterator[Delivery]:
         """One delivery for each feed that has a file."""
-        sizes, folder = self._source.record_counts(), dated_folder(self._root)
-        for spec, files in self._found.items():
-            if dates := sorted({file.batch_date for file in files}):
-                yield Delivery(spec, dates, self._source.records(spec), sizes[spec.name], folder)
+        for spec in self._source.feeds:
+            if receipts := [receipt for receipt in self._due if receipt.feed == spec.name]:
+                yield Delivery(spec, receipts, self._source.records(spec), dated_folder(self._root))
 
     def report(self, store: Store) -> None:
-        """Append the verdict on every file to the delivery log, and a row for each due batch that has no file."""
-        batches = [(spec.name, day) for spec, dates in self._due.items() for day in dates]
-        due = local_frame(store.spark, batches, {"feed": "string", "batch_date": "date"})
-        verdicts = with_absent_feeds(self.verdicts, due).withColumn("checked_at", F.localtimestamp())
-        warn_of_bad_files(store.append(DELIVERY_LOG, verdicts))
+        """Append the verdict on every due file to the delivery log, and a row for each batch that has no file."""
+        if rows := [*self._due.values(), *self._absent]:
+            store.append(DELIVERY_LOG, self._frame(rows).withColumn("checked_at", F.localtimestamp()))
+
+    def _frame(self, rows: Sequence[tuple]) -> DataFrame:
+        return local_frame(self._spark, rows, FILE_TYPES | VERDICT_TYPES).coalesce(1)
+
+
+def due_records(
+    spec: FeedSpec, records: DataFrame, origin: str, receipts_of: Callable[[set[date]], list[Receipt]]
+) -> Delivery | None:
+    """The records of a table that are not loaded yet, if there are any. ``origin`` stands for their folder.
+
+    The records within the ids of a loaded piece must be just that piece again. All others are due.
+    """
+    offered = _pieces(spec, records)
+    loaded = defaultdict(list)
+    for receipt in receipts_of({piece.batch_date for piece in offered}):
+        loaded[receipt.file].append(receipt)
+    known = {piece for piece in offered if piece in loaded[piece.file]}
+    due = [piece for piece in offered if piece not in known]
+    dates = {piece.batch_date for piece in due}
+    records = records.where(F.col("batch_date").isin(dates))
+
+    if continued := [piece for piece in offered if piece.batch_date in dates and loaded[piece.file]]:
+        placed = _among_loaded(records, continued, loaded)
+        for piece in _pieces(spec, placed.where("_is_loaded"), "_lines_before"):
+            if piece not in loaded[piece.file]:
+                raise ChangedDelivery(piece)
+        records = placed.where("NOT _is_loaded").drop("_is_loaded")
+        due = _pieces(spec, records, "_lines_before")
+    return Delivery(spec, due, records, F.lit(origin)) if due else None
+
+
+def _pieces(spec: FeedSpec, records: DataFrame, *within_file: str) -> list[Receipt]:
+    sums = records.groupBy("batch_date", "file_name", *within_file).agg(
+        F.count("*"), F.sum(F.hash(_number(records), *spec.columns)), F.min(_number(records)), F.max(_number(records))
+    )
+    return [
+        Receipt(spec.name, day, name, OK, size, checksum, first_id=first, last_id=last)
+        for day, name, size, checksum, first, last in sorted(sums.drop(*within_file).collect())
+    ]
+
+
+def _number(records: DataFrame) -> str:
+    return "num_ligne" if "num_ligne" in records.columns else "record_id"
+
+
+def _among_loaded(records: DataFrame, files: Sequence[Receipt], loaded: Mapping[tuple, list[Receipt]]) -> DataFrame:
+    """Add whether each record lies in a loaded piece of its file, and the lines of the loaded pieces before it."""
+    rows = []
+    for file in files:
+        below = sum(one.records for one in loaded[file.file] if one.last_id < file.first_id)
+        others = [[one.first_id, one.last_id, one.records] for one in loaded[file.file] if one.last_id >= file.first_id]
+        rows.append((file.batch_date, file.file_name, below, others))
+    types = {"batch_date": "date", "file_name": "string", "_below": "bigint", "_pieces": "array<array<bigint>>"}
+    number = _number(records)
+    return lookup(records, local_frame(records.sparkSession, rows, types), ["batch_date", "file_name"]).selectExpr(
+        *records.columns,
+        f"exists(_pieces, p -> {number} >= p[0] AND {number} <= p[1]) IS TRUE AS _is_loaded",
+        f"coalesce(aggregate(_pieces, _below, (n, p) -> n + IF(p[1] < {number}, p[2], 0)), 0) AS _lines_before",
+    )
 
 
 def dated_folder(root: str) -> Column:
@@ -83,10 +224,11 @@ def dated_folder(root: str) -> Column:
     return F.concat(F.lit(f"{root.rstrip('/')}/"), F.date_format("batch_date", "yyyyMMdd"), F.lit("/"))
 
 
-def warn_of_bad_files(files: DataFrame) -> None:
-    """Name the first few refused or absent files in the application's log."""
-    bad = files.where(is_refused() | (F.col("status") == ABSENT)).orderBy(*FILE).take(MAX_WARNINGS + 1)
-    for file in bad[:MAX_WARNINGS]:
-        log.warning("%s of %s: %s %s", file.feed, file.batch_date, file.status, file.file_name)
-    if len(bad) > MAX_WARNINGS:
-        log.warning("more files are refused or absent than are listed here")
+def warn_of_files(files: Iterable[tuple]) -> None:
+    for feed, day, name, status, *_ in files:
+        log.warning("%s of %s: %s %s", feed, day, status, name)
+
+
+def warn_of_refused_files(verdicts: DataFrame) -> None:
+    """Name every refused file in the application's log."""
+    warn_of_files(verdicts.where(is_refused()).toLocalIterator())

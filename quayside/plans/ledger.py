@@ -1,29 +1,39 @@
 """What a store remembers about its loads, beside the rows themselves.
 
-* The dates loaded for each feed are a mark, committed together with their rows.
-* Facts and rejects are written as one part per batch, so that a batch can be withdrawn whole.
+* The dates loaded for each feed, with the time of each one's last load, are a mark committed with their rows.
+* Facts, rejects and the receipts for files are written in parts by batch, so that a batch can be withdrawn whole.
 * A fact's records that were not appended, whether rejected or known already, are kept as *unloaded*.
 * A dimension's *arrivals* say which batch made each key active. Children that are loaded later,
   after a restart or a correction, are then still judged as of their own date.
+* A large dimension's active rows lie in parts by a hash of their key, and a load rewrites only those it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayside.frames import size_in_bytes
 from quayside.operators.lineage import stamp
+from quayside.operators.merge import is_appended
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
 from quayside.outcomes import NEW
+from quayside.plans.deliveries import RECEIPT_TYPES, RECEIPTS, Receipt, read_receipts
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
 
 # A dimension's expired rows never change again. Kept in parts of their own, no load reads or rewrites them.
 _EXPIRED = "active_0"
 
+PART_BYTES_SETTING = "spark.quayside.partBytes"
+DEFAULT_PART_BYTES = 2**28
+# Keys fall into this many slots. A part labelled "active_1_3of8" holds those that leave 3 when divided by 8.
+_KEY_SLOTS = 4096
+
 
 def store_tables(feeds: Sequence[FeedSpec]) -> dict[str, dict[str, str]]:
     """The column types of the feeds' tables and of the reject log."""
@@ -54,12 +64,36 @@ def write_arrivals(store: Store, spec: FeedSpec, judged: DataFrame) -> list[Part
     return write_by_batch(store, arrivals_table(spec), spec, arrived, F.col("batch_date"))
 
 
+def midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min)
+
+
+def load_times(store: Store, spec: FeedSpec) -> dict[date, datetime]:
+    """The feed's loaded dates. Each has its midnight as its load time, unless some of it came late."""
+    marked = store.marks.get(f"loaded/{spec.name}", {})
+    return {date.fromisoformat(day): datetime.fromisoformat(moment) for day, moment in marked.items()}
+
+
 def loaded_dates(store: Store, spec: FeedSpec) -> set[date]:
-    return {date.fromisoformat(day) for day in store.marks.get(f"loaded/{spec.name}", [])}
+    return set(load_times(store, spec))
+
 
+def loaded_mark(spec: FeedSpec, times: Mapping[date, datetime]) -> dict[str, dict[str, str]]:
+    return {f"loaded/{spec.name}": {day.isoformat(): times[day].isoformat() for day in sorted(times)}}
 
-def loaded_mark(spec: FeedSpec, dates: Iterable[date]) -> dict[str, list[str]]:
-    return {f"loaded/{spec.name}": sorted(day.isoformat() for day in dates)}
+
+def receipts(store: Store, feeds: Iterable[FeedSpec], dates: Collection[date]) -> list[Receipt]:
+    """The receipts for the files that were loaded for these feeds and dates."""
+    parts = [part for spec in feeds for part in batch_parts(store, RECEIPTS, spec, dates)]
+    return read_receipts(store.read_parts(parts, RECEIPT_TYPES)) if parts else []
+
+
+def write_receipts(store: Store, rows: DataFrame) -> list[Part]:
+    return store.write(RECEIPTS, rows, by=F.concat_ws("_", "feed", "batch_date"))
+
+
+def write_rejects(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part]:
+    return write_by_batch(store, REJECT_TABLE, spec, rows, F.col("dt_rejet"))
 
 
 def label_of(spec: FeedSpec, day: date) -> str:
@@ -86,17 +120,22 @@ def batch_parts(store: Store, table: str, spec: FeedSpec, dates: Iterable[date])
     return store.parts(table, labels=[label_of(spec, day) for day in dates])
 
 
+def loaded_parts(store: Store, table: str, feeds: Iterable[FeedSpec]) -> list[Part]:
+    """The parts that loads of the feeds added to a table, without those that it started with."""
+    return [part for spec in feeds for part in batch_parts(store, table, spec, loaded_dates(store, spec))]
+
+
 def written_for(store: Store, spec: FeedSpec, dates: Iterable[date]) -> list[Part]:
     """All parts that hold rows of the given batches and no others."""
     dates = list(dates)
-    tables = (spec.table, REJECT_TABLE, side_table(spec))
+    tables = (spec.table, REJECT_TABLE, side_table(spec), RECEIPTS)
     return [part for table in tables for part in batch_parts(store, table, spec, dates)]
 
 
 def write_table(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part]:
-    """Write rows of the feed's table in the parts that loads expect: by activity, or by loaded batch."""
+    """Write rows of the feed's table in the parts that loads expect: by activity and key, or by loaded batch."""
     if spec.is_dimension:
-        return store.write(spec.table, rows, by=F.col("bl_ligne_active"), prefix="active_")
+        return _write_dimension(store, spec, rows)
     if not (dates := loaded_dates(store, spec)):
         return store.write(spec.table, rows)
     is_of_a_batch = F.col("dt_insertion").isin([F.lit(day).cast("timestamp_ntz") for day in dates])
@@ -113,3 +152,36 @@ def rewrite_table(store: Store, spec: FeedSpec, rows: DataFrame) -> DataFrame:
 def live_parts(store: Store, spec: FeedSpec) -> list[Part]:
     """The parts of the feed's table that a load has to look at."""
     return [part for part in store.parts(spec.table) if part.label != _EXPIRED]
+
+
+def write_noting_slots(
+    judged: DataFrame, spec: FeedSpec, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list[int]]:
+    """Judged records as ``write`` leaves them, and the slots of the keys that get a version, seen on the way."""
+    seen = Observation()
+    written = write(judged.observe(seen, F.collect_set(F.when(is_appended(), _slot(spec))).alias("slots")))
+    return written, list(seen.get.get("slots") or [])
+
+
+def parts_of_slots(store: Store, spec: FeedSpec, slots: Collection[int]) -> list[Part]:
+    """The parts of a dimension that may hold an active row in one of the slots."""
+
+    def is_touched(part: Part) -> bool:
+        share = re.fullmatch(r"active_1_(\d+)of(\d+)", part.label)
+        return not share or any(slot % int(share[2]) == int(share[1]) for slot in slots)
+
+    return list(filter(is_touched, live_parts(store, spec)))
+
+
+def _slot(spec: FeedSpec) -> Column:
+    return F.pmod(F.xxhash64(*spec.key), _KEY_SLOTS)
+
+
+def _write_dimension(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part]:
+    part_bytes = int(store.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    full_parts = size_in_bytes(store.read(spec.table, live_parts(store, spec))) // part_bytes
+    shares = min(2 ** full_parts.bit_length(), _KEY_SLOTS)
+    label = F.when(F.col("bl_ligne_active") == 0, "0").otherwise(F.format_string(f"1_%dof{shares}", _slot(spec) % shares))
+    # Without this, every task would write a file to every part.
+    gathered = rows.withColumn("_label", label).hint("rebalance", "_label").drop("_label") if shares > 1 else rows
+    return store.write(spec.table, gathered, by=label, prefix="active_")

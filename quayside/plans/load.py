@@ -1,15 +1,18 @@
 """Loading deliveries into a store.
 
-Each feed is read once for all its pending dates, and ends in one commit: its rows, its rejects and
-the dates that are now complete. A run can therefore stop anywhere and be started again, and a batch
-that is submitted twice is loaded once.
+Each feed is read once for all that is due, and ends in one commit: its rows, its rejects and the
+receipts for its files. A run can therefore stop anywhere and be started again, and a file that is
+submitted twice is loaded once.
+
+What comes after its own date or a later one was loaded is *late*. It is merged as a batch of its own
+into the tables as they stand, so the last loaded wins, and its versions get a load time that says so.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -17,15 +20,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quayside.frames import union_all
+from quayside.operators import merge
 from quayside.operators.history import roll_back
-from quayside.operators.merge import accepted, append_versions, expire_versions, judge, rows_to_append
-from quayside.operators.parents import known_keys
-from quayside.plans import ledger
-from quayside.plans.deliveries import Delivery, DueFiles
-from quayside.scratch import materialize
+from quayside.operators.parents import Known, known_keys
+from quayside.plans import fact_keys, ledger
+from quayside.plans.deliveries import Delivery, DueFiles, due_records, receipt_rows
+from quayside.scratch import materialize, scratch_scope
 from quayside.session import Actions, concurrently
-from quayside.sources.files import delivery_dates
-from quayside.sources.records import batch_sizes
+from quayside.sources.files import expected_dates
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec, require_parents_first
 
@@ -44,7 +47,10 @@ class FeedLoad:
 
 @dataclass(frozen=True)
 class LoadRun:
-    """The feeds that had something to load and, if they came as files, the verdict on each file."""
+    """The feeds that had something to load and, if they came as files, the verdict on each file.
+
+    A dimension's records lie in a scratch table. Load within a ``scratch_scope`` to free it afterwards.
+    """
 
     feeds: Sequence[FeedLoad]
     files: DataFrame | None
@@ -61,20 +67,30 @@ def load_files(
 ) -> LoadRun:
     """Load the feeds' files from the dated folders under ``root``. List parents before their children.
 
-    Batches that are already loaded are skipped. With ``replace``, they are withdrawn and loaded anew.
+    Files that are already loaded are skipped, and one that has changed since is an error. With
+    ``replace``, the batches are withdrawn and loaded anew.
     """
     require_parents_first(feeds)
     started = time.monotonic()
-    if not (dates := delivery_dates(store.spark, root, first, last)):
+    if not (dates := expected_dates(store.spark, root, first, last)):
         log.warning("no dated folder to load under %s", root)
-    files = DueFiles(store.spark, root, {spec: _pending(store, spec, dates, replace) for spec in feeds})
-    with Actions(store.spark) as actions:
+    with scratch_scope(store.spark) as keep, Actions(store.spark) as actions:
+        files = DueFiles(store.spark, root, feeds, dates, [] if replace else ledger.receipts(store, feeds, dates))
         reported = actions.start(files.report, store)
-        loads = load_deliveries(store, files.deliveries())
+        loads = _Loader(store, keep, replace).load(files.deliveries())
         reported.result()
     return LoadRun(loads, files.verdicts, time.monotonic() - started)
 
 
+def load_date_by_date(
+    store: Store, root: str, feeds: Sequence[FeedSpec], first: date | None = None, last: date | None = None
+) -> LoadRun:
+    """``load_files`` with a pass for each date. That is slower, but measures the time of every batch."""
+    runs = [load_files(store, root, feeds, day, day) for day in expected_dates(store.spark, root, first, last)]
+    files = union_all(run.files for run in runs) if runs else None
+    return LoadRun([load for run in runs for load in run.feeds], files, sum(run.seconds for run in runs))
+
+
 def load_records(
     store: Store,
     tables: Mapping[FeedSpec, DataFrame],
@@ -82,7 +98,7 @@ def load_records(
     replace: bool = False,
     latest_only: bool = False,
 ) -> LoadRun:
-    """Load feeds that arrive as tables of records, as ``load_files`` does files.
+    """Load feeds that arrive as tables of records, as ``load_files`` does files. A file may come in several pieces.
 
     ``origin`` is logged as the folder of the rejects. With ``latest_only``, each dimension key gets
     only its last delivered state.
@@ -91,44 +107,12 @@ def load_records(
     started = time.monotonic()
 
     def deliver(spec: FeedSpec) -> Delivery | None:
-        sizes = batch_sizes(tables[spec])
-        due = {day: sizes[day] for day in _pending(store, spec, list(sizes), replace)}
-        return Delivery.of_table(spec, tables[spec], due, origin) if due else None
+        return due_records(spec, tables[spec], origin, partial(ledger.receipts, store, [] if replace else [spec]))
 
-    deliveries = filter(None, concurrently(store.spark, deliver, tables))
-    return LoadRun(load_deliveries(store, deliveries, latest_only), None, time.monotonic() - started)
-
-
-def _pending(store: Store, spec: FeedSpec, dates: Sequence[date], replace: bool) -> list[date]:
-    done = set() if replace else ledger.loaded_dates(store, spec) & set(dates)
-    if done:
-        log.info("%s: skipping %d batches that are already loaded", spec.name, len(done))
-    return [day for day in dates if day not in done]
-
-
-def load_deliveries(store: Store, deliveries: Iterable[Delivery], latest_only: bool = False) -> list[FeedLoad]:
-    """Load deliveries, given parents first, in place of whatever their dates loaded before.
-
-    A child needs only its parents' judged records and not their finished tables, so the feeds are
-    worked on side by side. They are committed in order.
-    """
-    # The merges look at this snapshot, so that the commits of their neighbours cannot confuse them.
-    before = Store(store.spark, store.root)
-    merges: dict[str, Future[_Merge]] = {}
-    writes: list[Future[tuple[FeedLoad, Change]]] = []
-    loads = []
-    with Actions(store.spark) as actions:
-        for delivery in deliveries:
-            spec = delivery.spec
-            parents = {parent.name: merges[parent.name] for parent in spec.parents if parent.name in merges}
-            merges[spec.name] = actions.start(_judge_delivery, store, before, delivery, parents, latest_only)
-            writes.append(actions.start(_write_merge, store, merges[spec.name]))
-        for write in writes:
-            load, change = write.result()
-            store.commit(change)
-            log.info("%s: loaded %d batches in %.1f s", load.spec.name, len(load.dates), load.seconds)
-            loads.append(load)
-    return loads
+    with scratch_scope(store.spark) as keep:
+        deliveries = filter(None, concurrently(store.spark, deliver, tables))
+        loads = _Loader(store, keep, replace, latest_only).load(deliveries)
+    return LoadRun(loads, None, time.monotonic() - started)
 
 
 def known_parents(
@@ -140,7 +124,7 @@ def known_parents(
     """
     known = {}
     for parent in spec.parents:
-        delivered = [accepted(judged[parent.name])] if parent.name in judged else []
+        delivered = [merge.accepted(judged[parent.name])] if parent.name in judged else []
         later = [day for day in ledger.loaded_dates(store, parent) if day > since]
         arrivals = ledger.arrivals(store, parent, later) if later else None
         table = store.read(parent.table, ledger.live_parts(store, parent))
@@ -150,55 +134,119 @@ def known_parents(
 
 @dataclass(frozen=True)
 class _Merge:
-    """A delivery's records, ``judged`` against the rows ``stored``, and the change to the store so far."""
+    """A delivery's ``judged`` records, and a function that writes what they do to the feed's table."""
 
-    delivery: Delivery
     judged: DataFrame
-    stored: DataFrame
-    change: Change
+    write_table: Callable[[], Change]
     started: float
 
 
-def _judge_delivery(
-    store: Store, before: Store, delivery: Delivery, parents: Mapping[str, Future[_Merge]], latest_only: bool
-) -> _Merge:
-    judged_parents = {name: merge.result().judged for name, merge in parents.items()}
-    spec, started = delivery.spec, time.monotonic()
-    stored, removed = _table_before(before, spec, delivery.dates)
-    known = known_parents(before, spec, judged_parents, since=min(delivery.dates))
-    judged = judge(delivery.records, spec, known, stored, delivery.size, latest_only)
-    added, written = ([], materialize(judged)) if spec.is_dimension else ledger.write_facts(store, spec, judged)
-    return _Merge(delivery, written, stored, Change(added, removed), started)
-
-
-def _write_merge(store: Store, judging: Future[_Merge]) -> tuple[FeedLoad, Change]:
-    """Write all else that follows from the judged records, without committing it."""
-    merge = judging.result()
-    delivery, spec, judged = merge.delivery, merge.delivery.spec, merge.judged
-    writes = [partial(delivery.write_rejects, store, judged)]
-    if spec.is_dimension:
-        table = append_versions(merge.stored, spec, rows_to_append(judged, spec))
-        writes += [partial(ledger.write_table, store, spec, table), partial(ledger.write_arrivals, store, spec, judged)]
-    added = [part for parts in concurrently(store.spark, lambda write: write(), writes) for part in parts]
-    marks = ledger.loaded_mark(spec, ledger.loaded_dates(store, spec) | set(delivery.dates))
-    load = FeedLoad(spec, delivery.dates, judged, time.monotonic() - merge.started)
-    return load, Change([*merge.change.add, *added], merge.change.remove, marks)
-
-
-def _table_before(store: Store, spec: FeedSpec, dates: Sequence[date]) -> tuple[DataFrame, list[Part]]:
-    """The stored rows that the given batches meet, and the parts that their commit has to remove."""
-    loaded = ledger.loaded_dates(store, spec)
-    again = loaded & set(dates)
-    withdrawn = ledger.written_for(store, spec, again)
-    live = [part for part in ledger.live_parts(store, spec) if part not in withdrawn]
-    if not spec.is_dimension:
-        return store.read(spec.table, live), withdrawn
-    if not again:
-        return store.read(spec.table, live), live
-
-    if later := sorted(day for day in loaded - again if day > min(again)):
-        raise ValueError(f"{spec.name}: the batches from {later[0]} on build on {min(again)}; replace them with it")
-    before = roll_back(store.read(spec.table), spec, datetime.combine(min(again), datetime.min.time()))
-    # A key that those batches revived was not active before them.
-    restored = expire_versions(before, spec, ledger.arrivals(store, spec, again))
-    return materialize(restored), store.parts(spec.table) + withdrawn
+class _Loader:
+    """One run. ``keep`` writes the scratch tables that outlive it."""
+
+    def __init__(self, store: Store, keep: Callable[[DataFrame], DataFrame], replace: bool, latest_only: bool = False):
+        self._store, self._keep, self._replace, self._latest_only = store, keep, replace, latest_only
+        # The merges look at this snapshot, so that the commits of their neighbours cannot confuse them.
+        self._before = Store(store.spark, store.root)
+
+    def load(self, deliveries: Iterable[Delivery]) -> list[FeedLoad]:
+        """Load deliveries, given parents first.
+
+        A child needs only its parents' judged records and not their finished tables, so the feeds are
+        worked on side by side. They are committed in order.
+        """
+        store, timed = self._store, [(delivery, self._load_times(delivery)) for delivery in deliveries]
+        if not timed:
+            return []
+        merges: dict[str, Future[_Merge]] = {}
+        writes, loads = [], []
+        with Actions(store.spark) as actions:
+            receipts = actions.start(ledger.write_receipts, store, receipt_rows(store.spark, timed))
+            for delivery, times in timed:
+                parents = {parent.name: merges[parent.name] for parent in delivery.spec.parents if parent.name in merges}
+                merges[delivery.spec.name] = actions.start(self._judge, delivery, times, parents)
+                writes.append(actions.start(self._write, delivery, merges[delivery.spec.name]))
+            for (delivery, times), write in zip(timed, writes):
+                spec, (load, changes) = delivery.spec, write.result()
+                labels = {ledger.label_of(spec, day) for day in delivery.dates}
+                own = [part for part in receipts.result() if part.label in labels]
+                store.commit(*changes, Change(own, marks=ledger.loaded_mark(spec, ledger.load_times(store, spec) | times)))
+                log.info("%s: loaded %d batches in %.1f s", spec.name, len(load.dates), load.seconds)
+                loads.append(load)
+        return loads
+
+    def _replaced(self, delivery: Delivery) -> set[date]:
+        return ledger.loaded_dates(self._before, delivery.spec) & set(delivery.dates) if self._replace else set()
+
+    def _load_times(self, delivery: Delivery) -> dict[date, datetime]:
+        spec, start = delivery.spec, ledger.midnight(delivery.dates[0])
+        replaced = self._replaced(delivery)
+        staying = {day: moment for day, moment in ledger.load_times(self._before, spec).items() if day not in replaced}
+        if not (later := sorted(day for day, moment in staying.items() if moment >= start)):
+            return delivery.load_times(None)
+        if replaced:
+            raise ValueError(f"{spec.name}: the batches from {later[0]} on build on {start:%F}; replace them with it")
+        log.warning("%s: the batch of %s comes late, and is merged into the table as it stands", spec.name, start.date())
+        stored = self._before.read(spec.table, ledger.live_parts(self._before, spec))
+        newest = stored.selectExpr("max(dt_insertion)").first()[0] if spec.is_dimension else None
+        return delivery.load_times(max(newest or start, *staying.values()))
+
+    def _judge(self, delivery: Delivery, times: Mapping[date, datetime], parents: Mapping[str, Future]) -> _Merge:
+        judged_parents = {name: parent.result().judged for name, parent in parents.items()}
+        started = time.monotonic()
+        # A late batch meets all the parents that are stored by now, and any other those of its own date.
+        since = min((day for day, moment in times.items() if moment == ledger.midnight(day)), default=date.max)
+        known = known_parents(self._before, delivery.spec, judged_parents, since)
+        if delivery.spec.is_dimension:
+            return _Merge(*self._judge_versions(delivery, known, times), started)
+        return _Merge(*self._judge_facts(delivery, known), started)
+
+    def _judge_versions(
+        self, delivery: Delivery, known: Known, times: Mapping[date, datetime]
+    ) -> tuple[DataFrame, Callable[[], Change]]:
+        spec, before = delivery.spec, self._before
+        stored = before.read(spec.table, ledger.live_parts(before, spec))
+        if replaced := self._replaced(delivery):
+            earlier = roll_back(before.read(spec.table), spec, ledger.midnight(min(replaced)))
+            # A key that those batches revived was not active before them.
+            stored = materialize(merge.expire_versions(earlier, spec, ledger.arrivals(before, spec, replaced)))
+        outcomes = merge.judge(delivery.records, spec, known, stored, delivery.size, self._latest_only)
+        judged, slots = ledger.write_noting_slots(outcomes, spec, self._keep)
+
+        def write_table() -> Change:
+            if not slots and not replaced:
+                return Change()
+            touched = before.parts(spec.table) if replaced else ledger.parts_of_slots(before, spec, slots)
+            versions = merge.rows_to_append(judged, spec, times)
+            table = merge.append_versions(stored if replaced else before.read(spec.table, touched), spec, versions)
+            with Actions(before.spark) as actions:
+                arrivals = actions.start(ledger.write_arrivals, self._store, spec, judged)
+                return Change(ledger.write_table(self._store, spec, table) + arrivals.result(), touched)
+
+        return judged, write_table
+
+    def _judge_facts(self, delivery: Delivery, known: Known) -> tuple[DataFrame, Callable[[], Change]]:
+        spec, store = delivery.spec, self._store
+        withdrawn = ledger.written_for(self._before, spec, self._replaced(delivery))
+        live = [part for part in self._before.parts(spec.table) if part not in withdrawn]
+
+        def judge_against(stored: DataFrame, buckets: int | None = None) -> tuple[list[Part], DataFrame]:
+            outcomes = merge.judge(delivery.records, spec, known, stored, delivery.size, buckets=buckets)
+            return ledger.write_facts(store, spec, outcomes)
+
+        if merge.can_narrow(delivery.size):
+            added, judged = judge_against(store.read(spec.table, live))
+            return judged, lambda: Change(added)
+        with fact_keys.stored_keys(store, spec, live) as (keys, buckets):
+            added, judged = judge_against(keys, buckets)
+        appended = [part for part in added if part.table == spec.table]
+        return judged, lambda: Change(added + fact_keys.write_keys(store, spec, appended))
+
+    def _write(self, delivery: Delivery, judging: Future[_Merge]) -> tuple[FeedLoad, list[Change]]:
+        """Write all else that follows from the judged records, without committing it."""
+        spec, merged = delivery.spec, judging.result()
+        with Actions(self._store.spark) as actions:
+            table = actions.start(merged.write_table)
+            logged = ledger.write_rejects(self._store, spec, delivery.rejects(merged.judged))
+        changes = [table.result(), Change(logged, ledger.written_for(self._before, spec, self._replaced(delivery)))]
+        return FeedLoad(spec, delivery.dates, merged.judged, time.monotonic() - merged.started), changes

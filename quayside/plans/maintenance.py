@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import datetime, time
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem
+from quayside.frames import local_frame
 from quayside.functions.fields import restore_code
 from quayside.functions.logic import differs
 from quayside.operators.audit import count_rows
 from quayside.operators.history import activate_last, compact, drop_stored_copies, roll_back
+from quayside.operators.rejects import REJECT_TABLE
 from quayside.plans import ledger
-from quayside.scratch import materialize
+from quayside.plans.clean import staging_tables
+from quayside.plans.deliveries import RECEIPTS
+from quayside.plans.fact_keys import keys_table
 from quayside.session import concurrently
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
@@ -44,22 +48,40 @@ def take_over(store: Store, feeds: Sequence[FeedSpec], folder: str) -> None:
     store.create(tables, existing={table: path for table, path in paths.items() if files.exists(path)})
 
 
-def purge_tables(store: Store, feeds: Sequence[FeedSpec]) -> DataFrame:
-    """Empty the feeds' tables and the reject log, and return each one's ``deleted_rows`` and ``remaining_rows``."""
+def purge_tables(store: Store, feeds: Sequence[FeedSpec], chosen: Collection[str] | None = None) -> DataFrame:
+    """Empty the ``chosen`` ones of the feeds' tables and the reject log, or all, and report on each of them.
 
-    def counts(name: str) -> DataFrame:
-        tables = {table: store.read(table) for table in ledger.store_tables(feeds)}
-        return count_rows(tables).withColumnRenamed("row_count", name)
+    A table's earlier states and the copies made of its rows in staging go with it. What this run wrote is
+    removed from storage, as ``freed_bytes``. The ``leftover_files`` of other runs are for whoever runs the
+    store to delete, and data that was taken over is never touched.
+    """
+    tables = ledger.store_tables(feeds)
+    chosen = tables if chosen is None else chosen
+    if unknown := set(chosen) - set(tables):
+        raise ValueError(f"there are no tables {sorted(unknown)} to purge")
 
-    deleted = materialize(counts("deleted_rows"))
-    _forget_loads(store, feeds)
-    return deleted.join(counts("remaining_rows"), "table_name")
+    def counts() -> dict[str, int]:
+        return dict(count_rows({table: store.read(table) for table in tables}).collect())
+
+    before = counts()
+    _forget_loads(store, [spec for spec in feeds if spec.table in chosen], with_rejects=REJECT_TABLE in chosen)
+    families = {spec.table: _family(spec) for spec in feeds}
+    freed = {table: store.free(*families.get(table, [table])) for table in chosen}
+    report = [(table, before[table] - left, left, *freed.get(table, (0, 0))[::-1]) for table, left in counts().items()]
+    names = ("deleted_rows", "remaining_rows", "leftover_files", "freed_bytes")
+    return local_frame(store.spark, report, {"table_name": "string", **dict.fromkeys(names, "bigint")})
+
+
+def _family(spec: FeedSpec) -> list[str]:
+    """The feed's table, and those that hold copies of its rows or keys."""
+    return [spec.table, ledger.side_table(spec), keys_table(spec), *staging_tables(spec)]
 
 
-def _forget_loads(store: Store, feeds: Sequence[FeedSpec]) -> None:
+def _forget_loads(store: Store, feeds: Sequence[FeedSpec], with_rejects: bool = True) -> None:
     """Drop the feeds' rows together with the note that they were loaded, so that they can be loaded again."""
-    tables = [*ledger.store_tables(feeds), *map(ledger.side_table, feeds)]
-    store.commit(Change(remove=store.parts(*tables)), *(Change(marks=ledger.loaded_mark(spec, [])) for spec in feeds))
+    tables = [table for spec in feeds for table in _family(spec)] + [REJECT_TABLE] * with_rejects
+    removed = store.parts(*tables) + ledger.loaded_parts(store, RECEIPTS, feeds)
+    store.commit(Change(remove=removed), *(Change(marks=ledger.loaded_mark(spec, {})) for spec in feeds))
 
 
 def repair_flags(store: Store, spec: FeedSpec) -> DataFrame:
@@ -100,14 +122,16 @@ def roll_back_tables(store: Store, feeds: Sequence[FeedSpec], cutoff: datetime)
     """
 
     def undo(spec: FeedSpec) -> Change:
-        loaded = ledger.loaded_dates(store, spec)
-        undone = {day for day in loaded if datetime.combine(day, time.min) >= cutoff}
+        loaded = ledger.load_times(store, spec)
+        undone = {day for day, moment in loaded.items() if moment >= cutoff}
+        if split := sorted(day for day in undone if ledger.midnight(day) < cutoff):
+            raise ValueError(f"{spec.name}: some of {split[0]} came late, after the cutoff; roll that date back too")
         by_batch = set(ledger.batch_parts(store, spec.table, spec, loaded))
         mixed = [part for part in store.parts(spec.table) if part not in by_batch]
         return Change(
             add=store.write(spec.table, roll_back(store.read(spec.table, mixed), spec, cutoff)),
             remove=mixed + ledger.written_for(store, spec, undone),
-            marks=ledger.loaded_mark(spec, loaded - undone),
+            marks=ledger.loaded_mark(spec, {day: moment for day, moment in loaded.items() if day not in undone}),
         )
 
     store.commit(*concurrently(store.spark, undo, feeds))

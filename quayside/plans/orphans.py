@@ -10,7 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.batches import hot_record_keys
+from quayside.frames import union_all
+from quayside.operators.batches import delivery_order, hot_record_keys
 from quayside.operators.compare import absent_from
 from quayside.operators.duplicates import first_copies
 from quayside.operators.lineage import table_rows
@@ -21,7 +22,7 @@ from quayside.operators.quality import valid_records
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES, logged_records, with_reason
 from quayside.outcomes import ORPHAN
 from quayside.plans.load import known_parents
-from quayside.scratch import materialize
+from quayside.scratch import materialize, scratch_scope
 from quayside.session import Actions, concurrently
 from quayside.sources.lines import LineSource
 from quayside.sources.store import Change, Store
@@ -83,10 +84,10 @@ def replay_orphans(store: Store, spec: FeedSpec, load_time: datetime) -> DataFra
     )
     checked = check(records, spec, _stored_parents(store, spec), hot_record_keys(records, spec))
     adopted = first_copies(accepted(reject_orphans(checked)).select(*records.columns))
-    set_aside = unreadable_table(spec)
+    set_aside, load_times = unreadable_table(spec), {load_time.date(): load_time}
     written = store.write_all(
         {
-            spec.table: table_rows(absent_from(adopted, spec, store.read(spec.table)), spec, load_time),
+            spec.table: table_rows(absent_from(adopted, spec, store.read(spec.table)), spec, load_times),
             set_aside: logged.where("NOT readable").select(*REJECT_TYPES),
         }
     )
@@ -99,17 +100,32 @@ def replay_orphans(store: Store, spec: FeedSpec, load_time: datetime) -> DataFra
 def hold_early_records(store: Store, spec: FeedSpec, deliveries: Mapping[FeedSpec, DataFrame]) -> DataFrame:
     """Hold the feed's records that come before a parent, and return them with their ``release_date``.
 
-    ``deliveries`` has the records of the feed and of its parents. Records whose parents do come are
-    written by release date. The others stay in a holding table.
+    ``deliveries`` has the records of the feed and of its parents. They are judged together with the
+    records that earlier runs left waiting. Those whose parents have come by now are appended to a table by
+    release date, and the others stay in the holding table. A record that is offered again counts once.
     """
 
     def known_by_date(parent: FeedSpec) -> tuple[str, DataFrame]:
         arriving = arriving_keys(deliveries[parent], parent, _stored_parents(store, parent))
         return parent.name, materialize(known_keys(store.read(parent.table), parent, arriving))
 
-    known = dict(concurrently(store.spark, known_by_date, spec.parents))
-    records = deliveries[spec]
-    held = first_copies(release_dates(valid_records(records, spec), spec, known, hot_record_keys(records, spec)))
-    release = F.col("release_date")
-    tables = {released_table(spec): release.isNotNull(), holding_table(spec): release.isNull()}
-    return store.split(held, tables, by=release)
+    released, holding, mark = released_table(spec), holding_table(spec), f"held/{spec.name}"
+    offered = valid_records(deliveries[spec], spec)
+    for table in (released, holding):
+        store.declare(table, {**dict(offered.dtypes), "release_date": "date", "wait_days": "int"})
+    identity = ["batch_date", *delivery_order(offered)]
+    fresh = offered.join(store.read(released).union(store.read(holding)), identity, "left_anti")
+    # A waiting record's parent was still unknown on the last date that an earlier run saw.
+    judged_until = F.lit(store.marks.get(mark)).cast("date")
+    waiting = store.read(holding).select(*offered.columns, F.date_add(judged_until, 1).alias("not_before"))
+    records = waiting.unionByName(fresh, allowMissingColumns=True)
+
+    with scratch_scope(store.spark):
+        known = dict(concurrently(store.spark, known_by_date, spec.parents))
+        held = first_copies(release_dates(records, spec, known, hot_record_keys(records, spec)))
+        release = F.col("release_date")
+        parts = store.route(held, {released: release.isNotNull(), holding: release.isNull()}, by=release)
+    dates = union_all(delivered.select("batch_date") for delivered in deliveries.values())
+    latest = dates.select(F.greatest(F.max("batch_date"), judged_until).cast("string")).first()[0]
+    store.commit(Change(add=parts, remove=store.parts(holding), marks={mark: latest}))
+    return store.read_parts(parts, dict(held.dtypes))

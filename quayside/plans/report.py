@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.frames import empty_frame, local_frame, union_all
@@ -13,6 +13,7 @@ from quayside.operators.batches import delivery_order
 from quayside.operators.rejects import REJECT_TABLE
 from quayside.outcomes import CHANGED, DEFECTS, NEW, SUPERSEDED, UNCHANGED
 from quayside.plans import ledger
+from quayside.plans.deliveries import RECEIPT_TYPES, RECEIPTS
 from quayside.plans.load import LoadRun
 from quayside.sources.lines import FILE, FILE_TYPES, OK, is_refused
 from quayside.sources.store import Change, Store
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 REPORT_TABLE = "load_report"
 
 _BATCH = ["feed", "batch_date"]
+_HOLDINGS = ("appended_rows", "active_rows", "rejects")
 
 # The report's counting columns and the outcomes behind them. Together they cover every record.
 _COUNTS = {
@@ -44,8 +46,8 @@ def record_outcomes(store: Store, run: LoadRun) -> DataFrame:
 def write_report(store: Store, run: LoadRun) -> DataFrame:
     """Append one row per loaded batch to the report table, and return those rows.
 
-    Time is measured per feed, because a feed's batches are loaded in one pass. When there are
-    several, they share that time in proportion to their files and records.
+    ``elapsed_seconds`` runs from when a batch's parents are judged until all that it changes is written.
+    It is null for batches that were loaded in one pass with others; ``load_date_by_date`` times them all.
     """
     outcomes = record_outcomes(store, run)
     files = run.files if run.files is not None else outcomes.groupBy(*FILE).agg(F.lit(OK).alias("status"))
@@ -59,49 +61,53 @@ def write_report(store: Store, run: LoadRun) -> DataFrame:
             *(F.count_if(F.col("outcome").isin(counted)).alias(name) for name, counted in _COUNTS.items()),
         )
     )
-    seconds = [(load.spec.name, load.seconds) for load in run.feeds]
-    timed = counts.join(local_frame(store.spark, seconds, {"feed": "string", "seconds": "double"}), "feed")
-    work = F.col("files") + F.col("records")
-    elapsed = F.col("seconds") * work / F.sum(work).over(Window.partitionBy("feed"))
-    log.info("the run loaded %d feeds in %.1f s", len(run.feeds), run.seconds)
-    parts = store.write(REPORT_TABLE, timed.withColumn("elapsed_seconds", elapsed).drop("seconds"))
+    seconds = [(load.spec.name, *load.dates, load.seconds) for load in run.feeds if len(load.dates) == 1]
+    times = local_frame(store.spark, seconds, {"feed": "string", "batch_date": "date", "elapsed_seconds": "double"})
+    log.info("the run loaded %d batches in %.1f s", sum(len(load.dates) for load in run.feeds), run.seconds)
+    parts = store.write(REPORT_TABLE, counts.join(times, _BATCH, "left"))
     store.commit(Change(add=parts, marks={"last_run_seconds": run.seconds}))
     return store.read(REPORT_TABLE, parts)
 
 
-def batch_inventory(store: Store, feeds: Sequence[FeedSpec], **sums: Column) -> DataFrame:
-    """What each loaded batch has in the store now: ``appended_rows``, ``active_rows`` and ``rejects``.
+def file_inventory(store: Store, feeds: Sequence[FeedSpec], **sums: Column) -> DataFrame:
+    """Whether each loaded file was ``late`` or ``refused``, and its ``appended_rows``, ``active_rows`` and ``rejects``.
 
-    ``active_rows`` is null for a fact. Each keyword adds the sum of an expression over the batch's rows.
+    They are counted in the store as it is now. ``active_rows`` is null for a fact. Each keyword adds the
+    sum of an expression over the file's rows.
     """
-    batches = [(spec.name, day) for spec in feeds for day in ledger.loaded_dates(store, spec)]
-    rows = [
-        store.read(spec.table).select(
-            F.lit(spec.name).alias("feed"),
-            "dt_insertion",
-            (F.col("bl_ligne_active") if spec.is_dimension else F.lit(0)).alias("flag"),
-            *(value.alias(name) for name, value in sums.items()),
+    is_dimension = F.col("feed").isin([spec.name for spec in feeds if spec.is_dimension])
+    receipts = store.read_parts(ledger.loaded_parts(store, RECEIPTS, feeds), RECEIPT_TYPES)
+    midnight = F.col("batch_date").cast("timestamp_ntz")
+    stamps = receipts.select(*FILE, F.when(is_dimension, F.col("load_time")).otherwise(midnight).alias("dt_insertion"))
+    rows = union_all(
+        store.read(spec.table)
+        .groupBy(F.lit(spec.name).alias("feed"), F.col("lb_nom_fichier").alias("file_name"), "dt_insertion")
+        .agg(
+            F.count("*").alias("appended_rows"),
+            F.count_if(F.expr("bl_ligne_active = 1" if spec.is_dimension else "false")).alias("active_rows"),
+            *(F.sum(value).alias(name) for name, value in sums.items()),
         )
         for spec in feeds
-    ]
-    rejects = store.read(REJECT_TABLE).selectExpr("lb_nom_flux AS feed", "dt_rejet AS dt_insertion", "cd_motif")
-    counts = (
-        union_all(rows)
+    )
+    rejects = store.read(REJECT_TABLE, ledger.loaded_parts(store, REJECT_TABLE, feeds)).selectExpr(
+        "lb_nom_flux AS feed", "date(dt_rejet) AS batch_date", "lb_nom_fichier AS file_name", "1L AS rejects"
+    )
+    return (
+        rows.join(stamps.distinct(), ["feed", "file_name", "dt_insertion"])
         .unionByName(rejects, allowMissingColumns=True)
-        .groupBy("feed", "dt_insertion")
+        .unionByName(receipts, allowMissingColumns=True)
+        .groupBy(*FILE)
         .agg(
-            F.count("flag").alias("appended_rows"),
-            F.sum("flag").alias("active_rows"),
-            F.count("cd_motif").alias("rejects"),
-            *(F.sum(name).alias(name) for name in sums),
+            F.bool_or(F.col("load_time") > midnight).alias("late"),
+            F.max_by(is_refused(), "load_time").alias("refused"),
+            *(F.sum(name).alias(name) for name in (*_HOLDINGS, *sums)),
         )
-    )
-    is_dimension = F.col("feed").isin([spec.name for spec in feeds if spec.is_dimension])
-    return (
-        local_frame(store.spark, batches, {"feed": "string", "batch_date": "date"})
-        .withColumn("dt_insertion", F.col("batch_date").cast("timestamp_ntz"))
-        .join(counts, ["feed", "dt_insertion"], "left")
-        .drop("dt_insertion")
         .fillna(0)
         .withColumn("active_rows", F.when(is_dimension, F.col("active_rows")))
     )
+
+
+def batch_inventory(store: Store, feeds: Sequence[FeedSpec], **sums: Column) -> DataFrame:
+    """The counts and sums of ``file_inventory``, per batch."""
+    files = file_inventory(store, feeds, **sums)
+    return files.groupBy(*_BATCH).agg(*(F.sum(name).alias(name) for name in (*_HOLDINGS, *sums)))

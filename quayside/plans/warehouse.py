@@ -120,10 +120,14 @@ def refresh_daily_sales(store: Store) -> DataFrame:
     """Bring the daily sales per product in line with the sales table, and return them.
 
     The summary remembers which parts of the sales table it holds. It adds the parts that are new,
-    subtracts those that were withdrawn, and reads no others. With nothing new it writes nothing.
+    subtracts those that were withdrawn, and reads no others. With nothing new it writes nothing. If a
+    withdrawn part has been removed from storage, it starts afresh.
     """
     mark = f"summarized/{DAILY_SALES.table}"
     held, current = {Part(**part) for part in store.marks.get(mark, [])}, set(store.parts(SALE.table))
+    if not all(map(store.can_read, held - current)):
+        store.commit(Change(remove=store.parts(DAILY_SALES.table), marks={mark: None}))
+        held = set()
     changes = {1: current - held, -1: held - current}
     if any(changes.values()):
         lines = union_all(

@@ -13,6 +13,7 @@ from quayside.operators.duplicates import clean_records
 from quayside.operators.history import current_rows
 from quayside.operators.parents import known_keys
 from quayside.operators.rejects import REJECT_TABLE, REJECT_TYPES
+from quayside.plans.ledger import store_tables
 from quayside.plans.maintenance import take_over
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.scratch import scratch_folder
@@ -46,6 +47,10 @@ class Dataset:
     def stored(self, spec: FeedSpec) -> DataFrame:
         return self.read(spec.table, spec.table_types)
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The feeds' tables and the reject log, by name."""
+        return {table: self.read(table, types) for table, types in store_tables(FEEDS).items()}
+
     def current(self, spec: FeedSpec) -> DataFrame:
         return current_rows(self.stored(spec), spec)
 

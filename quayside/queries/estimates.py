@@ -27,7 +27,7 @@ PERCENTS = (1, 25, 50, 75, 99)
 HOT_KEY_ONE_IN = 100
 HELD_OUT_DAYS = 28
 
-# A sale is suspect if sales like it are about three hundred times rarer than the commonest kind.
+# By default, a sale is suspect if sales like it are about three hundred times rarer than the commonest kind.
 SUSPECT_SCORE = 2.5
 
 _LOWER_CASE_NAMES = ("lower(nom_client) AS nom_client", "lower(pren_client) AS pren_client")
@@ -130,12 +130,13 @@ def forecast_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(Dataset(spark, data_dir).stored(SALE), HELD_OUT_DAYS)
 
 
-def score_suspect_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_suspect_sales(spark: SparkSession, data_dir: str, least_score: float = SUSPECT_SCORE) -> DataFrame:
     """The clean sales whose quantity, price or time is rare among stored sales, the most suspect first.
 
-    They pass every rule and yet look wrong. ``reason`` names the oddest trait of each.
+    They pass every rule and yet look wrong. ``reason`` names the oddest trait of each. A score is the
+    power of ten by which such sales are rarer than the commonest kind, and ``least_score`` is the cut.
     """
     data = Dataset(spark, data_dir)
     norms = SalesNorms.learn(data.stored(SALE), data.new_store())
-    suspects = rank_suspects(norms.score(valid_records(data.records(SALE), SALE)), SUSPECT_SCORE)
+    suspects = rank_suspects(norms.score(valid_records(data.records(SALE), SALE)), least_score)
     return suspects.select("place", "record_id", "batch_date", *SALE.columns, "score", "reason")

@@ -1,12 +1,42 @@
 """What is handed to other systems, in DuckDB SQL."""
 
-from quayside.queries.sql_parts import COST, REVENUE, current, listed, versions, web_load
-from quayside.retail import CATEGORY, CLIENT, PRODUCT, SALE, SUBCATEGORY
+from quayside.queries.sql_parts import COST, REVENUE, current, each, file_load, listed, versions, web_load
+from quayside.retail import CATEGORY, CLIENT, FEEDS, PRODUCT, SALE, SUBCATEGORY
 
 DATABASE_ROUND_TRIP_SQL = "SELECT * FROM ods_client"
 
 MERGE_INTO_DATABASE_SQL = f"WITH {web_load(PRODUCT)} SELECT * FROM produit_final"
 
+
+def _lineage(table: str) -> str:
+    """The file, flag and time of the rows of the reject log and of each feed's ``table``, a pattern for its name."""
+    rows = each(
+        FEEDS,
+        lambda spec, x: f"""
+        SELECT '{spec.table}' AS table_name, lb_nom_fichier, dt_insertion AS loaded,
+               ({"bl_ligne_active = 1" if spec.is_dimension else "NULL"})::INTEGER AS active FROM {table.format(x)}""",
+    )
+    return f"{rows} UNION ALL SELECT 'ods_rejet', lb_nom_fichier, dt_rejet, NULL FROM ods_rejet"
+
+
+_NEW_REJECTS = each(
+    FEEDS, lambda _, x: f"SELECT 'ods_rejet', file_name, batch_date, NULL FROM {x}_checked WHERE defect IS NOT NULL"
+)
+
+LOAD_FEEDS_INTO_DATABASE_SQL = f"""
+WITH {file_load(*FEEDS)}
+SELECT table_name, lb_nom_fichier, count(*) AS row_count, sum(active)::BIGINT AS active_rows, max(loaded) AS last_loaded
+FROM ({_lineage("{}_final")} UNION ALL {_NEW_REJECTS}) GROUP BY ALL
+"""
+
+UNLOAD_AND_PURGE_DATABASE_SQL = f"""
+SELECT table_name, count(loaded) AS row_count, IF(has_flag, count(*) FILTER (active = 1), NULL) AS active_rows,
+       row_count AS saved_rows, max(loaded) AS last_loaded, row_count AS deleted_rows, 0::BIGINT AS remaining_rows
+FROM ({each(FEEDS, lambda spec, _: f"SELECT '{spec.table}' AS table_name, {spec.is_dimension} AS has_flag")}
+      UNION ALL SELECT 'ods_rejet', false)
+LEFT JOIN ({_lineage("ods_{}")}) USING (table_name) GROUP BY table_name, has_flag
+"""
+
 _EXPORTED_FIELD = """CASE WHEN regexp_matches({0}::VARCHAR, '[|"]')
     THEN '"' || replace({0}::VARCHAR, '"', '""') || '"' ELSE {0}::VARCHAR END"""
 

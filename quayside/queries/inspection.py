@@ -9,7 +9,7 @@ from quayside.functions.money import revenue
 from quayside.operators import profiling
 from quayside.operators.duplicates import compare_policies, number_copies
 from quayside.operators.quality import field_violations, mark_missing, with_nulls
-from quayside.plans.deliveries import warn_of_bad_files
+from quayside.plans.deliveries import DELIVERY_LOG, warn_of_refused_files
 from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 from quayside.sources.archive import ArchiveSource
@@ -23,10 +23,12 @@ PREVIEW_RECORDS = 5
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the product files as text columns, with its file, its line number and whether it is malformed.
 
-    Fields are matched to columns by each file's own header and unquoted, but not typed or checked.
+    Fields are matched to columns by each file's own header and unquoted, but not typed or checked. The
+    verdict on every file is written as a table, and each refused one is named in the log.
     """
-    source = read_folder(spark, Dataset(spark, data_dir).delivery_folder([PRODUCT]), [PRODUCT])
-    warn_of_bad_files(source.files)
+    data = Dataset(spark, data_dir)
+    source = read_folder(spark, data.delivery_folder([PRODUCT]), [PRODUCT])
+    warn_of_refused_files(data.new_store().append(DELIVERY_LOG, source.files))
     return with_nulls(source.records(PRODUCT), PRODUCT).selectExpr(
         "batch_date", "file_name", "num_ligne", *PRODUCT.columns, "defect IS NOT NULL AS malformed"
     )

@@ -13,10 +13,11 @@ from quayside.operators.parents import key_text
 from quayside.operators.rejects import REJECT_TABLE
 from quayside.plans import ledger
 from quayside.plans.clean import clean_files, staging_table
-from quayside.plans.load import load_files, load_records
+from quayside.plans.load import load_date_by_date, load_files, load_records
 from quayside.plans.report import record_outcomes, write_report
 from quayside.queries.dataset import WEB_FEEDS, Dataset
 from quayside.retail import CATEGORY, CLIENT, CLIENT_TYPE, FEEDS, PRODUCT, SALE, SUBCATEGORY
+from quayside.scratch import scratch_scope
 from quayside.sources.records import daily_records
 from quayside.sources.store import Store
 from quayside.spec import FeedSpec, Field
@@ -33,8 +34,7 @@ USER_EVENT = FeedSpec(
 
 def loaded_rows(store: Store, table: str, feeds: Sequence[FeedSpec]) -> DataFrame:
     """The facts or rejects that loads of the feeds added to a table, without the rows it started with."""
-    batches = (ledger.batch_parts(store, table, spec, ledger.loaded_dates(store, spec)) for spec in feeds)
-    return store.read(table, [part for parts in batches for part in parts])
+    return store.read(table, ledger.loaded_parts(store, table, feeds))
 
 
 def row_index(store: Store, feeds: Sequence[FeedSpec]) -> DataFrame:
@@ -53,7 +53,8 @@ def row_index(store: Store, feeds: Sequence[FeedSpec]) -> DataFrame:
 
 def _load_one_feed(data: Dataset, spec: FeedSpec) -> DataFrame:
     store = data.working_store()
-    load_files(store, data.delivery_folder([spec]), [spec])
+    with scratch_scope(data.spark):
+        load_files(store, data.delivery_folder([spec]), [spec])
     return store.read(spec.table)
 
 
@@ -127,7 +128,8 @@ def first_load_into_empty_store(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     store = data.new_store()
     store.create(ledger.store_tables(FEEDS))
-    load_files(store, data.delivery_folder(), FEEDS)
+    with scratch_scope(spark):
+        load_files(store, data.delivery_folder(), FEEDS)
     return row_index(store, FEEDS)
 
 
@@ -139,18 +141,20 @@ def write_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    load_files(store, data.delivery_folder(), FEEDS)
+    with scratch_scope(spark):
+        load_files(store, data.delivery_folder(), FEEDS)
     return loaded_rows(store, REJECT_TABLE, FEEDS)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files and report, per feed and date, the files, the records by outcome and the time taken.
 
-    The counts by outcome add up to the records read, so no record can go astray unnoticed.
+    The counts by outcome add up to the records read, so no record can go astray unnoticed. The dates are
+    loaded one by one, so that each batch has its own measured time.
     """
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    return write_report(store, load_files(store, data.delivery_folder(), FEEDS))
+    return write_report(store, load_date_by_date(store, data.delivery_folder(), FEEDS))
 
 
 def clean_client_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +198,8 @@ def load_web_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    load_records(store, {spec: data.records(spec) for spec in WEB_FEEDS}, data_dir)
+    with scratch_scope(spark):
+        load_records(store, {spec: data.records(spec) for spec in WEB_FEEDS}, data_dir)
     return loaded_rows(store, SALE.table, [SALE])
 
 
@@ -205,7 +210,8 @@ def merge_client_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    load_records(store, {CLIENT: data.records(CLIENT)}, data_dir, latest_only=True)
+    with scratch_scope(spark):
+        load_records(store, {CLIENT: data.records(CLIENT)}, data_dir, latest_only=True)
     return store.read(CLIENT.table)
 
 
@@ -218,6 +224,7 @@ def load_declared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.new_store()
     store.create(ledger.store_tables([USER_EVENT]))
-    records = daily_records(data.read("events"), USER_EVENT, time="ts", order=["event_id", "value"])
-    load_records(store, {USER_EVENT: records}, data_dir)
+    with scratch_scope(spark):
+        records = daily_records(data.read("events"), USER_EVENT, time="ts", order=["event_id", "value"])
+        load_records(store, {USER_EVENT: records}, data_dir)
     return store.read(USER_EVENT.table).select(*USER_EVENT.columns, "dt_insertion", "bl_ligne_active")

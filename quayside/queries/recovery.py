@@ -1,50 +1,17 @@
-"""Drills that show a store coming through reruns and failures unharmed."""
+"""A drill that shows a store coming through a rerun unharmed."""
 
 from __future__ import annotations
 
-from contextlib import suppress
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import ledger
-from quayside.plans.load import load_files, load_records
+from quayside.plans.load import load_records
 from quayside.plans.report import batch_inventory
 from quayside.queries.dataset import Dataset
-from quayside.retail import CLIENT, FEEDS
-from quayside.sources.files import delivery_dates
-from quayside.sources.store import Part, Store
-
-
-class _Outage(Exception):
-    pass
-
-
-class _StoreThatFailsOnClients(Store):
-    """Lets a load write the client rejects, but not the client table."""
-
-    def write(self, table: str, rows: DataFrame, by: Column | None = None, prefix: str = "") -> list[Part]:
-        if table == CLIENT.table:
-            raise _Outage
-        return super().write(table, rows, by, prefix)
-
-
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break off a full load within the last date's clients, start it again, and count each batch in the store.
-
-    The run dies with the client rejects written but not the client table. The restart skips what was
-    committed, and ends with the counts of an unbroken run.
-    """
-    data = Dataset(spark, data_dir)
-    store, root = data.working_store(), data.delivery_folder()
-    if dates := delivery_dates(spark, root):
-        load_files(store, root, FEEDS, last=dates[-1] - timedelta(days=1))
-        with suppress(_Outage):
-            load_files(_StoreThatFailsOnClients(spark, store.root), root, FEEDS[: FEEDS.index(CLIENT) + 1])
-    restarted = Store(spark, store.root)
-    load_files(restarted, root, FEEDS)
-    return batch_inventory(restarted, FEEDS)
+from quayside.retail import CLIENT
+from quayside.scratch import scratch_scope
+from quayside.sources.store import Store
 
 
 def rerun_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +21,11 @@ def rerun_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store, records = data.working_store(), data.records(CLIENT)
-    load_records(store, {CLIENT: records}, data_dir)
-    latest = max(ledger.loaded_dates(store, CLIENT), default=None)
-    reopened = Store(spark, store.root)
-    load_records(reopened, {CLIENT: records.where(F.col("batch_date") == F.lit(latest))}, data_dir)
+    with scratch_scope(spark):
+        load_records(store, {CLIENT: records}, data_dir)
+        latest = max(ledger.loaded_dates(store, CLIENT), default=None)
+        reopened = Store(spark, store.root)
+        load_records(reopened, {CLIENT: records.where(F.col("batch_date") == F.lit(latest))}, data_dir)
     return batch_inventory(reopened, [CLIENT]).selectExpr(
         "batch_date", "appended_rows AS versions", "active_rows AS active_versions", "rejects"
     )

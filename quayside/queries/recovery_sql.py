@@ -1,20 +1,7 @@
-"""What the recovery drills must end with, in DuckDB SQL: the counts of a single unbroken run."""
+"""What the recovery drill must end with, in DuckDB SQL: the counts of a single unbroken run."""
 
-from quayside.queries.sql_parts import each, file_load, web_load
-from quayside.retail import CLIENT, FEEDS
-
-_BATCH_COUNTS = each(
-    FEEDS,
-    lambda spec, x: f"""
-    SELECT feed, batch_date,
-           (SELECT count(*) FROM {x}_appended WHERE dt_insertion = b.batch_date) AS appended_rows,
-           (SELECT {"count(*) FILTER (bl_ligne_active = 1)" if spec.is_dimension else "max(NULL::BIGINT)"}
-            FROM {x}_appended WHERE dt_insertion = b.batch_date) AS active_rows,
-           (SELECT count(defect) FROM {x}_checked r WHERE r.batch_date = b.batch_date) AS rejects
-    FROM (SELECT DISTINCT feed, batch_date FROM files WHERE feed = '{spec.name}') b""",
-)
-
-RESUME_INTERRUPTED_LOAD_SQL = f"WITH {file_load(*FEEDS)} SELECT * FROM ({_BATCH_COUNTS})"
+from quayside.queries.sql_parts import web_load
+from quayside.retail import CLIENT
 
 RERUN_LATEST_BATCH_SQL = f"""
 WITH {web_load(CLIENT)}

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import union_all
 from quayside.operators import audit, history
+from quayside.operators.rejects import REJECT_TABLE
 from quayside.plans import maintenance
-from quayside.plans.ledger import store_tables
+from quayside.plans.load import load_records
 from quayside.queries.dataset import Dataset
 from quayside.queries.loads import row_index
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
+from quayside.scratch import scratch_scope
 from quayside.sources.store import Store
 from quayside.spec import FeedSpec
 
@@ -20,13 +23,9 @@ DEFAULT_CUTOFF = datetime(2025, 12, 1)
 POSTAL_CODE_DIGITS = 5
 
 
-def _stored_tables(data: Dataset) -> dict[str, DataFrame]:
-    return {table: data.read(table, types) for table, types in store_tables(FEEDS).items()}
-
-
 def _copy_of_store(data: Dataset) -> Store:
     store = data.new_store()
-    maintenance.create_tables(store, FEEDS, _stored_tables(data))
+    maintenance.create_tables(store, FEEDS, data.stored_tables())
     return store
 
 
@@ -44,7 +43,7 @@ def count_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The quickest check of what a load or a purge has done.
     """
-    return audit.count_rows(_stored_tables(Dataset(spark, data_dir)))
+    return audit.count_rows(Dataset(spark, data_dir).stored_tables())
 
 
 def purge_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,22 @@ def purge_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables keep their columns and types, so the next load can start from nothing.
     """
-    return maintenance.purge_tables(_copy_of_store(Dataset(spark, data_dir)), FEEDS)
+    return maintenance.purge_tables(_copy_of_store(Dataset(spark, data_dir)), FEEDS).drop("leftover_files", "freed_bytes")
+
+
+def free_purged_storage(
+    spark: SparkSession, data_dir: str, tables: Collection[str] = (CLIENT.table, REJECT_TABLE)
+) -> DataFrame:
+    """Load the web shop's clients onto a copy of the store, then purge some ``tables`` and free their storage.
+
+    Purged personal data must not linger on disk. So the earlier states of those tables go too, and the report
+    counts from storage what is left of them.
+    """
+    data = Dataset(spark, data_dir)
+    store = _copy_of_store(data)
+    with scratch_scope(spark):
+        load_records(store, {CLIENT: data.records(CLIENT)}, data_dir)
+    return maintenance.purge_tables(store, FEEDS, tables)
 
 
 def scan_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:

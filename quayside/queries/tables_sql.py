@@ -1,7 +1,7 @@
 """The scans, audits and repairs of the stored tables, in DuckDB SQL."""
 
 from quayside.plans.ledger import store_tables
-from quayside.queries.sql_parts import active, each, last_first, listed, versions
+from quayside.queries.sql_parts import active, each, last_first, listed, versions, web_load
 from quayside.retail import CLIENT, FEEDS, PRODUCT, SALE
 
 CREATE_STORE_TABLES_SQL = "\nUNION ALL\n".join(
@@ -19,6 +19,16 @@ PURGE_STORE_TABLES_SQL = f"""
 SELECT table_name, row_count AS deleted_rows, 0::BIGINT AS remaining_rows FROM ({COUNT_STORE_TABLES_SQL})
 """
 
+FREE_PURGED_STORAGE_SQL = f"""
+WITH {web_load(CLIENT)},
+purged(table_name, deleted_rows) AS (
+    SELECT 'ods_client', count(*) FROM client_final
+    UNION ALL SELECT 'ods_rejet', count(defect) + (SELECT count(*) FROM ods_rejet) FROM client_checked)
+SELECT table_name, coalesce(deleted_rows, 0) AS deleted_rows, IF(deleted_rows IS NULL, row_count, 0) AS remaining_rows,
+       0::BIGINT AS leftover_files
+FROM ({COUNT_STORE_TABLES_SQL}) LEFT JOIN purged USING (table_name)
+"""
+
 SCAN_ACTIVE_CLIENTS_SQL = f"SELECT {listed(CLIENT.columns)} FROM ods_client WHERE bl_ligne_active = 1"
 
 SCAN_PRODUCT_HISTORY_SQL = """

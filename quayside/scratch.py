@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,15 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return f"file://{_folder_of_this_process().name}"
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder of a local session that names none, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="quayside-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

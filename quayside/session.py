@@ -56,6 +56,13 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def sibling(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that has these settings, unless the session has its own choice of them."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    set_unless_chosen(copy, settings)
+    return copy
+
+
 class Actions(ThreadPoolExecutor):
     """Submits Spark actions side by side, so that small jobs do not leave the cluster idle."""
 

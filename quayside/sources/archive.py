@@ -7,7 +7,8 @@ within each file. It can be inspected where it lies, or restored to files and lo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -77,16 +78,20 @@ def restore_files(archive: DataFrame, feeds: Sequence[FeedSpec], root: str) -> N
     )
     writer = lines.orderBy("file", "line_id").drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("file")
     files = FileSystem(archive.sparkSession, root)
-    with files.temporary_folder(f"{root}/_restoring") as staging:
+
+    def publish(staging: str, entry: str) -> None:
+        day, _, name = unquote(entry.removeprefix("file=")).partition("/")
+        if not name or "/" in name or name.startswith((".", "_")):
+            raise ValueError(f"{name!r} cannot be the name of a delivered file")
+        folder = f"{staging}/{entry}"
+        pieces = files.names(folder)
+        files.make_folder(f"{root}/{day}")
+        files.publish(f"{folder}/{pieces[0]}" if len(pieces) == 1 else folder, f"{root}/{day}/{name}")
+
+    # On an object store each rename is a copy, so they run side by side.
+    with files.temporary_folder(f"{root}/_restoring") as staging, ThreadPoolExecutor() as pool:
         writer.mode("append").text(staging, compression="none")
-        for entry in files.names(staging):
-            day, _, name = unquote(entry.removeprefix("file=")).partition("/")
-            if not name or "/" in name or name.startswith((".", "_")):
-                raise ValueError(f"{name!r} cannot be the name of a delivered file")
-            folder = f"{staging}/{entry}"
-            pieces = files.names(folder)
-            files.make_folder(f"{root}/{day}")
-            files.publish(f"{folder}/{pieces[0]}" if len(pieces) == 1 else folder, f"{root}/{day}/{name}")
+        list(pool.map(partial(publish, staging), files.names(staging)))
 
 
 def _of_feeds(archive: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:

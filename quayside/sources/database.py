@@ -1,45 +1,70 @@
-"""Feed tables in a relational database, over JDBC.
+"""Tables in a relational database, over JDBC.
 
 Rows travel between the executors and the database. Only statements go over the job's own connection.
 Spark's JDBC writer commits once per task, and a task may run twice, so rows never go straight into a
-table. They are staged with a unique ``row_id``, and one ``INSERT ... SELECT DISTINCT`` moves them.
+table. They are staged and counted, and one ``INSERT ... SELECT`` moves them. JDBC would take times
+through the zone of each process, so they travel as text both ways.
 
-Besides the feed's columns, a table has ``key_digest``, a hash of the key that compares exactly under
-any collation, and ``read_slot``, which spreads its rows evenly over the tasks that read it.
+Besides its own columns, a table has ``key_digest``, a hash of the key that compares exactly under any
+collation, and ``read_slot``, which spreads its rows evenly over the tasks that read it. Both are indexed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.frames import conform
-from quayside.scratch import materialize
+from quayside.scratch import materialize, scratch_scope
+from quayside.sources.dialects import dialect_of
 from quayside.spec import FeedSpec
 
 SETTINGS_PREFIX = "spark.quayside.jdbc."
 
 _READ_SLOTS = 1024
+_STAGING_ATTEMPTS = 5
 _SLOT = '"READ_SLOT"'
 _DIGEST = '"KEY_DIGEST"'
 _DIGEST_TYPE = "VARCHAR(64)"
-_SQL_TYPES = {
-    "int": "INTEGER",
-    "bigint": "DECIMAL(19,0)",
-    "float": "REAL",
-    "double": "DOUBLE PRECISION",
-    "timestamp_ntz": "TIMESTAMP",
-}
+_FLAG = '"BL_LIGNE_ACTIVE"'
+_SQL_TYPES = {"int": "INTEGER", "bigint": "DECIMAL(19,0)", "float": "REAL", "double": "DOUBLE PRECISION"}
+
+
+@dataclass(frozen=True)
+class Table:
+    """``optional`` columns may be null, and ``unbounded`` ones hold text of any length."""
+
+    name: str
+    types: Mapping[str, str]
+    key: Sequence[str]
+    optional: Collection[str] = ()
+    unbounded: Collection[str] = ()
+
+    @classmethod
+    def of(cls, table: Table | FeedSpec) -> Table:
+        if isinstance(table, Table):
+            return table
+        optional = [one.name for one in table.fields if not one.required]
+        unbounded = [one.name for one in table.fields if one.is_text and one.max_length is None]
+        return cls(table.table, table.table_types, table.key, optional, unbounded)
+
+    @property
+    def has_flag(self) -> bool:
+        return "bl_ligne_active" in self.types
 
 
 @dataclass(frozen=True)
 class Database:
-    """``connections`` limits the tasks that use the database at once. ``properties`` go to JDBC as they are."""
+    """``connections`` limits the tasks that use the database at once. ``properties`` go to JDBC as they are.
+
+    Text with a declared limit gets a column of ``text_length`` bytes. Longer text is refused, never cut.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -63,8 +88,90 @@ class Database:
         text_length = int(settings.pop("textLength", cls.text_length))
         return cls(spark, url, settings, connections, text_length)
 
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and tells how many rows it changed. All is undone if the block raises."""
+        with self._connection() as connection:
+            yield lambda statement: connection.createStatement().executeLargeUpdate(statement)
+
     def execute(self, *statements: str) -> list[int]:
         """Run statements as one transaction, and return the number of rows that each changed."""
+        with self.transaction() as run:
+            return [run(statement) for statement in statements]
+
+    def first_row(self, query: str) -> list[str | None]:
+        """The values of a query's first row, as the database writes them."""
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return [result.getString(number + 1) for number in range(result.getMetaData().getColumnCount())]
+
+    def count(self, table: Table | FeedSpec) -> tuple[int, int | None]:
+        """The database's own count of a table's rows and, if it has the flag, of the active ones."""
+        table = Table.of(table)
+        active = f"COUNT(CASE WHEN {_FLAG} = 1 THEN 1 END)" if table.has_flag else "0"
+        rows, active_rows = map(int, self.first_row(f"SELECT COUNT(*), {active} FROM {table.name}"))
+        return rows, active_rows if table.has_flag else None
+
+    def create_table(self, table: Table | FeedSpec, rows: DataFrame | None = None) -> None:
+        """Create a table, which must not exist yet, and fill it with any ``rows``."""
+        table = Table.of(table)
+        columns = ", ".join(f"{_quoted(name)} {self._sql_type(table, name)}" for name in table.types)
+        create = f"CREATE TABLE {table.name} ({columns}, {_DIGEST} {_DIGEST_TYPE}, {_SLOT} INTEGER)"
+        indexes = [f"CREATE INDEX {table.name}_{n} ON {table.name} ({on})" for n, on in (("key", _DIGEST), ("slot", _SLOT))]
+        if rows is None:
+            self.execute(create, *indexes)
+            return
+        with self.staged(table, rows) as staging:
+            self.execute(create, self.insert_statement(table, staging), *indexes)
+
+    def read_table(
+        self, table: Table | FeedSpec, columns: Sequence[str] | None = None, active_only: bool = False
+    ) -> DataFrame:
+        """The chosen columns of a table, read by one task per connection. Filters reach the database."""
+        table = Table.of(table)
+        return self._read(table, columns or list(table.types), f"{table.name} t", "t", active_only)
+
+    def read_keys(self, table: Table | FeedSpec, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The chosen columns of the rows that have one of the ``keys`` and are not expired. Only those are fetched."""
+        table = Table.of(table)
+        wanted = keys.select(*table.key).dropna().distinct()
+        with self.staged(Table(table.name, {}, table.key), wanted) as staging:
+            source = f"{staging} k JOIN {table.name} t ON t.{_DIGEST} = k.{_DIGEST}"
+            return materialize(self._read(table, columns, source, "k", table.has_flag))
+
+    @contextmanager
+    def staged(self, table: Table | FeedSpec, rows: DataFrame) -> Iterator[str]:
+        """Bulk-load rows, with their ``step`` if they have one, into a new table that lasts for the block."""
+        table = Table.of(table)
+        with scratch_scope(self.spark):
+            prepared = materialize(self._prepared(table, rows))
+            staging = self._stage_once(table, prepared)
+        try:
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def insert_statement(self, table: Table | FeedSpec, staging: str, step: int | None = None) -> str:
+        """Copies the staged rows, or those of one ``step``, into the table."""
+        table = Table.of(table)
+
+        def typed(name: str) -> str:
+            if table.types[name] == "timestamp_ntz":
+                return dialect_of(self.url).time_from_text.format(f"CAST({_quoted(name)} AS VARCHAR(32))")
+            return _quoted(name) if name in table.unbounded else f"CAST({_quoted(name)} AS {self._sql_type(table, name)})"
+
+        columns = ", ".join([*map(_quoted, table.types), _DIGEST, _SLOT])
+        values = ", ".join([*map(typed, table.types), _DIGEST, _SLOT])
+        return f"INSERT INTO {table.name} ({columns}) SELECT {values} FROM {staging}{_of_step(step)}"
+
+    def expire_statement(self, spec: FeedSpec, staging: str, step: int) -> str:
+        """Makes the active rows of the keys staged for ``step`` inactive."""
+        keys = f"SELECT {_DIGEST} FROM {staging}{_of_step(step)}"
+        return f"UPDATE {spec.table} SET {_FLAG} = 0 WHERE {_FLAG} <> 0 AND {_DIGEST} IN ({keys})"
+
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
         java = self.spark._jvm
         properties = java.java.util.Properties()
         properties.putAll(dict(self.properties))
@@ -73,86 +180,80 @@ class Database:
         connection = java.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            changed = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
+            yield connection
             connection.commit()
-            return changed
         except BaseException:
             connection.rollback()
             raise
         finally:
             connection.close()
 
-    def create_table(self, spec: FeedSpec, rows: DataFrame) -> None:
-        """Create the feed's table, which must not exist yet, and fill it with ``rows``."""
-        columns = ", ".join(f"{_quoted(name)} {self._sql_type(kind)}" for name, kind in spec.table_types.items())
-        self.execute(f"CREATE TABLE {spec.table} ({columns}, {_DIGEST} {_DIGEST_TYPE}, {_SLOT} INTEGER)")
-        with self.staged(spec, rows) as staging:
-            self.execute(
-                self.insert_statement(spec, staging),
-                f"CREATE INDEX {spec.table}_by_key ON {spec.table} ({_DIGEST})",
-            )
-
-    def read_table(self, spec: FeedSpec) -> DataFrame:
-        """The feed's table, read by one task per connection. Filters and column choices reach the database."""
+    def _read(self, table: Table, columns: Sequence[str], source: str, slots_of: str, active_only: bool) -> DataFrame:
+        types = {name: table.types[name] for name in columns}
+        as_text = dialect_of(self.url).time_as_text
+        selected = ", ".join(
+            f"{(as_text if kind == 'timestamp_ntz' else '{0}').format(f't.{_quoted(name)}')} AS {_quoted(name)}"
+            for name, kind in types.items()
+        )
+        condition = f" WHERE t.{_FLAG} = 1" if active_only else ""
         reader = self.spark.read.format("jdbc").options(**self.properties)
-        table = reader.load(
+        rows = reader.load(
             url=self.url,
-            dbtable=spec.table,
+            dbtable=f"(SELECT {selected}, {slots_of}.{_SLOT} FROM {source}{condition}) chosen",
             partitionColumn="read_slot",
             lowerBound=0,
             upperBound=_READ_SLOTS,
             numPartitions=self.connections,
             fetchsize=10_000,
-            preferTimestampNTZ=True,
         )
-        return conform(table, spec.table_types)
+        return conform(rows, types)
 
-    @contextmanager
-    def staged(self, spec: FeedSpec, rows: DataFrame) -> Iterator[str]:
-        """Bulk-load rows into a new table, which is dropped when the block ends, and give its name."""
-        # Written down first, so that a task which runs again sends the same ids.
-        identified = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-        prepared = identified.withColumns(
-            {
-                "key_digest": F.sha2(F.to_json(F.struct(*(F.col(c).cast("string") for c in spec.key))), 256),
-                "read_slot": F.pmod(F.hash("row_id"), F.lit(_READ_SLOTS)),
-            }
+    def _prepared(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows as they are sent: times as text, lengths checked, and with their digest and slot."""
+
+        def value(name: str, kind: str) -> str:
+            if kind != "string" or name in table.unbounded:
+                return f"string(`{name}`)" if kind == "timestamp_ntz" else f"`{name}`"
+            complaint = f"{table.name}.{name} has text of over {self.text_length} bytes; see {SETTINGS_PREFIX}textLength"
+            return f"IF(octet_length(`{name}`) > {self.text_length}, raise_error('{complaint}'), `{name}`)"
+
+        key = ", ".join(f"string(`{name}`) AS `{name}`" for name in table.key)
+        return rows.selectExpr(
+            *(f"{value(name, kind)} AS {name.upper()}" for name, kind in table.types.items()),
+            *(["step AS STEP"] if "step" in rows.columns else []),
+            f"sha2(to_json(struct({key})), 256) AS KEY_DIGEST",
+            f"pmod(hash(monotonically_increasing_id()), {_READ_SLOTS}) AS READ_SLOT",
         )
+
+    def _stage_once(self, table: Table, prepared: DataFrame) -> str:
+        """A new table with each row exactly once. A task that ran twice shows in the count, and all is sent again."""
+        expected = prepared.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"stage_{uuid4().hex[:20]}"
+            self._send(table, prepared, staging)
+            if int(self.first_row(f"SELECT COUNT(*) FROM {staging}")[0]) == expected:
+                return staging
+            self.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"{table.name}: tasks kept running twice while the rows were staged")
+
+    def _send(self, table: Table, prepared: DataFrame, staging: str) -> None:
         # Optional text keeps the dialect's own text type: some databases refuse Spark's nulls for any other.
-        optional = {declared.name for declared in spec.fields if not declared.required}
-        texts = [name for name, kind in spec.table_types.items() if kind == "string" and name not in optional]
-        types = [*(f"{name.upper()} {self._sql_type('string')}" for name in texts), f"KEY_DIGEST {_DIGEST_TYPE}"]
-        staging = f"stage_{uuid4().hex[:20]}"
-        prepared.toDF(*map(str.upper, prepared.columns)).write.format("jdbc").options(**self.properties).save(
+        texts = [name for name, kind in table.types.items() if kind in ("string", "timestamp_ntz")]
+        plain = [name.upper() for name in texts if name not in (*table.optional, *table.unbounded)]
+        types = [*(f"{name} VARCHAR({self.text_length})" for name in plain), f"KEY_DIGEST {_DIGEST_TYPE}"]
+        prepared.write.format("jdbc").options(**self.properties).save(
             url=self.url,
             dbtable=staging,
             createTableColumnTypes=", ".join(types),
             numPartitions=self.connections,
             batchsize=10_000,
         )
-        try:
-            yield staging
-        finally:
-            self.execute(f"DROP TABLE {staging}")
-
-    def insert_statement(self, spec: FeedSpec, staging: str, step: int | None = None) -> str:
-        """Copies the staged rows, or those of one ``step``, into the feed's table, each exactly once."""
-        columns = ", ".join([*map(_quoted, spec.table_columns), _DIGEST, _SLOT])
-        typed = ", ".join(
-            f"CAST({_quoted(name)} AS {self._sql_type(kind)}) AS {_quoted(name)}"
-            for name, kind in spec.table_types.items()
-        )
-        once = f"SELECT DISTINCT {_quoted('row_id')}, {typed}, {_DIGEST}, {_SLOT} FROM {staging}{_of_step(step)}"
-        return f"INSERT INTO {spec.table} ({columns}) SELECT {columns} FROM ({once}) staged"
-
-    def expire_statement(self, spec: FeedSpec, staging: str, step: int) -> str:
-        """Makes the active rows of the keys staged for ``step`` inactive."""
-        flag = _quoted("bl_ligne_active")
-        keys = f"SELECT {_DIGEST} FROM {staging}{_of_step(step)}"
-        return f"UPDATE {spec.table} SET {flag} = 0 WHERE {flag} <> 0 AND {_DIGEST} IN ({keys})"
 
-    def _sql_type(self, kind: str) -> str:
-        return f"VARCHAR({self.text_length})" if kind == "string" else _SQL_TYPES.get(kind, kind.upper())
+    def _sql_type(self, table: Table, column: str) -> str:
+        kind, dialect = table.types[column], dialect_of(self.url)
+        if kind == "string":
+            return dialect.long_text if column in table.unbounded else f"VARCHAR({self.text_length})"
+        return dialect.time if kind == "timestamp_ntz" else _SQL_TYPES.get(kind, kind.upper())
 
 
 def _quoted(column: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.filesystem import FileSystem
 from quayside.functions.delimited import join_fields
 from quayside.scratch import materialize
+from quayside.session import concurrently
 from quayside.sources.files import DeliveredFile, name_pattern, place_in_task, read_files
 from quayside.spec import FeedSpec, Field
 
@@ -24,9 +25,9 @@ def export_files(rows: DataFrame, spec: FeedSpec, root: str, batch_date: date, s
     with files.temporary_folder(f"{root}/_exporting") as staging:
         drafts = _write_drafts(exported, spec, f"{staging}/{day}", batch_date)
         files.make_folder(f"{root}/{day}")
-        for number, draft in enumerate(drafts):
-            name = name_pattern(spec, batch_date).replace("*", f"{sender}{number:05d}")
-            files.publish(f"{draft.folder}/{draft.name}", f"{root}/{day}/{name}")
+        names = (name_pattern(spec, batch_date).replace("*", f"{sender}{number:05d}") for number in range(len(drafts)))
+        moves = [(f"{draft.folder}/{draft.name}", f"{root}/{day}/{name}") for draft, name in zip(drafts, names)]
+        concurrently(rows.sparkSession, lambda move: files.publish(*move), moves)
     return exported
 
 
@@ -37,7 +38,7 @@ def _write_drafts(exported: DataFrame, spec: FeedSpec, folder: str, batch_date:
     lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none")
 
     written = sorted(FileSystem(spark, folder).matches(folder, "part-*").items())
-    drafts = [DeliveredFile(spec.name, batch_date, folder, name) for name, is_empty in written if not is_empty]
+    drafts = [DeliveredFile(spec.name, batch_date, folder, name) for name, entry in written if entry.size]
     expected, found = exported.count(), read_files(spark, [spec], drafts).records(spec).where("defect IS NULL").count()
     if found != expected:
         raise RuntimeError(f"{spec.name}: {expected} rows were exported, but {found} read back as well-formed records")

@@ -13,24 +13,42 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.filesystem import FileSystem, glob_escape
+from quayside.filesystem import Entry, FileSystem, glob_escape
 from quayside.frames import empty_frame, local_frame, union_all
 from quayside.operators.joins import lookup
 from quayside.scratch import materialize
-from quayside.session import set_unless_chosen
-from quayside.sources.lines import FILE, FILE_TYPES, FILE_VERDICT, OK, LineSource, is_blank, judge_headers
+from quayside.session import sibling
+from quayside.sources.lines import (
+    BYTE_ORDER_MARK,
+    FILE,
+    FILE_TYPES,
+    FILE_VERDICT,
+    OK,
+    LineSource,
+    is_blank,
+    judge_headers,
+)
 from quayside.spec import FeedSpec
 
 # A file's path, as a URI: the date, the file's name and, for a piece of a file, its number.
 FILE_PATH = r"/([0-9]{8})/([^/]+)(?:/part-([0-9]+)[^/]*)?$"
 
 _SPLIT = ["feed", "path", "split_start"]
-_SCAN_TYPES = {"feed": "string", "path": "string", "split_start": "bigint", "line_text": "string", "place": "bigint"}
+_SCAN_TYPES = {
+    "feed": "string",
+    "path": "string",
+    "path_bytes": "bigint",
+    "split_start": "bigint",
+    "line_text": "string",
+    "line_bytes": "int",
+    "arrival": "bigint",
+    "place": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -39,16 +57,37 @@ class DeliveredFile:
     batch_date: date
     folder: str
     name: str
-    has_no_bytes: bool = False
+    entry: Entry | None = None
+
+    @property
+    def key(self) -> tuple[str, date, str]:
+        return self.feed, self.batch_date, self.name
+
+    @property
+    def has_no_bytes(self) -> bool:
+        return self.entry is not None and self.entry.size == 0
+
+    @property
+    def stamp(self) -> str:
+        """Changes whenever the file is written to."""
+        return f"{self.entry.size}@{self.entry.modified}"
 
 
 def delivery_dates(spark: SparkSession, root: str, first: date | None = None, last: date | None = None) -> list[date]:
     """The dates that have a folder under ``root``, between ``first`` and ``last`` inclusive."""
-    names = FileSystem(spark, root).names(root)
-    dates = (date.fromisoformat(name) for name in names if re.fullmatch("[0-9]{8}", name))
+    files = FileSystem(spark, root)
+    if not files.exists(root):
+        raise FileNotFoundError(f"there is no delivery folder {root}")
+    dates = (date.fromisoformat(name) for name in files.names(root) if re.fullmatch("[0-9]{8}", name))
     return [day for day in dates if (first or date.min) <= day <= (last or date.max)]
 
 
+def expected_dates(spark: SparkSession, root: str, first: date | None, last: date | None) -> list[date]:
+    """``delivery_dates``, except that a range with both its ends stands for all its days, delivered or not."""
+    found = delivery_dates(spark, root, first, last)
+    return [first + timedelta(days) for days in range((last - first).days + 1)] if first and last else found
+
+
 def name_pattern(spec: FeedSpec, day: date) -> str:
     return spec.file_pattern.format(date=f"{day:%Y%m%d}", feed=spec.name)
 
@@ -60,7 +99,7 @@ def find_files(spark: SparkSession, root: str, spec: FeedSpec, dates: Iterable[d
     for day in dates:
         folder = f"{root.rstrip('/')}/{day:%Y%m%d}"
         matches = files.matches(folder, name_pattern(spec, day))
-        found += [DeliveredFile(spec.name, day, folder, name, empty) for name, empty in matches.items()]
+        found += [DeliveredFile(spec.name, day, folder, name, entry) for name, entry in matches.items()]
     # Names like these mark uploads in progress, and Spark does not read them.
     return [file for file in found if not file.name.startswith((".", "_"))]
 
@@ -75,27 +114,31 @@ def read_folder(
 
 def read_files(spark: SparkSession, feeds: Sequence[FeedSpec], files: Sequence[DeliveredFile]) -> FileSource:
     # Left unset, the split size follows the number of live executors, and the two scans could differ.
-    set_unless_chosen(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
-
-    scans = {spec: _scan(spark, spec, [file for file in files if file.feed == spec.name]) for spec in feeds}
+    reader = sibling(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    scans = {spec: _scan(spark, reader, spec, [file for file in files if file.feed == spec.name]) for spec in feeds}
     unread = [(file.feed, file.batch_date, file.name) for file in files if file.has_no_bytes]
     return FileSource(scans, local_frame(spark, unread, FILE_TYPES) if unread else None)
 
 
-def _scan(spark: SparkSession, spec: FeedSpec, files: Sequence[DeliveredFile]) -> DataFrame:
+def _scan(spark: SparkSession, reader: SparkSession, spec: FeedSpec, files: Sequence[DeliveredFile]) -> DataFrame:
     """The files' lines, each with its split and its ``place`` among the lines that its task has read.
 
-    The counter moves only when it is evaluated, so blank lines get no place and use none up.
+    The counter moves only when it is evaluated, so blank lines get no place and use none up. The files
+    are split by the settings of ``reader``, although the result belongs to ``spark``.
     """
     if not files:
         return empty_frame(spark, _SCAN_TYPES)
-    lines = spark.read.text([glob_escape(f"{file.folder}/{file.name}") for file in files], lineSep="\n").selectExpr(
+    opened = reader.read.text([glob_escape(f"{file.folder}/{file.name}") for file in files], lineSep="\n").selectExpr(
         f"'{spec.name}' AS feed",
         "_metadata.file_path AS path",
+        "_metadata.file_size AS path_bytes",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "octet_length(value) + 1 AS line_bytes",
+        "monotonically_increasing_id() AS arrival",
     )
-    return lines.withColumn("place", F.when(~is_blank(F.col("line_text")), place_in_task()))
+    lines = opened.withColumn("place", F.when(~is_blank(F.col("line_text")), place_in_task()))
+    return empty_frame(spark, _SCAN_TYPES).union(lines)
 
 
 def place_in_task() -> Column:
@@ -118,6 +161,11 @@ class FileSource(LineSource):
     def files(self) -> DataFrame:
         return self._splits.where("opens_file").select(*FILE, *FILE_VERDICT)
 
+    @property
+    def checksums(self) -> DataFrame:
+        """``files``, each with a ``checksum`` of its lines."""
+        return self._splits.where("opens_file").select(*FILE, *FILE_VERDICT, "checksum")
+
     def lines(self, feeds: Sequence[FeedSpec]) -> DataFrame:
         scanned = union_all(self._scans[spec] for spec in feeds).where("place IS NOT NULL")
         number = """IF(place - first_place BETWEEN 0 AND split_lines - 1,
@@ -136,6 +184,9 @@ def _count_splits(scanned: DataFrame) -> DataFrame:
         F.count("place").alias("split_lines"),
         F.min("place").alias("first_place"),
         F.min_by("line_text", "place").alias("first_line"),
+        F.min_by("place", "arrival").isNull().alias("opens_blank"),
+        F.expr("IF(split_start = 0, max(path_bytes), 0) - sum(line_bytes) AS unread_bytes"),
+        F.sum(F.hash("line_text")).alias("checksum"),
     )
     return splits.withColumns(
         {
@@ -152,12 +203,17 @@ def _place_splits(splits: DataFrame) -> DataFrame:
     in_file = Window.partitionBy(*FILE).orderBy("piece", "path", "split_start")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The line reader drops a byte-order mark, so a first line that holds nothing else looks blank. The mark
+    # shows in the file being three bytes longer than its lines, or two if the last line has no end.
+    has_mark = F.sum("unread_bytes").over(whole).isin(2, 3)
+    bare_mark = F.when(has_mark & F.first("opens_blank").over(whole), BYTE_ORDER_MARK)
     placed = splits.withColumns(
         {
             "opens_file": F.row_number().over(in_file) == 1,
             "lines_before": F.coalesce(F.sum("split_lines").over(before), F.lit(0)),
             "line_count": F.sum("split_lines").over(whole),
-            "header": F.first("first_line", ignorenulls=True).over(whole),
+            "checksum": F.coalesce(F.sum("checksum").over(whole), F.lit(0)),
+            "header": F.coalesce(bare_mark, F.first("first_line", ignorenulls=True).over(whole)),
         }
     )
-    return placed.drop("first_line", "piece")
+    return placed.drop("first_line", "piece", "opens_blank", "unread_bytes")

@@ -31,6 +31,7 @@ NO_RECORDS = "NO_RECORDS"
 WRONG_HEADER = "WRONG_HEADER"
 EMPTY = "EMPTY"
 ABSENT = "ABSENT"
+REFUSED = (WRONG_HEADER, EMPTY)
 
 
 class LineSource(ABC):
@@ -86,7 +87,7 @@ def is_blank(line: Column) -> Column:
 
 
 def is_refused() -> Column:
-    return F.col("status").isin(WRONG_HEADER, EMPTY)
+    return F.col("status").isin(*REFUSED)
 
 
 def judge_headers(files: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:

@@ -41,11 +41,6 @@ def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFr
     )
 
 
-def batch_sizes(records: DataFrame) -> dict[date, int]:
-    """The number of records of each date, in date order. The calendar bounds its length."""
-    return dict(sorted(records.groupBy("batch_date").count().collect()))
-
-
 def daily_records(table: DataFrame, spec: FeedSpec, time: str, order: Sequence[str] = ()) -> DataFrame:
     """Any Parquet table with a ``time`` column as numbered records, one batch per calendar day.
 

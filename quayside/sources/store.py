@@ -2,8 +2,8 @@
 
 Spark writes every change to a new folder, a *part*. A small numbered JSON file, written last, lists
 the parts that make up each table. Readers go by the latest list, so they never see a half-written
-table, and a run that dies leaves only unlisted folders behind. Nothing is overwritten or deleted.
-One process may write to a store at a time.
+table, and a run that dies leaves only unlisted folders behind. Nothing is overwritten, and a run
+frees only folders that it wrote itself. One process may write to a store at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +86,13 @@ class Store:
             return self.spark.read.schema(ddl(types)).parquet(*paths)
         return empty_frame(self.spark, types)
 
+    def location(self, part: Part) -> str:
+        return self._files.absolute(self._locate(part.path))
+
+    def can_read(self, part: Part) -> bool:
+        """Whether a part's folder is still there, even if no table uses it any more."""
+        return self._files.exists(self._locate(part.path))
+
     def create_views(self) -> None:
         """Make each table, as it stands now, a temporary view for Spark SQL."""
         for table in self.tables:
@@ -108,6 +114,11 @@ class Store:
         with self._lock:
             self._types.setdefault(table, dict(types))
 
+    def new_part(self, table: str, types: Mapping[str, str], label: str) -> Part:
+        """A part for the caller to write at its ``location``."""
+        self.declare(table, types)
+        return Part(table, self._new_path(table), label)
+
     def write(self, table: str, rows: DataFrame, by: Column | None = None, prefix: str = "") -> list[Part]:
         """Write rows as parts, which stay unseen until they are committed.
 
@@ -188,8 +199,8 @@ class Store:
         """Replace several tables in one commit."""
         self.commit(Change(add=self.write_all(tables), remove=self.parts(*tables)))
 
-    def leftovers(self) -> list[str]:
-        """The folders that no table uses: replaced, purged, or written by a run that died.
+    def leftovers(self, *tables: str) -> list[str]:
+        """The folders of these tables, or of all, that are not in use: replaced, purged, or written by a dead run.
 
         Whoever runs the store may delete them while no job is running and the summaries are up to date.
         """
@@ -203,14 +214,22 @@ class Store:
                 elif path not in used:
                     yield path
 
-        return [path for table in self._types for path in unused(f"{self.root}/{table}")]
+        return [path for table in tables or self._types for path in unused(f"{self.root}/{table}")]
+
+    def free(self, *tables: str) -> tuple[int, int]:
+        """Remove those ``leftovers`` that this object wrote. Return the bytes freed, and the data files left over."""
+        freed = 0
+        for folder in filter(self._files.is_own, self.leftovers(*tables)):
+            freed += sum(self._files.data_files(folder))
+            self._files.remove(folder)
+        return freed, sum(len(self._files.data_files(folder)) for folder in self.leftovers(*tables))
 
     def _partitions(self, path: str) -> dict[str, str]:
         """The folders that a partitioned write left under ``path``, by their value."""
         return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self._files.names(self._locate(path))}
 
     def _new_path(self, table: str) -> str:
-        return f"{_OWN}{table}/{uuid4().hex}"
+        return _OWN + self._files.new_folder(f"{self.root}/{table}/").removeprefix(f"{self.root}/")
 
     def _locate(self, path: str) -> str:
         return f"{self.root}/{path.removeprefix(_OWN)}" if path.startswith(_OWN) else path

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.filesystem import glob_escape
+from quayside.frames import local_frame
 from quayside.operators.quality import forget_sound_texts, validate
 from quayside.operators.rejects import REJECT_TYPES, with_log_columns
 from quayside.outcomes import RECORD_DEFECTS
 from quayside.plans.deliveries import dated_folder
 from quayside.session import Actions
-from quayside.sources.files import FILE_PATH, DeliveredFile, FileSource, name_pattern, read_files
+from quayside.sources.files import (
+    FILE_PATH,
+    DeliveredFile,
+    FileSource,
+    delivery_dates,
+    find_files,
+    name_pattern,
+    read_files,
+)
 from quayside.sources.lines import FILE, FILE_TYPES, VERDICT_TYPES, is_refused
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec
@@ -72,14 +81,21 @@ def _seen_files(store: Store) -> DataFrame:
 
 
 def _new_files(store: Store, paths: DataFrame, root: str, feeds: Sequence[FeedSpec]) -> list[DeliveredFile]:
-    """The feeds' files at ``paths``. A file in pieces is read whole with its first piece, and skipped with the rest."""
+    """The feeds' files at ``paths``. A file in pieces is read whole with its first piece, and skipped with the rest.
+
+    A file of zero bytes starts a micro-batch but is not among its paths, so those are looked for.
+    """
+    dates = delivery_dates(store.spark, root)
+    found = (file for spec in feeds for file in find_files(store.spark, root, spec, dates))
+    empty = {(file.batch_date, file.name): file.entry for file in found if file.has_no_bytes}
     names = paths.select(
         F.to_date(F.nullif(F.regexp_extract("path", FILE_PATH, 1), F.lit("")), "yyyyMMdd").alias("batch_date"),
         F.regexp_extract("path", FILE_PATH, 2).alias("file_name"),
     )
-    unseen = names.dropna().join(_seen_files(store), names.columns, "left_anti")
+    landed = names.dropna().union(local_frame(store.spark, list(empty), dict(names.dtypes)))
+    unseen = landed.join(_seen_files(store), names.columns, "left_anti")
     return [
-        DeliveredFile(spec.name, day, f"{root.rstrip('/')}/{day:%Y%m%d}", name)
+        DeliveredFile(spec.name, day, f"{root.rstrip('/')}/{day:%Y%m%d}", name, empty.get((day, name)))
         for day, name in sorted(set(unseen.collect()))
         for spec in feeds
         if fnmatchcase(name, name_pattern(spec, day))

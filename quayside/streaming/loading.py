@@ -13,10 +13,11 @@ from quayside.streaming.runtime import read_records, start
 
 
 def start_loading(store: Store, spec: FeedSpec, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Load whole batches as they reach ``inbox``, with the rules and the result of the nightly load.
+    """Load batches as they reach ``inbox``, with the rules and the result of the nightly load.
 
     The tables themselves are the state. A key may come back after any time, so no watermark could
-    ever drop it. The load commits its own dates, which is what makes a repeated micro-batch harmless.
+    ever drop it. The load commits its own receipts, which is what makes a repeated micro-batch harmless.
+    What arrives for a batch that is already loaded is merged as a late batch of its own.
     """
 
     def load(records: DataFrame) -> Change:

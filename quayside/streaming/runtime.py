@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.filesystem import glob_escape
 from quayside.frames import ddl
 from quayside.scratch import scratch_scope
-from quayside.session import set_unless_chosen
+from quayside.session import preferring
 from quayside.sources.records import record_types
 from quayside.sources.store import Change, Store
 from quayside.spec import FeedSpec
 
 # Spark skips files much older than the newest. But a file keeps the time it was written at, which may
-# lie long before it is delivered.
-MAX_FILE_AGE = "3650d"
+# lie long before it is delivered. No clock reaches back a million years.
+MAX_FILE_AGE = "365000000d"
 
 STREAM_SETTINGS = {
     # Weeks of sales do not fit on the executors' heaps, where Spark keeps state unless told otherwise.
@@ -59,19 +59,8 @@ def start(
     writer = stream.writeStream.foreachBatch(process).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts. The session's other queries should not get these.
-    lent = set_unless_chosen(store.spark, STREAM_SETTINGS)
-    try:
+    with preferring(store.spark, STREAM_SETTINGS):
         return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
-    finally:
-        for setting in lent:
-            store.spark.conf.unset(setting)
-
-
-def start_appending(stream: DataFrame, store: Store, table: str, interval: str | None) -> StreamingQuery:
-    """Append each of the stream's rows to a table exactly once."""
-    store.declare(table, dict(stream.dtypes))
-    # A routed write leaves no part behind for a micro-batch without rows.
-    return start(stream, store, table, lambda rows: Change(add=store.route(rows, {table: F.lit(True)})), interval)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

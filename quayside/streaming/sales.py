@@ -2,11 +2,16 @@
 
 Whether a sale is late is decided against its own batch date. Tills with a wrong clock date some sales
 far ahead, and those must never move a watermark: all the others would then count as late.
+
+Spark drops what is behind a watermark without a trace. So every record also bypasses the state, and is
+quarantined if it is invalid, too late, or of a day that the state may already have forgotten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +21,15 @@ from quayside.operators.quality import text_column, validate
 from quayside.plans.totals import Totals
 from quayside.plans.warehouse import SALES_MEASURES, UNKNOWN
 from quayside.retail import CLIENT, SALE
+from quayside.scratch import materialize
+from quayside.sources.records import record_types
 from quayside.sources.store import Change, Store
-from quayside.streaming.runtime import first_occurrences, read_records, start, start_appending
+from quayside.streaming.runtime import first_occurrences, read_records, start
 
 TOO_LATE = "TOO_LATE"
+OUT_OF_ORDER = "OUT_OF_ORDER"
+
+_DAY_SECONDS = 86_400
 
 DISTINCT_SALES = "distinct_sales"
 HOURLY_SALES = Totals("hourly_sales", {"hour_start": "timestamp_ntz", "cd_type_client": "string"}, SALES_MEASURES)
@@ -36,14 +46,44 @@ def _screened_sales(store: Store, inbox: str, max_delay_days: int) -> DataFrame:
     return sales.withColumn("defect", F.coalesce("defect", F.when(too_late, TOO_LATE)))
 
 
-def _start_quarantine(store: Store, sales: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    fields = (f"{text_column(field)} AS {field.name}" for field in SALE.fields)
-    bad = sales.where("defect IS NOT NULL").selectExpr("record_id", "batch_date", "file_name", *fields, "defect")
-    return start_appending(bad, store, quarantine_table(output), interval)
+def _start_guarded(
+    store: Store,
+    sales: DataFrame,
+    remembered_days: int,
+    output: str,
+    handle: Callable[[DataFrame], Change],
+    interval: str | None,
+) -> list[StreamingQuery]:
+    """Pass each sound sale to ``handle`` once per ``event_day``, and quarantine the records that cannot be passed.
+
+    The sales that are ``on_clock`` move the watermark. The latest of their days is committed with every
+    micro-batch, so the horizon that follows from it is never behind the one that Spark drops rows by.
+    """
+    quarantine, mark = quarantine_table(output), f"clock/{output}"
+    store.declare(quarantine, {**record_types(SALE), "defect": "string"})
+    timely = sales.where("defect IS NULL")
+    clocked = timely.where("on_clock").withWatermark("event_day", f"{remembered_days} days")
+    distinct = first_occurrences(clocked.union(timely.where("NOT on_clock")), [*SALE.columns, "event_day"])
+    fields = ", ".join(f"{text_column(field)} AS {field.name}" for field in SALE.fields)
+    raw = sales.selectExpr(f"(record_id, batch_date, file_name, {fields}) AS record", "defect", "on_clock", "event_day")
+
+    def sort_out(rows: DataFrame) -> Change:
+        clock, second = store.marks.get(mark), F.unix_seconds("event_day")
+        is_behind = F.lit(False) if clock is None else second <= clock - remembered_days * _DAY_SECONDS
+        seen = Observation()
+        watched = rows.observe(seen, F.max(F.when(F.expr("on_clock AND defect IS NULL"), second)).alias("clock"))
+        judged = watched.withColumn("defect", F.coalesce("defect", F.when(is_behind, OUT_OF_ORDER)))
+        kept = materialize(judged.where("(record IS NULL) = (defect IS NULL)"), reader=store.spark)
+        set_aside = store.route(kept.where("defect IS NOT NULL").select("record.*", "defect"), {quarantine: F.lit(True)})
+        change = handle(kept.where("defect IS NULL").select(*SALE.columns))
+        latest = max((moment for moment in (clock, seen.get.get("clock")) if moment is not None), default=None)
+        return Change([*change.add, *set_aside], change.remove, {**change.marks, mark: latest})
+
+    return [start(distinct.unionByName(raw, allowMissingColumns=True), store, output, sort_out, interval)]
 
 
 def _day_as_event_time(column: str) -> Column:
-    return F.timestamp_seconds(F.unix_date(F.col(column).cast("date")).cast("bigint") * 86_400)
+    return F.timestamp_seconds(F.unix_date(F.col(column).cast("date")).cast("bigint") * _DAY_SECONDS)
 
 
 def start_deduplication(
@@ -54,15 +94,15 @@ def start_deduplication(
     A sale is remembered until a copy of it would be too late anyway. Only sales that are not dated
     ahead feed the watermark, so it never passes a day for which a copy may still come.
     """
-    sales = _screened_sales(store, inbox, max_delay_days)
-    timely = sales.where("defect IS NULL").withColumn("sale_day", _day_as_event_time("dt_vente"))
-    ahead = F.col("dt_vente").cast("date") > F.col("batch_date")
-    clocked = timely.where(~ahead).withWatermark("sale_day", f"{max_delay_days + 1} days").union(timely.where(ahead))
-    distinct = first_occurrences(clocked, [*SALE.columns, "sale_day"]).drop("sale_day")
-    return [
-        start_appending(distinct, store, DISTINCT_SALES, interval),
-        _start_quarantine(store, sales, DISTINCT_SALES, interval),
-    ]
+    store.declare(DISTINCT_SALES, SALE.types)
+    timing = {"event_day": _day_as_event_time("dt_vente"), "on_clock": F.expr("date(dt_vente) <= batch_date")}
+    sales = _screened_sales(store, inbox, max_delay_days).withColumns(timing)
+
+    def append(rows: DataFrame) -> Change:
+        # A routed write leaves no part behind for a micro-batch without rows.
+        return Change(add=store.route(rows, {DISTINCT_SALES: F.lit(True)}))
+
+    return _start_guarded(store, sales, max_delay_days + 1, DISTINCT_SALES, append, interval)
 
 
 def start_hourly_totals(
@@ -73,9 +113,8 @@ def start_hourly_totals(
     The stream's state only spots those copies, and is dropped once the batch is past. The totals
     live in the store, so that the latest hours are there to read and old ones can still grow.
     """
-    sales = _screened_sales(store, inbox, max_delay_days)
-    timely = sales.where("defect IS NULL").withColumn("batch_day", _day_as_event_time("batch_date"))
-    clean = first_occurrences(timely.withWatermark("batch_day", "1 day"), [*SALE.columns, "batch_day"])
+    timing = {"event_day": _day_as_event_time("batch_date"), "on_clock": F.lit(True)}
+    sales = _screened_sales(store, inbox, max_delay_days).withColumns(timing)
 
     def add_up(rows: DataFrame) -> Change:
         # date_trunc would take the time through the session's zone, where this hour may not exist.
@@ -87,7 +126,4 @@ def start_hourly_totals(
         types = current_rows(store.read(CLIENT.table), CLIENT).select("id_client", "cd_type_client")
         return HOURLY_SALES.add(store, per_client.join(types, "id_client", "left").fillna(UNKNOWN, "cd_type_client"))
 
-    return [
-        start(clean, store, HOURLY_SALES.table, add_up, interval),
-        _start_quarantine(store, sales, HOURLY_SALES.table, interval),
-    ]
+    return _start_guarded(store, sales, 1, HOURLY_SALES.table, add_up, interval)

@@ -11,6 +11,8 @@ from tests.helpers import table
 
 # The tests run many tiny queries, which the optimizing compiler only slows down.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# No result may depend on the zone of the session or of the process, so both get one that skips an hour in spring.
+ZONE = "Europe/Paris"
 
 
 @pytest.fixture(scope="session")
@@ -21,10 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the zone, so the tests take one that skips an hour in spring.
-            "spark.sql.session.timeZone": "Europe/Paris",
+            "spark.sql.session.timeZone": ZONE,
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Duser.timezone={ZONE}",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -52,7 +52,10 @@ def test_a_store_from_creation_to_purge(spark, run, tmp_path):
     assert "|TOWN|2026-01-01|1|0|2|" in run("load --input ~/data --store ~/a")
     assert "|1|Gamma|" in run("scan --store ~/a --feed TOWN --columns town_id label --active")
     assert "|Alpha|" in run("sql --store ~/a 'SELECT label FROM ODS_TOWN WHERE bl_ligne_active = 0'")
-    assert "row_count" in run("audit --store ~/a --feed TOWN")
+    store = Store(spark, str(tmp_path / "a"))
+    assert "|1|" not in run("audit --store ~/a --feed TOWN")
+    store.append(TOWN.table, store.read(TOWN.table).where("bl_ligne_active = 1"))
+    assert "|1|2|1|" in run("audit --store ~/a --feed TOWN")
     assert "|1|1|1|" in run("repair --store ~/a --feed TOWN")
     assert "|ods_town|2|" in run("compact --store ~/a --feed TOWN")
 
@@ -72,7 +75,10 @@ def test_the_tables_can_live_in_a_database(spark, run, configure):
     configure({f"{SETTINGS_PREFIX}url": Database.from_settings(spark).url})
     run("create --store ~/a")
     assert "|ods_town|0|" in run("create-database --store ~/a")
-    assert "|ods_town|1|" in run("load-database --input ~/data --store ~/a --date 2026-01-01")
+    assert "|ods_town|1|" in run("load-database --input ~/data --date 2026-01-01")
+    assert "|ods_rejet|1|NULL|" in run("count-database")
+    assert "|1|Alpha|" in run("scan-database --table ODS_TOWN --columns town_id label --active")
+    assert "|ods_town|1|1|1|2026-01-0100:00:00|1|0|" in run("unload-database --store ~/saved")
 
 
 def test_existing_retail_tables_can_be_taken_over_audited_and_published(spark, data_root, tmp_path, capsys):

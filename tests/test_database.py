@@ -1,21 +1,24 @@
 """These run against an embedded database in the session's own process. No server is started."""
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from quayside.operators.rejects import REJECT_TABLE
-from quayside.plans.database import merge_files, merge_records
-from quayside.retail import CATEGORY
-from quayside.sources.database import SETTINGS_PREFIX, Database
+from quayside.plans.database import REJECT_LOG, count_tables, create_tables, merge_files, merge_records, unload_tables
+from quayside.retail import CATEGORY, CLIENT, CLIENT_TYPE, FEEDS, PRODUCT, SALE, SUBCATEGORY
+from quayside.sources.database import SETTINGS_PREFIX, Database, Table
+from quayside.sources.store import Store
 from quayside.spec import FACT, FeedSpec, Field
-from tests.helpers import deliver, midnight, plan_of, records, rows_of, table
+from tests.helpers import deliver, frame, midnight, plan_of, records, rows_of, table
 
 
 @pytest.fixture
 def database(spark):
     embedded = Database.from_settings(spark)
-    embedded.create_table(CATEGORY, table(spark, CATEGORY, [("k", "A", 0, 1), ("k ", "A", 0, 1), ("k ", "A", 0, 1)]))
+    stored = table(spark, CATEGORY, [("k", "A", 0, 1), ("k ", "A", 0, 1), ("k ", "A", 0, 1)])
+    create_tables(embedded, [CATEGORY], {CATEGORY.table: stored})
     return embedded
 
 
@@ -39,15 +42,15 @@ def test_a_table_is_read_in_parallel_with_filters_pushed_down(database):
     assert "*EqualTo(BL_LIGNE_ACTIVE,1)" in plan_of(active)
 
 
-def test_a_merge_tells_padded_keys_apart_and_is_applied_once(spark, store, database):
+def test_a_merge_tells_padded_keys_apart_and_is_applied_once(spark, database):
     batches = records(spark, CATEGORY, [(1, "k", "B"), (1, "k ", "A"), (1, "", "bad"), (3, "k", "B ")])
     for _ in range(2):
-        merge_records(database, store, CATEGORY, batches, {}, "web")
+        merge_records(database, CATEGORY, batches, {}, "web")
     assert contents(database) == [("k", "A", 0), ("k", "B", 0), ("k", "B ", 1), ("k ", "A", 1), ("k ", "A", 1)]
-    assert store.read(REJECT_TABLE).count() == 1
+    assert database.count(REJECT_LOG) == (1, None)
 
 
-def test_files_load_into_the_database_with_the_parents_of_their_own_date(spark, store, database, tmp_path):
+def test_files_load_into_the_database_with_the_parents_of_their_own_date(spark, database, tmp_path):
     fields = (Field("visit", "int"), Field("cd_categorie"))
     visits = FeedSpec("VISIT", fields, key=("visit",), kind=FACT, parents=(CATEGORY,))
     database.create_table(visits, table(spark, visits, [(1, "k", 0)]))
@@ -56,15 +59,21 @@ def test_files_load_into_the_database_with_the_parents_of_their_own_date(spark,
     deliver(tmp_path, visits, 2, "2|new", "3|new")
 
     for _ in range(2):
-        merge_files(database, store, str(tmp_path), [CATEGORY, visits])
+        merge_files(database, str(tmp_path), [CATEGORY, visits])
     loaded = rows_of(database.read_table(visits), "visit", "cd_categorie", "dt_insertion")
     assert loaded == [(1, "k", midnight(0)), (2, "k", midnight(1)), (3, "new", midnight(2))]
-    assert rows_of(store.read(REJECT_TABLE), "dt_rejet", "num_ligne_rejet", "cd_motif") == [(midnight(1), 3, "ORPHAN")]
+    logged = database.read_table(REJECT_LOG, ["dt_rejet", "num_ligne_rejet", "cd_motif"])
+    assert rows_of(logged) == [(midnight(1), 3, "ORPHAN")]
+
 
+def test_rows_that_a_task_staged_twice_are_inserted_once(spark, database, monkeypatch):
+    def send_twice(self, layout, rows, staging):
+        monkeypatch.undo()
+        self._send(layout, rows, staging)
+        self.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")
 
-def test_rows_that_a_task_staged_twice_are_inserted_once(spark, database):
+    monkeypatch.setattr(Database, "_send", send_twice)
     with database.staged(CATEGORY, table(spark, CATEGORY, [("new", "A", 1, 1)] * 2)) as staging:
-        database.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")
         assert database.execute(database.insert_statement(CATEGORY, staging)) == [2]
 
 
@@ -74,3 +83,79 @@ def test_an_expiry_is_undone_if_its_insert_fails(spark, database):
         with pytest.raises(Py4JJavaError, match="does not exist"):
             database.execute(database.expire_statement(CATEGORY, staging, 0), "INSERT INTO nowhere VALUES (1)")
     assert contents(database) == before
+
+
+def test_a_batch_whose_rejects_cannot_be_logged_changes_nothing_and_can_run_again(spark, database):
+    before, batch = contents(database), records(spark, CATEGORY, [(1, "k", "B"), (1, "", "bad")])
+    database.execute("ALTER TABLE ods_rejet ADD CONSTRAINT closed CHECK (num_ligne_rejet < 0)")
+    with pytest.raises(Py4JJavaError, match="CLOSED"):
+        merge_records(database, CATEGORY, batch, {}, "web")
+    assert contents(database) == before
+    database.execute("ALTER TABLE ods_rejet DROP CONSTRAINT closed")
+    merge_records(database, CATEGORY, batch, {}, "web")
+    assert (database.count(CATEGORY), database.count(REJECT_LOG)) == ((4, 3), (1, None))
+
+
+def test_times_reach_the_database_and_come_back_as_written_in_any_zone(spark, database):
+    assert spark._jvm.java.util.TimeZone.getDefault().getID() == "Europe/Paris"
+    skipped_in_spring, twice_in_autumn = datetime(2025, 3, 30, 2, 30), datetime(2025, 10, 26, 2, 30)
+    moments = [datetime(2025, 10, 26, 0, 30, 0, 999_999), midnight(5), skipped_in_spring, twice_in_autumn]
+    moments += [datetime.min, datetime.max]
+    times, rows = Table("times", {"n": "int", "seen": "timestamp_ntz"}, ["n"], ["seen"]), [*enumerate([*moments, None])]
+    database.create_table(times, frame(spark, "n int, seen timestamp_ntz", rows))
+    for n, moment in enumerate(moments):
+        inside = database.first_row(f"SELECT DAY(seen), HOUR(seen), MINUTE(seen) FROM times WHERE n = {n}")
+        assert list(map(int, inside)) == [moment.day, moment.hour, moment.minute]
+    assert rows_of(database.read_table(times)) == rows
+
+
+def test_long_text_is_kept_whole_or_refused_but_never_cut(spark, database):
+    rows = frame(spark, "n int, note string", [(1, "é " * 30_000)])
+    notes = Table("notes", dict(rows.dtypes), ["n"], unbounded=["note"])
+    database.create_table(notes, rows)
+    assert rows_of(database.read_table(notes)) == rows_of(rows)
+    with pytest.raises(Exception, match="short.note has text of over 4000 bytes"):
+        database.create_table(Table("short", dict(rows.dtypes), ["n"]), rows)
+
+
+def test_only_the_active_rows_of_the_wanted_keys_are_fetched(spark, database):
+    merge_records(database, CATEGORY, records(spark, CATEGORY, [(1, "k", "B")]), {}, "web")
+    wanted = frame(spark, "cd_categorie string", [("k",), ("k",), ("other",), (None,)])
+    assert rows_of(database.read_keys(CATEGORY, wanted, CATEGORY.columns)) == [("k", "B")]
+    assert rows_of(database.read_table(CATEGORY, ["lb_categorie"], active_only=True)) == [("A",), ("A",), ("B",)]
+
+
+def test_six_feeds_are_loaded_and_seven_tables_counted_saved_and_emptied(spark, tmp_path):
+    lines = {
+        CATEGORY: ["K|Garden", "|No key"],
+        SUBCATEGORY: ["S|Hoses|K"],
+        CLIENT_TYPE: ["T|Retail"],
+        CLIENT: ["c|Surname|Given||Town|Land|Region|T"],
+        PRODUCT: ["p|Hose |1|2.5|S"],
+        SALE: ["t1|p|2026-01-01 10:00:00|c|1|1|2.5", "t2|p|2026-01-01 10:00:00|nobody|1|1|2.5"],
+    }
+    for spec, own in lines.items():
+        deliver(tmp_path, spec, 1, *own)
+    database, archive = Database.from_settings(spark), Store(spark, str(tmp_path / "archive"))
+    create_tables(database, FEEDS, {})
+    merge_files(database, str(tmp_path), FEEDS)
+    deliver(tmp_path, CATEGORY, 1, "K|Yard", sender="LATE")
+    merge_files(database, str(tmp_path), FEEDS)
+
+    counts = {spec.table: (1, 1) for spec in FEEDS} | {CATEGORY.table: (2, 1), SALE.table: (1, None), "ods_rejet": (2, None)}
+    assert rows_of(count_tables(database, FEEDS)) == sorted((name, *count) for name, count in counts.items())
+    report = unload_tables(database, FEEDS, archive).drop("active_rows", "last_loaded")
+    assert rows_of(report) == sorted((name, rows, rows, rows, 0) for name, (rows, _) in counts.items())
+    assert rows_of(archive.read(PRODUCT.table), "nom_produit", "dt_insertion") == [("Hose ", midnight(1))]
+    assert dict(database.read_table(SALE).dtypes) == SALE.table_types
+
+
+def test_a_table_that_grows_while_it_is_saved_is_not_emptied(spark, database, tmp_path):
+    class Overtaken(Store):
+        def commit(self, *changes):
+            database.execute("INSERT INTO ods_categorie SELECT * FROM ods_categorie")
+            super().commit(*changes)
+
+    with pytest.raises(RuntimeError, match="nothing was deleted"):
+        unload_tables(database, [CATEGORY], Overtaken(spark, str(tmp_path)))
+    assert database.count(CATEGORY) == (6, 6)

@@ -17,9 +17,10 @@ STATED = {
     if (sql := getattr(importlib.import_module(f"{job.__module__}_sql"), f"{name.upper()}_SQL", None))
 }
 
-# Columns that hold a clock reading or a scratch path. Other tests look at those.
+# Columns that hold a clock reading, a size on disk or a scratch path. Other tests look at those.
 UNSTATED = {
     "load_report": ("elapsed_seconds",),
+    "free_purged_storage": ("freed_bytes",),
     "write_reject_log": ("lb_chemin_fichier",),
     "replay_orphan_sales": ("dt_insertion",),
 }

@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import pytest
 
+from quayside.operators import merge
 from quayside.operators.hot_keys import GROUP_ROWS_SETTING
 from quayside.operators.rejects import REJECT_TABLE
-from quayside.plans.ledger import store_tables
+from quayside.plans.ledger import PART_BYTES_SETTING, store_tables
 from quayside.plans.load import load_records
 from quayside.scratch import scratch_folder
 from quayside.sources.store import Store
@@ -103,3 +104,39 @@ def test_any_grouping_of_batches_gives_the_store_of_one_by_one(spark, configure,
     rejects = {defect: n for defect, n in everything.items() if defect not in ("NEW", "CHANGED", "UNCHANGED")}
     assert dict(store.read(REJECT_TABLE).groupBy("cd_motif").count().collect()) == rejects
     assert len(everything) == 7
+
+
+@pytest.mark.parametrize("most_keys", [0, 1000], ids=["bucketed keys", "narrowed table"])
+def test_late_and_replaced_batches_give_the_store_of_the_plain_loop_or_an_error(spark, configure, monkeypatch, most_keys):
+    configure({PART_BYTES_SETTING: 1000})
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
+    draw = random.Random(most_keys)
+    pools = {SHELF: ["abc", "xyz", "12", ["n", None]], PICK: [[f"t{n}" for n in range(30)], "abcd", "xyz", "12"]}
+    store = Store(spark, scratch_folder(spark, "store"))
+    store.create(store_tables(list(pools)))
+
+    # Two dates in order, the later one replaced, then one in between, and two more replacements.
+    first, between, last = sorted(draw.sample(range(1, 20), 3))
+    loaded, refusals = {}, 0
+    for numbers in ([first, last], [last], [between], [draw.choice([first, last])], [between, last]):
+        sent = {n: {spec: [tuple(map(draw.choice, pool)) for _ in range(12)] for spec, pool in pools.items()} for n in numbers}
+        tables = {spec: records(spark, spec, [(n, *row) for n in sent for row in sent[n][spec]]) for spec in pools}
+        try:
+            load_records(store, tables, "web", replace=True)
+            loaded = {n: batch for n, batch in loaded.items() if n not in sent} | sent
+        except ValueError:
+            refusals += 1
+
+        rows, rejects = {spec: [] for spec in pools}, 0
+        for n, batch in loaded.items():
+            for spec in pools:
+                outcomes = load_by_hand(spec, enumerate(batch[spec]), n, rows[spec], rows[SHELF]).values()
+                rejects += sum(outcome not in ("NEW", "CHANGED", "UNCHANGED") for outcome in outcomes)
+        assert store.read(REJECT_TABLE).count() == rejects
+        for spec in pools:
+            stored = store.read(spec.table).orderBy("dt_insertion").drop("lb_nom_fichier", "lb_job_name", "dt_insertion")
+            # A dimension's load times must put each key's versions in the order in which they were loaded.
+            order = (lambda row: row[:2]) if spec.is_dimension else None
+            expected = [(*row[:4], *row[5:]) for row in rows[spec]]
+            assert sorted(map(tuple, stored.collect()), key=order) == sorted(expected, key=order)
+    assert refusals == 1

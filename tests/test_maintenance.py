@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,12 +20,33 @@ def test_a_purged_store_takes_the_same_batch_again(spark, store):
     batch = {CATEGORY: records(spark, CATEGORY, [(1, "K", "A"), (1, None, "B")])}
     load_records(store, batch, "web")
     purged = maintenance.purge_tables(store, FEEDS)
-    assert rows_of(purged.where("deleted_rows > 0")) == [("ods_categorie", 1, 0), ("ods_rejet", 1, 0)]
+    emptied = purged.where("deleted_rows > 0 OR freed_bytes > 0").drop("freed_bytes")
+    assert rows_of(emptied) == [("ods_categorie", 1, 0, 0), ("ods_rejet", 1, 0, 0)]
     assert dict(Store(spark, store.root).read(CATEGORY.table).dtypes) == CATEGORY.table_types
     load_records(store, batch, "web")
     assert versions(store, CATEGORY) == [("K", 1, "A", 1)]
 
 
+def test_a_purge_frees_what_its_own_run_wrote_and_nothing_else(spark, tmp_path):
+    given = tmp_path / "given"
+    table(spark, CATEGORY, [("K", "A", -5, 1)]).write.parquet(str(given / "ods_categorie.parquet"))
+    earlier = Store(spark, str(tmp_path / "store"))
+    maintenance.take_over(earlier, FEEDS, str(given))
+    earlier.append(CLIENT_TYPE.table, table(spark, CLIENT_TYPE, [("k", "kind", -5, 1)]))
+    others = set(tmp_path.rglob("part-*.parquet"))
+
+    store = Store(spark, earlier.root)
+    for number in (1, 2):
+        load_records(store, {CATEGORY: records(spark, CATEGORY, [(number, "K", str(number)), (number, "", "x")])}, "web")
+    own = [path for name in ("ods", "arrivals") for path in Path(store.root, f"{name}_categorie").rglob("part-*.parquet")]
+    size = sum(path.stat().st_size for path in own)
+    for expected in ([("ods_categorie", 3, 0, 0, size), (1, 0, 1, 0)], [("ods_categorie", 0, 0, 0, 0), (0, 0, 1, 0)]):
+        report = {row[0]: row for row in rows_of(maintenance.purge_tables(store, FEEDS, [CATEGORY.table, CLIENT_TYPE.table]))}
+        assert [report[CATEGORY.table], report[CLIENT_TYPE.table][1:]] == expected
+        assert report[REJECT_TABLE][1:] == (0, 2, 0, 0)
+    assert own and not any(map(Path.exists, own)) and all(map(Path.exists, others))
+
+
 def test_repair_leaves_one_active_row_per_key_and_says_what_it_changed(spark, store):
     rows = [("none", "A", 1, 0), ("none", "B", 2, 0), *[("twins", "A", 1, 1)] * 3, ("fine", "A", 1, 1)]
     store.replace(CATEGORY.table, table(spark, CATEGORY, rows))
@@ -97,6 +119,21 @@ def test_early_sales_are_filed_under_their_release_date(spark, shop):
     assert rows_of(shop.read(holding_table(SALE)), "id_vente") == [("stuck",)]
 
 
+def test_a_sale_held_one_night_is_released_on_a_later_one(spark, shop):
+    def night(sales=(), clients=()):
+        delivered = {SALE: sales, CLIENT: [(n, code, "n", "g", None, "t", "p", "r", "k") for n, code in clients]}
+        hold_early_records(shop, SALE, {spec: records(spark, spec, delivered.get(spec, [])) for spec in (SALE, *SALE.parents)})
+        released = rows_of(shop.read(released_table(SALE)), "id_vente", "release_date")
+        return released, rows_of(shop.read(holding_table(SALE)), "id_vente")
+
+    shop.replace(CLIENT_TYPE.table, table(spark, CLIENT_TYPE, [("k", "kind", -5, 1)]))
+    early = [sale(1, "sent", client="sent"), sale(1, "stored", client="stored")]
+    assert night(early) == ([], [("sent",), ("stored",)])
+    assert night(clients=[(3, "sent")]) == ([("sent", day(3))], [("stored",)])
+    shop.append(CLIENT.table, shop.read(CLIENT.table).withColumn("id_client", F.lit("stored")))
+    assert night(early) == ([("sent", day(3)), ("stored", day(4))], [])
+
+
 def test_the_daily_summary_follows_loads_and_replacements(spark, shop):
     def summary():
         return rows_of(refresh_daily_sales(shop), "sale_date", "line_count", "quantity", "revenue")

@@ -1,4 +1,5 @@
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from quayside.streaming.sales import (
     start_deduplication,
     start_hourly_totals,
 )
-from tests.helpers import deliver, records, rows_of, sale, versions
+from tests.helpers import day, deliver, records, rows_of, sale, versions
 
 
 @pytest.fixture
@@ -139,3 +140,33 @@ def test_a_file_whose_pieces_fall_into_two_micro_batches_counts_once(store, tmp_
     (pieces / "part-1").write_text("L|B\n")
     wait_for(intake.start_intake(store, [CATEGORY], str(tmp_path / "landing")))
     assert rows_of(store.read(intake.valid_table(CATEGORY)), "num_ligne", "cd_categorie") == [(1, "K"), (2, "L")]
+
+
+def test_files_of_any_age_and_of_no_bytes_are_taken_in(store, tmp_path):
+    root = tmp_path / "landing"
+    deliver(root, CATEGORY, 1, "K|A")
+    wait_for(intake.start_intake(store, [CATEGORY], str(root)))
+    os.utime(deliver(root, CATEGORY, 1, "L|B", sender="ANCIENT"), (0, 0))
+    wait_for(intake.start_intake(store, [CATEGORY], str(root)))
+    deliver(root, CATEGORY, 1, sender="VOID", header="")
+    wait_for(intake.start_intake(store, [CATEGORY], str(root)))
+    assert rows_of(store.read(intake.valid_table(CATEGORY)), "cd_categorie") == [("K",), ("L",)]
+    assert rows_of(store.read(intake.QUARANTINED_FILES), "file_name", "status") == [("VOID_20260101_CATEGORIE.csv", "EMPTY")]
+
+
+def test_a_batch_in_two_arrivals_is_loaded_whole(store, send):
+    for arrival in ([(1, "K", "A"), (1, "", "bad")], [(1, "L", "B"), (1, "", "worse"), (1, "K", "C")]):
+        wait_for(start_loading(store, CATEGORY, send(CATEGORY, *arrival)))
+    assert versions(store, CATEGORY) == [("K", 1, "A", 0), ("K", 1, "C", 1), ("L", 1, "B", 1)]
+    assert rows_of(store.read(REJECT_TABLE), "num_ligne_rejet") == [(2,), (4,)]
+
+
+@pytest.mark.parametrize(
+    ("start", "output", "days"),
+    [(start_hourly_totals, HOURLY_SALES.table, (3, 4, 2)), (start_deduplication, DISTINCT_SALES, (50, 51, 2))],
+)
+def test_a_batch_behind_the_watermark_is_quarantined(shop, send, start, output, days):
+    for number in days:
+        wait_for(start(shop, send(SALE, sale(number, f"t{number}", sold_at=f"{day(number)} 10:00:00"))))
+    assert shop.read(output).count() == 2
+    assert rows_of(shop.read(quarantine_table(output)), "id_vente", "defect") == [("t2", "OUT_OF_ORDER")]
