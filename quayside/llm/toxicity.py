@@ -29,15 +29,16 @@ from quayside.llm.term_mining import mine_terms
 from quayside.llm.words import text_function
 from quayside.scratch import materialize
 
-# The log odds of a text without hits, and what one clear hit of each kind adds in each setting, before any training.
-PRIOR_BIAS = -4.0
+# The log odds that every text starts from.
+BIAS = -4.0
+# What one clear hit of each kind adds in each setting, before any training.
 PRIOR_WEIGHTS = {
     "word": {"plain": 6.0, "addressed": 7.0, "quoted": 1.0},
     "stem": {"plain": 5.0, "addressed": 6.0, "quoted": 0.5},
     "misspelled": {"plain": 4.5, "addressed": 6.0, "quoted": 0.4},
 }
 _FEATURES = list(product(PRIOR_WEIGHTS, PRIOR_WEIGHTS["word"]))
-_PRIOR = (PRIOR_BIAS, *(PRIOR_WEIGHTS[kind][setting] for kind, setting in _FEATURES))
+_PRIOR = (0.0, *(PRIOR_WEIGHTS[kind][setting] for kind, setting in _FEATURES))
 _PRIOR_PRECISION = 1.0
 _MAX_ORDINARY_WORDS = 100_000
 # The lift of a term that was given and not learned, and the evidence of one clear hit.
@@ -67,7 +68,7 @@ class ToxicityModel:
     lexicon: Lexicon
     lifts: Mapping[str, float] = field(default_factory=dict)
     weights: Sequence[float] = _PRIOR
-    """The bias, then one weight for each kind of match in each setting."""
+    """One for having no hits, then one for each kind of match in each setting."""
 
 
 def train_toxicity(
@@ -103,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone. A null or empty text scores like any other without hits.
     """
     found = docs.select(wrapped(), evaluated_once(_find_hits(model.lexicon, model.lifts)).alias("hits"))
-    log_odds = sum(weight * feature for weight, feature in zip(model.weights, _features()))
+    log_odds = BIAS + sum(weight * feature for weight, feature in zip(model.weights, _features()))
     return unwrap(found, {"score": 1 / (1 + F.exp(-log_odds)), "hits": F.col("hits")})
 
 
@@ -163,14 +164,18 @@ def _setting(text: bytes, start: int, end: int) -> str:
 
 
 def _features() -> list[Column]:
-    """From the column ``hits``: a constant, then per kind and setting 1 for one clear hit, 1.5 for two, and so on."""
+    """From the column ``hits``: whether there are none, and per kind and setting 1 for one clear hit, up to 2.
+
+    The first stands in for a learned bias, which the many clean texts would push down until it drowned every
+    kind of hit that no example has.
+    """
 
     def strength(kind: str, setting: str) -> Column:
         own = F.filter("hits", lambda hit: (hit.kind == kind) & (hit.setting == setting))
         evidence = F.coalesce(F.aggregate(own, F.lit(0.0), lambda total, hit: total + hit.evidence), F.lit(0.0))
         return 2 - F.pow(2.0, 1 - evidence / _CLEAR_EVIDENCE)
 
-    return [F.lit(1.0), *(strength(*feature) for feature in _FEATURES)]
+    return [F.when(F.array_size("hits") > 0, 0.0).otherwise(1.0), *(strength(*feature) for feature in _FEATURES)]
 
 
 def _fit(cases: Sequence[tuple[bool, list[float], int]]) -> tuple[float, ...]:
@@ -180,7 +185,7 @@ def _fit(cases: Sequence[tuple[bool, list[float], int]]) -> tuple[float, ...]:
     toxic, features, counts = map(np.array, zip(*cases))
     weights = np.array(_PRIOR)
     for _ in range(100):
-        chance = 1 / (1 + np.exp(-features @ weights))
+        chance = 1 / (1 + np.exp(-BIAS - features @ weights))
         slope = features.T @ (counts * (toxic - chance)) - _PRIOR_PRECISION * (weights - _PRIOR)
         curve = (features.T * counts * chance * (1 - chance)) @ features + _PRIOR_PRECISION * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
