@@ -30,7 +30,7 @@ _LEAST_RATIO = 8
 # And by chance, about one harmless term in e to this power would look as toxic.
 _LEAST_SURPRISE = 12
 # The rare words of a passage that many examples repeat all come together. True terms have few such companions.
-_COMPANION_OVERLAP, _MAX_COMPANIONS = 0.7, 3
+_COMPANION_OVERLAP, _MAX_COMPANY = 0.7, 1.5
 
 
 class _Candidate(NamedTuple):
@@ -123,12 +123,13 @@ def _covers(stem: str, term: str) -> bool:
 
 def _independent_uses(one: _Candidate, others: Sequence[_Candidate]) -> float:
     """A candidate's uses, if the examples that it shares with many companions are counted as one."""
-    companions = {
-        other.term[:_LEAST_LETTERS]: other.holders
-        for other in others
-        if (one.holders & other.holders).bit_count() >= _COMPANION_OVERLAP * (one.holders | other.holders).bit_count()
-    }
+
+    def overlap(holders: int) -> float:
+        return (one.holders & holders).bit_count() / (one.holders | holders).bit_count()
+
+    companions = {x.term[:_LEAST_LETTERS]: x.holders for x in others if overlap(x.holders) >= _COMPANION_OVERLAP}
     del companions[one.term[:_LEAST_LETTERS]]
-    if len(companions) <= _MAX_COMPANIONS:
+    # Two constant companions weigh as much as several loose ones.
+    if sum(overlap(holders) ** 4 for holders in companions.values()) <= _MAX_COMPANY:
         return one.uses
     return one.uses * ((one.holders & ~reduce(or_, companions.values())).bit_count() + 1) / one.holders.bit_count()

@@ -42,7 +42,7 @@ _PRIOR = (0.0, *(PRIOR_WEIGHTS[kind][setting] for kind, setting in _FEATURES))
 _PRIOR_PRECISION = 1.0
 _MAX_ORDINARY_WORDS = 100_000
 # The lift of a term that was given and not learned, and the evidence of one clear hit.
-_GIVEN_LIFT, _CLEAR_EVIDENCE = 1e6, 5.0
+_GIVEN_LIFT, _CLEAR_EVIDENCE = 1e6, 4.0
 
 _WINDOW_BYTES = 100
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["'`](?!\s)|[“„‘«])(?:[^"'`“”’»\n]|(?<=\w)['’](?=\w))*\Z""")
