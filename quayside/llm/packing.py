@@ -64,7 +64,8 @@ def pack_sequences(
     tokenizer, word_break = load_tokenizer(tokenizer_file)
     id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
     with working_steps(spark) as keep:
-        tokens = keep(_tokenize(docs, spark.sparkContext.broadcast((tokenizer, word_break)), end_id, id_type))
+        shared = spark.sparkContext.broadcast({"tokenizer": (tokenizer, word_break)})
+        tokens = keep(_tokenize(docs, shared, end_id, id_type))
         runs = materialize(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens")))
         queues, mixture = _plan_queues(runs, proportions, max_queues)
         queued = spread_lookup(runs, queues, ["source"]).fillna(0, "queue")
@@ -76,11 +77,12 @@ def pack_sequences(
     return _fill_blocks(segments, mixture, window, block_windows, id_type, pad_id)
 
 
-def _tokenize(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenize(docs: DataFrame, shared: Broadcast, end_id: int, id_type: np.dtype) -> DataFrame:
     """Each document's ``ids``, the ``task`` that read it, and its ``place`` among that task's tokens of its source."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, queued = Encoder(*tokenizer.value), Counter()
+        # A worker keeps a broadcast's value between tasks, and so the words that its encoder remembers.
+        encoder, queued = shared.value.setdefault("encoder", Encoder(*shared.value["tokenizer"])), Counter()
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
             ids, counts = encoder.encode(rows["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id).astype(id_type)

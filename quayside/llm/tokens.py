@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+import re
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from quayside.llm.words import Words, offsets_of, ranges, run_sums
+from quayside.llm.words import Words, is_ascii_letter, offsets_of, ranges, run_sums
 
-# A tokenizer that treats this like its words one by one takes no notice of white space or of neighbours.
-_PROBE = " It's  the\tsame\n\nsame, 12 3\r\nnaïve ́word\x0b- ' s\x0c. "
+# If this comes out right word by word, the tokenizer ignores white space and capitals, and cuts at punctuation.
+_PROBE = " It's  The\tsame\n\nsame, 12 3\r\nnaïve \N{COMBINING ACUTE ACCENT}word\x0b- ' s\x0c. Etc. e.g., a.m...A.B."
 _WORD_BREAK = "\n"
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 2**20
@@ -23,11 +26,14 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, int | None]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *by_word = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
-    if whole != list(chain(*by_word)) or tokenizer.token_to_id(_WORD_BREAK) is not None:
-        return tokenizer, None
-    tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-    return tokenizer, tokenizer.token_to_id(_WORD_BREAK)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.token_to_id(_WORD_BREAK) is None and not any(re.search(r"^[A-Za-z]|[\s.,]", text) for text in added):
+        marking = Tokenizer.from_str(tokenizer.to_str())
+        marking.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
+        by_word = marking, marking.token_to_id(_WORD_BREAK)
+        if Encoder(*by_word).encode(pa.array([_PROBE]))[0].tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            return by_word
+    return tokenizer, None
 
 
 class Encoder:
@@ -45,7 +51,7 @@ class Encoder:
         if self._word_break is None:
             encoded = [self._ask(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        words = Words.of(texts)
+        words = _plain_words(texts)
         numbers = self._learn(words.spellings())
         lengths = self._lengths[numbers]
         return self._ids[ranges(offsets_of(self._lengths)[numbers], lengths)], run_sums(lengths, words.bounds)
@@ -56,11 +62,31 @@ class Encoder:
     def _learn(self, spellings: pa.Array) -> np.ndarray:
         """Make sure that all these words are remembered, and return their places in the memory."""
         known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-        numbered = pa.concat_arrays([self._words[:known], spellings]).dictionary_encode()
+        remembered, numbered = self._words[:known], spellings.dictionary_encode()
+        met = pc.index_in(remembered, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = known + np.arange(len(new))
+
         ids, lengths = [self._ids[: self._lengths[:known].sum()]], [self._lengths[:known]]
-        for fresh in batched(numbered.dictionary[known:].cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
+        for fresh in batched(new.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             answer = self._ask(_WORD_BREAK.join(fresh) + _WORD_BREAK)
             ids.append(answer[answer != self._word_break])
             lengths.append(np.diff(np.flatnonzero(answer == self._word_break), prepend=-1) - 1)
-        self._words, self._ids, self._lengths = numbered.dictionary, np.concatenate(ids), np.concatenate(lengths)
-        return numbered.indices.to_numpy()[known:]
+        self._words = pa.concat_arrays([remembered, new])
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        return places[numbered.indices.to_numpy()]
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """Words without a capital at their start, and with a stop or comma as a word of its own. Far fewer of them differ."""
+
+    def clings(data: np.ndarray) -> np.ndarray:
+        return ~is_ascii_letter(data[:-1]) | (data[1:] != ord(".")) & (data[1:] != ord(","))
+
+    words = Words.of(texts, clings=clings)
+    data = np.append(words.data, np.uint8(0))
+    # An accent that follows a letter may combine with only one of its cases.
+    data[words.starts[is_ascii_letter(data[words.starts]) & (data[words.starts + 1] < 0x80)]] |= 0x20
+    return replace(words, data=data[:-1])

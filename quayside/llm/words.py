@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ByteTest = Callable[[np.ndarray], np.ndarray]
+
 SLICE_BYTES = 2**21
 
 
@@ -92,6 +94,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+
+
 def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -111,11 +117,14 @@ class Words:
     """Cuts the words into texts."""
 
     @classmethod
-    def of(cls, texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = is_white_space) -> Words:
+    def of(cls, texts: pa.Array, separates: ByteTest = is_white_space, clings: ByteTest | None = None) -> Words:
+        """``clings`` tells for each byte but the first whether it may continue the word before it."""
         data, offsets = raw_bytes(texts)
         inside = ~separates(data)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
+        if clings:
+            joined[1:-1] &= clings(data)
         joined[offsets] = False
         starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
         return cls(data, offsets, inside, starts, lasts + 1 - starts, np.searchsorted(starts, offsets))

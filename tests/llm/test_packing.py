@@ -14,6 +14,8 @@ from quayside.llm.packing import pack_sequences
 from quayside.llm.round_robin import Mixture
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
+TRICKY = [*" \n.,'sSJIaΣ", "<|endoftext|>", "<|Endoftext|>", "\N{COMBINING CARON}", "\N{COMBINING DOT ABOVE}"]
+
 
 def tokenizer_file(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -46,8 +48,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word, monkeypatch):
     encoder = tokens.Encoder(prepared, word_break)
     assert (word_break is not None) == by_word
 
-    @settings(deadline=None, database=None)
-    @given(st.lists(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "́", "Σ"])), min_size=1))
+    @settings(deadline=None, database=None, max_examples=300)
+    @given(st.lists(st.lists(st.text() | st.sampled_from(TRICKY)), min_size=1))
     def check(parts):
         texts = ["".join(own) for own in parts]
         ids, counts = encoder.encode(pa.array(texts))
