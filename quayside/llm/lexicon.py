@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.words import Words, ranges
+from quayside.llm.words import Words, is_ascii_letter, ranges
 
 # A term that ends in this is a stem, and stands for every longer word that begins with it.
 STEM_MARK = "+"
@@ -33,8 +33,7 @@ def allowed_edits(term: str) -> int:
 
 def _separates(data: np.ndarray) -> np.ndarray:
     """All of ASCII but letters, digits and a ``*`` or ``$`` between those; and Unicode's punctuation and emoji."""
-    lower = data | 0x20
-    inside = (data >= 0x80) | ((lower >= ord("a")) & (lower <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
+    inside = (data >= 0x80) | is_ascii_letter(data) | ((data >= ord("0")) & (data <= ord("9")))
     # The leading bytes of U+0080 to U+00BF, of U+2000 to U+2FFF, and of the supplementary planes.
     for lead, width in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
         inside[np.minimum(np.flatnonzero(data == lead)[:, None] + np.arange(width), len(data) - 1)] = False

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import ROW_KEY, keep_rows, row_key, spread_lookup, working_steps
 from quayside.llm.robust_covariance import chi_squared_limit, fit_robust_estimates, squared_distance, whitening_of
-from quayside.llm.words import Words, run_starts, run_sums, scramble, text_function
+from quayside.llm.words import Words, is_ascii_letter, run_starts, run_sums, scramble, text_function
 from quayside.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -51,7 +51,7 @@ STATISTICS = {
 # In a text of this many words, chance moves the statistics about as much as style does.
 _NOISY_WORDS = 40
 # A source's own estimate and that of its language count equally at this many documents.
-_TRUSTED_ROWS = 50
+_TRUSTED_ROWS = 100
 
 
 def judge_quality(docs: DataFrame, support: float = 0.75, confidence: float = 0.9999) -> DataFrame:
@@ -96,7 +96,8 @@ def _group(*columns: str) -> Column:
 def _blend(groups: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
     languages = estimates.selectExpr("group AS language", "centre AS usual_centre", "scatter AS usual_scatter")
     both = spread_lookup(materialize(groups.join(estimates, "group")), languages, ["language"], "inner")
-    trust = F.col("rows") / (F.col("rows") + _TRUSTED_ROWS)
+    # Among a handful of documents, junk can shape the estimate and so hide itself. Trust therefore starts very low.
+    trust = 1 / (1 + (_TRUSTED_ROWS / F.col("rows")) ** 2)
     centre, scatter = (
         F.zip_with(name, f"usual_{name}", lambda own, usual: trust * own + (1 - trust) * usual)
         for name in ("centre", "scatter")
@@ -106,12 +107,12 @@ def _blend(groups: DataFrame, estimates: DataFrame, dimensions: int) -> DataFram
 
 def _count(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    data, lower, hashes = words.data, words.data | 0x20, words.hashes()
+    data, hashes = words.data, words.hashes()
     per_byte = {
         "word_chars": words.inside & (data & 0xC0 != 0x80),
         "n_symbols": np.any([data == symbol for symbol in SYMBOLS], axis=0),
         "n_capitals": (data >= ord("A")) & (data <= ord("Z")),
-        "n_non_letters": words.inside & (data < 0x80) & ((lower < ord("a")) | (lower > ord("z"))),
+        "n_non_letters": words.inside & (data < 0x80) & ~is_ascii_letter(data),
     }
     per_word = {
         "n_repeat_words": _in_repeated_windows(words, hashes),
