@@ -10,12 +10,10 @@ No source is sorted. Sums per cell of ranks show in which cell the sample ends,
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import unwrap, whole_text, working_steps, wrapped
+from quayside.llm.corpus import spread_lookup, unwrap, whole_text, working_steps, wrapped
 from quayside.llm.words import word_count
 from quayside.operators.hot_keys import find_hot_keys
 from quayside.operators.joins import lookup, salted_lookup
@@ -57,7 +55,7 @@ def mix_sources(
             return salted_lookup(frame, table, ["source"], hot)
 
         targets = materialize(_targets(units, weights, budget, max_copies))
-        design = materialize(_with_inclusion_level(units, targets, with_source))
+        design = materialize(_with_inclusion_level(units, targets))
         plan = keep(lookup(design, _sample_ends(_ranked(with_source(units, design))), ["source"]))
 
     sampled = F.expr("rank < last_rank OR rank = last_rank AND takes_last")
@@ -88,12 +86,10 @@ def _targets(units: DataFrame, weights: DataFrame, budget: float, max_copies: in
     )
 
 
-def _with_inclusion_level(
-    units: DataFrame, targets: DataFrame, with_source: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _with_inclusion_level(units: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the ``level`` at which the probabilities ``min(1, level * priority)`` are expected to draw the quota."""
     classes = units.where("size > 0").groupBy("source", "priority").agg(F.sum("size").alias("room"))
-    vessels = with_source(classes, targets).selectExpr(
+    vessels = spread_lookup(materialize(classes), targets, ["source"]).selectExpr(
         "source", "room", "room * priority AS weight", "1 / priority AS brim", "source_size - quota AS spare"
     )
     return lookup(targets, _water_levels(vessels, "source"), ["source"])

@@ -20,7 +20,8 @@ def by_source(mixed):
     return sources
 
 
-def test_targets_are_capped_and_reshared_and_then_met(spark):
+def test_targets_are_capped_and_reshared_and_then_met_also_by_a_hot_source(spark, configure):
+    configure({"spark.quayside.groupRows": 500})
     # Each source has 5.5 words a document on average, and 11,000 words are to be taken.
     counts = {"tiny": 50, "small": 200, "large": 1250, None: 400, "unwanted": 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
