@@ -12,6 +12,10 @@ from quayside.frames import conform
 from quayside.spec import FeedSpec
 
 
+def midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A time as written, whatever the time zones of the session and of this machine."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
@@ -22,7 +26,7 @@ def stamp(records: DataFrame, spec: FeedSpec, load_times: Mapping[date, datetime
 
     A batch's load time defaults to its date at midnight, so that loading it is repeatable.
     """
-    others = {day: moment for day, moment in (load_times or {}).items() if moment != datetime.combine(day, time.min)}
+    others = {day: moment for day, moment in (load_times or {}).items() if moment != midnight(day)}
     exceptions = [F.when(F.col("batch_date") == day, wall_clock(moment)) for day, moment in others.items()]
     lineage = {
         "lb_nom_fichier": F.col("file_name"),

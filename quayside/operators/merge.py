@@ -87,7 +87,7 @@ def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: i
     if not can_narrow(size) or size_in_bytes(stored) <= _DWARFING_BYTES * size:
         return stored
     hashed = F.xxhash64(*spec.key)
-    delivered = with_types(records, spec).select(hashed.alias("_delivered")).distinct()
+    delivered = with_types(records, spec).select(hashed.alias("_delivered"))
     return stored.join(F.broadcast(delivered), hashed == F.col("_delivered"), "left_semi")
 
 
@@ -119,7 +119,9 @@ def _classify_versions(
         neighbour, against_neighbour = F.lag(F.expr(values)), f"IF({values} <=> _other, '{UNCHANGED}', '{CHANGED}')"
     outcome = F.expr(f"coalesce(defect, IF(_other IS NULL, outcome, {against_neighbour}))")
     chained = compared.withColumn("_other", neighbour.over(by_date))
-    return chained.withColumn("outcome", outcome).drop("_aside", "_other")
+    whole_key = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_change = F.max(F.when(is_appended(), F.col("batch_date"))).over(whole_key)
+    return chained.withColumn("outcome", outcome).withColumn("_last_change", last_change).drop("_aside", "_other")
 
 
 def _classify_facts(records: DataFrame, stored: DataFrame, groups: KeyGroups) -> DataFrame:
@@ -158,14 +160,17 @@ def is_appended() -> Column:
 
 
 def expire_versions(stored: DataFrame, spec: FeedSpec, keys: DataFrame) -> DataFrame:
-    """``stored`` with every row of the given keys made inactive, and nothing else touched."""
-    hits = keys.groupBy(*spec.key).agg(F.lit(0).alias("_flag"))
+    """``stored`` with every row of the given keys, which must be distinct, made inactive and nothing else touched."""
+    hits = keys.select(*spec.key, F.lit(0).alias("_flag"))
     flagged = lookup(stored, hits, spec.key).withColumn("bl_ligne_active", F.coalesce("_flag", "bl_ligne_active"))
     return flagged.drop("_flag")
 
 
-def append_versions(stored: DataFrame, spec: FeedSpec, versions: DataFrame) -> DataFrame:
-    """The dimension after new versions, at most one per key and batch. A key's latest is its only active row."""
-    is_latest = F.col("dt_insertion") == F.max("dt_insertion").over(Window.partitionBy(*spec.key))
-    appended = versions.withColumn("bl_ligne_active", is_latest.cast("int"))
-    return expire_versions(stored, spec, versions).unionByName(appended.select(*stored.columns))
+def append_versions(
+    stored: DataFrame, spec: FeedSpec, judged: DataFrame, load_times: Mapping[date, datetime]
+) -> DataFrame:
+    """The dimension after the new and changed ones of its judged records. A key's latest is its only active row."""
+    flag = F.expr("int(batch_date = _last_change)")
+    versions = stamp(judged.where(is_appended()), spec, load_times).withColumn("bl_ligne_active", flag)
+    expired = expire_versions(stored, spec, versions.where("bl_ligne_active = 1"))
+    return expired.unionByName(conform(versions, spec.table_types))

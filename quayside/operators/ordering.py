@@ -91,16 +91,19 @@ def in_order(
     order: Sequence[str],
     columns: Mapping[str, Running],
     sized_by: DataFrame | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``columns``, each computed along ``order`` within its ``group``.
 
     Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. The groups
     are sized first, and a plain window does the work if none is large. If ``rows`` are costly to
     compute, name a cheaper frame as ``sized_by``, and they are computed only once. It must have some
-    of the group's columns, and at least as many rows for each of their values.
+    of the group's columns, and at least as many rows for each of their values. A known bound on the
+    ``largest`` group can spare the sizing altogether.
     """
-    measured = rows if sized_by is None else sized_by
-    (large,) = find_hot_keys(measured, [column for column in group if column in measured.columns])
+    measured, large = rows if sized_by is None else sized_by, None
+    if largest is None or largest > group_limit(rows.sparkSession):
+        (large,) = find_hot_keys(measured, [column for column in group if column in measured.columns])
     if not large:
         whole = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: running.within(whole) for name, running in columns.items()})

@@ -10,7 +10,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.frames import local_frame
 from quayside.operators.joins import lookup
+from quayside.operators.lineage import midnight
 from quayside.operators.rejects import reject_rows
 from quayside.sources.files import find_files, read_files
 from quayside.sources.lines import ABSENT, FILE, FILE_TYPES, OK, REFUSED, VERDICT_TYPES, is_refused
@@ -86,15 +87,16 @@ class Delivery:
         """Each batch's midnight or, if that is not after the feed's ``latest`` load, a second past that load."""
         times = {}
         for day in self.dates:
-            midnight = datetime.combine(day, time.min)
-            latest = times[day] = midnight if latest is None or latest < midnight else latest + timedelta(seconds=1)
+            is_late = latest is not None and latest >= midnight(day)
+            latest = times[day] = latest + timedelta(seconds=1) if is_late else midnight(day)
         return times
 
     def rejects(self, judged: DataFrame) -> DataFrame:
         """The log rows. Records that came without line numbers get them only now."""
         rejected = judged.where("defect IS NOT NULL")
         if "num_ligne" not in judged.columns:
-            rejected = number_records(rejected, among=self.records)
+            id_span = max(receipt.last_id - receipt.first_id for receipt in self.receipts)
+            rejected = number_records(rejected, among=self.records, id_span=id_span)
         if "_lines_before" in judged.columns:
             rejected = rejected.withColumn("num_ligne", F.expr("num_ligne + _lines_before"))
         return reject_rows(rejected, self.spec, self.folder)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -64,10 +64,6 @@ def write_arrivals(store: Store, spec: FeedSpec, judged: DataFrame) -> list[Part
     return write_by_batch(store, arrivals_table(spec), spec, arrived, F.col("batch_date"))
 
 
-def midnight(day: date) -> datetime:
-    return datetime.combine(day, time.min)
-
-
 def load_times(store: Store, spec: FeedSpec) -> dict[date, datetime]:
     """The feed's loaded dates. Each has its midnight as its load time, unless some of it came late."""
     marked = store.marks.get(f"loaded/{spec.name}", {})
@@ -181,7 +177,8 @@ def _write_dimension(store: Store, spec: FeedSpec, rows: DataFrame) -> list[Part
     part_bytes = int(store.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
     full_parts = size_in_bytes(store.read(spec.table, live_parts(store, spec))) // part_bytes
     shares = min(2 ** full_parts.bit_length(), _KEY_SLOTS)
-    label = F.when(F.col("bl_ligne_active") == 0, "0").otherwise(F.format_string(f"1_%dof{shares}", _slot(spec) % shares))
+    share = F.concat(F.lit("1_"), _slot(spec) % shares, F.lit(f"of{shares}"))
+    label = F.when(F.col("bl_ligne_active") == 0, "0").otherwise(share)
     # Without this, every task would write a file to every part.
     gathered = rows.withColumn("_label", label).hint("rebalance", "_label").drop("_label") if shares > 1 else rows
     return store.write(spec.table, gathered, by=label, prefix="active_")

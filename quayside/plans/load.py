@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from quayside.frames import union_all
 from quayside.operators import merge
 from quayside.operators.history import roll_back
+from quayside.operators.lineage import midnight
 from quayside.operators.parents import Known, known_keys
 from quayside.plans import fact_keys, ledger
 from quayside.plans.deliveries import Delivery, DueFiles, due_records, receipt_rows
@@ -163,14 +164,16 @@ class _Loader:
         with Actions(store.spark) as actions:
             receipts = actions.start(ledger.write_receipts, store, receipt_rows(store.spark, timed))
             for delivery, times in timed:
-                parents = {parent.name: merges[parent.name] for parent in delivery.spec.parents if parent.name in merges}
-                merges[delivery.spec.name] = actions.start(self._judge, delivery, times, parents)
-                writes.append(actions.start(self._write, delivery, merges[delivery.spec.name]))
+                spec = delivery.spec
+                parents = {parent.name: merges[parent.name] for parent in spec.parents if parent.name in merges}
+                merges[spec.name] = actions.start(self._judge, delivery, times, parents)
+                writes.append(actions.start(self._write, delivery, merges[spec.name]))
             for (delivery, times), write in zip(timed, writes):
                 spec, (load, changes) = delivery.spec, write.result()
                 labels = {ledger.label_of(spec, day) for day in delivery.dates}
                 own = [part for part in receipts.result() if part.label in labels]
-                store.commit(*changes, Change(own, marks=ledger.loaded_mark(spec, ledger.load_times(store, spec) | times)))
+                marks = ledger.loaded_mark(spec, ledger.load_times(store, spec) | times)
+                store.commit(*changes, Change(add=own, marks=marks))
                 log.info("%s: loaded %d batches in %.1f s", spec.name, len(load.dates), load.seconds)
                 loads.append(load)
         return loads
@@ -179,14 +182,14 @@ class _Loader:
         return ledger.loaded_dates(self._before, delivery.spec) & set(delivery.dates) if self._replace else set()
 
     def _load_times(self, delivery: Delivery) -> dict[date, datetime]:
-        spec, start = delivery.spec, ledger.midnight(delivery.dates[0])
+        spec, start = delivery.spec, midnight(delivery.dates[0])
         replaced = self._replaced(delivery)
         staying = {day: moment for day, moment in ledger.load_times(self._before, spec).items() if day not in replaced}
         if not (later := sorted(day for day, moment in staying.items() if moment >= start)):
             return delivery.load_times(None)
         if replaced:
             raise ValueError(f"{spec.name}: the batches from {later[0]} on build on {start:%F}; replace them with it")
-        log.warning("%s: the batch of %s comes late, and is merged into the table as it stands", spec.name, start.date())
+        log.warning("%s: the batch of %s is late, and meets the table as it stands", spec.name, start.date())
         stored = self._before.read(spec.table, ledger.live_parts(self._before, spec))
         newest = stored.selectExpr("max(dt_insertion)").first()[0] if spec.is_dimension else None
         return delivery.load_times(max(newest or start, *staying.values()))
@@ -195,7 +198,7 @@ class _Loader:
         judged_parents = {name: parent.result().judged for name, parent in parents.items()}
         started = time.monotonic()
         # A late batch meets all the parents that are stored by now, and any other those of its own date.
-        since = min((day for day, moment in times.items() if moment == ledger.midnight(day)), default=date.max)
+        since = min((day for day, moment in times.items() if moment == midnight(day)), default=date.max)
         known = known_parents(self._before, delivery.spec, judged_parents, since)
         if delivery.spec.is_dimension:
             return _Merge(*self._judge_versions(delivery, known, times), started)
@@ -207,9 +210,10 @@ class _Loader:
         spec, before = delivery.spec, self._before
         stored = before.read(spec.table, ledger.live_parts(before, spec))
         if replaced := self._replaced(delivery):
-            earlier = roll_back(before.read(spec.table), spec, ledger.midnight(min(replaced)))
+            earlier = roll_back(before.read(spec.table), spec, midnight(min(replaced)))
             # A key that those batches revived was not active before them.
-            stored = materialize(merge.expire_versions(earlier, spec, ledger.arrivals(before, spec, replaced)))
+            revived = ledger.arrivals(before, spec, replaced).select(*spec.key).distinct()
+            stored = materialize(merge.expire_versions(earlier, spec, revived))
         outcomes = merge.judge(delivery.records, spec, known, stored, delivery.size, self._latest_only)
         judged, slots = ledger.write_noting_slots(outcomes, spec, self._keep)
 
@@ -217,8 +221,7 @@ class _Loader:
             if not slots and not replaced:
                 return Change()
             touched = before.parts(spec.table) if replaced else ledger.parts_of_slots(before, spec, slots)
-            versions = merge.rows_to_append(judged, spec, times)
-            table = merge.append_versions(stored if replaced else before.read(spec.table, touched), spec, versions)
+            table = merge.append_versions(stored if replaced else before.read(spec.table, touched), spec, judged, times)
             with Actions(before.spark) as actions:
                 arrivals = actions.start(ledger.write_arrivals, self._store, spec, judged)
                 return Change(ledger.write_table(self._store, spec, table) + arrivals.result(), touched)

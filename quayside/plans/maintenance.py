@@ -15,6 +15,7 @@ from quayside.functions.fields import restore_code
 from quayside.functions.logic import differs
 from quayside.operators.audit import count_rows
 from quayside.operators.history import activate_last, compact, drop_stored_copies, roll_back
+from quayside.operators.lineage import midnight
 from quayside.operators.rejects import REJECT_TABLE
 from quayside.plans import ledger
 from quayside.plans.clean import staging_tables
@@ -124,7 +125,7 @@ def roll_back_tables(store: Store, feeds: Sequence[FeedSpec], cutoff: datetime)
     def undo(spec: FeedSpec) -> Change:
         loaded = ledger.load_times(store, spec)
         undone = {day for day, moment in loaded.items() if moment >= cutoff}
-        if split := sorted(day for day in undone if ledger.midnight(day) < cutoff):
+        if split := sorted(day for day in undone if midnight(day) < cutoff):
             raise ValueError(f"{spec.name}: some of {split[0]} came late, after the cutoff; roll that date back too")
         by_batch = set(ledger.batch_parts(store, spec.table, spec, loaded))
         mixed = [part for part in store.parts(spec.table) if part not in by_batch]

@@ -51,7 +51,8 @@ def purge_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables keep their columns and types, so the next load can start from nothing.
     """
-    return maintenance.purge_tables(_copy_of_store(Dataset(spark, data_dir)), FEEDS).drop("leftover_files", "freed_bytes")
+    report = maintenance.purge_tables(_copy_of_store(Dataset(spark, data_dir)), FEEDS)
+    return report.drop("leftover_files", "freed_bytes")
 
 
 def free_purged_storage(

@@ -18,7 +18,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.frames import conform
 from quayside.scratch import materialize, scratch_scope
@@ -118,7 +117,8 @@ class Database:
         table = Table.of(table)
         columns = ", ".join(f"{_quoted(name)} {self._sql_type(table, name)}" for name in table.types)
         create = f"CREATE TABLE {table.name} ({columns}, {_DIGEST} {_DIGEST_TYPE}, {_SLOT} INTEGER)"
-        indexes = [f"CREATE INDEX {table.name}_{n} ON {table.name} ({on})" for n, on in (("key", _DIGEST), ("slot", _SLOT))]
+        indexed = {"by_key": _DIGEST, "by_slot": _SLOT}
+        indexes = [f"CREATE INDEX {table.name}_{name} ON {table.name} ({column})" for name, column in indexed.items()]
         if rows is None:
             self.execute(create, *indexes)
             return
@@ -159,7 +159,9 @@ class Database:
         def typed(name: str) -> str:
             if table.types[name] == "timestamp_ntz":
                 return dialect_of(self.url).time_from_text.format(f"CAST({_quoted(name)} AS VARCHAR(32))")
-            return _quoted(name) if name in table.unbounded else f"CAST({_quoted(name)} AS {self._sql_type(table, name)})"
+            if name in table.unbounded:
+                return _quoted(name)
+            return f"CAST({_quoted(name)} AS {self._sql_type(table, name)})"
 
         columns = ", ".join([*map(_quoted, table.types), _DIGEST, _SLOT])
         values = ", ".join([*map(typed, table.types), _DIGEST, _SLOT])
@@ -214,7 +216,7 @@ class Database:
         def value(name: str, kind: str) -> str:
             if kind != "string" or name in table.unbounded:
                 return f"string(`{name}`)" if kind == "timestamp_ntz" else f"`{name}`"
-            complaint = f"{table.name}.{name} has text of over {self.text_length} bytes; see {SETTINGS_PREFIX}textLength"
+            complaint = f"{table.name}.{name} has text of over {self.text_length} bytes; raise textLength"
             return f"IF(octet_length(`{name}`) > {self.text_length}, raise_error('{complaint}'), `{name}`)"
 
         key = ", ".join(f"string(`{name}`) AS `{name}`" for name in table.key)

@@ -26,16 +26,19 @@ def record_types(spec: FeedSpec) -> dict[str, str]:
     return {"record_id": "bigint", "batch_date": "date", "file_name": "string", **dict.fromkeys(spec.columns, "string")}
 
 
-def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def number_records(records: DataFrame, among: DataFrame | None = None, id_span: int | None = None) -> DataFrame:
     """Add ``num_ligne``: the record's position by ``record_id`` in its file, from 1.
 
     To number only a few records, such as the rejects, pass all of their files' records as ``among``.
-    Nothing is sorted. The ids are folded into bitmaps of 64, and a position is a count of bits.
+    Nothing is sorted. The ids are folded into bitmaps of 64, and a position is a count of bits. If no
+    file's ids lie further apart than a known ``id_span``, the files need not be sized.
     """
     among = records if among is None else among
     block = F.shiftright("record_id", 6)
     bitmaps = among.groupBy(*_FILE, block.alias("_block")).agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS _ids"))
-    counted = in_order(bitmaps, _FILE, ["_block"], {"_so_far": running_total(F.bit_count("_ids"))}, sized_by=among)
+    so_far = {"_so_far": running_total(F.bit_count("_ids"))}
+    most_blocks = None if id_span is None else id_span // 64 + 2
+    counted = in_order(bitmaps, _FILE, ["_block"], so_far, sized_by=among, largest=most_blocks)
     return lookup(records.withColumn("_block", block), counted, ["_block", *_FILE]).selectExpr(
         *records.columns, f"_so_far - bit_count(shiftrightunsigned(_ids, {_BIT})) + 1 AS num_ligne"
     )

@@ -74,7 +74,8 @@ def _start_guarded(
         watched = rows.observe(seen, F.max(F.when(F.expr("on_clock AND defect IS NULL"), second)).alias("clock"))
         judged = watched.withColumn("defect", F.coalesce("defect", F.when(is_behind, OUT_OF_ORDER)))
         kept = materialize(judged.where("(record IS NULL) = (defect IS NULL)"), reader=store.spark)
-        set_aside = store.route(kept.where("defect IS NOT NULL").select("record.*", "defect"), {quarantine: F.lit(True)})
+        faulty = kept.where("defect IS NOT NULL").select("record.*", "defect")
+        set_aside = store.route(faulty, {quarantine: F.lit(True)})
         change = handle(kept.where("defect IS NULL").select(*SALE.columns))
         latest = max((moment for moment in (clock, seen.get.get("clock")) if moment is not None), default=None)
         return Change([*change.add, *set_aside], change.remove, {**change.marks, mark: latest})

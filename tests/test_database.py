@@ -142,7 +142,8 @@ def test_six_feeds_are_loaded_and_seven_tables_counted_saved_and_emptied(spark,
     deliver(tmp_path, CATEGORY, 1, "K|Yard", sender="LATE")
     merge_files(database, str(tmp_path), FEEDS)
 
-    counts = {spec.table: (1, 1) for spec in FEEDS} | {CATEGORY.table: (2, 1), SALE.table: (1, None), "ods_rejet": (2, None)}
+    counts = {spec.table: (1, 1) for spec in FEEDS}
+    counts |= {CATEGORY.table: (2, 1), SALE.table: (1, None), "ods_rejet": (2, None)}
     assert rows_of(count_tables(database, FEEDS)) == sorted((name, *count) for name, count in counts.items())
     report = unload_tables(database, FEEDS, archive).drop("active_rows", "last_loaded")
     assert rows_of(report) == sorted((name, rows, rows, rows, 0) for name, (rows, _) in counts.items())

@@ -63,7 +63,8 @@ def test_new_rows_vs_snapshot(run):
 
 
 def test_compare_side_by_side(run):
-    web = {PRODUCT: [(1, "p", "sent", "1.5", "2", "x"), (1, "gone", "name", "1", "2", "s"), (1, "p", "bad", "x", "2", "s")]}
+    sent = [("p", "sent", "1.5"), ("gone", "name", "1"), ("p", "bad", "x")]
+    web = {PRODUCT: [(1, *row, "2", "x") for row in sent]}
     assert run("compare_side_by_side", {PRODUCT: [TWICE_ACTIVE[0], *TWICE_ACTIVE]}, web) == [
         (1, "p", "sent", Decimal("1.5"), 2, "x", "name", 1, price, "s") for price in (2, 2, 3)
     ]
@@ -95,7 +96,8 @@ def test_plan_dimension_merge(run):
 def test_retired_product_versions(run):
     stored = {PRODUCT: [*TWICE_ACTIVE, ("q", "name", 1, 2, "s", -5, 1), ("r", "name", 1, 2, "s", -5, 1)]}
     sent = [(1, "p", "2"), (1, "q", "2"), (2, "q", "7"), (3, "q", "8"), (1, "r", "2.0"), (1, "gone", "9")]
-    assert run("retired_product_versions", stored, {PRODUCT: [(n, code, "name", "1", x, "s") for n, code, x in sent]}) == [
+    web = {PRODUCT: [(number, code, "name", "1", price, "s") for number, code, price in sent]}
+    assert run("retired_product_versions", stored, web) == [
         ("p", "name", 1, 2, "s", midnight(-5), day(1), "web.csv"),
         ("p", "name", 1, 3, "s", midnight(-4), day(1), "web.csv"),
         ("q", "name", 1, 2, "s", midnight(-5), day(2), "web.csv"),
@@ -127,7 +129,7 @@ def test_ignored_sale_corrections(run):
 
 def test_keys_absent_from_feed(run):
     stored = {PRODUCT: [*TWICE_ACTIVE, ("p", "name", 1, 2, "s", -1, 0), ("q", "name", 1, 2, "s", -5, 1)]}
-    web = {PRODUCT: [(1, "p", "", "1", "2", "s"), (2, "p", "name", "x", "2", "s"), (1, "q", "name", "1", "2", "orphan")]}
+    web = {PRODUCT: [(1, "p", "", "1", "2", "s"), (2, "p", "name", "x", "2", "s"), (1, "q", "name", "1", "2", "none")]}
     assert run("keys_absent_from_feed", stored, web) == [
         ("CLIENT", "c", 0, midnight(-5)),
         ("PRODUIT", "p", 2, midnight(-4)),
@@ -145,7 +147,8 @@ def test_batch_quality_gate(run):
 
 
 def test_late_sales_report(run):
-    sent = [sale(3, "t"), sale(3, "t"), sale(3, "t", "-4", "q"), sale(3, "u", sold_at="2026-01-04 00:00:00"), sale(5, "t")]
+    sent = [sale(3, "t"), sale(3, "t"), sale(3, "t", "-4", "q"), sale(5, "t")]
+    sent.append(sale(3, "u", sold_at="2026-01-04 00:00:00"))
     assert run("late_sales_report", web={SALE: sent}) == [
         (day(3), day(1), 2, 2, 1, -6),
         (day(3), day(4), -1, 1, 1, 2),
@@ -176,13 +179,13 @@ def test_suggest_orphan_code_fixes(run):
 
 
 def test_orphan_root_causes(run):
-    sales = [("t1", "deep", "nobody"), ("t2", "deep", "c"), ("t3", "p", "nobody"), ("t4", "tomorrow", "c"), ("t5", "p", "c")]
+    sales = [("deep", "nobody"), ("deep", "c"), ("p", "nobody"), ("tomorrow", "c"), ("p", "c")]
     files = {
         (CATEGORY, 1, "A"): ["root|"],
         (SUBCATEGORY, 1, "A"): ["middle|label|root"],
         (PRODUCT, 2, "A"): ["deep|name|1|2|middle"],
         (PRODUCT, 3, "A"): ["tomorrow|name|1|2|s"],
-        (SALE, 2, "A"): [f"{ticket}|{product}|2026-01-01 10:00:00|{client}|1|1|2" for ticket, product, client in sales],
+        (SALE, 2, "A"): [f"t|{product}|2026-01-01 10:00:00|{client}|1|1|2" for product, client in sales],
     }
     assert run("orphan_root_causes", files=files) == [
         ("CATEGORIE", "root", "NULL_VALUE", 2),
@@ -195,7 +198,7 @@ def test_reject_log_summary(run):
     nulls = "La valeur a des valeurs nulles"
     logged = [("a", 1, nulls, 1, 0), ("a", 1, nulls, 1, 23), ("b", 1, nulls, 1, 5), ("a", 2, "des doublons", 1, 0)]
     logged += [("a", 1, "La valeur x", 2, 0), ("a", 3, "autre", 2, 0)]
-    log = [("in/", file, line, "{}", why, "VENTE", midnight(n).replace(hour=h), "job") for file, line, why, n, h in logged]
+    log = [("in/", *place, "{}", why, "VENTE", midnight(n).replace(hour=h), "job") for *place, why, n, h in logged]
     assert run("reject_log_summary", log=log) == [
         (day(1), "VENTE", "DUPLICATE", 1, 1, 1),
         (day(1), "VENTE", "NULL_VALUE", 3, 2, 2),
@@ -287,7 +290,8 @@ def test_profile_feed_senders(run):
 
 
 def test_split_incomplete_records(run):
-    clients = [(1, "c", "n", "g", "", *ADDRESS), (1, "d", "N/A", "g", "01", *ADDRESS), (2, "e", " ", "g", "01", *ADDRESS)]
+    sent = [(1, "c", "n", "g", ""), (1, "d", "N/A", "g", "01"), (2, "e", " ", "g", "01")]
+    clients = [(*row, *ADDRESS) for row in sent]
     assert run("split_incomplete_records", web={CLIENT: clients, SALE: [sale(1, "t", "x"), sale(1, "u", None)]}) == [
         ("CLIENT", 1, day(1), True),
         ("CLIENT", 2, day(1), False),

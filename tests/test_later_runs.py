@@ -101,8 +101,8 @@ def test_every_refused_file_and_every_missing_date_is_reported(store, tmp_path,
 
 
 def test_a_first_line_that_is_only_a_byte_order_mark_is_a_wrong_header(spark, tmp_path):
-    header = "CD_CATEGORIE|LB_CATEGORIE"
-    starts = {"A": "﻿\n", "B": "﻿ \r\n", "C": "﻿", "D": "\n", "E": "  \r\n\n"}
+    header, mark = "CD_CATEGORIE|LB_CATEGORIE", "\N{ZERO WIDTH NO-BREAK SPACE}"
+    starts = {"A": f"{mark}\n", "B": f"{mark} \r\n", "C": mark, "D": "\n", "E": "  \r\n\n"}
     for sender, start in starts.items():
         deliver(tmp_path, CATEGORY, 1, "K|é", *[""] * (sender < "B"), sender=sender, header=start + header)
     verdicts = check_files(read_folder(spark, str(tmp_path), [CATEGORY]))
@@ -156,7 +156,8 @@ def test_a_large_sales_load_does_not_shuffle_the_stored_keys(spark, shop, config
 
     stored = rows_of(reopened.read(SALE.table), "dt_insertion", "id_vente")
     assert stored == [(midnight(1), "small"), (midnight(2), "large"), (midnight(3), "new")]
-    assert reopened.parts(keys_table(SALE))[:-1] == keys and not [one for one in spark.catalog.listTables() if not one.isTemporary]
+    assert reopened.parts(keys_table(SALE))[:-1] == keys
+    assert all(one.isTemporary for one in spark.catalog.listTables())
     # The stored side is the plan's last branch, which is drawn without the colons of those beside it.
     stored_side = [line for line in plans[-1].splitlines() if line.lstrip().startswith("+-")]
     assert "Bucketed: true" in stored_side[-1] and not any("Exchange" in line for line in stored_side)

@@ -107,7 +107,7 @@ def test_any_grouping_of_batches_gives_the_store_of_one_by_one(spark, configure,
 
 
 @pytest.mark.parametrize("most_keys", [0, 1000], ids=["bucketed keys", "narrowed table"])
-def test_late_and_replaced_batches_give_the_store_of_the_plain_loop_or_an_error(spark, configure, monkeypatch, most_keys):
+def test_late_and_replaced_batches_equal_the_plain_loop_or_are_refused(spark, configure, monkeypatch, most_keys):
     configure({PART_BYTES_SETTING: 1000})
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
     draw = random.Random(most_keys)
@@ -119,7 +119,7 @@ def test_late_and_replaced_batches_give_the_store_of_the_plain_loop_or_an_error(
     first, between, last = sorted(draw.sample(range(1, 20), 3))
     loaded, refusals = {}, 0
     for numbers in ([first, last], [last], [between], [draw.choice([first, last])], [between, last]):
-        sent = {n: {spec: [tuple(map(draw.choice, pool)) for _ in range(12)] for spec, pool in pools.items()} for n in numbers}
+        sent = {n: {spec: [tuple(map(draw.choice, pools[spec])) for _ in range(12)] for spec in pools} for n in numbers}
         tables = {spec: records(spark, spec, [(n, *row) for n in sent for row in sent[n][spec]]) for spec in pools}
         try:
             load_records(store, tables, "web", replace=True)
@@ -134,7 +134,7 @@ def test_late_and_replaced_batches_give_the_store_of_the_plain_loop_or_an_error(
                 rejects += sum(outcome not in ("NEW", "CHANGED", "UNCHANGED") for outcome in outcomes)
         assert store.read(REJECT_TABLE).count() == rejects
         for spec in pools:
-            stored = store.read(spec.table).orderBy("dt_insertion").drop("lb_nom_fichier", "lb_job_name", "dt_insertion")
+            stored = store.read(spec.table).sort("dt_insertion").drop("lb_nom_fichier", "lb_job_name", "dt_insertion")
             # A dimension's load times must put each key's versions in the order in which they were loaded.
             order = (lambda row: row[:2]) if spec.is_dimension else None
             expected = [(*row[:4], *row[5:]) for row in rows[spec]]

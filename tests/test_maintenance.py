@@ -37,11 +37,13 @@ def test_a_purge_frees_what_its_own_run_wrote_and_nothing_else(spark, tmp_path):
 
     store = Store(spark, earlier.root)
     for number in (1, 2):
-        load_records(store, {CATEGORY: records(spark, CATEGORY, [(number, "K", str(number)), (number, "", "x")])}, "web")
-    own = [path for name in ("ods", "arrivals") for path in Path(store.root, f"{name}_categorie").rglob("part-*.parquet")]
+        batch = records(spark, CATEGORY, [(number, "K", str(number)), (number, "", "x")])
+        load_records(store, {CATEGORY: batch}, "web")
+    own = list(Path(store.root).glob("*_categorie/**/part-*.parquet"))
     size = sum(path.stat().st_size for path in own)
     for expected in ([("ods_categorie", 3, 0, 0, size), (1, 0, 1, 0)], [("ods_categorie", 0, 0, 0, 0), (0, 0, 1, 0)]):
-        report = {row[0]: row for row in rows_of(maintenance.purge_tables(store, FEEDS, [CATEGORY.table, CLIENT_TYPE.table]))}
+        purged = maintenance.purge_tables(store, FEEDS, [CATEGORY.table, CLIENT_TYPE.table])
+        report = {row[0]: row for row in rows_of(purged)}
         assert [report[CATEGORY.table], report[CLIENT_TYPE.table][1:]] == expected
         assert report[REJECT_TABLE][1:] == (0, 2, 0, 0)
     assert own and not any(map(Path.exists, own)) and all(map(Path.exists, others))
@@ -122,7 +124,8 @@ def test_early_sales_are_filed_under_their_release_date(spark, shop):
 def test_a_sale_held_one_night_is_released_on_a_later_one(spark, shop):
     def night(sales=(), clients=()):
         delivered = {SALE: sales, CLIENT: [(n, code, "n", "g", None, "t", "p", "r", "k") for n, code in clients]}
-        hold_early_records(shop, SALE, {spec: records(spark, spec, delivered.get(spec, [])) for spec in (SALE, *SALE.parents)})
+        tables = {spec: records(spark, spec, delivered.get(spec, [])) for spec in (SALE, *SALE.parents)}
+        hold_early_records(shop, SALE, tables)
         released = rows_of(shop.read(released_table(SALE)), "id_vente", "release_date")
         return released, rows_of(shop.read(holding_table(SALE)), "id_vente")
 

@@ -151,7 +151,8 @@ def test_files_of_any_age_and_of_no_bytes_are_taken_in(store, tmp_path):
     deliver(root, CATEGORY, 1, sender="VOID", header="")
     wait_for(intake.start_intake(store, [CATEGORY], str(root)))
     assert rows_of(store.read(intake.valid_table(CATEGORY)), "cd_categorie") == [("K",), ("L",)]
-    assert rows_of(store.read(intake.QUARANTINED_FILES), "file_name", "status") == [("VOID_20260101_CATEGORIE.csv", "EMPTY")]
+    refused = store.read(intake.QUARANTINED_FILES)
+    assert rows_of(refused, "file_name", "status") == [("VOID_20260101_CATEGORIE.csv", "EMPTY")]
 
 
 def test_a_batch_in_two_arrivals_is_loaded_whole(store, send):
