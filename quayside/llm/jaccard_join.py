@@ -93,7 +93,7 @@ def _node() -> Column:
 
 
 def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's set by its size, ``key`` and ``check``. The first row of a set in a task also has its ``sketches``.
+    """Each row's set by its size, ``key`` and ``check``. One row of each set in a task also has its ``sketches``.
 
     A sketch is named by its set's key and one more bit for its band.
 
@@ -102,14 +102,14 @@ def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[int, int], object] = {}
-        common = np.zeros(0, np.int64)
+        seen, common = set(), np.zeros(0, np.int64)
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             sets = ShingleSets.of(rows["text"], width)
             digests, checks = sets.digests()
             keys = digests >> 1
-            fresh = [seen.setdefault(name, name) is name for name in zip(keys.tolist(), checks.tolist())]
-            made = Sketches.of(sets, np.flatnonzero(fresh & (sets.sizes > 0)), threshold)
+            fresh = {name: row for row, name in enumerate(zip(keys.tolist(), checks.tolist())) if name not in seen}
+            seen.update(fresh)
+            made = Sketches.of(sets, np.intersect1d(np.fromiter(fresh.values(), int), sets.sizes.nonzero()), threshold)
             unchecked, shared, common = _sort_out(made.signatures, common)
             sketches = {"sketch": keys[made.owners] << 1 | made.bands & 1, "slack": made.slack.astype(np.int32)}
             for name, chosen in (("unchecked", unchecked), ("shared", shared)):
@@ -124,7 +124,7 @@ def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _sort_out(signatures: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which signatures are first sightings and which are known to be shared, and the sorted ``common`` ones, updated."""
+    """Which signatures are first sightings, which are known to be shared, and the sorted ``common`` ones by now."""
     order = np.argsort(signatures)
     ordered = signatures[order]
     first = run_starts(ordered) & (np.searchsorted(common, ordered) == np.searchsorted(common, ordered, "right"))
@@ -149,7 +149,7 @@ def _contenders(sketched: DataFrame) -> DataFrame:
 
 
 def _leaders(contenders: DataFrame) -> DataFrame:
-    """For each set's ``key``, the ``leaders`` of the rarest signatures that it cannot do without, in ascending order."""
+    """For each set's ``key``, the ``leaders`` of the rarest signatures that it cannot do without, sorted."""
     held = contenders.select("sketch", "slack", F.explode("signatures").alias("signature"))
     blocks = held.groupBy("signature").agg(F.expr("struct(count(*) AS holders, min(sketch) AS leader) AS block"))
     ranked = spread_lookup(held, blocks, ["signature"], "inner").groupBy("sketch", "slack")
@@ -224,7 +224,7 @@ def _tiles(members: DataFrame, cores: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
-    """For each set that links inside a tile: a ``root`` that it is connected to there, and the rows that it links with."""
+    """For each set that links inside a tile: a ``root`` that it is connected to there, and its ``links`` to rows."""
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles, copies = tile["shingles"].combine_chunks(), tile["copies"].to_numpy()

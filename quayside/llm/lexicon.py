@@ -43,7 +43,7 @@ def _separates(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts cut at white space and punctuation. ``numbers`` gives each word's place in the lower-case ``vocabulary``."""
+    """Texts cut at white space and punctuation. ``numbers`` are the words' places in the lower-case ``vocabulary``."""
 
     words: Words
     vocabulary: pa.StringArray

@@ -31,7 +31,8 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, int | None]:
         marking = Tokenizer.from_str(tokenizer.to_str())
         marking.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
         by_word = marking, marking.token_to_id(_WORD_BREAK)
-        if Encoder(*by_word).encode(pa.array([_PROBE]))[0].tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        ids, _ = Encoder(*by_word).encode(pa.array([_PROBE]))
+        if ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             return by_word
     return tokenizer, None
 
@@ -80,7 +81,7 @@ class Encoder:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """Words without a capital at their start, and with a stop or comma as a word of its own. Far fewer of them differ."""
+    """Words without a leading capital, and with a stop or comma as a word of its own. Far fewer of them differ."""
 
     def clings(data: np.ndarray) -> np.ndarray:
         return ~is_ascii_letter(data[:-1]) | (data[1:] != ord(".")) & (data[1:] != ord(","))

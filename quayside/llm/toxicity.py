@@ -123,34 +123,42 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _find_hits(lexicon: Lexicon, lifts: Mapping[str, float]) -> Column:
+    layout = to_arrow_type(DataType.fromDDL(_HITS))
+
     def find_terms(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
-        words, (terms, edits) = tokens.words, lexicon.match(tokens.vocabulary)
-
-        def describe(text: int, found: np.ndarray) -> Iterator[tuple]:
-            data = words.data[words.offsets[text] : words.offsets[text + 1]].tobytes()
-            own = tokens.numbers[words.bounds[text] : words.bounds[text + 1]]
-            density, times = len(set(tokens.numbers[found])) / len(np.unique(own)), Counter()
-            read = place = 0
-            for at in found:
-                start, number = words.starts[at] - words.offsets[text], tokens.numbers[at]
-                first = place + len(data[read:start].decode())
-                read = start + words.lengths[at]
-                place = first + len(data[start:read].decode())
-                term, setting = lexicon.terms[terms[number]], _setting(data, start, read)
-                # Repeating a word says less and less.
-                times[number, setting] += 1
-                evidence = log1p(lifts.get(term, _GIVEN_LIFT) * density) / times[number, setting] ** 2
-                yield first, place, tokens.vocabulary[number].as_py(), term, _kind(term, edits[number]), setting, evidence
-
-        hits = np.flatnonzero(terms[tokens.numbers] >= 0)
-        runs = enumerate(pairwise(np.searchsorted(hits, words.bounds)))
-        return pa.array([list(describe(text, hits[low:high])) if low < high else [] for text, (low, high) in runs], kind)
-
-    kind = to_arrow_type(DataType.fromDDL(_HITS))
+        terms, edits = lexicon.match(tokens.vocabulary)
+        matches = {number: (lexicon.terms[terms[number]], edits[number]) for number in np.flatnonzero(terms >= 0)}
+        found = np.flatnonzero(terms[tokens.numbers] >= 0)
+        by_text = (found[low:high] for low, high in pairwise(np.searchsorted(found, tokens.words.bounds)))
+        return pa.array([list(_hits(tokens, text, own, matches, lifts)) for text, own in enumerate(by_text)], layout)
+
     return text_function(find_terms, _HITS)("text")
 
 
+def _hits(
+    tokens: Tokens, text: int, found: np.ndarray, matches: Mapping[int, tuple[str, int]], lifts: Mapping[str, float]
+) -> Iterator[tuple]:
+    """Describe the words ``found`` in one text. ``matches`` has the term and edits of each, by its number."""
+    if not len(found):
+        return
+    words = tokens.words
+    data = words.data[words.offsets[text] : words.offsets[text + 1]].tobytes()
+    distinct_words = len(np.unique(tokens.numbers[words.bounds[text] : words.bounds[text + 1]]))
+    density, times = len(set(tokens.numbers[found])) / distinct_words, Counter()
+    end = end_byte = 0
+    for at in found:
+        number, start_byte = tokens.numbers[at], words.starts[at] - words.offsets[text]
+        start = end + len(data[end_byte:start_byte].decode())
+        end_byte = start_byte + words.lengths[at]
+        end = start + len(data[start_byte:end_byte].decode())
+        (term, edits), setting = matches[number], _setting(data, start_byte, end_byte)
+        # Repeating a word says less and less.
+        times[number, setting] += 1
+        evidence = log1p(lifts.get(term, _GIVEN_LIFT) * density) / times[number, setting] ** 2
+        yield start, end, tokens.vocabulary[number].as_py(), term, _kind(term, edits), setting, evidence
+
+
 def _kind(term: str, edits: int) -> str:
     return "misspelled" if edits else "stem" if term.endswith(STEM_MARK) else "word"
 

@@ -70,8 +70,10 @@ def test_plain_turns_with_nulls_ties_and_a_very_long_conversation_survive_the_ro
     long = [(2, turn, ["user", "assistant"][turn % 2], f"turn {turn} é\\") for turn in range(3000)]
     turns = local_frame(spark, (odd + long)[::-1], TURN).selectExpr("*", "'mine' AS seq", "'mine' AS kind")
     events = turns_as_events(turns).selectExpr("*", "'mine' AS part", "'mine' AS horizon")
-    for audit, rows in zip(sorted(audit_conversations(format_conversations(events)).collect()), (odd, long), strict=True):
+    audits = sorted(audit_conversations(format_conversations(events)).collect())
+    for audit, rows in zip(audits, (odd, long), strict=True):
         spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows)
         learned = "".join(text for _, _, role, text in rows if role == "assistant")
-        assert audit[1:5] == (len(rows), sha256(spoken.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest())
+        assert (audit.n_turns, audit.turns_sha256) == (len(rows), sha256(spoken.encode()).hexdigest())
+        assert (audit.loss_chars, audit.loss_sha256) == (len(learned), sha256(learned.encode()).hexdigest())
     assert audit_conversations(format_conversations(turns_as_events(turns.limit(0)))).isEmpty()

@@ -44,7 +44,8 @@ def check_round_trip(windows, rows, window):
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    plain, (prepared, word_break) = Tokenizer.from_file(tokenizer_file(name)), tokens.load_tokenizer(tokenizer_file(name))
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    prepared, word_break = tokens.load_tokenizer(tokenizer_file(name))
     encoder = tokens.Encoder(prepared, word_break)
     assert (word_break is not None) == by_word
 

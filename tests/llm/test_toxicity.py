@@ -67,7 +67,8 @@ def test_a_lexicon_learned_from_labels_holds_on_documents_left_out(spark):
         rows.append((doc_id, " ".join(words + ["glorbang"] * (doc_id % 5 == 1))))
         labels.append((doc_id, int(toxic)))
     # Near copies of one toxic text must not make its harmless rare words count.
-    rows += [(1000 + n, f"glorbag quince yarrow jasmine oleander {n}") for n in range(30)] + [(999, "quince and yarrow")]
+    rows += [(1000 + n, f"glorbag quince yarrow jasmine oleander {n}") for n in range(30)]
+    rows.append((999, "quince and yarrow"))
     docs, known = corpus(spark, rows), labels[:400] + [(1000 + n, 1) for n in range(30)]
     model = train_toxicity(docs, local_frame(spark, known, LABELS))
     kept = {row.doc_id for row in drop_toxic(docs, model).collect()}
