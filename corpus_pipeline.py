@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import unwrap, working_steps, wrapped
+from quayside.llm.corpus import WHITE_SPACE, unwrap, working_steps, wrapped
 from quayside.llm.jaccard_join import drop_near_duplicates
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.mixing import repeat_copies
@@ -23,8 +23,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, less the lines found in three or more. ``n_chars``, if there, follows the new text."""
-    cleaned = drop_repeated_lines(docs.select(wrapped(), "doc_id", "text"))
+    """Drop the lines found in three or more documents, and the documents of which that leaves nothing.
+
+    ``n_chars``, if there is such a column, follows the new text.
+    """
+    is_emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(WHITE_SPACE)) == "")
+    cleaned = drop_repeated_lines(docs.select(wrapped(), "doc_id", "text")).where(~is_emptied)
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unwrap(cleaned, {"text": F.col("text"), **length})
 
