@@ -71,7 +71,8 @@ def _reassemble(marked: DataFrame) -> DataFrame:
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
     return unwrap(
-        marked.withColumn("lines", F.split(text, "\n")),
+        # A later filter on the text would otherwise split it again for each of its lines.
+        marked.withColumn("lines", evaluated_once(F.split(text, "\n"))),
         {
             "text": F.when(F.col("dropped").isNull(), text).otherwise(rejoined),
             "n_lines": F.size("lines").cast("long"),

@@ -117,7 +117,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     order = [F.xxhash64("doc_id"), "doc_id"]
     picked = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(*order).limit(limit)
-    numbered = materialize(picked.withColumn("example", F.row_number().over(Window.orderBy(*order)) - 1))
+    # The toxic examples get the lowest numbers, which keeps sets of them small as bitmaps.
+    number = F.row_number().over(Window.orderBy(F.desc("toxic"), *order)) - 1
+    numbered = materialize(picked.withColumn("example", number))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(numbered), "doc_id")
     return texts.groupBy("text").agg(F.min("example").alias("example"), F.max("toxic").alias("toxic"))
 

@@ -57,6 +57,12 @@ def test_lines_are_dropped_as_by_brute_force_when_one_is_everywhere(spark):
     assert bag(cleaned, "doc_id", "text", "n_lines", "n_dropped") == Counter(without_repeated_lines(rows))
 
 
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
+    long = "\n".join(f"{n}\n{FOOTER}" for n in range(100_000))
+    cleaned = drop_repeated_lines(corpus(spark, [(1, long), (2, FOOTER), (3, FOOTER)])).where("text LIKE '0%'")
+    assert cleaned.select("text").collect() == [("\n".join(map(str, range(100_000))),)]
+
+
 def test_line_dedup_of_odd_and_empty_corpora(odd, empty):
     cleaned = drop_repeated_lines(odd)
     assert bag(cleaned, "doc_id", "text", "n_lines", "n_dropped") == Counter(without_repeated_lines(ODD_ROWS))

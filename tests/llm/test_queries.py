@@ -79,15 +79,16 @@ def test_checksums_are_those_of_the_texts_and_their_ids(spark, folder, duck):
 def test_each_stage_takes_effect_and_keeps_the_columns_of_odd_rows(spark, data_root, odd):
     # Made up: a mild insult, a shared footer, and two texts whose lines all differ by a word.
     footer, words = "\nThis footer is on every page of the site.", prose("twin", 300).split()
-    planted = [(20, f"{prose(20, 50)} you idiot"), *((n, prose(n, 50) + footer) for n in (21, 22, 23))]
+    planted = [(20, f"{prose(20, 50)} you idiot"), (19, footer), *((n, prose(n, 50) + footer) for n in (21, 22, 23))]
     planted += [(24, " ".join([*words, "one"])), (25, " ".join([*words, "other"]))]
     docs, kept = odd.unionByName(corpus(spark, planted), allowMissingColumns=True), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == odd.dtypes
         docs = kept[name] = materialize(stage(spark, docs, str(data_root / "sf0.01")))
 
-    ids = Counter((row[0],) for row in ODD_ROWS + planted[1:])
-    assert bag(kept["toxicity"], "doc_id") == bag(kept["line_dedup"], "doc_id") == ids
+    ids = Counter((row[0],) for row in ODD_ROWS + planted[2:])
+    assert bag(kept["toxicity"], "doc_id") == ids + Counter([(19,)])
+    assert bag(kept["line_dedup"], "doc_id") == ids
     assert bag(kept["line_dedup"].where("text LIKE '%footer%'"), "doc_id") == {(23,): 1}
     assert bag(kept["near_duplicates"], "doc_id") == ids - Counter([(25,), (5,), (None,)])
     starts = kept["packing"].selectExpr("inline(pieces)").where("start = 0")
