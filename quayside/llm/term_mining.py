@@ -24,7 +24,6 @@ from quayside.scratch import materialize
 _LEAST_LETTERS = 3
 # The stem without letters matches every word, and so carries the totals.
 _STEM_LETTERS = (0, *range(_LEAST_LETTERS, 9))
-_MAX_CANDIDATES = 3000
 # A term is at least this many times more frequent in toxic examples than in clean ones.
 _LEAST_RATIO = 8
 # And by chance, about one harmless term in e to this power would look as toxic.
@@ -43,7 +42,7 @@ class _Candidate(NamedTuple):
     """One bit for each toxic example that has it."""
 
 
-def mine_terms(examples: DataFrame) -> dict[str, float]:
+def mine_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The telling terms of a bounded table of ``example`` (numbered from 0), ``toxic`` and ``text``, with their lifts.
 
     A term's *lift* is its share of the uses of all these terms in toxic examples, over its share of all clean uses.
@@ -54,7 +53,7 @@ def mine_terms(examples: DataFrame) -> dict[str, float]:
         return {}
     rated = counts.select("term", "uses", ((F.col("clean") + 0.5) * total.uses / (total.clean + 1)).alias("expected"))
     likely = rated.where(f"uses >= {_LEAST_RATIO} * expected AND uses * (ln(uses / expected) - 1) >= {_LEAST_SURPRISE}")
-    if not (best := likely.orderBy(F.desc("uses"), "term").limit(_MAX_CANDIDATES).collect()):
+    if not (best := likely.orderBy(F.desc("uses"), "term").limit(max_terms).collect()):
         return {}
     holders = _holders(examples.where("toxic"), [row.term for row in best])
     chosen = _choose([_Candidate(*row, holders[row.term]) for row in best])

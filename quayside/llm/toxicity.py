@@ -40,7 +40,6 @@ PRIOR_WEIGHTS = {
 _FEATURES = list(product(PRIOR_WEIGHTS, PRIOR_WEIGHTS["word"]))
 _PRIOR = (0.0, *(PRIOR_WEIGHTS[kind][setting] for kind, setting in _FEATURES))
 _PRIOR_PRECISION = 1.0
-_MAX_ORDINARY_WORDS = 100_000
 # The lift of a term that was given and not learned, and the evidence of one clear hit.
 _GIVEN_LIFT, _CLEAR_EVIDENCE = 1e6, 4.0
 
@@ -72,22 +71,30 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = (), max_examples: int = 30_000
+    docs: DataFrame,
+    labels: DataFrame,
+    seed_terms: Sequence[str] = (),
+    max_examples: int = 30_000,
+    max_terms: int = 3000,
+    max_ordinary: int = 100_000,
 ) -> ToxicityModel:
     """Learn a lexicon, on top of ``seed_terms``, and its weights from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled documents are used, picked by a hash of the id. Labels with a null are
     ignored, an id or a text that is labelled both ways counts as toxic, and copies of a text count once.
     Without usable labels the model is the seed terms with the prior weights.
+
+    The model travels with every task. It holds at most ``max_terms`` learned terms, and ``max_ordinary``
+    harmless words that resemble them; of both, the most frequent.
     """
     with working_steps(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))
-        lifts = mine_terms(examples) | {term.lower(): _GIVEN_LIFT for term in seed_terms}
+        lifts = mine_terms(examples, max_terms) | {term.lower(): _GIVEN_LIFT for term in seed_terms}
         found = materialize(examples.select("example", "toxic", _find_hits(Lexicon(lifts), lifts).alias("hits")))
         hits = found.select("example", "toxic", F.inline("hits"))
         loose = hits.where("kind != 'word'").select("word", "example", "toxic").distinct()
         votes = materialize(loose.groupBy("word").agg(F.expr("sum(IF(toxic, -1, 1)) AS clean_lead")))
-        ordinary = votes.where("clean_lead > 0").orderBy(F.desc("clean_lead"), "word").limit(_MAX_ORDINARY_WORDS)
+        ordinary = votes.where("clean_lead > 0").orderBy(F.desc("clean_lead"), "word").limit(max_ordinary)
 
         # An example does not vote on its own words, so the weights learn how new harmless words behave.
         counting = hits.join(votes, "word", "left").where("clean_lead IS NULL OR clean_lead <= IF(toxic, -1, 1)")
