@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,51 +27,82 @@ _REACH = 16
 _TABLE_SHIFTS = (4, 1, 0, 0)
 _PREDICTORS = len(_TABLE_SHIFTS)
 _NODES = 256
+# Each step once for every predictor. Adding whole rows is several times faster than broadcasting a column.
+_WIDE_STEPS = np.repeat(np.arange(2 * _NODES, dtype=np.uint32), _PREDICTORS).reshape(-1, _PREDICTORS)
+# 2**64 over the golden ratio, for multiplicative hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MAX_TREES, _LEAST_TREE_SIGHTINGS = 384, 200
 
 # A table's cell holds log odds in these units, and in its two lowest bits one of four levels of evidence.
 _ODDS_UNIT = 2048
 _EVIDENCE_STEPS = (1, 4, 32)
 _MAX_LOG_ODDS = 12
+_GATES = 4**_PREDICTORS
 _KNOTS = 2 * _MAX_LOG_ODDS + 1
 
 _CHUNK_BYTES = 2**14
-_COUNTING_BYTES = 2**18
 _FIRST_BLOCK, _LARGEST_BLOCK = 128, 4096
 _FITTING_BATCH, _FITTING_RATE = 1024, 0.08
 _READING_RATE = 0.1
 
 
 class PrefixCode(NamedTuple):
-    """The decisions that spell each byte: the ``nodes`` of a Huffman tree on its way, and the ``signs`` taken there."""
+    """The decisions that spell each byte, as its path through a Huffman tree.
 
+    The commonest runs of one or two bytes have a tree of their own for the byte after them. Any byte can
+    be spelled anywhere, but a usual one takes about three decisions and not eight.
+    """
+
+    trees: np.ndarray
+    """For each pair of preceding bytes, the number of its tree's first path."""
     offsets: np.ndarray
     lengths: np.ndarray
-    nodes: np.ndarray
-    signs: np.ndarray
+    steps: np.ndarray
+    """Twice the number of a node, plus one if the path turns right there."""
 
     @classmethod
     def suiting(cls, sample: Stream) -> PrefixCode:
-        """Any byte can be spelled. Those that are frequent in the sample take about four decisions and not eight."""
-        counts = np.bincount(sample.data[sample.positions()], minlength=256)
-        trees = [(int(count + 1 + (counts.sum() >> 16)), [byte]) for byte, count in enumerate(counts)]
-        heapq.heapify(trees)
-        paths: list[list[tuple[int, int]]] = [[] for _ in counts]
-        for node in reversed(range(len(counts) - 1)):
-            (light, left), (heavy, right) = heapq.heappop(trees), heapq.heappop(trees)
-            for sign, side in ((-1, left), (1, right)):
-                for byte in side:
-                    paths[byte].insert(0, (node, sign))
-            heapq.heappush(trees, (light + heavy, left + right))
-        lengths = np.array([len(path) for path in paths])
-        nodes, signs = zip(*(step for path in paths for step in path))
-        return cls(offsets_of(lengths), lengths, np.array(nodes), np.array(signs, np.float32))
-
-    def spell(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each decision in a run of bytes: the number of its byte, its node and its sign."""
-        lengths = self.lengths.take(symbols)
-        owners = np.repeat(np.arange(len(symbols)), lengths)
-        steps = (self.offsets.take(symbols) - offsets_of(lengths)[:-1]).take(owners) + np.arange(len(owners))
-        return owners, self.nodes.take(steps), self.signs.take(steps)
+        positions = sample.positions()
+        symbols, pairs = sample.data[positions], sample.pairs_before(positions)
+        # The predictor of a word's first letter sees just one byte, so its tree must not depend on more.
+        inside = (pairs >> 8 != _SPACE) & (pairs >> 8 != _END)
+        contexts = np.concatenate([(pairs >> 8) - 256, pairs[inside]])
+        events, times = np.unique(contexts << 8 | np.concatenate([symbols, symbols[inside]]), return_counts=True)
+        seen, sightings = np.unique(contexts, return_counts=True)
+        commonest = np.argsort(-sightings, kind="stable")[:_MAX_TREES]
+
+        overall = (np.bincount(symbols, minlength=256) + 1 + len(symbols) / 2**16) / (len(symbols) + 256)
+        trees, paths = np.zeros(2**16, np.int32), _huffman_paths(overall)
+        for context in np.sort(seen[commonest][sightings[commonest] >= _LEAST_TREE_SIGHTINGS]):
+            trees[context if context >= 0 else (context + 256 << 8) + np.arange(256)] = len(paths)
+            own = events >> 8 == context
+            paths += _huffman_paths(np.bincount(events[own] & 0xFF, times[own], 256) + 8 * overall)
+        lengths = np.array([len(path) for path in paths], np.uint8)
+        return cls(trees, offsets_of(lengths).astype(np.int32), lengths, np.fromiter(chain(*paths), np.uint16))
+
+    def decisions(self, stream: Stream, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets that cut the decisions at these positions into bytes, and each decision's byte and step."""
+        paths = self.trees.take(stream.pairs_before(positions)) + stream.data.take(positions)
+        edges = offsets_of(self.lengths.take(paths))
+        owners = np.zeros(edges[-1], np.intp)
+        owners[edges[1:-1]] = 1
+        np.cumsum(owners, out=owners)
+        shifts = self.offsets.take(paths) - edges[:-1]
+        return edges, owners, self.steps.take(shifts.take(owners) + np.arange(edges[-1]))
+
+
+def _huffman_paths(weights: np.ndarray) -> list[tuple[int, ...]]:
+    """For each byte, its steps. The nodes are numbered from the heaviest, so those in use lie close together."""
+    heap = sorted((weight, ~byte) for byte, weight in enumerate(weights.tolist()))
+    children = {}
+    for node in reversed(range(len(heap) - 1)):
+        (light, left), (heavy, right) = heapq.heappop(heap), heap[0]
+        children[node] = left, right
+        heapq.heapreplace(heap, (light + heavy, node))
+    paths = {0: ()}
+    for node, (left, right) in sorted(children.items()):
+        paths[left], paths[right] = (*paths[node], 2 * node), (*paths[node], 2 * node + 1)
+    return [paths[~byte] for byte in range(len(weights))]
 
 
 class Stream:
@@ -100,37 +131,44 @@ class Stream:
     def positions(self) -> np.ndarray:
         return ranges(self.starts, self.lengths)
 
-    def slots(self, positions: np.ndarray, table_bits: int) -> list[np.ndarray]:
-        """For each predictor, the hashed context of each position, as a place in that predictor's table."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        near, far = eights[positions - 8], eights[positions - 16]
+    def pairs_before(self, positions: np.ndarray) -> np.ndarray:
+        """The two bytes before each position, the nearer one as the higher."""
+        return self.data.take(positions - 1).astype(np.intp) << 8 | self.data.take(positions - 2)
+
+    def slots(self, positions: np.ndarray, table_bits: int) -> np.ndarray:
+        """For each position (row) and predictor (column), the place of its hashed context in the tables."""
+        windows = np.ndarray(len(self.data) - _REACH + 1, f"V{_REACH}", self.data, strides=(1,))
+        far, near = windows[positions - _REACH].view("<u8").reshape(-1, 2).T.copy()
         contexts = [near >> 48, near >> 32]
         for reach in self._reaches:
-            unused = 8 * (_REACH - reach.take(positions)).astype(np.uint64)
-            contexts.append((near >> np.maximum(unused, 64) - 64) + _spread(far >> unused))
-        return [(_spread(one) >> 64 - table_bits + shift).view(np.int64) for one, shift in zip(contexts, _TABLE_SHIFTS)]
-
-
-def _spread(values: np.ndarray) -> np.ndarray:
-    """Multiplicative hashing by 2**64 over the golden ratio."""
-    return (values ^ values >> 29) * np.uint64(0x9E3779B97F4A7C15)
+            unused = (8 * (_REACH - reach.take(positions))).astype(np.uint64)
+            context = (near >> np.maximum(unused, 64) - 64) + (far >> unused) * _GOLDEN
+            contexts.append(context ^ context >> 29)
+        slots = np.empty((len(positions), _PREDICTORS), np.uint32)
+        for column, context, shift, start in zip(slots.T, contexts, _TABLE_SHIFTS, table_starts(table_bits)):
+            column[:] = (context * _GOLDEN >> 64 - table_bits + shift) + start
+        return slots
 
 
-def table_starts(table_bits: int) -> np.ndarray:
+def table_starts(table_bits: int) -> list[int]:
     """Where each predictor's table begins when all lie end to end, and where the last one ends."""
-    return offsets_of(np.array([2 ** (table_bits - shift) + _NODES for shift in _TABLE_SHIFTS]))
+    return list(accumulate((2 ** (table_bits - shift) + _NODES for shift in _TABLE_SHIFTS), initial=0))
 
 
 def count_decisions(counts: np.ndarray, stream: Stream, code: PrefixCode, table_bits: int) -> None:
     """Add a stream's decisions to ``counts``, which has for each cell the times that it went either way."""
-    positions = stream.positions()
-    for chunk in np.split(positions, range(_COUNTING_BYTES, len(positions), _COUNTING_BYTES)):
-        symbols = stream.data[chunk]
-        for start, slots in zip(table_starts(table_bits), stream.slots(chunk, table_bits)):
-            events, times = np.unique(slots.astype(np.uint32) << 8 | symbols, return_counts=True)
-            owners, nodes, signs = code.spell(events & 0xFF)
-            cells = (start + (events >> 8)).take(owners) + nodes
-            np.add.at(counts, 2 * cells + (signs > 0), times.astype(counts.dtype).take(owners))
+    for positions in _chunks(stream.positions(), _CHUNK_BYTES):
+        _, owners, steps = code.decisions(stream, positions)
+        np.add.at(counts, _counters(stream.slots(positions, table_bits), owners, steps).ravel(), counts.dtype.type(1))
+
+
+def _counters(slots: np.ndarray, owners: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each decision and predictor, twice the place of its cell, plus the way that it went."""
+    return (2 * slots).take(owners, axis=0) + _WIDE_STEPS.take(steps, axis=0)
+
+
+def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def cells_from_counts(counts: np.ndarray) -> np.ndarray:
@@ -143,8 +181,9 @@ def cells_from_counts(counts: np.ndarray) -> np.ndarray:
 
 
 class _Prediction(NamedTuple):
-    owners: np.ndarray
-    inputs: list[np.ndarray]
+    edges: np.ndarray
+    """Cuts the decisions into blocks."""
+    inputs: np.ndarray
     gates: np.ndarray
     knots: np.ndarray
     chances: np.ndarray
@@ -152,26 +191,24 @@ class _Prediction(NamedTuple):
     errors: np.ndarray
 
 
-@dataclass(frozen=True)
-class Mixer:
+class Mixer(NamedTuple):
     code: PrefixCode
     table_bits: int
     weights: np.ndarray
-    """One per predictor and gate."""
+    """One per gate and predictor."""
     refinements: np.ndarray
     """A correction of the mixed log odds, per node and whole number of them."""
 
     @classmethod
     def fitted(cls, code: PrefixCode, table_bits: int, cells: np.ndarray, sample: Stream) -> Mixer:
         """Learn online, in one pass with AdaGrad, from a sample that is not counted in ``cells``."""
-        weights = np.full((_PREDICTORS, 4**_PREDICTORS), 1.2 / _PREDICTORS, np.float32)
+        weights = np.full((_GATES, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
         mixer = cls(code, table_bits, weights, np.zeros(_NODES * _KNOTS, np.float32))
-        learners = [*mixer.weights, mixer.refinements]
+        learners = [*mixer.weights.T, mixer.refinements]
         histories = [np.ones(len(learner)) for learner in learners]
-        positions = np.random.default_rng(0).permutation(sample.positions())
-        for start in range(0, len(positions), _FITTING_BATCH):
-            seen = mixer._predict(cells, sample, positions[start : start + _FITTING_BATCH])
-            slopes = [np.bincount(seen.gates, seen.errors * odds, 4**_PREDICTORS) for odds in seen.inputs]
+        for positions in _chunks(np.random.default_rng(0).permutation(sample.positions()), _FITTING_BATCH):
+            seen = mixer._predict(cells, sample, positions)
+            slopes = [np.bincount(seen.gates, seen.errors * odds, _GATES) for odds in seen.inputs.T]
             slopes.append(np.bincount(seen.knots, seen.errors, _NODES * _KNOTS))
             for learner, history, slope in zip(learners, histories, slopes):
                 history += slope**2
@@ -181,14 +218,13 @@ class Mixer:
     def bits(self, cells: np.ndarray, stream: Stream) -> np.ndarray:
         """What it costs to encode each text. A text's own changes to the weights serve that text alone."""
         total = np.zeros(len(stream.starts))
-        changes = np.zeros((_PREDICTORS, len(total)), np.float32)
+        changes = np.zeros((len(total), _PREDICTORS), np.float32)
         for texts, starts, lengths in _blocks(stream):
-            seen = self._predict(cells, stream, ranges(starts, lengths), changes[:, texts], offsets_of(lengths))
-            firsts = np.searchsorted(seen.owners, offsets_of(lengths)[:-1])
-            total[texts] -= np.add.reduceat(np.log2(seen.chances), firsts)
-            for change, odds in zip(changes, seen.inputs):
-                change[texts] += _READING_RATE * np.add.reduceat(seen.errors * odds, firsts) / (lengths + 512)
-        return total
+            seen = self._predict(cells, stream, ranges(starts, lengths), changes[texts], lengths)
+            total[texts] -= np.add.reduceat(np.log(seen.chances), seen.edges[:-1])
+            slopes = [seen.errors[low:high] @ seen.inputs[low:high] for low, high in pairwise(seen.edges.tolist())]
+            changes[texts] += _READING_RATE * np.array(slopes) / (lengths[:, None] + 512)
+        return total / np.log(2)
 
     def _predict(
         self,
@@ -196,28 +232,30 @@ class Mixer:
         stream: Stream,
         positions: np.ndarray,
         changes: np.ndarray | None = None,
-        edges: np.ndarray | None = None,
+        blocks: np.ndarray | None = None,
     ) -> _Prediction:
-        """Predict the decisions at these positions. The weights' ``changes`` apply to the runs between ``edges``."""
-        owners, nodes, signs = self.code.spell(stream.data.take(positions))
-        places = zip(table_starts(self.table_bits), stream.slots(positions, self.table_bits))
-        found = [cells[start:].take(slots.take(owners) + nodes) for start, slots in places]
-        gates = sum((cell & 3) << 2 * number for number, cell in enumerate(found)).astype(np.intp)
-        inputs = [cell * np.float32(1 / _ODDS_UNIT) for cell in found]
-        weights = [gated.take(gates) for gated in self.weights]
-        if changes is not None:
-            runs = np.diff(np.searchsorted(owners, edges))
-            weights = [weight + np.repeat(change, runs) for weight, change in zip(weights, changes)]
-        mixed = np.clip(sum(weight * odds for weight, odds in zip(weights, inputs)), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        knots = nodes * _KNOTS + (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.int32)
+        """Predict the decisions at these positions. Given the lengths of ``blocks``, each has its own ``changes``."""
+        edges, owners, steps = self.code.decisions(stream, positions)
+        edges = edges[[0, -1] if blocks is None else offsets_of(blocks)]
+        found = cells.take(_counters(stream.slots(positions, self.table_bits), owners, steps) >> 1, mode="clip")
+        # One multiplication gathers the two lowest bits of a row's four cells in the highest byte.
+        levels = found.view(np.uint64).ravel() & np.uint64(0x0003_0003_0003_0003)
+        gates = (levels * np.uint64(2**56 + 2**42 + 2**28 + 2**14) >> 56).view(np.int64)
+        weights = self.weights if changes is None else (self.weights + changes[:, None]).reshape(-1, _PREDICTORS)
+        chosen = weights.take(gates + np.repeat(np.arange(0, len(weights), _GATES), np.diff(edges)), axis=0)
+
+        inputs = found * np.float32(1 / _ODDS_UNIT)
+        mixed = np.clip((chosen * inputs) @ np.ones(_PREDICTORS, np.float32), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        knots = (steps >> 1) * _KNOTS + (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.uint16)
+        signs = (steps & 1) * np.float32(2) - 1
         chances = 1 / (1 + np.exp(-signs * (mixed + self.refinements.take(knots))))
-        return _Prediction(owners, inputs, gates, knots, chances, signs * (1 - chances))
+        return _Prediction(edges, inputs, gates, knots, chances, signs * (1 - chances))
 
 
 def _blocks(stream: Stream) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The first block of every text, then every second one, and so on, in chunks that fit the processor's cache."""
     done, size = 0, _FIRST_BLOCK
     while len(texts := np.flatnonzero(stream.lengths > done)):
-        for chunk in np.split(texts, range(_CHUNK_BYTES // size, len(texts), _CHUNK_BYTES // size)):
+        for chunk in _chunks(texts, _CHUNK_BYTES // size):
             yield chunk, stream.starts[chunk] + done, np.minimum(stream.lengths[chunk] - done, size)
         done, size = done + size, min(2 * size, _LARGEST_BLOCK)

@@ -68,11 +68,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The model reads the words with A to Z in lower case, a space after each, and an end mark. So a null
     or empty text has one byte. A score depends on the text alone, not on the rows around it.
     """
-    mixer, cells = model.mixer, docs.sparkSession.sparkContext.broadcast(model.cells)
+    code, *learned = model.mixer
+    # Plain values only: a broadcast does not carry the library's classes with it, as a task does.
+    shared = docs.sparkSession.sparkContext.broadcast({"cells": model.cells, "code": tuple(code), "learned": learned})
 
     def encode(texts: pa.Array) -> pa.Array:
+        # Once per worker, the table moves to memory that NumPy allocated. That has huge pages, which speed up lookups.
+        cells = shared.value["cells"] = np.require(shared.value["cells"], requirements="O")
         stream = Stream(texts)
-        return pa.record_batch({"bits": mixer.bits(cells.value, stream), "bytes": stream.lengths}).to_struct_array()
+        bits = Mixer(PrefixCode(*shared.value["code"]), *shared.value["learned"]).bits(cells, stream)
+        return pa.record_batch({"bits": bits, "bytes": stream.lengths}).to_struct_array()
 
     costed = docs.select(wrapped(), text_function(encode, "bits double, bytes long")("text").alias("cost"))
     bits, size = F.col("cost.bits"), F.col("cost.bytes")
@@ -90,8 +95,9 @@ def _count(texts: DataFrame, code: PrefixCode, table_bits: int) -> DataFrame:
 
     def stripes(counts: np.ndarray) -> pa.RecordBatch:
         parts = np.split(counts, range(2 * _STRIPE_CELLS, len(counts), 2 * _STRIPE_CELLS))
-        used = [(at, part.nbytes, pa.compress(part, "zstd", asbytes=True)) for at, part in enumerate(parts) if part.any()]
-        return pa.record_batch(list(zip(*used)), ["stripe", "bytes", "counts"])
+        used = [stripe for stripe, part in enumerate(parts) if part.any()]
+        packed = [pa.compress(parts[stripe], "zstd", asbytes=True) for stripe in used]
+        return pa.record_batch({"stripe": used, "bytes": [parts[stripe].nbytes for stripe in used], "counts": packed})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, pending = np.zeros(2 * table_starts(table_bits)[-1], np.uint32), 0
@@ -116,7 +122,8 @@ def _add_up(counted: DataFrame) -> DataFrame:
         for stripe, parts in groupby(rows, lambda row: row["stripe"]):
             sums = {False: np.int64(0), True: np.int64(0)}
             for part in parts:
-                sums[part["is_sample"]] += np.frombuffer(pa.decompress(part["counts"], part["bytes"], "zstd"), np.uint32)
+                counts = pa.decompress(part["counts"], part["bytes"], "zstd")
+                sums[part["is_sample"]] += np.frombuffer(counts, np.uint32)
             tables = ([cells_from_counts(counts).tobytes()] for counts in (sums[False], sums[False] - sums[True]))
             yield pa.record_batch([[stripe], *tables], ["stripe", "cells", "without_sample"])
 
