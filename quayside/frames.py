@@ -8,6 +8,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_BYTES, _ROW_BYTES = 4096, 20
+
 
 def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
@@ -42,5 +44,10 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_rows(table: DataFrame) -> int:
+    """A rough count from the size of a table's files, less what each of them takes without any row."""
+    return max(size_in_bytes(table) - _FILE_BYTES * len(table._jdf.inputFiles()), 0) // _ROW_BYTES
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

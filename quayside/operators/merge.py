@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.frames import conform, size_in_bytes
+from quayside.frames import conform, estimated_rows
 from quayside.operators.batches import delivery_order, hot_record_keys
 from quayside.operators.duplicates import reject_conflicts, reject_copies
 from quayside.operators.grouping import KeyGroups, by_key
@@ -30,8 +30,6 @@ from quayside.spec import REJECT_ALL, FeedSpec
 
 # Up to this many records, the hashes of a delivery's keys may be broadcast: 8 bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
-# A table dwarfs a delivery if it has this many bytes, those of about ten rows, for each record.
-_DWARFING_BYTES = 200
 
 
 def check(records: DataFrame, spec: FeedSpec, known: Known, hot: Mapping[str, HotKeys]) -> DataFrame:
@@ -84,7 +82,7 @@ def _within_reach(stored: DataFrame, records: DataFrame, spec: FeedSpec, size: i
 
     That is the nightly case, in which the table is then only scanned and not shuffled.
     """
-    if not can_narrow(size) or size_in_bytes(stored) <= _DWARFING_BYTES * size:
+    if not can_narrow(size) or estimated_rows(stored) <= 10 * size:
         return stored
     hashed = F.xxhash64(*spec.key)
     delivered = with_types(records, spec).select(hashed.alias("_delivered"))
