@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.planning import evaluated_once
 from quayside.llm.corpus import ROW_KEY, keep_rows, row_key, whole_text, without_white_space, working_steps
 from quayside.operators.hot_keys import group_limit
 from quayside.scratch import materialize
@@ -20,6 +21,8 @@ from quayside.scratch import materialize
 Transform = Callable[[Column], Column]
 
 _LEAST_SALTS = 16
+# Up to this many repeated digests are broadcast to pick their rows out in the scan. Beyond, a join does that.
+_MAX_BROADCAST_DIGESTS = 1_000_000
 
 
 def sha256(content: Column) -> Column:
@@ -42,11 +45,16 @@ def find_copies(docs: DataFrame, normalize: Transform = without_white_space, dig
             )
         )
         alone = tallies.where("group_size = 1").withColumns({"keep_id": F.col("doc_id"), "kept": F.lit(True)})
-        largest = tallies.agg(F.max("group_size")).first()[0] or 0
-        salts = max(_LEAST_SALTS, largest // group_limit(docs.sparkSession))
-
-        contested = rows.join(alone, ROW_KEY, "left_anti").withColumn("content", content)
-        merged = materialize(_merge_by_salt(contested.withColumn("digest", digest(F.col("content"))), salts))
+        repeated = tallies.where("group_size > 1")
+        groups, largest = repeated.agg(F.count("*"), F.max("group_size")).first()
+        salts = max(_LEAST_SALTS, (largest or 0) // group_limit(docs.sparkSession))
+
+        if groups <= _MAX_BROADCAST_DIGESTS:
+            digested = rows.withColumn("digest", evaluated_once(digest(content)))
+            contested = digested.join(F.broadcast(repeated.select("digest")), "digest", "left_semi")
+        else:
+            contested = rows.join(alone, ROW_KEY, "left_anti").withColumn("digest", digest(content))
+        merged = materialize(_merge_by_salt(contested.withColumn("content", content), salts))
         return keep(_combine_salts(merged).unionByName(alone))
 
 

@@ -1,8 +1,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from quayside.llm import exact_dedup
 from quayside.llm.exact_dedup import drop_copies, find_copies
 from quayside.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, bag, corpus, lower, words_of
@@ -83,7 +85,9 @@ def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     ]
 
 
-def test_colliding_digests_and_a_hot_group_over_many_salts_change_nothing(spark, configure):
+@pytest.mark.parametrize("most_digests", [0, 100], ids=["by join", "by broadcast"])
+def test_colliding_digests_and_a_hot_group_over_many_salts_change_nothing(spark, configure, monkeypatch, most_digests):
+    monkeypatch.setattr(exact_dedup, "_MAX_BROADCAST_DIGESTS", most_digests)
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
     chance = random.Random(2)
     rows = [(n, "hot text" if n % 3 else "".join(chance.choices("ab ", k=chance.randrange(6)))) for n in range(300)]
