@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -27,6 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm.chat_template import ChatTemplate, Turn
+from quayside.llm.corpus import working_steps
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import in_order, position
 
 Record = dict[str, Any]
@@ -34,6 +36,11 @@ Record = dict[str, Any]
 _SETTING_KINDS = ("message", "edit", "regenerate")
 _FIRST, _LAST = -(2**63), 2**63 - 1
 _OUTPUT_ROWS = 256
+# Up to this many conversations that need new numbers are picked out by a broadcast. Beyond, all are numbered.
+_MAX_BROADCAST_IDS = 1_000_000
+
+_PART = "part long, n_parts long, text string, loss_spans array<struct<start long, end long>>"
+_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def format_conversations(
@@ -44,8 +51,8 @@ def format_conversations(
 ) -> DataFrame:
     """One row per ``conv_id`` and ``part``: its ``text``, and the ``loss_spans`` in which the learned roles speak.
 
-    A span runs from ``start`` to before ``end``, in code points. A conversation's text is that of its parts,
-    in order; one of up to ``turns_per_part`` turns numbered from 0 has a single part.
+    A span runs from ``start`` to before ``end``, in code points. A conversation's text is that of its ``n_parts``
+    parts, in order; one of up to ``turns_per_part`` turns numbered from 0 has a single part.
 
     An event that is logged twice counts once, and events that tie in ``seq`` apply by kind (deltas and
     deletions last), role and text. A null text is empty, a null kind is ``message``, and unknown kinds are
@@ -63,62 +70,83 @@ def format_conversations(
     ).withColumn("part", F.expr(f"turn div {turns_per_part}"))
 
     # All that a part needs from those before it: whether there are any, and when they were last regenerated.
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         log.groupBy("conv_id", "part")
         .agg(F.expr(f"max(IF(kind = 'regenerate', seq, {_FIRST})) AS horizon"))
-        .withColumn("horizon", F.max("horizon").over(earlier))
+        .withColumns({"horizon": F.max("horizon").over(earlier), "n_parts": F.count("*").over(conversation)})
     )
     order = ["conv_id", "part", "turn", "seq", ~F.col("kind").isin(*_SETTING_KINDS), "kind", "role", "text"]
     gathered = log.unionByName(carried, allowMissingColumns=True).repartition("conv_id", "part")
 
     def render(rows: Iterable[Record]) -> Iterator[Record]:
         for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
-            horizon = next(own)["horizon"]
+            horizon, n_parts = itemgetter("horizon", "n_parts")(next(own))
             turns = _fold(own, _FIRST if horizon is None else horizon)
             text, spans = template.render(turns, learned_roles, opens=horizon is None)
-            yield {"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans}
+            yield {"conv_id": conv_id, "part": part, "n_parts": n_parts, "text": text, "loss_spans": spans}
 
-    schema = "part long, text string, loss_spans array<struct<start long, end long>>"
-    return _stream(gathered.sortWithinPartitions(*order), render, schema)
+    return _stream(gathered.sortWithinPartitions(*order), render, _PART)
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A log with one message for each row of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are numbered anew from 0, by turn (null last), role and text. So repeated rows stay separate turns.
+    Most conversations are numbered like that already, and their texts need no shuffle.
     """
     rows = turns.selectExpr("conv_id", f"coalesce(turn, {_LAST}) AS turn", "role", "coalesce(text, '') AS text")
-    numbered = in_order(rows, ["conv_id"], ["turn", "role", "text"], {"seq": position()})
-    return numbered.selectExpr("conv_id", "seq - 1 AS turn", "seq", "'message' AS kind", "role", "text")
+    is_gapless = F.expr("min(turn) = 0 AND max(turn) = count(*) - 1 AND count(DISTINCT turn) = count(*) AS gapless")
+    with working_steps(turns.sparkSession) as keep:
+        irregular = keep(rows.groupBy("conv_id").agg(is_gapless).where("NOT gapless").select("conv_id"))
+    if irregular.count() <= _MAX_BROADCAST_IDS:
+        ready, others = (lookup(rows, F.broadcast(irregular), ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        numbered = ready.unionByName(_renumbered(others))
+    else:
+        numbered = _renumbered(rows)
+    return numbered.selectExpr("conv_id", "turn", "turn + 1 AS seq", "'message' AS kind", "role", "text")
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Read a result of ``format_conversations`` back, and sum each conversation up for comparing with its source.
 
     ``turns_sha256`` covers the role and text of each of its ``n_turns``, each followed by a line end. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text in its loss spans. A digest cannot be pieced together, so
-    one task streams through a conversation's parts, and holds one at a time.
+    and ``loss_sha256`` cover the unescaped text in its loss spans. A conversation of one part is read where it
+    lies. A digest cannot be pieced together, so one task streams through the parts of any other, one at a time.
     """
     template = template or ChatTemplate()
 
-    def read_back(rows: Iterable[Record]) -> Iterator[Record]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = sha256(), sha256()
-            counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for text, spans in map(itemgetter("text", "loss_spans"), parts):
-                for role, content in template.parse(text):
-                    turns.update(f"{role}\n{content}\n".encode())
-                    counts["n_turns"] += 1
-                learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
-                loss.update(learned.encode())
-                counts["loss_chars"] += len(learned)
-                counts["formatted_chars"] += len(text)
-            yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
-
-    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
-    schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return _stream(parts.sortWithinPartitions("conv_id", "part"), read_back, schema)
+    def read_single_parts(rows: Iterable[Record]) -> Iterator[Record]:
+        return (_read_back(row["conv_id"], [row], template) if row["n_parts"] == 1 else row for row in rows)
+
+    def read_the_rest(rows: Iterable[Record]) -> Iterator[Record]:
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            first = next(own)
+            yield first if first["text"] is None else _read_back(conv_id, chain([first], own), template)
+
+    parts = formatted.select("conv_id", "part", "n_parts", "text", "loss_spans")
+    gathered = _stream(parts, read_single_parts, f"{_PART}, {_AUDIT}").repartition("conv_id")
+    return _stream(gathered.sortWithinPartitions("conv_id", "part"), read_the_rest, _AUDIT)
+
+
+def _renumbered(turns: DataFrame) -> DataFrame:
+    ordered = in_order(turns, ["conv_id"], ["turn", "role", "text"], {"place": position()})
+    return ordered.selectExpr("conv_id", "place - 1 AS turn", "role", "text")
+
+
+def _read_back(conv_id: Any, parts: Iterable[Record], template: ChatTemplate) -> Record:
+    turns, loss = sha256(), sha256()
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for text, spans in map(itemgetter("text", "loss_spans"), parts):
+        for role, content in template.parse(text):
+            turns.update(f"{role}\n{content}\n".encode())
+            counts["n_turns"] += 1
+        learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
+        loss.update(learned.encode())
+        counts["loss_chars"] += len(learned)
+        counts["formatted_chars"] += len(text)
+    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
 def _fold(events: Iterable[Record], horizon: int) -> Iterator[Turn]:

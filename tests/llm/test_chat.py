@@ -7,8 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.frames import local_frame
+from quayside.llm import chat
 from quayside.llm.chat import audit_conversations, format_conversations, turns_as_events
 from quayside.llm.chat_template import ChatTemplate
+from tests.helpers import rows_of
 
 EVENT = {"conv_id": "bigint", "turn": "bigint", "seq": "bigint", "kind": "string", "role": "string", "text": "string"}
 TURN = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
@@ -61,6 +63,17 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark, turn
         r"<s>[INST]Hello <\/s>[/INST][ANSWER]Good day!</s>[ROLE]tool[/ROLE]42[END][ROLE][/ROLE]end[END]"
     )
     assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == ["Good day!"]
+    assert [part.n_parts for part in parts] == [1] + [len(parts) - 1] * (len(parts) - 1)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_turns_are_numbered_from_zero_whether_or_not_they_already_were(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(chat, "_MAX_BROADCAST_IDS", broadcast_limit)
+    numbers = {None: (0, 1, None), 1: (0, 1, 2), 2: (1, 2, 3), 3: (0, 2, 2), 4: (-1, 0, 2), 5: (0, 1, 5)}
+    rows = [(conv_id, turn, "user", text) for conv_id, own in numbers.items() for turn, text in zip(own, "abc")]
+    events = turns_as_events(local_frame(spark, rows[::-1], TURN))
+    expected = [(conv_id, turn, text) for conv_id in numbers for turn, text in enumerate("abc")]
+    assert rows_of(events, "conv_id", "turn", "text") == expected
 
 
 def test_plain_turns_with_nulls_ties_and_a_very_long_conversation_survive_the_round_trip(spark, configure):
