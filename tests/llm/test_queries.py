@@ -46,7 +46,9 @@ def test_the_baseline_equals_its_sql_and_context_mixing_beats_it_on_held_out_tex
 
 def test_toxicity_is_found_in_held_out_documents(spark, data_root):
     larger = str(data_root / "sf0.1")
-    scored = queries.toxicity(spark, larger).join(queries.read_table(spark, larger, "labels"), "doc_id")
+    scored = materialize(queries.toxicity(spark, larger).join(queries.read_table(spark, larger, "labels"), "doc_id"))
+    overall = bag(scored.where("held_out"), "toxic", "predicted")
+    assert overall[1, 1] >= 10 * overall[1, 0]
     # Junk that was made from a toxic text keeps that label, even where no insult is left in it to be found.
     findable = scored.where("held_out AND NOT (toxic = 1 AND quality = 0 AND n_hits = 0)")
     outcomes = bag(findable, "toxic", "predicted")
