@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quayside.frames import ddl
 from quayside.llm.corpus import ROW_KEY, keep_rows, row_key, spread_lookup, whole_text, working_steps
 from quayside.llm.parity_sketch import ShingleSets, Sketches, similar_pairs
-from quayside.llm.words import lists, offsets_of, run_starts, run_sums, text_function, text_slices
+from quayside.llm.words import lists, offsets_of, run_starts, run_sums, sliced, text_function
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup
 from quayside.scratch import materialize
@@ -103,7 +103,7 @@ def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, common = set(), np.zeros(0, np.int64)
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for rows in sliced(batches):
             sets = ShingleSets.of(rows["text"], width)
             digests, checks = sets.digests()
             keys = digests >> 1

@@ -24,12 +24,11 @@ from quayside.frames import ddl, local_frame
 from quayside.llm.corpus import spread_lookup, whole_text, working_steps
 from quayside.llm.round_robin import Mixture
 from quayside.llm.tokens import Encoder, load_tokenizer
-from quayside.llm.words import byte_strings, lists, offsets_of, ranges, raw_bytes, text_slices
+from quayside.llm.words import byte_strings, lists, offsets_of, ranges, raw_bytes, sliced
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import in_order, running_total
 from quayside.scratch import materialize
 
-_SLICE_BYTES = 2**22
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "offset")
 
 
@@ -83,7 +82,7 @@ def _tokenize(docs: DataFrame, shared: Broadcast, end_id: int, id_type: np.dtype
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast's value between tasks, and so the words that its encoder remembers.
         encoder, queued = shared.value.setdefault("encoder", Encoder(*shared.value["tokenizer"])), Counter()
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
+        for rows in sliced(batches):
             ids, counts = encoder.encode(rows["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id).astype(id_type)
             places = []

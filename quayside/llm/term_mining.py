@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.lexicon import MAX_TERM_LETTERS, STEM_MARK, Tokens
-from quayside.llm.words import run_starts, text_slices
+from quayside.llm.words import run_starts, sliced
 from quayside.scratch import materialize
 
 _LEAST_LETTERS = 3
@@ -76,7 +76,7 @@ def _uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for rows in sliced(batches):
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)
         for terms, term, text in _uses(rows["text"]):
             toxic, clean = (np.bincount(term[chosen[text]], minlength=len(terms)) for chosen in (is_toxic, ~is_toxic))
@@ -85,7 +85,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _holders(examples: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for rows in sliced(batches):
             for terms, term, text in _uses(rows["text"]):
                 hit = pc.is_in(terms, pa.array(wanted)).to_numpy(zero_copy_only=False)[term]
                 yield pa.record_batch({"term": terms.take(term[hit]), "example": rows["example"].take(text[hit])})

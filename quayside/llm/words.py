@@ -5,7 +5,7 @@ Texts are handled in slices of a few megabytes, so a task's memory follows its l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,17 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows by the ``text_slices`` of their ``text``.
+
+    After each batch, freed memory goes back to the system. A worker would else keep it through all its later tasks.
+    """
+    for batch in batches:
+        yield from (batch[part] for part in text_slices(batch["text"]))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column | str], Column]:
     """A function of a text column, of the SQL type ``kind``. ``compute`` gets slices of texts, none of them null."""
 
