@@ -10,7 +10,7 @@ While it reads a text, the mixer keeps learning from the blocks that it has alre
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
@@ -61,17 +61,23 @@ class PrefixCode(NamedTuple):
     """Twice the number of a node, plus one if the path turns right there."""
 
     @classmethod
-    def suiting(cls, sample: Stream) -> PrefixCode:
-        positions = sample.positions()
-        symbols, pairs = sample.data[positions], sample.pairs_before(positions)
+    def suiting(cls, stream: Stream) -> PrefixCode:
+        return cls.from_counts(*np.unique(stream.triples(stream.positions()), return_counts=True))
+
+    @classmethod
+    def from_counts(cls, triples: np.ndarray, counts: np.ndarray) -> PrefixCode:
+        """The code for texts that hold each of these ``Stream.triples`` so many times."""
+        symbols, pairs = triples & 0xFF, triples >> 8
         # The predictor of a word's first letter sees just one byte, so its tree must not depend on more.
         inside = (pairs >> 8 != _SPACE) & (pairs >> 8 != _END)
         contexts = np.concatenate([(pairs >> 8) - 256, pairs[inside]])
-        events, times = np.unique(contexts << 8 | np.concatenate([symbols, symbols[inside]]), return_counts=True)
-        seen, sightings = np.unique(contexts, return_counts=True)
+        events = contexts << 8 | np.concatenate([symbols, symbols[inside]])
+        times = np.concatenate([counts, counts[inside]])
+        seen, numbers = np.unique(contexts, return_inverse=True)
+        sightings = np.bincount(numbers, times)
         commonest = np.argsort(-sightings, kind="stable")[:_MAX_TREES]
 
-        overall = (np.bincount(symbols, minlength=256) + 1 + len(symbols) / 2**16) / (len(symbols) + 256)
+        overall = (np.bincount(symbols, counts, 256) + 1 + counts.sum() / 2**16) / (counts.sum() + 256)
         trees, paths = np.zeros(2**16, np.int32), _huffman_paths(overall)
         for context in np.sort(seen[commonest][sightings[commonest] >= _LEAST_TREE_SIGHTINGS]):
             trees[context if context >= 0 else (context + 256 << 8) + np.arange(256)] = len(paths)
@@ -135,6 +141,14 @@ class Stream:
         """The two bytes before each position, the nearer one as the higher."""
         return self.data.take(positions - 1).astype(np.intp) << 8 | self.data.take(positions - 2)
 
+    def triples(self, positions: np.ndarray) -> np.ndarray:
+        """The pair before each position, and as the lowest of three bytes the one that stands there."""
+        return self.pairs_before(positions) << 8 | self.data.take(positions)
+
+    def chunks(self) -> Iterator[np.ndarray]:
+        """All positions, in runs that fit the processor's cache."""
+        return _chunks(self.positions(), _CHUNK_BYTES)
+
     def slots(self, positions: np.ndarray, table_bits: int) -> np.ndarray:
         """For each position (row) and predictor (column), the place of its hashed context in the tables."""
         windows = np.ndarray(len(self.data) - _REACH + 1, f"V{_REACH}", self.data, strides=(1,))
@@ -157,7 +171,7 @@ def table_starts(table_bits: int) -> list[int]:
 
 def count_decisions(counts: np.ndarray, stream: Stream, code: PrefixCode, table_bits: int) -> None:
     """Add a stream's decisions to ``counts``, which has for each cell the times that it went either way."""
-    for positions in _chunks(stream.positions(), _CHUNK_BYTES):
+    for positions in stream.chunks():
         _, owners, steps = code.decisions(stream, positions)
         np.add.at(counts, _counters(stream.slots(positions, table_bits), owners, steps).ravel(), counts.dtype.type(1))
 
@@ -200,20 +214,36 @@ class Mixer(NamedTuple):
     """A correction of the mixed log odds, per node and whole number of them."""
 
     @classmethod
-    def fitted(cls, code: PrefixCode, table_bits: int, cells: np.ndarray, sample: Stream) -> Mixer:
-        """Learn online, in one pass with AdaGrad, from a sample that is not counted in ``cells``."""
+    def untrained(cls, code: PrefixCode, table_bits: int) -> Mixer:
         weights = np.full((_GATES, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
-        mixer = cls(code, table_bits, weights, np.zeros(_NODES * _KNOTS, np.float32))
-        learners = [*mixer.weights.T, mixer.refinements]
-        histories = [np.ones(len(learner)) for learner in learners]
-        for positions in _chunks(np.random.default_rng(0).permutation(sample.positions()), _FITTING_BATCH):
-            seen = mixer._predict(cells, sample, positions)
-            slopes = [np.bincount(seen.gates, seen.errors * odds, _GATES) for odds in seen.inputs.T]
-            slopes.append(np.bincount(seen.knots, seen.errors, _NODES * _KNOTS))
-            for learner, history, slope in zip(learners, histories, slopes):
-                history += slope**2
-                learner += _FITTING_RATE * slope / np.sqrt(history)
-        return mixer
+        return cls(code, table_bits, weights, np.zeros(_NODES * _KNOTS, np.float32))
+
+    def parameters(self) -> np.ndarray:
+        """A copy of the weights, predictor by predictor, and then of the refinements."""
+        return np.concatenate([*self.weights.T, self.refinements])
+
+    def having(self, parameters: np.ndarray) -> Mixer:
+        weights, refinements = np.split(parameters, [self.weights.size])
+        return self._replace(weights=weights.reshape(_PREDICTORS, _GATES).T.copy(), refinements=refinements)
+
+    def learn(self, lessons: Iterable[tuple[np.ndarray, Stream]]) -> tuple[np.ndarray, np.ndarray]:
+        """Learn online, in one pass with AdaGrad, from streams that are not counted in the cells beside them.
+
+        Returns the ``parameters``, and as the support for each the sum of its squared slopes.
+        """
+        parameters, chance, done = self.parameters(), np.random.default_rng(0), 0
+        support = np.zeros(len(parameters))
+        for cells, stream in lessons:
+            # The more has been read, the less a step changes, so the batches can grow.
+            size = min(_FITTING_BATCH + done // _FITTING_BATCH, _CHUNK_BYTES)
+            for positions in _chunks(chance.permutation(stream.positions()), size):
+                seen = self.having(parameters)._predict(cells, stream, positions)
+                slopes = [np.bincount(seen.gates, seen.errors * odds, _GATES) for odds in seen.inputs.T]
+                slope = np.concatenate([*slopes, np.bincount(seen.knots, seen.errors, _NODES * _KNOTS)])
+                support += slope**2
+                parameters += _FITTING_RATE * slope / np.sqrt(1 + support)
+                done += len(positions)
+        return parameters, support
 
     def bits(self, cells: np.ndarray, stream: Stream) -> np.ndarray:
         """What it costs to encode each text. A text's own changes to the weights serve that text alone."""

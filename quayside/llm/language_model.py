@@ -17,18 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import local_frame
 from quayside.llm.context_mixing import Mixer, PrefixCode, Stream, cells_from_counts, count_decisions, table_starts
 from quayside.llm.corpus import unwrap, whole_text, working_steps, wrapped
 from quayside.llm.words import text_function, text_slices
-from quayside.operators.hot_keys import hashed_below
 
 _STRIPE_CELLS = 2**12
 _SLICE_BYTES = 2**20
 # A task hands its counts on before any of them can outgrow 32 bits.
 _FLUSH_BYTES = 2**31
-_MAX_SAMPLE_SHARE = 0.1
-_MAX_SAMPLE_TEXT_BYTES = 2**14
 
 
 @dataclass(frozen=True)
@@ -37,29 +33,28 @@ class LanguageModel:
     cells: np.ndarray
 
 
-def train_language_model(docs: DataFrame, table_bits: int = 22, sample_documents: int = 1000) -> LanguageModel:
+def train_language_model(docs: DataFrame, table_bits: int = 22) -> LanguageModel:
     """A model whose predictors have counted every byte of every text. It takes 5.2 * 2**``table_bits`` bytes.
 
-    The mixer's starting weights are fitted on at most ``sample_documents`` texts of up to 16 KiB, against
-    tables from which that sample is left out. Repeated rows count each time. Without any rows, every
-    decision is even.
+    The code and the mixer learn from every byte too. For the mixer, each half of the texts is predicted from the
+    counts of the other half. Tasks learn on their own and are averaged, so its weights vary slightly with the
+    partitioning. Repeated rows count each time. Without any rows, every decision is even.
     """
     if not 12 <= table_bits <= 24:
         raise ValueError("table_bits must be from 12 to 24")
     spark, texts = docs.sparkSession, docs.select("doc_id", whole_text().alias("text"))
     with working_steps(spark):
-        picked = _sample(texts, sample_documents)
-        sample = Stream(pa.array([text for (text,) in picked], pa.string()))
-        code = PrefixCode.suiting(sample)
-        counted = _count(texts, code, table_bits).withColumn("is_sample", F.lit(False))
-        again = _count(local_frame(spark, picked, {"text": "string"}).coalesce(1), code, table_bits)
-        stripes = _add_up(counted.union(again.withColumn("is_sample", F.lit(True)))).toArrow()
-
-    tables = {name: np.zeros(table_starts(table_bits)[-1], np.int16) for name in ("cells", "without_sample")}
-    for name, table in tables.items():
-        for stripe, cells in zip(stripes["stripe"].to_pylist(), stripes[name]):
-            table[stripe * _STRIPE_CELLS :][:_STRIPE_CELLS] = np.frombuffer(cells.as_buffer(), np.int16)
-    return LanguageModel(Mixer.fitted(code, table_bits, tables["without_sample"], sample), tables["cells"])
+        code = _measure(texts)
+        halves = [texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)) == half) for half in (0, 1)]
+        first, second = (_count(halves[half], code, table_bits).withColumn("half", F.lit(half)) for half in (0, 1))
+        stripes = _add_up(first.union(second)).toArrow()
+        tables = {name: np.zeros(table_starts(table_bits)[-1], np.int16) for name in ("cells", "first", "second")}
+        for name, table in tables.items():
+            for stripe, cells in zip(stripes["stripe"].to_pylist(), stripes[name]):
+                table[stripe * _STRIPE_CELLS :][:_STRIPE_CELLS] = np.frombuffer(cells.as_buffer(), np.int16)
+        mixer = Mixer.untrained(code, table_bits)
+        learned = _learn(halves[0], tables["second"], mixer).union(_learn(halves[1], tables["first"], mixer))
+        return LanguageModel(_average(learned, mixer), tables["cells"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,10 +79,42 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unwrap(costed, {"score": -log10(2) * bits, "n_bytes": size, "bits_per_byte": bits / size})
 
 
-def _sample(texts: DataFrame, limit: int) -> list[tuple[str]]:
-    share = min(2 * limit / max(texts.count(), 1), _MAX_SAMPLE_SHARE)
-    drawn = texts.where(hashed_below(["doc_id"], share) & (F.octet_length("text") <= _MAX_SAMPLE_TEXT_BYTES))
-    return drawn.orderBy(F.xxhash64("doc_id"), "text").limit(limit).select("text").collect()
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
+    return (Stream(batch["text"][part]) for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
+
+
+def _measure(texts: DataFrame) -> PrefixCode:
+    """The code that suits all of the texts."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**24, np.int64)
+        for stream in _streams(batches):
+            for positions in stream.chunks():
+                np.add.at(counts, stream.triples(positions), 1)
+        yield pa.record_batch({"key": np.flatnonzero(counts), "value": counts[counts > 0]})
+
+    found = texts.select("text").mapInArrow(measure, "key long, value long").groupBy("key")
+    keys, sums = (column.to_numpy() for column in found.agg(F.sum("value")).toArrow().columns)
+    return PrefixCode.from_counts(keys, sums)
+
+
+def _learn(texts: DataFrame, cells: np.ndarray, mixer: Mixer) -> DataFrame:
+    """The ``value`` that each task finds for each ``parameter`` of the mixer, and its ``support`` there."""
+    shared = texts.sparkSession.sparkContext.broadcast(cells)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, support = mixer.learn((shared.value, stream) for stream in _streams(batches))
+        yield pa.record_batch({"parameter": np.arange(len(values)), "value": values, "support": support})
+
+    return texts.select("text").mapInArrow(learn, "parameter long, value float, support double")
+
+
+def _average(learned: DataFrame, mixer: Mixer) -> Mixer:
+    """Tasks count by their support, so what only a few of them have seen is not watered down by the others."""
+    parameters, supported = mixer.parameters(), learned.where("support > 0").groupBy("parameter")
+    for parameter, value in supported.agg(F.expr("sum(value * support) / sum(support)")).collect():
+        parameters[parameter] = value
+    return mixer.having(parameters)
 
 
 def _count(texts: DataFrame, code: PrefixCode, table_bits: int) -> DataFrame:
@@ -115,17 +142,18 @@ def _count(texts: DataFrame, code: PrefixCode, table_bits: int) -> DataFrame:
 
 
 def _add_up(counted: DataFrame) -> DataFrame:
-    """For each stripe, its ``cells`` from all counts, and those ``without_sample``."""
+    """For each stripe, its ``cells`` from all counts, and those from the ``first`` and the ``second`` half."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for stripe, parts in groupby(rows, lambda row: row["stripe"]):
-            sums = {False: np.int64(0), True: np.int64(0)}
+            sums = None
             for part in parts:
                 counts = pa.decompress(part["counts"], part["bytes"], "zstd")
-                sums[part["is_sample"]] += np.frombuffer(counts, np.uint32)
-            tables = ([cells_from_counts(counts).tobytes()] for counts in (sums[False], sums[False] - sums[True]))
-            yield pa.record_batch([[stripe], *tables], ["stripe", "cells", "without_sample"])
+                sums = np.zeros((2, part["bytes"] // 4), np.int64) if sums is None else sums
+                sums[part["half"]] += np.frombuffer(counts, np.uint32)
+            tables = ([cells_from_counts(counts).tobytes()] for counts in (sums.sum(axis=0), *sums))
+            yield pa.record_batch([[stripe], *tables], ["stripe", "cells", "first", "second"])
 
     gathered = counted.repartition("stripe").sortWithinPartitions("stripe")
-    return gathered.mapInArrow(add, "stripe long, cells binary, without_sample binary")
+    return gathered.mapInArrow(add, "stripe long, cells binary, first binary, second binary")

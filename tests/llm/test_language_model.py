@@ -47,6 +47,13 @@ def test_unseen_prose_costs_little_and_damage_costs_more(spark, model):
     assert scored[0].score == pytest.approx(-log10(2) * plain * (len(" ".join(text.split()).encode()) + 2))
 
 
+def test_the_code_and_the_mixer_learn_from_all_texts_however_long(spark):
+    texts = [prose(n, 4000) for n in range(8)] + ["qxj " * 5000]
+    mixer = train_language_model(corpus(spark, list(enumerate(texts))), table_bits=18).mixer
+    assert all(map(np.array_equal, mixer.code, PrefixCode.suiting(Stream(pa.array(texts)))))
+    assert np.ptp(mixer.weights) > 0.1 and mixer.refinements.any()
+
+
 def test_scoring_of_odd_and_empty_corpora(odd, empty):
     scored = score_texts(odd, train_language_model(odd, table_bits=16)).select("score", "n_bytes", "row").collect()
     sizes = [sum(len(word.encode()) + 1 for word in words_of(row[1])) + 1 for row in ODD_ROWS]
