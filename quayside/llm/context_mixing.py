@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
-from typing import NamedTuple
+from itertools import accumulate, chain, pairwise, zip_longest
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,16 @@ from quayside.llm.words import Words, offsets_of, ranges, run_starts
 _END, _SPACE = b"\n "
 # The longest context in bytes. As many end marks lie between two texts, so that neither sees the other.
 _REACH = 16
-# Each predictor's table, as a share of the largest.
+# Each predictor's table as a share of the largest, where one size is given for all.
 _TABLE_SHIFTS = (4, 1, 0, 0)
 _PREDICTORS = len(_TABLE_SHIFTS)
 _NODES = 256
+# Most contexts are rare and use a few cells, so this leaves most of a table free and collisions few.
+_CELLS_PER_CONTEXT = 32
+# The short contexts are few but use many cells each, so their number alone would give them too little room.
+_LEAST_TABLE_BITS = 22
 # Each step once for every predictor. Adding whole rows is several times faster than broadcasting a column.
-_WIDE_STEPS = np.repeat(np.arange(2 * _NODES, dtype=np.uint32), _PREDICTORS).reshape(-1, _PREDICTORS)
+_WIDE_STEPS = np.repeat(np.arange(2 * _NODES, dtype=np.int64), _PREDICTORS).reshape(-1, _PREDICTORS)
 # 2**64 over the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX_TREES, _LEAST_TREE_SIGHTINGS = 384, 200
@@ -45,6 +49,14 @@ _FIRST_BLOCK, _LARGEST_BLOCK = 128, 4096
 _FITTING_BATCH, _FITTING_RATE = 1024, 0.08
 _READING_RATE = 0.1
 
+TableBits = int | tuple[int, ...]
+"""The binary logarithm of the number of cells, in the largest table or in each."""
+
+
+class Cells(Protocol):
+    def take(self, places: np.ndarray, *, mode: str) -> np.ndarray:
+        """The cells at these places, which have a column for each predictor."""
+
 
 class PrefixCode(NamedTuple):
     """The decisions that spell each byte, as its path through a Huffman tree.
@@ -149,8 +161,8 @@ class Stream:
         """All positions, in runs that fit the processor's cache."""
         return _chunks(self.positions(), _CHUNK_BYTES)
 
-    def slots(self, positions: np.ndarray, table_bits: int) -> np.ndarray:
-        """For each position (row) and predictor (column), the place of its hashed context in the tables."""
+    def hashes(self, positions: np.ndarray) -> list[np.ndarray]:
+        """For each predictor, a 64-bit hash of its context at each position."""
         windows = np.ndarray(len(self.data) - _REACH + 1, f"V{_REACH}", self.data, strides=(1,))
         far, near = windows[positions - _REACH].view("<u8").reshape(-1, 2).T.copy()
         contexts = [near >> 48, near >> 32]
@@ -158,22 +170,42 @@ class Stream:
             unused = (8 * (_REACH - reach.take(positions))).astype(np.uint64)
             context = (near >> np.maximum(unused, 64) - 64) + (far >> unused) * _GOLDEN
             contexts.append(context ^ context >> 29)
-        slots = np.empty((len(positions), _PREDICTORS), np.uint32)
-        for column, context, shift, start in zip(slots.T, contexts, _TABLE_SHIFTS, table_starts(table_bits)):
-            column[:] = (context * _GOLDEN >> 64 - table_bits + shift) + start
+        return [context * _GOLDEN for context in contexts]
+
+    def slots(self, positions: np.ndarray, table_bits: TableBits) -> np.ndarray:
+        """For each position (row) and predictor (column), the place of its hashed context in the tables."""
+        slots, starts = np.empty((len(positions), _PREDICTORS), np.int64), table_starts(table_bits)
+        for column, hashes, bits, start in zip(slots.T, self.hashes(positions), _each(table_bits), starts):
+            column[:] = (hashes >> 64 - bits) + start
         return slots
 
 
-def table_starts(table_bits: int) -> list[int]:
+def table_bits_for(contexts: Iterable[float]) -> tuple[int, ...]:
+    """Tables with room for each predictor's number of distinct contexts, however many those are."""
+    needed = (int(count * _CELLS_PER_CONTEXT).bit_length() for count in contexts)
+    return tuple(map(max, zip_longest(needed, _each(_LEAST_TABLE_BITS), fillvalue=0)))
+
+
+def _each(table_bits: TableBits) -> tuple[int, ...]:
+    return tuple(table_bits - shift for shift in _TABLE_SHIFTS) if isinstance(table_bits, int) else table_bits
+
+
+def table_starts(table_bits: TableBits) -> list[int]:
     """Where each predictor's table begins when all lie end to end, and where the last one ends."""
-    return list(accumulate((2 ** (table_bits - shift) + _NODES for shift in _TABLE_SHIFTS), initial=0))
+    return list(accumulate((2**bits + _NODES for bits in _each(table_bits)), initial=0))
 
 
-def count_decisions(counts: np.ndarray, stream: Stream, code: PrefixCode, table_bits: int) -> None:
-    """Add a stream's decisions to ``counts``, which has for each cell the times that it went either way."""
+def decision_counters(stream: Stream, code: PrefixCode, table_bits: TableBits) -> Iterator[np.ndarray]:
+    """Chunk by chunk, the counter that each of a stream's decisions (row) raises for each predictor (column)."""
     for positions in stream.chunks():
         _, owners, steps = code.decisions(stream, positions)
-        np.add.at(counts, _counters(stream.slots(positions, table_bits), owners, steps).ravel(), counts.dtype.type(1))
+        yield _counters(stream.slots(positions, table_bits), owners, steps)
+
+
+def count_decisions(counts: np.ndarray, stream: Stream, code: PrefixCode, table_bits: TableBits) -> None:
+    """Add a stream's decisions to ``counts``, which has for each cell the times that it went either way."""
+    for counters in decision_counters(stream, code, table_bits):
+        np.add.at(counts, counters.ravel(), counts.dtype.type(1))
 
 
 def _counters(slots: np.ndarray, owners: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -186,10 +218,9 @@ def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def cells_from_counts(counts: np.ndarray) -> np.ndarray:
-    """The table's cells for a stretch of counts. Evidence counts from the usual load, which is mostly collisions."""
+    """The table's cells for a stretch of counts. Each depends on its own counts alone, and is 0 without any."""
     against, towards = counts.reshape(-1, 2).T
-    seen = against + towards
-    evidence = np.searchsorted(np.multiply(_EVIDENCE_STEPS, 1 + np.median(seen)), seen, "right")
+    evidence = np.searchsorted(_EVIDENCE_STEPS, against + towards, "right")
     log_odds = np.clip(np.log((towards + 0.25) / (against + 0.25)), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     return (np.rint(log_odds * _ODDS_UNIT / 4) * 4 + evidence).astype(np.int16)
 
@@ -207,14 +238,14 @@ class _Prediction(NamedTuple):
 
 class Mixer(NamedTuple):
     code: PrefixCode
-    table_bits: int
+    table_bits: TableBits
     weights: np.ndarray
     """One per gate and predictor."""
     refinements: np.ndarray
     """A correction of the mixed log odds, per node and whole number of them."""
 
     @classmethod
-    def untrained(cls, code: PrefixCode, table_bits: int) -> Mixer:
+    def untrained(cls, code: PrefixCode, table_bits: TableBits) -> Mixer:
         weights = np.full((_GATES, _PREDICTORS), 1.2 / _PREDICTORS, np.float32)
         return cls(code, table_bits, weights, np.zeros(_NODES * _KNOTS, np.float32))
 
@@ -226,7 +257,7 @@ class Mixer(NamedTuple):
         weights, refinements = np.split(parameters, [self.weights.size])
         return self._replace(weights=weights.reshape(_PREDICTORS, _GATES).T.copy(), refinements=refinements)
 
-    def learn(self, lessons: Iterable[tuple[np.ndarray, Stream]]) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, lessons: Iterable[tuple[Cells, Stream]]) -> tuple[np.ndarray, np.ndarray]:
         """Learn online, in one pass with AdaGrad, from streams that are not counted in the cells beside them.
 
         Returns the ``parameters``, and as the support for each the sum of its squared slopes.
@@ -245,7 +276,7 @@ class Mixer(NamedTuple):
                 done += len(positions)
         return parameters, support
 
-    def bits(self, cells: np.ndarray, stream: Stream) -> np.ndarray:
+    def bits(self, cells: Cells, stream: Stream) -> np.ndarray:
         """What it costs to encode each text. A text's own changes to the weights serve that text alone."""
         total = np.zeros(len(stream.starts))
         changes = np.zeros((len(total), _PREDICTORS), np.float32)
@@ -258,7 +289,7 @@ class Mixer(NamedTuple):
 
     def _predict(
         self,
-        cells: np.ndarray,
+        cells: Cells,
         stream: Stream,
         positions: np.ndarray,
         changes: np.ndarray | None = None,

@@ -1,15 +1,14 @@
 """Training a context-mixing model on a corpus, and scoring documents by the bits per byte that it needs for them.
 
-Every task counts all of its texts into hashed tables of a fixed size. The tables are added up stripe by
-stripe across the cluster, so neither a frequent context nor a large source makes any task larger. The
-finished tables have the same fixed size, and scoring is one pass without a shuffle.
+Training reads the texts to measure them, to count them into hashed tables of the size that they need, and to
+teach the mixer. While the tables fit a broadcast, scoring is one pass without a shuffle. Larger ones are joined.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 from math import log10
 
 import numpy as np
@@ -17,44 +16,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.context_mixing import Mixer, PrefixCode, Stream, cells_from_counts, count_decisions, table_starts
+from quayside.llm.context_mixing import Mixer, PrefixCode, Stream, table_bits_for
+from quayside.llm.context_tables import Readings, bundled, count_tables, read_with_cells, split_tables, streams
 from quayside.llm.corpus import unwrap, whole_text, working_steps, wrapped
-from quayside.llm.words import text_function, text_slices
+from quayside.llm.words import text_function
+from quayside.scratch import materialize
 
-_STRIPE_CELLS = 2**12
-_SLICE_BYTES = 2**20
-# A task hands its counts on before any of them can outgrow 32 bits.
-_FLUSH_BYTES = 2**31
+# Distinct contexts are estimated from the least hash in each of 2**10 buckets.
+_BUCKET_BITS = 10
+_BUCKET_WIDTH = 2 ** (64 - _BUCKET_BITS)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     mixer: Mixer
     cells: np.ndarray
+    """The tables that fit a broadcast."""
+    stripes: DataFrame | None = None
+    """The other tables, if any. They last as long as the ``scratch_scope`` that the model was trained in."""
 
 
-def train_language_model(docs: DataFrame, table_bits: int = 22) -> LanguageModel:
-    """A model whose predictors have counted every byte of every text. It takes 5.2 * 2**``table_bits`` bytes.
+def train_language_model(docs: DataFrame, table_bits: int | None = None) -> LanguageModel:
+    """A model whose predictors have counted every byte of every text.
+
+    Each predictor's table grows with its number of distinct contexts, unless ``table_bits`` fixes the sizes.
 
     The code and the mixer learn from every byte too. For the mixer, each half of the texts is predicted from the
     counts of the other half. Tasks learn on their own and are averaged, so its weights vary slightly with the
     partitioning. Repeated rows count each time. Without any rows, every decision is even.
     """
-    if not 12 <= table_bits <= 24:
-        raise ValueError("table_bits must be from 12 to 24")
+    if table_bits is not None and table_bits < 12:
+        raise ValueError("table_bits must be at least 12")
     spark, texts = docs.sparkSession, docs.select("doc_id", whole_text().alias("text"))
-    with working_steps(spark):
-        code = _measure(texts)
+    with working_steps(spark) as keep:
+        code, contexts = _measure(texts)
+        mixer = Mixer.untrained(code, table_bits or table_bits_for(contexts))
         halves = [texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)) == half) for half in (0, 1)]
-        first, second = (_count(halves[half], code, table_bits).withColumn("half", F.lit(half)) for half in (0, 1))
-        stripes = _add_up(first.union(second)).toArrow()
-        tables = {name: np.zeros(table_starts(table_bits)[-1], np.int16) for name in ("cells", "first", "second")}
-        for name, table in tables.items():
-            for stripe, cells in zip(stripes["stripe"].to_pylist(), stripes[name]):
-                table[stripe * _STRIPE_CELLS :][:_STRIPE_CELLS] = np.frombuffer(cells.as_buffer(), np.int16)
-        mixer = Mixer.untrained(code, table_bits)
-        learned = _learn(halves[0], tables["second"], mixer).union(_learn(halves[1], tables["first"], mixer))
-        return LanguageModel(_average(learned, mixer), tables["cells"])
+        tables = materialize(count_tables(halves, code, mixer.table_bits))
+        learned = _learn(halves[0], tables, "second", mixer).union(_learn(halves[1], tables, "first", mixer))
+        cells, stripes = split_tables(tables, "cells", mixer.table_bits)
+        return LanguageModel(_average(learned, mixer), cells, None if stripes is None else keep(stripes))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -63,6 +64,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The model reads the words with A to Z in lower case, a space after each, and an end mark. So a null
     or empty text has one byte. A score depends on the text alone, not on the rows around it.
     """
+    costed = _cost_in_place(docs, model) if model.stripes is None else _cost_by_join(docs, model)
+    bits, size = F.col("cost.bits"), F.col("cost.bytes")
+    return unwrap(costed, {"score": -log10(2) * bits, "n_bytes": size, "bits_per_byte": bits / size})
+
+
+def _cost_in_place(docs: DataFrame, model: LanguageModel) -> DataFrame:
     code, *learned = model.mixer
     # Plain values only: a broadcast does not carry the library's classes with it, as a task does.
     shared = docs.sparkSession.sparkContext.broadcast({"cells": model.cells, "code": tuple(code), "learned": learned})
@@ -74,39 +81,61 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         bits = Mixer(PrefixCode(*shared.value["code"]), *shared.value["learned"]).bits(cells, stream)
         return pa.record_batch({"bits": bits, "bytes": stream.lengths}).to_struct_array()
 
-    costed = docs.select(wrapped(), text_function(encode, "bits double, bytes long")("text").alias("cost"))
-    bits, size = F.col("cost.bits"), F.col("cost.bytes")
-    return unwrap(costed, {"score": -log10(2) * bits, "n_bytes": size, "bits_per_byte": bits / size})
+    return docs.select(wrapped(), text_function(encode, "bits double, bytes long")("text").alias("cost"))
+
+
+def _cost_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    mixer, schema = model.mixer, "number long, bits double, bytes long"
 
+    def encode(readings: Readings) -> Iterator[pa.RecordBatch]:
+        for numbers, cells, stream in readings:
+            yield pa.record_batch({"number": numbers, "bits": mixer.bits(cells, stream), "bytes": stream.lengths})
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
-    return (Stream(batch["text"][part]) for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
+    with working_steps(docs.sparkSession) as keep:
+        rows = keep(bundled(docs.select(wrapped(), "text")).drop("text"))
+        texts = rows.select("number", "bundle", "row.text").withColumn("text", whole_text())
+        costs = keep(read_with_cells(texts, model.cells, model.stripes, mixer.code, mixer.table_bits, encode, schema))
+    return rows.join(costs.select("number", F.struct("bits", "bytes").alias("cost")), "number")
 
 
-def _measure(texts: DataFrame) -> PrefixCode:
-    """The code that suits all of the texts."""
+def _measure(texts: DataFrame) -> tuple[PrefixCode, list[float]]:
+    """The code that suits all of the texts, and about how many distinct contexts each predictor finds in them."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**24, np.int64)
-        for stream in _streams(batches):
+        least = defaultdict(lambda: np.full(2**_BUCKET_BITS, _BUCKET_WIDTH))
+        for stream in streams(batches):
             for positions in stream.chunks():
                 np.add.at(counts, stream.triples(positions), 1)
-        yield pa.record_batch({"key": np.flatnonzero(counts), "value": counts[counts > 0]})
-
-    found = texts.select("text").mapInArrow(measure, "key long, value long").groupBy("key")
-    keys, sums = (column.to_numpy() for column in found.agg(F.sum("value")).toArrow().columns)
-    return PrefixCode.from_counts(keys, sums)
-
-
-def _learn(texts: DataFrame, cells: np.ndarray, mixer: Mixer) -> DataFrame:
+                for predictor, hashes in enumerate(stream.hashes(positions)):
+                    buckets, rest = hashes >> 64 - _BUCKET_BITS, hashes & _BUCKET_WIDTH - 1
+                    np.minimum.at(least[predictor], buckets.view(np.int64), rest.view(np.int64))
+        triples = np.flatnonzero(counts > 0)
+        yield pa.record_batch([pa.nulls(len(triples), pa.int64()), triples, counts[triples]], names)
+        for predictor, own in least.items():
+            yield pa.record_batch([np.full(len(own), predictor), np.arange(len(own)), own], names)
+
+    names = ["predictor", "key", "value"]
+    found = materialize(texts.select("text").mapInArrow(measure, "predictor long, key long, value long"))
+    triples = found.where("predictor IS NULL").groupBy("key").agg(F.sum("value")).toArrow()
+    buckets = found.dropna().groupBy("predictor", "key").agg((F.min("value") / _BUCKET_WIDTH).alias("gap"))
+    densities = buckets.groupBy("predictor").agg(F.expr("count_if(gap < 1) / sum(gap)")).collect()
+    code = PrefixCode.from_counts(*(column.to_numpy() for column in triples.columns))
+    return code, [density * 2**_BUCKET_BITS for _, density in sorted(densities)]
+
+
+def _learn(texts: DataFrame, tables: DataFrame, column: str, mixer: Mixer) -> DataFrame:
     """The ``value`` that each task finds for each ``parameter`` of the mixer, and its ``support`` there."""
-    shared = texts.sparkSession.sparkContext.broadcast(cells)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, support = mixer.learn((shared.value, stream) for stream in _streams(batches))
+    def learn(readings: Readings) -> Iterator[pa.RecordBatch]:
+        values, support = mixer.learn((cells, stream) for _, cells, stream in readings)
         yield pa.record_batch({"parameter": np.arange(len(values)), "value": values, "support": support})
 
-    return texts.select("text").mapInArrow(learn, "parameter long, value float, support double")
+    cells, stripes = split_tables(tables, column, mixer.table_bits)
+    rows, schema = bundled(texts.select("text")), "parameter long, value float, support double"
+    with working_steps(texts.sparkSession) as keep:
+        stable = rows if stripes is None else materialize(rows)
+        return keep(read_with_cells(stable, cells, stripes, mixer.code, mixer.table_bits, learn, schema))
 
 
 def _average(learned: DataFrame, mixer: Mixer) -> Mixer:

@@ -1,12 +1,14 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from math import log10
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm import unigram
+from quayside.llm import context_tables, unigram
 from quayside.llm.context_mixing import PrefixCode, Stream, cells_from_counts, count_decisions, table_starts
 from quayside.llm.language_model import score_texts, train_language_model
 from tests.llm.corpora import ODD_ROWS, corpus, lower, prose, words_of
@@ -54,6 +56,35 @@ def test_the_code_and_the_mixer_learn_from_all_texts_however_long(spark):
     assert np.ptp(mixer.weights) > 0.1 and mixer.refinements.any()
 
 
+def test_the_tables_grow_with_the_contexts_and_so_keep_rare_words_apart(spark):
+    chance = random.Random(1)
+    # Random letters, made up to stand for a large vocabulary of rare names.
+    texts = [" ".join("".join(chance.choices(ascii_lowercase, k=11)) for _ in range(500)) for _ in range(101)]
+    training = corpus(spark, list(enumerate(texts[1:] * 2)))
+    model = train_language_model(training)
+    assert table_starts(model.mixer.table_bits)[-1] > table_starts(24)[-1] > len(model.cells)
+    unseen, seen = sorted(score_texts(corpus(spark, list(enumerate(texts[:2]))), model).collect())
+    assert seen.bits_per_byte < 1 and unseen.bits_per_byte > 4
+
+
+def test_a_rare_context_among_frequent_ones_does_not_look_unseen():
+    unseen, rare, *_ = cells_from_counts(np.array([0, 0, 0, 1] + [50, 50] * 10)) & 3
+    assert (unseen, rare) == (0, 1)
+
+
+@pytest.mark.parametrize("broadcast_cells", [0, 2**18])
+def test_joined_tables_give_the_scores_of_broadcast_ones(spark, odd, empty, model, monkeypatch, broadcast_cells):
+    expected = score_texts(odd, model)
+    monkeypatch.setattr(context_tables, "_MAX_BROADCAST_CELLS", broadcast_cells)
+    monkeypatch.setattr(context_tables, "_JOINED_STRIPE", 2**16)
+    joined = train_language_model(corpus(spark, TRAINING), table_bits=18)
+    assert len(joined.cells) < len(model.cells)
+    scored = score_texts(odd, replace(joined, mixer=model.mixer))
+    assert scored.dtypes == expected.dtypes
+    assert np.allclose(*(sorted(rows.select("n_bytes", "score").collect()) for rows in (scored, expected)))
+    assert score_texts(empty, joined).isEmpty()
+
+
 def test_scoring_of_odd_and_empty_corpora(odd, empty):
     scored = score_texts(odd, train_language_model(odd, table_bits=16)).select("score", "n_bytes", "row").collect()
     sizes = [sum(len(word.encode()) + 1 for word in words_of(row[1])) + 1 for row in ODD_ROWS]
