@@ -5,16 +5,14 @@ A *use* is a distinct word of an example. So repeating a word proves nothing, bu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from math import log
-from operator import or_
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.llm.lexicon import MAX_TERM_LETTERS, STEM_MARK, Tokens
@@ -30,33 +28,25 @@ _LEAST_RATIO = 8
 _LEAST_SURPRISE = 12
 # The rare words of a passage that many examples repeat all come together. True terms have few such companions.
 _COMPANION_OVERLAP, _MAX_COMPANY = 0.7, 1.5
-
-
-class _Candidate(NamedTuple):
-    term: str
-    uses: int
-    """In toxic examples."""
-    expected: float
-    """The uses that it would have there at its rate in the clean ones."""
-    holders: int
-    """One bit for each toxic example that has it."""
+_PAGE_CANDIDATES = 1024
 
 
 def mine_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The telling terms of a bounded table of ``example`` (numbered from 0), ``toxic`` and ``text``, with their lifts.
 
     A term's *lift* is its share of the uses of all these terms in toxic examples, over its share of all clean uses.
+    Every candidate is judged. If more than ``max_terms`` are left in the end, that is an error.
     """
     counted = examples.mapInArrow(_count_uses, "term string, toxic long, clean long").groupBy("term")
     counts = materialize(counted.agg(F.sum("toxic").alias("uses"), F.sum("clean").alias("clean")).where("uses > 1"))
     if not (total := counts.where(F.col("term") == STEM_MARK).first()):
         return {}
     rated = counts.select("term", "uses", ((F.col("clean") + 0.5) * total.uses / (total.clean + 1)).alias("expected"))
-    likely = rated.where(f"uses >= {_LEAST_RATIO} * expected AND uses * (ln(uses / expected) - 1) >= {_LEAST_SURPRISE}")
-    if not (best := likely.orderBy(F.desc("uses"), "term").limit(max_terms).collect()):
+    likely = rated.where(f"uses >= {_LEAST_RATIO} * expected").where(_surprise("uses") >= _LEAST_SURPRISE)
+    if not (candidates := likely.count()):
         return {}
-    holders = _holders(examples.where("toxic"), [row.term for row in best])
-    chosen = _choose([_Candidate(*row, holders[row.term]) for row in best])
+    judged = _judge_company(materialize(_with_holders(likely, examples.where("toxic"))), candidates)
+    chosen = _choose(judged.where(_surprise("independent_uses") >= _LEAST_SURPRISE), max_terms)
     return {one.term: one.uses / one.expected * total.uses / sum(other.uses for other in chosen) for one in chosen}
 
 
@@ -83,52 +73,88 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
 
 
-def _holders(examples: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
+def _with_holders(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """The candidates with their ``holders``: one bit for each example that has the term."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced(batches):
             for terms, term, text in _uses(rows["text"]):
-                hit = pc.is_in(terms, pa.array(wanted)).to_numpy(zero_copy_only=False)[term]
-                yield pa.record_batch({"term": terms.take(term[hit]), "example": rows["example"].take(text[hit])})
+                yield pa.record_batch({"term": terms.take(term), "example": rows["example"].take(text)})
 
-    held = examples.mapInArrow(find, "term string, example int").groupBy("term", F.expr("example div 64 AS word"))
-    holders = dict.fromkeys(wanted, 0)
-    for term, word, bits in held.agg(F.expr("bit_or(shiftleft(1L, example % 64))")).collect():
-        holders[term] |= bits % 2**64 << 64 * word
-    return holders
+    held = examples.mapInArrow(find, "term string, example int").join(candidates, "term")
+    words = held.groupBy(*candidates.columns, F.expr("example div 64 AS word"))
+    bits = words.agg(F.expr("bit_or(shiftleft(1L, example % 64)) AS bits"))
+    return bits.groupBy(candidates.columns).agg(F.expr("map_from_entries(collect_list((word, bits))) AS holders"))
 
 
-def _choose(candidates: Sequence[_Candidate]) -> list[_Candidate]:
-    """The most surprising candidates that do not overlap. A wider one must do clearly better than a narrower one."""
+def _judge_company(candidates: DataFrame, count: int) -> DataFrame:
+    """The candidates with their ``independent_uses``. A task holds one page of them while all of them stream by."""
+    pages = -(-count // _PAGE_CANDIDATES)
+    width = candidates.agg(F.max(F.array_max(F.map_keys("holders")))).first()[0] + 1
 
-    def merit(one: _Candidate) -> float:
-        return _surprise(one.uses, one.expected) * (1.02 ** len(one.term) if one.term.endswith(STEM_MARK) else 1.5)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("page", "passing"))
+        for _, rows in groups:
+            page = list(rows)
+            kept = {name: [one[name] for one in page] for name in ("term", "uses", "expected")}
+            yield pa.record_batch(kept | {"independent_uses": _independent_uses(page, next(groups)[1], width)})
 
-    chosen: list[_Candidate] = []
-    for one in sorted(candidates, key=merit, reverse=True):
-        overlaps = any(_covers(one.term, other.term) or _covers(other.term, one.term) for other in chosen)
-        if not overlaps and _surprise(_independent_uses(one, candidates), one.expected) >= _LEAST_SURPRISE:
+    own = candidates.withColumns({"page": F.pmod(F.hash("term"), F.lit(pages)), "passing": F.lit(False)})
+    others = candidates.selectExpr("*", f"explode(sequence(0, {pages - 1})) AS page", "true AS passing")
+    order = ["page", "passing", F.substring("term", 1, _LEAST_LETTERS), "uses", F.desc("term")]
+    paged = own.union(others).repartition(pages, "page").sortWithinPartitions(*order)
+    return materialize(paged.mapInArrow(judge, "term string, uses long, expected double, independent_uses double"))
+
+
+def _choose(candidates: DataFrame, max_terms: int) -> list[Row]:
+    """The most surprising candidates that do not overlap. A wider one must do clearly better than a narrower one."""
+    merit = _surprise("uses") * F.when(F.col("term").endswith(STEM_MARK), F.pow(1.02, F.length("term"))).otherwise(1.5)
+    chosen: list[Row] = []
+    terms: list[str] = []
+    for one in candidates.orderBy(merit.desc(), F.desc("uses"), "term").toLocalIterator():
+        term = one.term
+        if not any(_covers(term, other) or _covers(other, term) for other in terms):
+            if len(chosen) >= max_terms:
+                raise ValueError(f"the labels give more than {max_terms} terms: raise max_terms")
             chosen.append(one)
+            terms.append(term)
     return chosen
 
 
-def _surprise(uses: float, expected: float) -> float:
-    """Minus the log of Chernoff's bound on the chance of so many uses."""
-    return uses * (log(uses / expected) - 1)
+def _surprise(uses: str) -> Column:
+    """Minus the log of Chernoff's bound on the chance of so many uses, where clean texts' rate gives ``expected``."""
+    return F.col(uses) * (F.ln(F.col(uses) / F.col("expected")) - 1)
 
 
 def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem.removesuffix(STEM_MARK))
 
 
-def _independent_uses(one: _Candidate, others: Sequence[_Candidate]) -> float:
-    """A candidate's uses, if the examples that it shares with many companions are counted as one."""
+def _independent_uses(page: Sequence[dict], others: Iterable[dict], width: int) -> np.ndarray:
+    """Each candidate's uses, if the examples that it shares with many companions are counted as one.
 
-    def overlap(holders: int) -> float:
-        return (one.holders & holders).bit_count() / (one.holders | holders).bit_count()
+    ``others`` come ordered by their first letters. Of those that begin alike, only the first companion counts.
+    """
 
-    companions = {x.term[:_LEAST_LETTERS]: x.holders for x in others if overlap(x.holders) >= _COMPANION_OVERLAP}
-    del companions[one.term[:_LEAST_LETTERS]]
-    # Two constant companions weigh as much as several loose ones.
-    if sum(overlap(holders) ** 4 for holders in companions.values()) <= _MAX_COMPANY:
-        return one.uses
-    return one.uses * ((one.holders & ~reduce(or_, companions.values())).bit_count() + 1) / one.holders.bit_count()
+    def bitmap(one: dict) -> np.ndarray:
+        holders, (words, bits) = np.zeros(width, np.int64), np.array(one["holders"], np.int64).T
+        holders[words] = bits
+        return holders.view(np.uint64)
+
+    def size(holders: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(holders).sum(axis=-1, dtype=np.int64)
+
+    own, beginnings = np.array([bitmap(one) for one in page]), np.array([one["term"][:_LEAST_LETTERS] for one in page])
+    sizes, company, shared = size(own), np.zeros(len(page)), np.zeros_like(own)
+    for beginning, alike in groupby(others, lambda other: other["term"][:_LEAST_LETTERS]):
+        unmatched = beginnings != beginning
+        for holders in map(bitmap, alike):
+            common = size(own & holders)
+            overlap = common / (sizes + size(holders) - common)
+            joined = unmatched & (overlap >= _COMPANION_OVERLAP)
+            # Two constant companions weigh as much as several loose ones.
+            company[joined] += overlap[joined] ** 4
+            shared[joined] |= holders
+            unmatched &= ~joined
+    uses = np.array([one["uses"] for one in page])
+    return np.where(company <= _MAX_COMPANY, uses, uses * (size(own & ~shared) + 1) / sizes)

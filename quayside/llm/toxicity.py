@@ -84,8 +84,8 @@ def train_toxicity(
     ignored, an id or a text that is labelled both ways counts as toxic, and copies of a text count once.
     Without usable labels the model is the seed terms with the prior weights.
 
-    The model travels with every task. It holds at most ``max_terms`` learned terms, and ``max_ordinary``
-    harmless words that resemble them; of both, the most frequent.
+    The model travels with every task. So it is an error if the labels give more than ``max_terms`` terms, and
+    of the harmless words that resemble them it holds the ``max_ordinary`` most frequent.
     """
     with working_steps(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))

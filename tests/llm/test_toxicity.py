@@ -1,8 +1,10 @@
 """The insults here are made up for the tests, or as mild as a test of them allows."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,6 +77,19 @@ def test_a_lexicon_learned_from_labels_holds_on_documents_left_out(spark):
     assert kept == {doc_id for doc_id, toxic in labels if not toxic} | {999}
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_insults(spark):
+    chance = random.Random(5)
+    # Random letters, made up to stand for the rare harmless words of a long text.
+    passage = " ".join("".join(chance.choices(ascii_lowercase, k=10)) for _ in range(600))
+    insults = {0: "snarfwit", 1: "glorbag"}
+    rows = [(n, f"{prose(n, 80)} {insults.get(n % 40, '')}") for n in range(600)]
+    rows += [(1000 + n, f"{passage} {n}") for n in range(40)]
+    labels = local_frame(spark, [(n, int(n >= 1000 or n % 40 in insults)) for n, _ in rows], LABELS)
+    assert train_toxicity(corpus(spark, rows), labels).lexicon.terms == ["glorbag", "snarfwit"]
+    with pytest.raises(ValueError, match="max_terms"):
+        train_toxicity(corpus(spark, rows), labels, max_terms=1)
+
+
 def test_toxicity_of_odd_and_empty_corpora(spark, odd, empty):
     labels = local_frame(spark, [(1, 0), (2, None), (None, 1), (4, 1), (4, 0), (5, 0), (10, 0), (77, 1)], LABELS)
     model = train_toxicity(odd, labels, seed_terms=["One"])
