@@ -1,7 +1,7 @@
 """Packing documents into token windows that each hold the sources in target proportions.
 
 Documents are tokenized where they lie and join their source's queue. Sums per source and task give each
-its place in that queue, so no source is ever sorted or gathered. The output is cut into blocks of
+its place in that queue, so only sources that share a queue are sorted. The output is cut into blocks of
 windows. The mixture tells which stretch of each queue a block uses, the tokens move there in one
 shuffle, and the block's task fills its windows by deficit round-robin.
 """
@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import ddl, local_frame
@@ -51,9 +51,10 @@ def pack_sequences(
 
     ``proportions`` gives sources their shares of a window, and the other sources divide the rest by their
     tokens. By default, then, every window mirrors the corpus. Nothing is dropped or repeated: when a source
-    runs dry the others take its place. Sources beyond the named and the largest ``max_queues`` share a queue.
+    runs dry the others take its place. Sources beyond the named and the largest ``max_queues`` share a queue,
+    in which the documents of each are spread evenly from its start to its end.
 
-    A queue keeps the order of the input. A null or empty text is just the end id, null is a source like any
+    A source keeps the order of the input. A null or empty text is just the end id, null is a source like any
     other, and each of several repeated rows is packed.
     """
     proportions = proportions or {}
@@ -68,10 +69,12 @@ def pack_sequences(
         runs = materialize(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens")))
         queues, mixture = _plan_queues(runs, proportions, max_queues)
         queued = spread_lookup(runs, queues, ["source"]).fillna(0, "queue")
-        ends = in_order(queued, ["queue"], ["task", "source"], {"end": running_total(F.col("tokens"))})
-        starts = keep(ends.selectExpr("source", "task", "queue", "end - tokens AS run_start").hint("rebalance"))
+        ends = in_order(queued, ["queue"], ["source", "task"], {"end": running_total(F.col("tokens"))})
+        starts = keep(ends.withColumn("run_start", F.expr("end - tokens")).drop("end").hint("rebalance"))
+        placed = _place(tokens, starts)
+        if mixture.sent(mixture.total)[0]:
+            placed = placed.where("queue > 0").unionByName(keep(_interleave(tokens, starts).select(placed.columns)))
 
-    placed = lookup(tokens, starts, ["task", "source"]).withColumn("place", F.expr("run_start + place"))
     segments = _cut_at_blocks(placed, mixture, window * block_windows, id_type)
     return _fill_blocks(segments, mixture, window, block_windows, id_type, pad_id)
 
@@ -116,6 +119,21 @@ def _plan_queues(runs: DataFrame, proportions: Mapping[str | None, float], limit
     return queues, Mixture([pooled, *(tokens for _, tokens in own)], [pooled * per_token, *weights])
 
 
+def _place(tokens: DataFrame, starts: DataFrame) -> DataFrame:
+    """The documents with their ``queue`` and their ``place`` in it, if its sources lie one after another."""
+    return lookup(tokens, starts.drop("tokens"), ["task", "source"]).withColumn("place", F.expr("run_start + place"))
+
+
+def _interleave(tokens: DataFrame, starts: DataFrame) -> DataFrame:
+    """The documents of the shared queue, placed by how far into its own source the middle of each one lies."""
+    source = Window.partitionBy("source")
+    extent = {"source_start": F.min("run_start").over(source), "source_tokens": F.sum("tokens").over(source)}
+    pooled = _place(tokens, materialize(starts.where("queue = 0").withColumns(extent))).where("queue = 0")
+    rated = materialize(pooled.selectExpr("*", "(place - source_start + doc_tokens / 2) / source_tokens AS progress"))
+    ends = in_order(rated, ["queue"], ["progress", "place"], {"end": running_total(F.col("doc_tokens"))})
+    return ends.withColumn("place", F.expr("end - doc_tokens"))
+
+
 def _cut_at_blocks(placed: DataFrame, mixture: Mixture, block_tokens: int, id_type: np.dtype) -> DataFrame:
     """One row for each ``block`` that a document reaches into, with the ``ids`` from its ``start`` that go there."""
     blocks = range(mixture.total // block_tokens + 2)

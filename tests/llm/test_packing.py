@@ -90,6 +90,17 @@ def test_every_window_holds_the_target_proportions_until_a_source_runs_dry(spark
         assert abs(np.cumsum(shares[source][:lasting] - share)).max() <= 2
 
 
+def test_sources_that_share_a_queue_are_spread_over_all_of_the_output(spark):
+    rows = [(n, prose(0, 5), "en", f"site{n // 8}" if n >= 8 else None) for n in range(8 * 300)]
+    windows = sorted(pack_sequences(corpus(spark, rows), tokenizer_file(), 1).collect())
+    check_round_trip(windows, rows, 2048)
+    total, sent = sum(one.n_tokens for one in windows), Counter({row[3]: 0 for row in rows})
+    for one in windows:
+        for piece in one.pieces:
+            sent[piece.source] += piece.length
+        assert abs(np.array(list(sent.values())) - sent.total() / 300).max() <= total / len(rows) + 2
+
+
 def test_packing_of_odd_and_empty_corpora(odd, empty):
     check_round_trip(sorted(pack_sequences(odd, tokenizer_file(), 1).collect()), ODD_ROWS, 2048)
     assert pack_sequences(empty, tokenizer_file(), 1).isEmpty()
