@@ -30,7 +30,7 @@ def one_edit_pairs(rows: DataFrame, id_column: str, equal: Sequence[str], simila
 
     # Each holder of the first spelling meets the holders of the other one tile at a time.
     tile_key = [*equal, "other_text", "tile"]
-    askers = lookup(holders, matches, [*equal, "text"], "inner").withColumn(
+    askers = lookup(holders, _shuffled(matches), [*equal, "text"], "inner").withColumn(
         "tile", F.expr("explode(sequence(0L, tiles - 1))")
     )
     others = lookup(holders, spellings.where("tiles > 1"), [*equal, "text"]).selectExpr(
@@ -40,12 +40,20 @@ def one_edit_pairs(rows: DataFrame, id_column: str, equal: Sequence[str], simila
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         askers.repartition(tasks, *tile_key)
-        .join(others, tile_key)
+        .join(_shuffled(others), tile_key)
         .where("distance = 1 OR id < other_id")
         .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", *equal, "distance")
     )
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Keep both sides of a join from being broadcast.
+
+    Spark goes by the size of the compressed files, however many rows an ``explode`` makes of each stored one.
+    """
+    return side.hint("merge")
+
+
 def _spellings_one_edit_apart(spellings: DataFrame, equal: Sequence[str]) -> DataFrame:
     """Pairs of ``text`` < ``other_text`` in one block, with the ``tiles`` of the latter.
 
@@ -54,7 +62,7 @@ def _spellings_one_edit_apart(spellings: DataFrame, equal: Sequence[str]) -> Dat
     """
     with_rivals = spellings.groupBy(*equal).count().where("count > 1").drop("count")
     readings = (
-        lookup(spellings, with_rivals, equal, "left_semi")
+        materialize(lookup(spellings, _shuffled(with_rivals), equal, "left_semi"))
         .withColumn("cut", F.expr("explode(sequence(0, 2 * length(text)))"))
         .selectExpr(
             *equal,
@@ -63,7 +71,7 @@ def _spellings_one_edit_apart(spellings: DataFrame, equal: Sequence[str]) -> Dat
             "xxhash64(left(text, int(cut / 2)), int(cut / 2), substring(text, int((cut + 3) / 2))) AS reading",
         )
     )
-    theirs = readings.withColumnRenamed("text", "other_text")
+    theirs = _shuffled(readings.withColumnRenamed("text", "other_text"))
     pairs = lookup(readings.drop("tiles"), theirs, [*equal, "reading"], "inner").where("text < other_text")
     # The distance is checked only to rule out a collision of hashes.
     distinct = pairs.select(*equal, "text", "other_text", "tiles").distinct()

@@ -2,7 +2,7 @@ import itertools
 import random
 
 from quayside.operators import components, matching
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -28,6 +28,14 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert rows_of(found) == expected
 
 
+def test_readings_and_tiles_are_not_broadcast_however_small_their_files_are(spark):
+    people = frame(spark, "n int, town string, name string", [(1, "x", "anna"), (2, "x", "anne"), (3, "y", "anna")])
+    found = matching.one_edit_pairs(people, "n", ["town"], "name")
+    assert rows_of(found) == [(1, 2, "x", 1)]
+    joins = [line for line in plan_of(found).splitlines() if "Join" in line and ("reading#" in line or "tile#" in line)]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_a_long_chain_is_one_component_after_a_few_passes(spark, monkeypatch):
     passes = []
     small_star = components._small_star
