@@ -13,6 +13,7 @@ from quayside.operators.duplicates import first_copies
 from quayside.operators.history import scan
 from quayside.operators.hot_keys import find_hot_keys
 from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.key_filter import shared_key_filter
 from quayside.operators.ordering import last_per_group
 from quayside.operators.parents import key_text
 from quayside.operators.quality import valid_records, validate, with_types
@@ -83,13 +84,17 @@ def ignored_corrections(records: DataFrame, spec: FeedSpec, table: DataFrame) ->
     An insert-only load drops these without a reject. Each gets the key's last row as the struct
     ``stored``, and the ``changed_columns`` in which it differs from that row.
     """
-    # Few keys are ever resent, so both sides shrink to those before anything is sorted or compared.
-    delivered = with_types(records, spec).select(*spec.key).distinct()
-    met = materialize(salted_lookup(table, delivered, spec.key, find_hot_keys(table, spec.key)[0], "left_semi"))
+    # Few keys are ever resent, so both sides shrink to those before any whole row is shuffled.
+    typed = with_types(records.withColumn("_sent", F.struct("*")), spec)
+    narrow = shared_key_filter(typed, table, [F.col(column).try_cast(spec.table_types[column]) for column in spec.key])
+    candidates = materialize(narrow(typed).select("_sent.*"))
+    # Judged by their share of compressed files, millions of keys would look small enough to broadcast.
+    delivered = with_types(candidates, spec).select(*spec.key).distinct().hint("merge")
+    met = materialize(salted_lookup(narrow(table), delivered, spec.key, find_hot_keys(table, spec.key)[0], "left_semi"))
     last = last_per_group(met, spec.key, spec.version_order)
     stored = last.select(*spec.key, F.struct(*spec.attributes).alias("stored"))
-    hot = hot_record_keys(records, spec)[spec.name]
-    resent = first_copies(salted_lookup(valid_records(records, spec), stored, spec.key, hot, "inner"))
+    hot = hot_record_keys(candidates, spec)[spec.name]
+    resent = first_copies(salted_lookup(valid_records(candidates, spec), stored, spec.key, hot, "inner"))
     unlike_all = lookup(resent, met.select(*spec.columns).distinct(), spec.columns, "left_anti")
     changed = all_labels({column: differs(F.col(column), F.col("stored")[column]) for column in spec.attributes})
     return unlike_all.withColumn("changed_columns", changed)
