@@ -124,7 +124,7 @@ def _classify_versions(
 
 def _classify_facts(records: DataFrame, stored: DataFrame, groups: KeyGroups) -> DataFrame:
     dated = groups.within(records, _first_seen=F.expr("min(IF(defect IS NULL, batch_date, NULL))"))
-    return groups.beside(dated, stored, _is_stored=F.lit(True)).selectExpr(
+    return groups.mark_stored(dated, stored).selectExpr(
         "* EXCEPT (_first_seen, _is_stored)",
         f"coalesce(defect, IF(_is_stored OR _first_seen < batch_date, '{UNCHANGED}', '{NEW}')) AS outcome",
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem
 from quayside.scratch import scratch_folder
+from quayside.session import UNSORTED_WRITES, preferring
 from quayside.sources.archive import restore_files
 from quayside.spec import FeedSpec
 
@@ -26,7 +27,8 @@ class Replay:
     def of_records(cls, records: DataFrame) -> Replay:
         replay = cls(records.sparkSession)
         dated = records.withColumn("day", F.date_format("batch_date", "yyyyMMdd"))
-        dated.write.partitionBy("day").parquet(replay._waiting)
+        with preferring(records.sparkSession, UNSORTED_WRITES):
+            dated.write.partitionBy("day").parquet(replay._waiting)
         return replay
 
     @classmethod
