@@ -28,7 +28,7 @@ from quayside.operators.parents import Known, known_keys
 from quayside.plans import fact_keys, ledger
 from quayside.plans.deliveries import Delivery, DueFiles, due_records, receipt_rows
 from quayside.scratch import materialize, scratch_scope
-from quayside.session import UNSORTED_WRITES, Actions, concurrently, preferring
+from quayside.session import UNSORTED_WRITES, Actions, JointActions, concurrently, preferring
 from quayside.sources.files import expected_dates
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec, require_parents_first
@@ -154,14 +154,14 @@ class _Loader:
         """Load deliveries, given parents first.
 
         A child needs only its parents' judged records and not their finished tables, so the feeds are
-        worked on side by side. They are committed in order.
+        worked on side by side. They are committed in order, so a feed that fails ends the work on those after it.
         """
         store, timed = self._store, [(delivery, self._load_times(delivery)) for delivery in deliveries]
         if not timed:
             return []
         merges: dict[str, Future[_Merge]] = {}
         writes, loads = [], []
-        with preferring(store.spark, UNSORTED_WRITES), Actions(store.spark) as actions:
+        with preferring(store.spark, UNSORTED_WRITES), JointActions(store.spark) as actions:
             receipts = actions.start(ledger.write_receipts, store, receipt_rows(store.spark, timed))
             for delivery, times in timed:
                 spec = delivery.spec

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -78,6 +79,28 @@ class Actions(ThreadPoolExecutor):
         return self.submit(copy_context().run, inheritable_thread_target(self._spark)(action), *args)
 
 
+class JointActions(Actions):
+    """Actions that are of no use once their block has failed. Their jobs are then cancelled instead of awaited."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._tag, self._started = f"quayside-{uuid4().hex}", []
+
+    def start(self, action: Callable[..., Result], *args: Any) -> Future[Result]:
+        def tagged() -> Result:
+            self._spark.sparkContext.addJobTag(self._tag)
+            return action(*args)
+
+        self._started.append(future := super().start(tagged))
+        return future
+
+    def __exit__(self, failure: type[BaseException] | None, *details: Any) -> bool | None:
+        # An action may be between two jobs, so once is not enough.
+        while failure and wait(self._started, timeout=0.1).not_done:
+            self._spark.sparkContext.cancelJobsWithTag(self._tag)
+        return super().__exit__(failure, *details)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to all items at once."""
     with Actions(spark) as actions:
