@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import require_same_types
-from quayside.functions.logic import all_of
 from quayside.operators.hot_keys import HotKeys, find_hot_keys
 from quayside.operators.joins import salted_lookup
 from quayside.scratch import materialize
@@ -38,10 +37,6 @@ class KeyGroups(ABC):
     def beside(self, rows: DataFrame, table: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over the rows that ``table`` has for each row's key, or nulls if it has none."""
 
-    def mark_stored(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Add ``_is_stored``, which is true only if ``table`` has the row's key."""
-        return self.beside(rows, table, _is_stored=F.lit(True))
-
     def mark_first(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add ``_is_first``: whether ``order`` puts the row first among those that share its key and ``by``."""
         place = F.struct(*order)
@@ -61,15 +56,6 @@ class _Windows(KeyGroups):
         hashed = table if _HASH in table.columns else _hashed(table, self.key)
         return rows.join(_aggregated(hashed, self.columns, aggregates), self.columns, "left")
 
-    def mark_stored(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        if _HASH not in table.columns:
-            return super().mark_stored(rows, table)
-        # Bucketed keys are not shuffled, so grouping them first would save nothing.
-        require_same_types(rows, table, self.key)
-        same = all_of(F.col(f"_theirs.`{column}`") == F.col(f"_ours.`{column}`").outer() for column in self.columns)
-        is_stored = table.hint("merge").alias("_theirs").where(same).exists()
-        return rows.alias("_ours").select("*", is_stored.alias("_is_stored"))
-
     def mark_first(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
         # The rows are sorted anyway, and counting them costs less than comparing them.
         group = Window.partitionBy(*self.columns, *by).orderBy(*order)

@@ -28,7 +28,7 @@ from quayside.operators.parents import Known, known_keys
 from quayside.plans import fact_keys, ledger
 from quayside.plans.deliveries import Delivery, DueFiles, due_records, receipt_rows
 from quayside.scratch import materialize, scratch_scope
-from quayside.session import UNSORTED_WRITES, Actions, JointActions, concurrently, preferring
+from quayside.session import Actions, JointActions, concurrently
 from quayside.sources.files import expected_dates
 from quayside.sources.store import Change, Part, Store
 from quayside.spec import FeedSpec, require_parents_first
@@ -161,7 +161,7 @@ class _Loader:
             return []
         merges: dict[str, Future[_Merge]] = {}
         writes, loads = [], []
-        with preferring(store.spark, UNSORTED_WRITES), JointActions(store.spark) as actions:
+        with JointActions(store.spark) as actions:
             receipts = actions.start(ledger.write_receipts, store, receipt_rows(store.spark, timed))
             for delivery, times in timed:
                 spec = delivery.spec

@@ -31,9 +31,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A task that writes to a few folders keeps a file open in each. Spark would else sort all its rows by folder first.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the library. Under ``spark-submit``, leave ``master`` out."""
