@@ -9,8 +9,16 @@ import pyarrow as pa
 import pytest
 
 from quayside.llm import context_tables, unigram
-from quayside.llm.context_mixing import PrefixCode, Stream, cells_from_counts, count_decisions, table_starts
+from quayside.llm.context_mixing import (
+    PrefixCode,
+    Stream,
+    cells_from_counts,
+    count_decisions,
+    decision_counters,
+    table_starts,
+)
 from quayside.llm.language_model import score_texts, train_language_model
+from quayside.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, corpus, lower, prose, words_of
 
 TRAINING = [(n, prose(n, 150)) for n in range(400)]
@@ -85,6 +93,44 @@ def test_joined_tables_give_the_scores_of_broadcast_ones(spark, odd, empty, mode
     assert score_texts(empty, joined).isEmpty()
 
 
+def test_large_tables_are_stored_and_asked_in_few_rows_and_bytes(spark, model):
+    def size(rows):
+        lengths = " + ".join(f"length({name})" for name, kind in rows.dtypes if kind == "binary")
+        return rows.selectExpr("count(*) AS rows", f"sum({lengths}) / {text_bytes} AS per_byte").first()
+
+    docs, code, bits = corpus(spark, TRAINING).coalesce(1), model.mixer.code, (14, 16, 18, 31)
+    text_bytes = sum(len(text.encode()) for _, text in TRAINING)
+    bundle = docs.selectExpr("0L AS bundle", "monotonically_increasing_id() AS number", "text")
+    stored = size(context_tables.count_tables([docs.where(f"doc_id % 2 = {half}") for half in (0, 1)], code, bits))
+    asked = size(context_tables._ask(bundle, code, bits))
+    assert asked.rows <= 128 and asked.per_byte < 1.6 and stored.per_byte < 3.3
+
+
+def test_huge_tables_give_the_costs_of_plain_counting_in_waves_and_to_cut_bundles(spark, model, monkeypatch):
+    monkeypatch.setattr(context_tables, "_SLICE_BYTES", 2**7)
+    monkeypatch.setattr(context_tables, "_MERGED_COUNTERS", 2**6)
+    mixer, texts = model.mixer._replace(table_bits=(14, 16, 25, 44)), [prose(n % 12, 12) for n in range(120)]
+    stream, docs = Stream(pa.array(texts)), corpus(spark, list(enumerate(texts)))
+    counters = np.sort(np.concatenate(list(decision_counters(stream, mixer.code, mixer.table_bits))), axis=None)
+    tables = context_tables.count_tables([docs.where(f"doc_id % 2 = {half}") for half in (0, 1)], *mixer[:2])
+    parts = context_tables.split_tables(materialize(tables), "cells", mixer.table_bits)
+
+    def counted(positions, edges, owners, steps):
+        places = stream.slots(positions, mixer.table_bits)[owners] + (steps >> 1)[:, None]
+        counts = np.diff(np.searchsorted(counters, 2 * places[..., None] + np.arange(3)))
+        return cells_from_counts(counts).reshape(places.shape)
+
+    def encode(readings):
+        for numbers, cells, own in readings:
+            yield pa.record_batch({"number": numbers, "bits": mixer.bits(cells, own)})
+
+    texts += [prose("unseen", 100), ""]
+    stream, rows = Stream(pa.array(texts)), [(n, n - n % 4, text) for n, text in enumerate(texts)]
+    cut = spark.createDataFrame(sorted(rows, key=lambda row: row[0] % 7 > 0), "number long, bundle long, text string")
+    costs = context_tables.read_with_cells(cut, *parts, *mixer[:2], encode, "number long, bits double", max_waves=2)
+    assert np.allclose([row.bits for row in sorted(costs.collect())], mixer.bits(counted, stream))
+
+
 def test_scoring_of_odd_and_empty_corpora(odd, empty):
     scored = score_texts(odd, train_language_model(odd, table_bits=16)).select("score", "n_bytes", "row").collect()
     sizes = [sum(len(word.encode()) + 1 for word in words_of(row[1])) + 1 for row in ODD_ROWS]
