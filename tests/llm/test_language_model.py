@@ -1,3 +1,4 @@
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
@@ -131,6 +132,12 @@ def test_huge_tables_give_the_costs_of_plain_counting_in_waves_and_to_cut_bundle
     assert np.allclose([row.bits for row in sorted(costs.collect())], mixer.bits(counted, stream))
 
 
+def test_the_code_travels_to_tasks_whole_at_a_fraction_of_its_size(model):
+    sent = pickle.dumps(code := model.mixer.code)
+    assert all(map(np.array_equal, pickle.loads(sent), code))
+    assert len(sent) < sum(part.nbytes for part in code) / 3
+
+
 def test_scoring_of_odd_and_empty_corpora(odd, empty):
     scored = score_texts(odd, train_language_model(odd, table_bits=16)).select("score", "n_bytes", "row").collect()
     sizes = [sum(len(word.encode()) + 1 for word in words_of(row[1])) + 1 for row in ODD_ROWS]
