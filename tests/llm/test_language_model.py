@@ -1,5 +1,6 @@
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from math import log10
@@ -185,6 +186,61 @@ def test_the_code_travels_to_tasks_whole_at_a_fraction_of_its_size(model):
     assert len(sent) < sum(part.nbytes for part in code) / 3
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_reading_texts_takes_no_index_for_each_byte():
+    texts = pa.array([text for _, text in TRAINING])
+    assert peak_bytes(lambda: Stream(texts)) < 12 * texts.nbytes
+
+
+def test_counts_are_added_up_without_more_copies_than_sorting_needs():
+    counters = np.random.default_rng(0).integers(-1000, 2**20, 2**19, np.int32)
+    parts = [(own, np.full(len(own), 2**31 - 1, np.int32)) for own in np.split(counters, 8)]
+    distinct, times = np.unique(counters, return_counts=True)
+    assert all(map(np.array_equal, context_tables._totals(parts), (distinct, times * (2**31 - 1))))
+    assert peak_bytes(lambda: context_tables._totals(parts)) < 24 * len(counters)
+
+
+def test_spans_hold_the_words_and_the_contexts_of_single_positions():
+    # Blanks, control characters and an overlong word, made up for the test.
+    texts = [row[1] or "" for row in ODD_ROWS] + [" \t", "\x00 \x1f\n" + "W" * 40 + " a", prose("long", 40_000)]
+    stream = Stream(pa.array(texts))
+    spelled = b"".join(b"".join(word.encode() + b" " for word in words_of(lower(text))) + b"\n" for text in texts)
+    positions, spans = stream.positions(), list(stream.spans())
+    assert stream.data[positions].tobytes() == spelled
+    hashes = np.concatenate([np.array(stream.hashes(span))[:, in_text] for span, in_text in spans], axis=1)
+    assert np.array_equal(hashes, stream.hashes(positions))
+
+    data, breaks = stream.data.tobytes(), np.flatnonzero(np.isin(stream.data, list(b" \n")))
+    word_starts = (np.maximum(breaks[np.searchsorted(breaks, positions) - back], positions - 16) for back in (1, 2))
+    for own, starts in zip(hashes.tolist(), (positions - 2, positions - 4, *word_starts)):
+        # A context is hashed as a number, to which zero bytes at its end add nothing.
+        contexts = [data[start:end].rstrip(b"\0") for start, end in zip(starts, positions)]
+        assert len(set(zip(own, contexts))) == len(set(own)) == len(set(contexts))
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 1], [256], [2**16, 2**24], [-256, 2**31 - 1]])
+def test_packed_numbers_of_any_width_come_back(values):
+    assert context_tables._unpack(context_tables._pack(np.array(values, np.int64))).tolist() == values
+
+
+def test_the_size_of_the_pieces_changes_no_score(spark, monkeypatch):
+    def scores():
+        return sorted(score_texts(docs, train_language_model(docs.where("doc_id > 3"), table_bits=24)).collect())
+
+    docs = corpus(spark, TRAINING[:12]).coalesce(1)
+    expected = scores()
+    monkeypatch.setattr(context_tables, "_PIECE", 37)
+    assert scores() == expected
+
+
 def test_scoring_of_odd_and_empty_corpora(odd, empty):
     scored = score_texts(odd, train_language_model(odd, table_bits=16)).select("score", "n_bytes", "row").collect()
     sizes = [sum(len(word.encode()) + 1 for word in words_of(row[1])) + 1 for row in ODD_ROWS]
